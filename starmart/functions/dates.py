@@ -38,6 +38,11 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
+def month_start(number: Column | str) -> Column:
+    """The first day of the month with a `month_number`."""
+    return F.add_months(F.expr("DATE '0000-01-01'"), number)
+
+
 def _floor_micros(instant: Column | str, step: int) -> Column:
     micros = F.unix_micros(instant)
     return micros - F.pmod(micros, F.lit(step))

@@ -7,12 +7,11 @@ found in second place only if the text was exactly one value.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.logic import any_of
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -32,7 +31,7 @@ def with_members(rows: DataFrame, column: str, *names: str) -> DataFrame:
     """
     text = F.col(column)
     seal = F.xxhash64(text)
-    may_hold = reduce(or_, (text.contains(part) for part in (*names, "\\")))
+    may_hold = any_of(text.contains(part) for part in (*names, "\\"))
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
     fields = "".join(f"`{name}`: variant, " for name in names)
     parsed = F.from_json(F.when(may_hold, sealed), f"array<struct<{fields}_seal: bigint>>", _STANDARD_JSON)

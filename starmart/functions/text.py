@@ -1,8 +1,8 @@
 """Text comparison as the warehouse defines it: case, accents and trailing spaces do not count.
 
 Texts are reduced to a plain key instead of being compared under a collation. A plain key hashes
-and sorts as bytes, so grouping on it is a hash aggregation, about ten times faster than the
-sort-based one that a collated key needs.
+and sorts as bytes, so grouping on it is a hash aggregation and not the much slower sort-based one
+that a collated key needs.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # Marks that count as accents: the combining diacritics, Hebrew and Arabic points and kana voicing.
 # Vowel signs of Indic and South-East Asian scripts spell different words, so they stay.
-_ACCENTS = r"[̀-ְͯ-ֽً-ٟ᪰-᫿᷀-゙゚᷿]"
+_ACCENTS = r"[\u0300-\u036F\u05B0-\u05BD\u064B-\u065F\u1AB0-\u1AFF\u1DC0-\u1DFF\u3099-\u309A]"
 _LAST_ACCENTED_LETTER = 0x30FF
 
 

@@ -1,8 +1,8 @@
 """Which rows of a sequence really change something.
 
-A row is a change if it conflicts with the last row that was one. Null conflicts with nothing, so
-an ignored row does not become the new baseline, and comparing neighbours gives wrong answers: the
-rows must be replayed in order.
+A row is a change if it conflicts with the baseline, which is the last row that was one. Null
+conflicts with nothing, and an ignored row does not become the baseline, so comparing neighbours
+gives wrong answers: the rows must be replayed in order.
 
 The replay is still parallel inside a group. Whatever the baseline, the first change within a
 stretch of rows is one of a few: the stretch's first row, or for some column the first row that has
@@ -24,40 +24,40 @@ from starmart.operators.ordered import look_back
 from starmart.settings import BLOCK_ROWS
 from starmart.sources import scratch
 
-_VALUES = "array<string>"
-
 
 def real_changes(
     rows: DataFrame,
     by: str,
     order: Sequence[Column | str],
-    compared: Sequence[Column],
+    values: Sequence[Column],
+    initial: Sequence[Column],
     *,
     at_most: int | None = None,
 ) -> DataFrame:
-    """Each group's first row, and every later row that conflicts with the last one kept.
+    """The rows whose ``values`` conflict with those of the last such row of their group.
 
-    Two rows conflict if one of the ``compared`` text expressions is non-null in both and unequal.
+    ``initial``, the same in all rows of a group, is what its first change must conflict with. Two
+    lists of texts conflict if they are non-null and unequal in some position.
     """
     counted = look_back(rows, [by], order, sums={"_position": F.lit(1)}, at_most=at_most)
     numbered = scratch.save(
         counted.select(
             F.col(by).alias("group"),
+            F.array(*initial).alias("initial"),
             F.col("_position").alias("position"),
-            F.array(*compared).alias("values"),
+            F.array(*values).alias("values"),
             F.struct(*rows.columns).alias("item"),
         ),
         longest=F.max("position") + 1,
     )
-    doors = F.array(F.struct("values", F.col("values").alias("outcome")))
-    stretches = numbered.rows.select("group", "position", doors.alias("doors"), "item")
-    replayed = _with_baselines(stretches, numbered.figures["longest"] or 0, len(compared))
-    return replayed.where(_conflict(F.col("baseline"), F.col("doors")[0]["values"])).select("item.*")
+    stretches = numbered.rows.withColumn("doors", F.expr("array(struct(values, values AS outcome))"))
+    replayed = _with_baselines(stretches, numbered.figures["longest"] or 0, len(values))
+    return replayed.where(_conflict(F.col("baseline"), F.expr("doors[0].values"))).select("item.*")
 
 
 def _conflict(baseline: Column, values: Column) -> Column:
-    differences = F.zip_with(baseline, values, lambda old, new: F.coalesce(old != new, F.lit(False)))
-    return baseline.isNull() | F.array_contains(differences, True)
+    differences = F.zip_with(baseline, values, lambda old, new: old != new)
+    return F.array_contains(differences, True).eqNullSafe(True)
 
 
 def _after(baseline: Column, stretch: Column) -> Column:
@@ -69,24 +69,23 @@ def _after(baseline: Column, stretch: Column) -> Column:
 def _with_baselines(stretches: DataFrame, longest: int, width: int) -> DataFrame:
     """Add the baseline at the start of each stretch. No group has over ``longest`` stretches."""
     size = BLOCK_ROWS.of(stretches.sparkSession)
-    blocks = stretches.groupBy("group", F.expr(f"position div {size}").alias("block")).agg(
+    blocks = stretches.groupBy("group", "initial", F.expr(f"position div {size}").alias("block")).agg(
         F.sort_array(F.collect_list(F.struct("position", "doors", "item"))).alias("stretches")
     )
-    if longest <= size:
-        blocks = blocks.withColumn("start", F.lit(None).cast(_VALUES))
-    else:
+    start = F.col("initial")
+    if longest > size:
         blocks = scratch.save(blocks).rows
         in_long_groups = blocks.where((F.col("block") > 0) | (F.size("stretches") == size))
         starts = _with_baselines(_as_stretches(in_long_groups, width), math.ceil(longest / size), width)
-        starts = starts.select(F.col("item").alias("_block"), F.col("baseline").alias("start"))
-        blocks = blocks.join(starts, F.struct("group", "block") == F.col("_block"), "left")
+        blocks = blocks.join(starts.selectExpr("group", "item AS block", "baseline"), ["group", "block"], "left")
+        start = F.coalesce("baseline", "initial")
 
     baselines = F.aggregate(
         F.slice("stretches", 1, F.size("stretches") - 1),
-        F.array("start"),
+        F.array(start),
         lambda so_far, stretch: F.concat(so_far, F.array(_after(F.element_at(so_far, -1), stretch))),
     )
-    paired = F.zip_with("stretches", baselines, lambda stretch, start: stretch.withField("baseline", start))
+    paired = F.zip_with("stretches", baselines, lambda stretch, found: stretch.withField("baseline", found))
     return blocks.select("group", F.inline(paired))
 
 
@@ -98,9 +97,10 @@ def _as_stretches(blocks: DataFrame, width: int) -> DataFrame:
         return F.transform(stretch["doors"], lambda door: door.withField("rest_from", index + 2))
 
     def first_and_next_value(column: int) -> list[Column]:
-        first = F.get(F.array_compact(F.transform(inner, lambda door: door["values"][column])), 0)
-        same = F.transform(F.array(first), lambda value: F.transform(inner, lambda d: d["values"][column] == value))
-        return [F.array_position(same[0], True), F.array_position(same[0], False)]
+        values = F.transform(inner, lambda door: door["values"][column])
+        first = F.get(F.array_compact(values), 0)
+        same = F.zip_with(values, F.array_repeat(first, F.size(inner)), lambda one, other: one == other)
+        return [F.array_position(same, True), F.array_position(same, False)]
 
     def through_block(door: Column) -> Column:
         rest = F.slice(stretches, door["rest_from"], F.size(stretches))
@@ -114,8 +114,9 @@ def _as_stretches(blocks: DataFrame, width: int) -> DataFrame:
         .withColumn("chosen", chosen)
         .select(
             "group",
+            "initial",
             F.col("block").alias("position"),
             F.transform(doors, through_block).alias("doors"),
-            F.struct("group", "block").alias("item"),
+            F.col("block").alias("item"),
         )
     )

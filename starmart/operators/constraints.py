@@ -4,26 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from datetime import datetime
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.json import is_json
+from starmart.functions.logic import any_of
 from starmart.table import RUN_TIME, Field, Table
 
+# Why a row is rejected.
 MISSING_VALUE = "Required value is null"
 UNFIT_VALUE = "Value does not fit"
+UNKNOWN_DAY = "Day is not in the calendar"
 
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
-
-
-def first_broken(rules: Mapping[str, Column]) -> Column:
-    """The name of the first rule whose condition holds; null if none does."""
-    return F.coalesce(*(F.when(broken, reason) for reason, broken in rules.items()))
+# Why a single value cannot be stored.
+TOO_LONG, OVERFLOW, INVALID_JSON = "TOO_LONG", "OVERFLOW", "INVALID_JSON"
 
 
 def lacks_required(table: Table, columns: Iterable[str]) -> Column:
@@ -47,11 +42,11 @@ def does_not_fit(table: Table, columns: Iterable[str]) -> Column:
 def _problem(field: Field) -> Column | None:
     name = f"`{field.name}`"
     if field.length:
-        return F.expr(f"if(length({name}) > {field.length}, 'TOO_LONG', NULL)")
+        return F.when(F.expr(f"length({name}) > {field.length}"), TOO_LONG)
     if field.is_json:
-        return F.when(F.isnotnull(name) & ~is_json(F.col(name)), "INVALID_JSON")
+        return F.when(F.isnotnull(name) & ~is_json(F.col(name)), INVALID_JSON)
     if field.type == "int" or field.type.startswith("decimal"):
-        return F.expr(f"if({name} IS NOT NULL AND try_cast({name} AS {field.type}) IS NULL, 'OVERFLOW', NULL)")
+        return F.when(F.expr(f"{name} IS NOT NULL AND try_cast({name} AS {field.type}) IS NULL"), OVERFLOW)
     return None
 
 

@@ -1,23 +1,30 @@
-"""One row per key. Each task thins its own rows first, so a key with many copies is no bottleneck."""
+"""The leading rows of each key.
+
+Spark applies a small limit on a row number before the shuffle as well as after it, so each task
+passes on only its own leaders, and a key with very many rows is no bottleneck.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """The row with the lowest ``order`` for each key."""
-    return _pick(rows, keys, order, F.min_by)
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str = "position"
+) -> DataFrame:
+    """The first ``count`` rows of each key in ``order``, numbered from 1 in the column ``name``."""
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, position).where(F.col(name) <= count)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """The row with the highest ``order`` for each key."""
-    return _pick(rows, keys, order, F.max_by)
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """The row with the lowest ``order`` for each key."""
+    return top_per_key(rows, keys, order, 1, "_position").drop("_position")
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], order: Column | str, by: Callable[..., Column]) -> DataFrame:
-    others = F.struct(*(column for column in rows.columns if column not in keys))
-    return rows.groupBy(*keys).agg(by(others, order).alias("_row")).select(*keys, "_row.*")
+def last_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """The row with the highest ``order`` for each key."""
+    return first_per_key(rows, keys, *map(F.desc, order))

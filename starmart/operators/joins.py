@@ -3,37 +3,53 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, IntegralType, NumericType, TimestampType
 
-from starmart.settings import BROADCAST_KEYS
+from starmart.settings import BROADCAST_BYTES
 
+JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 
-def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+_FIXED_WIDTH_TYPES = (NumericType, BooleanType, DateType, TimestampType)
+_BYTES_PER_FIELD = 8
+
+
+def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: JoinKind = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split over many tasks.
 
     Spark does not split a skewed join that shares its shuffle with an aggregation on the same key,
-    before or after it. Joining also on a hash of the key changes no result, but gives the join a
-    shuffle of its own. A side that Spark measures as small is still broadcast.
+    before or after it. Joining through a stand-in for the key changes no result, but gives the join
+    a shuffle of its own. A side that Spark measures as small is still broadcast.
     """
     keys = _same_typed_keys(left, right, on)
-    key_hash = F.hash(*keys)
-    left, right = left.withColumn("_key_hash", key_hash), right.withColumn("_key_hash", key_hash)
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    if len(keys) == 1 and isinstance(left.schema[keys[0]].dataType, IntegralType):
+        # The complement identifies the key by itself, and a lone integer joins fastest.
+        stand_in, replaced, compared = F.bitwise_not(keys[0]), keys, []
+    else:
+        stand_in, replaced, compared = F.hash(*keys), [], keys
+    right = right.withColumn("_stand_in", stand_in).drop(*replaced)
+    return left.withColumn("_stand_in", stand_in).join(right, [*compared, "_stand_in"], how).drop("_stand_in")
+
+
+def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
+    """Mark ``count`` measured rows for broadcast, if their types prove that they fit the limit."""
+    return F.broadcast(rows) if _is_small(rows, count) else rows
 
 
 def narrow_to(stored: DataFrame, batch: DataFrame, on: str | Sequence[str], batch_rows: int) -> DataFrame:
     """Drop the stored rows that cannot join ``batch``, so that a large table need not be shuffled.
 
-    This broadcasts eight bytes per batch row, and only if the measured ``batch_rows`` is within the
+    This broadcasts one hash per batch row, and only if the measured ``batch_rows`` is within the
     limit. Some or all other rows may stay, so the exact join must follow.
     """
-    if batch_rows > BROADCAST_KEYS.of(stored.sparkSession):
-        return stored
     key_hash = F.xxhash64(*_same_typed_keys(stored, batch, on))
-    wanted = F.broadcast(batch.select(key_hash.alias("_wanted")))
-    return stored.join(wanted, key_hash == F.col("_wanted"), "left_semi")
+    wanted = batch.select(key_hash.alias("_wanted"))
+    if not _is_small(wanted, batch_rows):
+        return stored
+    return stored.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "left_semi")
 
 
 def not_in(batch: DataFrame, stored: DataFrame, key: str, batch_rows: int) -> DataFrame:
@@ -41,6 +57,12 @@ def not_in(batch: DataFrame, stored: DataFrame, key: str, batch_rows: int) -> Da
     return skew_join(batch, narrow_to(stored.select(key), batch, key, batch_rows), key, "left_anti")
 
 
+def _is_small(rows: DataFrame, count: int) -> bool:
+    if not all(isinstance(field.dataType, _FIXED_WIDTH_TYPES) for field in rows.schema):
+        return False
+    return count * (len(rows.schema) + 1) * _BYTES_PER_FIELD <= BROADCAST_BYTES.of(rows.sparkSession)
+
+
 def _same_typed_keys(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> list[str]:
     """Equal values of different types hash differently, so they are refused."""
     keys = [on] if isinstance(on, str) else list(on)

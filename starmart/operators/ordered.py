@@ -14,10 +14,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starmart.functions.logic import among
 from starmart.functions.measures import or_zero
 from starmart.settings import PIECE_ROWS
 from starmart.sources import scratch
-from starmart.sources.tables import among
 
 # These bound the sample, the list of cuts and the broadcast of piece totals, whatever the input.
 _MAX_PIECES = 20_000
@@ -32,6 +32,7 @@ def look_back(
     sums: Mapping[str, Column] | None = None,
     latest: Mapping[str, Column] | None = None,
     at_most: int | None = None,
+    reread: bool = False,
 ) -> DataFrame:
     """Add to each row what the rows before it in its group hold.
 
@@ -39,29 +40,31 @@ def look_back(
     becomes the last non-null value among them. ``order`` is ascending and must not tie within a
     group; with no ``by``, all rows form one group.
 
-    The rows may be read three times. A caller whose rows are cheap to read gives ``at_most``, an
-    upper bound on their number; without it they are saved and counted first.
+    Cutting reads the rows three times, so they are saved first. That is spared if ``at_most``, an
+    upper bound on their number, is too low for any cut, or if they are cheap to ``reread``.
     """
     sums, latest = sums or {}, latest or {}
-    if at_most is None:
+    if at_most is None or (at_most > PIECE_ROWS.of(rows.sparkSession) and not reread):
         saved = scratch.save(rows)
         rows, at_most = saved.rows, saved.count
 
-    place = _place(by, order)
+    rows = rows.withColumn("_group", F.xxhash64(F.lit(0), *by))
+    place = _place(order)
     cuts = _choose_cuts(rows, place, at_most)
-    pieces = rows.withColumn("_piece", _piece(rows, place, cuts, grouped=bool(by)))
+    is_cut = among("_group", {cut.group for cut in cuts}) if by else F.lit(True)
+    pieces = rows.withColumn("_piece", F.when(is_cut, _cuts_passed(rows, place, cuts)).otherwise(0))
     within = pieces.withColumns(_over_earlier(Window.partitionBy(*by, "_piece").orderBy(*order), sums, latest))
     if not cuts:
-        return within.drop("_piece")
+        return within.drop("_group", "_piece")
 
     # Only groups that were cut are handed anything, so this has at most two rows per cut.
-    handed = _handed_down(pieces.where(_is_cut(place, cuts)), by, place, sums, latest)
+    handed = _handed_down(pieces.where(is_cut), by, place, sums, latest)
     combined = {name: F.col(name) + or_zero(f"_handed.{name}") for name in sums}
     combined |= {name: F.coalesce(name, f"_handed.{name}") for name in latest}
     return (
         within.join(F.broadcast(handed), F.struct(*by, "_piece") == F.col("_receiver"), "left")
         .withColumns(combined)
-        .drop("_piece", "_receiver", "_handed")
+        .drop("_group", "_piece", "_receiver", "_handed")
     )
 
 
@@ -73,16 +76,17 @@ def number_rows(
     by: Sequence[str] = (),
     after: int = 0,
     at_most: int | None = None,
+    reread: bool = False,
 ) -> DataFrame:
-    """Number each group's rows in ``order``, from ``after + 1`` and without gaps."""
-    counted = look_back(rows, by, order, sums={name: F.lit(1)}, at_most=at_most)
+    """Number each group's rows in ``order``, from ``after + 1`` and without gaps. See `look_back`."""
+    counted = look_back(rows, by, order, sums={name: F.lit(1)}, at_most=at_most, reread=reread)
     return counted.withColumn(name, F.col(name) + (after + 1))
 
 
-def _place(by: Sequence[str], order: Sequence[Column | str]) -> Column:
+def _place(order: Sequence[Column | str]) -> Column:
     """A row's place in one overall order: the hash of its group, then its order in the group."""
     keys = [(F.col(key) if isinstance(key, str) else key).alias(f"key{n}") for n, key in enumerate(order)]
-    return F.struct(F.xxhash64(F.lit(0), *by).alias("group"), *keys)
+    return F.struct(F.col("_group").alias("group"), *keys)
 
 
 def _choose_cuts(rows: DataFrame, place: Column, at_most: int) -> list[Row]:
@@ -97,14 +101,8 @@ def _choose_cuts(rows: DataFrame, place: Column, at_most: int) -> list[Row]:
     return chosen.select("place.group", F.to_json("place").alias("text")).collect()
 
 
-def _is_cut(place: Column, cuts: list[Row]) -> Column:
-    return among(place["group"], {cut.group for cut in cuts})
-
-
-def _piece(rows: DataFrame, place: Column, cuts: list[Row], grouped: bool) -> Column:
-    """The number of cuts at or before a row, found by bisection; 0 in a group without cuts."""
-    if grouped and not cuts:
-        return F.lit(0)
+def _cuts_passed(rows: DataFrame, place: Column, cuts: list[Row]) -> Column:
+    """The number of cuts at or before a row's place, found by bisection."""
     place_type = rows.select(place).schema[0].dataType.simpleString()
     listed = F.lit("[" + ",".join(cut.text for cut in cuts) + "]")
     places = F.sort_array(F.from_json(listed, f"array<{place_type}>"))
@@ -113,8 +111,7 @@ def _piece(rows: DataFrame, place: Column, cuts: list[Row], grouped: bool) -> Co
     def advance(passed: Column, stride: Column) -> Column:
         return F.when(F.try_element_at(places, passed + stride) <= place, passed + stride).otherwise(passed)
 
-    found = F.aggregate(strides, F.lit(0), advance)
-    return F.when(_is_cut(place, cuts), found).otherwise(0) if grouped else found
+    return F.aggregate(strides, F.lit(0), advance)
 
 
 def _over_earlier(

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import match_key
-from starmart.operators.joins import skew_join
+from starmart.operators.joins import JoinKind, skew_join
 
 
-def dated(facts: DataFrame, dates: DataFrame, *columns: str, key: str = "date_key", how: str = "inner") -> DataFrame:
+def dated(
+    facts: DataFrame, dates: DataFrame, *columns: str, key: str = "date_key", how: JoinKind = "inner"
+) -> DataFrame:
     """Add calendar ``columns`` to facts. The calendar has one row per day, so it can be broadcast."""
     return facts.join(F.broadcast(dates.select(F.col("date_key").alias(key), *columns)), key, how)
 
@@ -21,25 +23,28 @@ def with_date_key(rows: DataFrame, dates: DataFrame, day: str, key: str = "date_
 
 def look_up(rows: DataFrame, dimension: DataFrame, id_column: str, *columns: str) -> DataFrame:
     """Add ``columns`` of the dimension row whose id matches; null where none does."""
-    entries = dimension.select(match_key(id_column).alias("_id"), *columns)
-    return skew_join(rows.withColumn("_id", match_key(id_column)), entries, "_id", "left").drop("_id")
+    id_match = match_key(id_column).alias("_id")
+    entries = dimension.select(id_match, *columns)
+    return skew_join(rows.select("*", id_match), entries, "_id", "left").drop("_id")
 
 
-def customer_directory(customers: DataFrame) -> DataFrame:
-    """One row per customer: ``customer_match``, the key of its id, and its current ``customer_key``.
-
-    Of several current versions the highest key counts. A customer without one has a null key.
-    """
-    return customers.groupBy(match_key("customer_id").alias("customer_match")).agg(
-        F.max(F.when(F.col("is_current"), F.col("customer_key"))).alias("customer_key"),
-        F.lit(True).alias("customer_known"),
-    )
+def with_customer_match(rows: DataFrame) -> DataFrame:
+    """Add ``customer_match``, which is equal for all spellings of a ``customer_id``."""
+    return rows.withColumn("customer_match", match_key("customer_id"))
 
 
 def with_customer_key(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add the `customer_directory` entry of each row's ``customer_id``; null for an unknown id."""
-    keyed = rows.withColumn("customer_match", match_key("customer_id"))
-    return skew_join(keyed, customer_directory(customers), "customer_match", "left")
+    """Add the current ``customer_key`` of each row's ``customer_id``, and ``customer_known``.
+
+    Of several current versions the highest key counts. A customer without one has a null key but is
+    known; for an id that no version has, both columns are null.
+    """
+    directory = (
+        with_customer_match(customers)
+        .groupBy("customer_match")
+        .agg(F.expr("max(if(is_current, customer_key, NULL)) AS customer_key"), F.expr("true AS customer_known"))
+    )
+    return skew_join(with_customer_match(rows), directory, "customer_match", "left").drop("customer_match")
 
 
 def with_customer_id(facts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -47,13 +52,8 @@ def with_customer_id(facts: DataFrame, customers: DataFrame) -> DataFrame:
     return skew_join(facts, customers.select("customer_key", "customer_id"), "customer_key")
 
 
-def spend_per_version_and_day(sales: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
-    """``customer_id``, ``date`` and ``spend``, summed per version before any row is shuffled."""
-    days = sales.groupBy("customer_key", "date_key").agg(F.sum("total_amount").alias("spend"))
-    return with_customer_id(dated(days, dates, "date"), customers)
-
-
 def daily_spend(sales: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
     """``spend`` per ``customer_id`` and ``date``. No customer has more rows than the calendar."""
-    days = spend_per_version_and_day(sales, customers, dates)
+    days = sales.groupBy("customer_key", "date_key").agg(F.sum("total_amount").alias("spend"))
+    days = with_customer_id(dated(days, dates, "date"), customers)
     return days.groupBy("customer_id", "date").agg(F.sum("spend").alias("spend"))

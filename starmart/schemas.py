@@ -304,7 +304,7 @@ AGG_HOURLY_TRAFFIC = Table(
     sort=("hour_start",),
 )
 
-COUNTED_EVENTS = Table("counted_events", (Field("event_match", "string", required=True),))
+COUNTED_EVENTS = Table("counted_events", (Field("event_id", "string", required=True),))
 
 CURRENT_STOCK = Table(
     "current_stock",
@@ -393,6 +393,31 @@ ORPHAN_ROWS = Table(
     ),
 )
 
+SALES_CHANGES = Table(
+    "sales_changes",
+    (
+        Field("action", "string", required=True),
+        *(field for field in FACT_SALES.fields if field.name not in ("shipping_method", "created_at")),
+        Field("old_quantity", "int"),
+        Field("old_total", "decimal(12,2)"),
+        Field("staged_rows", "bigint"),
+        _INGEST_SEQ,
+    ),
+)
+
+SALES_RESTATEMENTS = Table(
+    "sales_restatements",
+    (
+        _key("sales_key"),
+        Field("transaction_id", "string", required=True),
+        Field("old_cost", "decimal(12,2)"),
+        Field("old_profit", "decimal(12,2)"),
+        Field("new_cost", "decimal(12,2)"),
+        Field("new_profit", "decimal(12,2)"),
+        Field("restated", "boolean", required=True),
+    ),
+)
+
 VALID_SALES = Table(
     "valid_sales",
     (*STG_SALES.fields, Field("cost_amount", "decimal(12,2)"), Field("profit_amount", "decimal(12,2)")),
@@ -427,6 +452,8 @@ JOB_RECORDS = (
     CUSTOMER_CHANGE_LOG,
     PRODUCT_UPDATE_LOG,
     ORPHAN_ROWS,
+    SALES_CHANGES,
+    SALES_RESTATEMENTS,
     VALID_SALES,
     INVALID_SALES,
     QUARANTINED_SALES,

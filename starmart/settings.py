@@ -23,10 +23,10 @@ class Limit:
 
 
 # An ordered group is cut into pieces of about this many rows, each sorted by its own task.
-PIECE_ROWS = Limit("spark.starmart.pieceRows", 200_000, minimum=1)
+PIECE_ROWS = Limit("spark.starmart.pieceRows", 100_000, minimum=1)
 
-# Rows of one group that are gathered into one array.
+# The most rows of one group that are ever gathered into one array.
 BLOCK_ROWS = Limit("spark.starmart.blockRows", 256, minimum=2)
 
-# The most eight-byte key hashes that are ever broadcast; larger sets go through a shuffle.
-BROADCAST_KEYS = Limit("spark.starmart.broadcastKeys", 4_000_000, minimum=0)
+# The largest measured batch that is broadcast; a larger one goes through a shuffle.
+BROADCAST_BYTES = Limit("spark.starmart.broadcastBytes", 32 * 1024 * 1024, minimum=0)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.operators.stack import stack
 from starmart.schemas import STAR_SCHEMA
 from starmart.sources.tables import Storage
 from starmart.sources.warehouse import Warehouse
@@ -37,6 +39,25 @@ def register_tables(
         _define(warehouse.spark, f"{_name(namespace)}.{table.name}", table, state.storage_of(table), home)
 
 
+def describe_tables(spark: SparkSession, namespace: str, tables: Iterable[Table]) -> DataFrame:
+    """The size of registered tables as the catalog shows them, not counting the layout columns."""
+
+    def describe(table: Table) -> DataFrame:
+        rows = spark.table(f"{_name(namespace)}.{table.name}").drop(*_layout_columns(table))
+        return rows.agg(
+            F.lit(table.name).alias("table_name"),
+            F.lit(len(rows.columns)).alias("column_count"),
+            F.count("*").alias("row_count"),
+        )
+
+    return stack(map(describe, tables))
+
+
+def _layout_columns(table: Table) -> list[str]:
+    """A catalog partition has one folder, so the folders are told apart by a number."""
+    return [table.layout.folder, "folder_number"] if table.layout else ["folder_number"]
+
+
 def _define(spark: SparkSession, name: str, table: Table, storage: Storage, home: str) -> None:
     if storage.source:
         raise ValueError(f"{table.name} is attached, not stored; install the warehouse first")
@@ -46,11 +67,8 @@ def _define(spark: SparkSession, name: str, table: Table, storage: Storage, home
         spark.sql(f"DROP TABLE {name}")
 
     columns = ", ".join(f"`{field.name}` {field.type}" for field in table.fields if not field.hidden)
-    layout = f"{table.layout.folder} int, " if table.layout else ""
-    spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet"
-        f" PARTITIONED BY ({layout}folder_number int) LOCATION {_text(home)}"
-    )
+    layout = ", ".join(f"{column} int" for column in _layout_columns(table))
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({layout}) LOCATION {_text(home)}")
     entries = []
     for number, (partition, path) in enumerate(storage.folders):
         place = f"{table.layout.folder} = {partition}, " if table.layout else ""

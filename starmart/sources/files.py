@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -18,7 +19,7 @@ class Folder:
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(location).toString()
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._to_path(f"{self.path}/{name}")
 
     def has(self, name: str) -> bool:
@@ -54,11 +55,21 @@ class Folder:
             raise FileExistsError(f"{self.path}/{new_name}")
 
     @contextmanager
-    def temporary(self) -> Iterator[str]:
+    def for_block(self) -> Iterator[str]:
         """Make a sub-folder with a fresh name for the length of a block, and remove it afterwards."""
-        name = f"starmart-{uuid4().hex}"
-        self._files.mkdirs(self._child(name))
+        made = self._make_fresh()
         try:
-            yield f"{self.path}/{name}"
+            yield made.toString()
         finally:
-            self._files.delete(self._child(name), True)
+            self._files.delete(made, True)
+
+    def for_application(self) -> str:
+        """Make a sub-folder with a fresh name that is removed when the application ends."""
+        made = self._make_fresh()
+        self._files.deleteOnExit(made)
+        return made.toString()
+
+    def _make_fresh(self) -> JavaObject:
+        made = self._child(f"starmart-{uuid4().hex}")
+        self._files.mkdirs(made)
+        return made

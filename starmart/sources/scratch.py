@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from starmart.sources.files import Folder
 
 _JOB_FOLDER: ContextVar[str | None] = ContextVar("job_folder", default=None)
+_APPLICATION_FOLDERS: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,17 +40,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """An unused path on shared storage."""
-    return f"{_JOB_FOLDER.get() or shared_folder(spark)}/starmart-{uuid4().hex}"
+    """An unused path on shared storage that lasts as long as the running job, or else the application."""
+    return f"{_JOB_FOLDER.get() or _application_folder(spark)}/{uuid4().hex}"
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _APPLICATION_FOLDERS:
+        _APPLICATION_FOLDERS[shared] = Folder(spark, shared).for_application()
+    return _APPLICATION_FOLDERS[shared]
 
 
 @contextmanager
 def job_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the results that are saved inside the block when it ends.
-
-    Results saved outside any scope stay, because a lazy DataFrame may still read them.
-    """
-    with Folder(spark, shared_folder(spark)).temporary() as folder:
+    """Remove the results that are saved inside the block when it ends."""
+    with Folder(spark, _application_folder(spark)).for_block() as folder:
         token = _JOB_FOLDER.set(folder)
         try:
             yield

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import key_of
-from starmart.schemas import INPUT_TABLES
-from starmart.table import FIRST_DAY_KEY, LAST_DAY_KEY, Table
+from starmart.functions.logic import among
+from starmart.schemas import INPUT_TABLES, TABLES
+from starmart.table import FIRST_DAY_KEY, LAST_DAY_KEY, Field, Table
 
 
 @dataclass(frozen=True)
@@ -20,17 +20,14 @@ class Storage:
     """Where a table's rows lie.
 
     Either in ``source``, plain Parquet that belongs to someone else and is only read, or in
-    ``folders``, pairs of a partition number and a path. ``last_key`` is the highest key handed out.
+    ``folders``, pairs of a partition number and a path. ``last_key`` is the highest key handed out,
+    and ``columns`` maps the names of the written columns to their types.
     """
 
     source: str | None = None
     folders: list[tuple[int, str]] = field(default_factory=list)
     last_key: int | None = None
-
-
-def among(column: Column, numbers: Collection[int]) -> Column:
-    """``column.isin(numbers)`` that is false, not an error, for an empty collection."""
-    return column.isin(sorted(numbers)) if numbers else F.lit(False)
+    columns: dict[str, str] = field(default_factory=dict)
 
 
 class Tables:
@@ -56,11 +53,20 @@ class Tables:
     def read(self, table: Table) -> DataFrame:
         return self._scan(table, lambda partition: True)
 
+    def read_all(self, *tables: Table) -> list[DataFrame]:
+        return [self.read(table) for table in tables]
+
+    def read_by_name(self, name: str) -> DataFrame:
+        """A declared table, or a result that a job has stored under ``name``."""
+        if name in TABLES:
+            return self.read(TABLES[name])
+        return self.read(Table(name, tuple(Field(*column) for column in self.storage[name].columns.items())))
+
     def read_partitions(self, table: Table, partitions: Collection[int]) -> DataFrame:
         """The rows of some partitions; the files of the others are not even listed."""
         wanted = set(partitions)
         rows = self._scan(table, lambda partition: partition in wanted)
-        return rows.where(among(table.layout.partition(), wanted)) if self.storage_of(table).source else rows
+        return rows.where(among(table.layout.partition, wanted)) if self.storage_of(table).source else rows
 
     def read_period(self, table: Table, first: date | None = None, last: date | None = None) -> DataFrame:
         """The rows of a table laid out by date from ``first`` to ``last``, both included."""
@@ -78,7 +84,7 @@ class Tables:
         """The highest generated key of a table, or 0 if it never had a row."""
         storage = self.storage_of(table)
         if storage.source:
-            return self.read(table).agg(F.max(table.key)).collect()[0][0] or 0
+            return self.read(table).agg(F.max(table.key)).first()[0] or 0
         return storage.last_key or 0
 
     def _scan(self, table: Table, wanted: Callable[[int], bool]) -> DataFrame:
@@ -90,18 +96,6 @@ class Tables:
             return rows.withColumns(derived) if derived else rows
         paths = [path for partition, path in storage.folders if wanted(partition)]
         if not paths:
-            return reader.parquet().limit(0)
-        with _listing_in_few_tasks(self.spark):
-            return reader.parquet(*paths)
-
-
-@contextmanager
-def _listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
-    """List folders with one task per core; Spark's default of one per folder is mostly overhead."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(before), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+            nulls = ", ".join(f"cast(NULL AS {f.type}) AS `{f.name}`" for f in table.fields)
+            return self.spark.sql(f"SELECT {nulls} WHERE false")
+        return reader.parquet(*paths)

@@ -9,22 +9,20 @@ or removed. A warehouse has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import asdict
 from typing import Any, NamedTuple
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources import scratch
 from starmart.sources.files import Folder
-from starmart.sources.tables import Storage, Tables, among
+from starmart.sources.tables import Storage, Tables
+from starmart.sources.transaction import Counts, Transaction
 from starmart.table import Table
 
 _VERSIONS = "_versions"
-
-Counts = dict[str, Any]
+_STEPS = "steps"
 
 
 class ConcurrentChange(RuntimeError):
@@ -38,85 +36,6 @@ class Step(NamedTuple):
     execution: str
 
 
-class Transaction(Tables):
-    """The tables as a running job sees them, its own writes included.
-
-    ``notes`` are small JSON values that are published along with the tables.
-    """
-
-    def __init__(
-        self, spark: SparkSession, root: Folder, storage: dict[str, Storage], notes: dict[str, Any]
-    ) -> None:
-        super().__init__(spark, storage)
-        self.notes = notes
-        self._root = root
-
-    def replace(self, table: Table, rows: DataFrame, **figures: Column) -> Counts:
-        """Make ``rows`` the whole table. Returns their number as ``rows``, and the ``figures``."""
-        return self._write(table, rows, [], figures)
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` to the table."""
-        if self.storage_of(table).source:
-            rows = _as_stored(rows, table).unionByName(self.read(table))
-        self._write(table, rows, self.storage_of(table).folders, {})
-
-    def replace_partitions(self, table: Table, partitions: Collection[int], rows: DataFrame) -> Counts:
-        """Empty ``partitions`` and add ``rows``, which may also belong to other partitions.
-
-        A table that still lies in its source is laid out by the same write.
-        """
-        storage, emptied = self.storage_of(table), set(partitions)
-        if storage.source:
-            others = self.read(table).where(~among(table.layout.partition(), emptied))
-            rows = _as_stored(rows, table).unionByName(others)
-        kept = [(partition, path) for partition, path in storage.folders if partition not in emptied]
-        return self._write(table, rows, kept, {})
-
-    def _write(
-        self, table: Table, rows: DataFrame, kept: list[tuple[int, str]], figures: dict[str, Column]
-    ) -> Counts:
-        folder = f"{table.name}/{uuid4().hex}"
-        path = f"{self._root.path}/{folder}"
-        counts = _write_parquet(table, rows, path, figures)
-        if table.layout:
-            prefix = f"{table.layout.folder}="
-            names = [name for name in self._root.names_in(folder) if name.startswith(prefix)]
-            written = [(int(name.removeprefix(prefix)), f"{path}/{name}") for name in sorted(names)]
-        else:
-            written = [(0, path)] if counts["rows"] else []
-        keys = (self.storage_of(table).last_key, counts.pop("last_key", None))
-        last_key = max((key for key in keys if key is not None), default=None)
-        self.storage[table.name] = Storage(None, kept + written, last_key)
-        return counts
-
-
-def _stored_columns(table: Table) -> list[str]:
-    return [f"cast({f.derived or f'`{f.name}`'} AS {f.type}) AS `{f.name}`" for f in table.fields]
-
-
-def _as_stored(rows: DataFrame, table: Table) -> DataFrame:
-    """Exactly the table's columns, in their declared types, with the derived ones computed."""
-    return rows.selectExpr(*_stored_columns(table))
-
-
-def _write_parquet(table: Table, rows: DataFrame, path: str, figures: dict[str, Column]) -> Counts:
-    figures = {"rows": F.count("*"), **figures}
-    if table.key:
-        figures["last_key"] = F.max(table.key)
-    measures = [figure.alias(name) for name, figure in figures.items()]
-    observation = Observation()
-    if table.layout:
-        by = table.layout.folder
-        # Rebalancing gives each task few partitions and shares a large partition among many tasks.
-        spread = rows.withColumn(by, table.layout.partition()).hint("rebalance", by)
-        stored = spread.observe(observation, *measures).selectExpr(*_stored_columns(table), by)
-        stored.sortWithinPartitions(by, *table.sort).write.partitionBy(by).parquet(path)
-    else:
-        _as_stored(rows.observe(observation, *measures), table).write.parquet(path)
-    return dict(observation.get)
-
-
 class Warehouse:
     """The tables under one root folder."""
 
@@ -152,13 +71,13 @@ class Warehouse:
         """
         version = self.version
         transaction = self._begin(version)
-        steps = transaction.notes.setdefault("steps", {})
-        if step and steps.get(step.name, {}).get("execution") == step.execution:
-            return steps[step.name]["counts"]
+        done = transaction.notes.get(_STEPS, {}).get(step.name) if step else None
+        if done and done["execution"] == step.execution:
+            return done["counts"]
         with scratch.job_scope(self.spark):
             counts = job(transaction, *args, **kwargs)
         if step:
-            steps[step.name] = {"execution": step.execution, "counts": counts}
+            transaction.notes.setdefault(_STEPS, {})[step.name] = {"execution": step.execution, "counts": counts}
         self._publish(version + 1, transaction)
         return counts
 
@@ -197,8 +116,7 @@ def _version_file(version: int) -> str:
 
 def attach(tx: Transaction, tables: Tables) -> Counts:
     """Start afresh from ``tables`` where they lie. Nothing is copied, and they are never changed."""
-    tx.storage = dict(tables.storage)
-    tx.notes.clear()
+    tx.start_over(tables.storage)
     return {"tables": len(tx.storage)}
 
 
@@ -210,8 +128,7 @@ def open_tables(spark: SparkSession, location: str) -> Tables:
 
 def read_tables(spark: SparkSession, location: str, *wanted: Table) -> list[DataFrame]:
     """Some tables of ``location``, all from the same moment."""
-    tables = open_tables(spark, location)
-    return [tables.read(table) for table in wanted]
+    return open_tables(spark, location).read_all(*wanted)
 
 
 def sandbox(spark: SparkSession, location: str) -> Warehouse:

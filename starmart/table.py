@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 # Day keys outside these bounds share the first or last partition, so that bad keys and wrong
 # clocks cannot multiply the number of folders.
@@ -50,8 +49,10 @@ class DateLayout:
     def monthly(cls, column: str) -> DateLayout:
         return cls("year_month", column, 100)
 
-    def partition(self) -> Column:
-        return F.expr(f"least(greatest({self.column}, {FIRST_DAY_KEY}), {LAST_DAY_KEY}) div {self.divisor}")
+    @property
+    def partition(self) -> str:
+        """A row's partition number, as a SQL expression."""
+        return f"least(greatest({self.column}, {FIRST_DAY_KEY}), {LAST_DAY_KEY}) div {self.divisor}"
 
     def partition_of(self, day_key: int) -> int:
         return min(max(day_key, FIRST_DAY_KEY), LAST_DAY_KEY) // self.divisor
@@ -65,8 +66,10 @@ class HashLayout:
     column: str
     buckets: int
 
-    def partition(self) -> Column:
-        return F.pmod(F.hash(self.column), self.buckets)
+    @property
+    def partition(self) -> str:
+        """A row's partition number, as a SQL expression."""
+        return f"pmod(xxhash64({self.column}), {self.buckets})"
 
 
 @dataclass(frozen=True)
@@ -79,6 +82,14 @@ class Table:
     layout: DateLayout | HashLayout | None = None
     sort: tuple[str, ...] = ()
 
+    @classmethod
+    def holding(cls, name: str, rows: DataFrame) -> Table:
+        """A plain table with the columns of ``rows``, for a result that needs no declaration of its own."""
+        return cls(name, tuple(Field(column, data_type) for column, data_type in rows.dtypes))
+
+    def field(self, name: str) -> Field:
+        return self.fields[self.columns.index(name)]
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
