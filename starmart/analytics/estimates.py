@@ -69,13 +69,16 @@ def frequent_pages(raw_events: DataFrame, share: float, tolerance: float) -> Dat
     if not 0 < 2 * tolerance < share:
         raise ValueError("The tolerance must be positive and below half of the share")
     counters, most_pages = math.ceil(_MISCOUNT / tolerance), math.ceil(1 / (share - 2 * tolerance))
-    return (
+    sketches = (
         raw_events.where("page_url IS NOT NULL")
         .select(page_of("page_url").alias("page"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .groupBy("group")
         .agg(F.count("*").alias("hits"), F.expr(f"approx_top_k_accumulate(page, {counters}) AS sketch"))
-        .agg(F.sum("hits").alias("total_hits"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
-        .where("total_hits > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_pages})) AS (page, approx_hits)", "total_hits")
-        .where(F.col("approx_hits") >= (share - tolerance) * F.col("total_hits"))
     )
+    # Spark cannot combine zero sketches. With a constant group it never has to.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.sum("hits").alias("total_hits"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch")
+    )
+    pages = f"inline(approx_top_k_estimate(sketch, {most_pages})) AS (page, approx_hits)"
+    is_frequent = F.col("approx_hits") >= (share - tolerance) * F.col("total_hits")
+    return merged.selectExpr(pages, "total_hits").where(is_frequent)

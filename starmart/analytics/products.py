@@ -64,7 +64,7 @@ def abc_classes(products: DataFrame, sales: DataFrame) -> DataFrame:
 def tag_sales(products: DataFrame, sales: DataFrame) -> DataFrame:
     """Products, units and revenue behind each tag of the products' metadata."""
     tagged = with_members(products, "metadata", "tags").select(
-        "product_key", F.array_distinct(json_strings(F.col("tags"))).alias("tags")
+        "product_key", F.array_distinct(json_strings("tags")).alias("tags")
     )
     return (
         _with_sales(tagged, sales)

@@ -30,7 +30,9 @@ SEARCHED_COLUMNS = ("name", "description")
 SAVED_SEARCHES = {
     1: Search(any_of=["smartphone", "5G"], min_length=2),
     2: Search(all_of=["smartphone", "5G"], none_of=["refurbished"], min_length=2),
-    3: Search(all_of=["wireless"], any_of=["cafe", "travel", "speaker"], none_of=["smartphone", "router"], min_length=2),
+    3: Search(
+        all_of=["wireless"], any_of=["cafe", "travel", "speaker"], none_of=["smartphone", "router"], min_length=2
+    ),
 }
 
 
@@ -142,17 +144,17 @@ def product_json_extract(spark: SparkSession, location: str) -> DataFrame:
 def product_json_length(spark: SparkSession, location: str) -> DataFrame:
     """The number of features in every product's metadata."""
     catalog = _with_metadata(spark, location, "features")
-    return catalog.select("product_key", "product_id", json_length(F.col("features")).alias("feature_count"))
+    return catalog.select("product_key", "product_id", json_length("features").alias("feature_count"))
 
 
 def product_json_contains(spark: SparkSession, location: str, tier: str = "premium") -> DataFrame:
     """The products whose metadata puts them in a tier, with their tags and number of features."""
     catalog = _with_metadata(spark, location, "tier", "tags", "features")
-    return catalog.where(json_contains(F.col("tier"), tier)).select(
+    return catalog.where(json_contains("tier", tier)).select(
         "product_key",
         "product_id",
         F.to_json("tags").alias("tags"),
-        json_length(F.col("features")).alias("feature_count"),
+        json_length("features").alias("feature_count"),
     )
 
 

@@ -9,54 +9,74 @@ from starmart.functions.dates import month_number, month_start
 from starmart.functions.measures import or_zero, order_count, ratio, total
 from starmart.functions.text import match_key
 from starmart.operators.joins import skew_join
+from starmart.operators.stack import stack
 from starmart.operators.star import dated
+from starmart.operators.summary import summarize
 from starmart.sources import scratch
 
 
 def orders(sales: DataFrame, dates: DataFrame) -> DataFrame:
-    """One row per order. Its first line gives its spelling and customer; its profit needs all lines'."""
-    lines = dated(sales.where("order_number IS NOT NULL"), dates, "date", how="left")
-    figures = lines.groupBy(match_key("order_number").alias("order_match")).agg(
-        F.min("sales_key").alias("first_sales_key"),
-        F.min_by("order_number", "sales_key").alias("order_number"),
-        F.min_by("customer_key", "sales_key").alias("customer_key"),
-        F.min("date").alias("order_date"),
-        F.count("*").alias("line_count"),
-        F.count_distinct("product_key").alias("product_count"),
-        F.sum("quantity").alias("units"),
-        F.sum("total_amount").alias("order_value"),
-        total("discount_amount").alias("discount"),
-        F.when(F.count("profit_amount") == F.count("*"), F.sum("profit_amount")).alias("profit"),
+    """One row per order. Its first line gives its spelling and customer; its profit needs all lines'.
+
+    Picking a text makes Spark aggregate by sorting, so that is done apart, and only for the lines
+    whose order number is not spelled like its match key anyway.
+    """
+    lines = sales.where("order_number IS NOT NULL").withColumn("order_match", match_key("order_number"))
+    measures = {
+        "customer_key": F.min_by("customer_key", "sales_key"),
+        "order_date": F.min("date"),
+        "line_count": F.count("*"),
+        "product_count": F.count_distinct("product_key"),
+        "units": F.sum("quantity"),
+        "order_value": F.sum("total_amount"),
+        "discount": total("discount_amount"),
+        "profit": F.when(F.count("profit_amount") == F.count("*"), F.sum("profit_amount")),
+    }
+    first_line = {"first_sales_key": F.min("sales_key")}
+    figures = summarize(dated(lines, dates, "date", how="left"), "order_match", first_line | measures)
+    respelled = summarize(
+        lines.where("order_number != order_match"),
+        "order_match",
+        {"respelled": F.min(F.struct("sales_key", "order_number"))},
+    )
+    spelling = "if(respelled.sales_key = first_sales_key, respelled.order_number, order_match)"
+    return figures.join(respelled, "order_match", "left").selectExpr(
+        "first_sales_key", f"{spelling} AS order_number", *measures
     )
-    return figures.drop("order_match")
 
 
 def fiscal_rollup(sales: DataFrame, dates: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales by fiscal year, quarter and category with subtotals. ``depth`` counts the grouped columns."""
+    """Sales by fiscal year, quarter and category with subtotals. ``depth`` counts the grouped columns.
+
+    Sums are rolled up from the finest groups. Only the order counts, which do not add up, need the
+    lines at every depth.
+    """
     levels = ("fiscal_year", "fiscal_quarter", "category")
+    sums = {"units": "quantity", "revenue": "total_amount", "profit": "profit_amount"}
     lines = dated(sales, dates, "fiscal_year", "fiscal_quarter")
     lines = skew_join(lines, products.select("product_key", "category"), "product_key", "left")
-    figures = lines.rollup(*levels).agg(
-        (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-        F.sum("quantity").alias("units"),
-        F.sum("total_amount").alias("revenue"),
-        F.sum("profit_amount").alias("profit"),
-        order_count().alias("orders"),
+
+    depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
+    finest = lines.groupBy(*levels).agg(*(F.sum(column).alias(name) for name, column in sums.items()))
+    totals = finest.rollup(*levels).agg(depth, *(F.sum(name).alias(name) for name in sums))
+    counts = lines.rollup(*levels).agg(depth, order_count().alias("orders"))
+    return (
+        stack([totals, counts])
+        .groupBy("depth", *levels)
+        .agg(*(F.max(name).alias(name) for name in (*sums, "orders")))
+        .withColumns({name: F.col(name).cast("decimal(22,2)") for name in ("revenue", "profit")})
     )
-    return figures.select("depth", *levels, "units", "revenue", "profit", "orders")
 
 
 def location_performance(locations: DataFrame, sales: DataFrame) -> DataFrame:
-    """Orders, buyers, revenue and profit of every location, with its rank and share in its region.
-
-    The distinct counts are taken apart from the sums, so that each shuffles only its own column.
-    """
-    by_location = sales.groupBy("location_key")
-    figures = (
-        by_location.agg(F.sum("total_amount").alias("revenue"), F.sum("profit_amount").alias("profit"))
-        .join(by_location.agg(order_count().alias("orders")), "location_key")
-        .join(by_location.agg(F.count_distinct("customer_key").alias("unique_customers")), "location_key")
-    )
+    """Orders, buyers, revenue and profit of every location, with its rank and share in its region."""
+    measures = {
+        "orders": order_count(),
+        "unique_customers": F.count_distinct("customer_key"),
+        "revenue": F.sum("total_amount"),
+        "profit": F.sum("profit_amount"),
+    }
+    figures = summarize(sales, "location_key", measures, apart=["orders", "unique_customers"])
     counted = ("orders", "unique_customers", "revenue")
     region = Window.partitionBy("region")
     return (

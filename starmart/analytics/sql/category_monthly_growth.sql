@@ -6,7 +6,8 @@ WITH sold AS (
     GROUP BY ALL
 ), grid AS (
     SELECT category,
-           unnest((SELECT generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH) FROM sold))::DATE AS month_start
+           unnest((SELECT generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH)
+                   FROM sold))::DATE AS month_start
     FROM (SELECT DISTINCT category FROM sold)
 ), filled AS (
     SELECT g.*, coalesce(s.revenue, 0)::DECIMAL(22, 2) AS revenue
@@ -16,6 +17,7 @@ WITH sold AS (
 SELECT *, lag(revenue) OVER months AS previous_revenue, lag(revenue, 12) OVER months AS year_ago_revenue,
        if(previous_revenue > 0, (revenue - previous_revenue) / previous_revenue, NULL) AS month_growth,
        if(year_ago_revenue > 0, (revenue - year_ago_revenue) / year_ago_revenue, NULL) AS year_growth,
-       (sum(revenue) OVER (PARTITION BY category, year(month_start) ORDER BY month_start))::DECIMAL(22, 2) AS year_to_date
+       (sum(revenue) OVER (PARTITION BY category, year(month_start)
+                           ORDER BY month_start))::DECIMAL(22, 2) AS year_to_date
 FROM filled
 WINDOW months AS (PARTITION BY category ORDER BY month_start)

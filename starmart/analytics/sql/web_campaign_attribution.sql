@@ -12,7 +12,8 @@ WITH parsed AS (
     SELECT order_match, first(t.campaign ORDER BY t.micros DESC, t.ingest_seq DESC) AS campaign
     FROM web_orders o
     LEFT JOIN parsed t
-           ON t.campaign IS NOT NULL AND t.person = o.person AND t.micros BETWEEN o.micros - 14 * 86400000000 AND o.micros
+           ON t.campaign IS NOT NULL AND t.person = o.person
+          AND t.micros BETWEEN o.micros - 14 * 86400000000 AND o.micros
     GROUP BY order_match
 )
 SELECT campaign, count(DISTINCT order_match) AS orders, coalesce(sum(total_amount), 0)::DECIMAL(22, 2) AS revenue

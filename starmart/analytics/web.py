@@ -105,8 +105,8 @@ def campaign_attribution(events: DataFrame, sales: DataFrame, window: timedelta)
         "ingest_seq",
         F.unix_micros("event_timestamp").alias("micros"),
         match_key("customer_id").alias("customer_match"),
-        json_string(F.col("campaign")).alias("campaign"),
-        F.when(_is(PURCHASE), json_string(F.col("order_number"))).alias("order_number"),
+        json_string("campaign").alias("campaign"),
+        F.when(_is(PURCHASE), json_string("order_number")).alias("order_number"),
     )
     marks = scratch.save(marked.dropna(how="all", subset=["campaign", "order_number"]), orders=F.count("order_number"))
     purchases = _by_order(marks.rows).drop("campaign")

@@ -3,71 +3,116 @@
 Spark stops after the first JSON value, so it accepts ``{"a": 1} junk``. To see the whole text, it
 is parsed as the first element of an array whose second element is a hash of the text. That seal is
 found in second place only if the text was exactly one value.
+
+The rules are SQL text, so that DataFrame jobs and SQL users share one definition. Their arguments
+are column names or SQL expressions: a ``text`` is JSON text, and a ``value`` is a variant.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.logic import any_of
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+# A flat object of plain values without escapes. Most texts are one, and need no parser to be found valid.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_MEMBER = rf"{_PLAIN_STRING}: ?+(?:{_PLAIN_STRING}|[1-9][0-9]*+|0|true|false|null)"
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER})*+\}}\z"
 
 
-def is_json(text: Column) -> Column:
+def is_json(text: str) -> Column:
     """Whether ``text`` is exactly one standard JSON value; false for null."""
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    return F.get(F.from_json(sealed, "array<string>", _STANDARD_JSON), 1).eqNullSafe(seal)
+    return F.expr(_is_json_sql(text))
 
 
-def with_members(rows: DataFrame, column: str, *names: str) -> DataFrame:
-    """Add the top-level members ``names`` of the JSON object in ``column`` as variant columns.
+def json_at(text: str, path: str) -> Column:
+    """The value at a path such as ``$.a[0].b``; null if it is missing or the text is not valid."""
+    return F.try_variant_get(F.expr(_parsed_sql(text)), path, "variant")
+
+
+def with_members(rows: DataFrame, text: str, *names: str) -> DataFrame:
+    """Add the top-level members ``names`` of a JSON object as variant columns.
 
     A member is null if it is missing or the text is no valid object, and a variant null if it is a
-    JSON null. Use ``variant_get`` for deeper paths. Each text is parsed at most once, however often
-    the members are used, and not at all if it cannot hold any of the names.
+    JSON null. Unlike with `json_at`, each text is parsed at most once, however often the members are
+    used, and not at all if it cannot hold any of the names.
     """
-    text = F.col(column)
-    seal = F.xxhash64(text)
-    may_hold = any_of(text.contains(part) for part in (*names, "\\"))
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    may_hold = any_of(F.expr(text).contains(part) for part in (*names, "\\"))
     fields = "".join(f"`{name}`: variant, " for name in names)
-    parsed = F.from_json(F.when(may_hold, sealed), f"array<struct<{fields}_seal: bigint>>", _STANDARD_JSON)
-    members = F.transform(
-        F.array(parsed), lambda pair: F.when(F.get(pair, 1)["_seal"] == seal, F.get(pair, 0))
-    )
+    sealed = f"""concat('[', {text}, ',{{"_seal":', xxhash64({text}), '}}]')"""
+    pair = f"from_json({sealed}, 'array<struct<{fields}_seal: bigint>>', {_STANDARD_JSON})"
+    members = f"transform(array({pair}), pair -> if(get(pair, 1)._seal = xxhash64({text}), get(pair, 0), NULL))"
     # Filters cannot move below a generator, which keeps them from repeating the parse.
-    return rows.select("*", F.inline_outer(members)).drop("_seal")
-
+    return rows.select("*", F.inline_outer(F.when(may_hold, F.expr(members)))).drop("_seal")
 
-def _elements(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "array<variant>")
 
-
-def json_length(value: Column) -> Column:
+def json_length(value: str) -> Column:
     """Elements of an array, members of an object, 1 for any scalar; null for a missing value."""
-    members = F.map_keys(F.try_variant_get(value, "$", "map<string, variant>"))
-    length = F.coalesce(F.array_size(_elements(value)), F.array_size(members), F.lit(1))
-    return F.when(value.isNotNull(), length)
+    return F.expr(_length_sql(value))
 
 
-def json_string(value: Column) -> Column:
+def json_string(value: str) -> Column:
     """The decoded text of a JSON string; null for a value of any other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.expr(_string_sql(value))
 
 
-def json_strings(value: Column) -> Column:
+def json_strings(value: str) -> Column:
     """The strings in a value: its string elements if it is an array, or itself if it is a string."""
-    return F.array_compact(F.transform(F.coalesce(_elements(value), F.array(value)), json_string))
+    return F.array_compact(F.expr(f"transform({_items_sql(value)}, item -> {_string_sql('item')})"))
 
 
-def json_contains(value: Column, wanted: str) -> Column:
-    """Whether a value is the string ``wanted``, or an array with it as an element."""
-    return F.array_contains(json_strings(value), wanted)
+def json_contains(value: str, wanted: str | float | bool | None) -> Column:
+    """Whether a value is exactly the scalar ``wanted``, or an array with it as an element."""
+    return F.array_contains(F.expr(_item_texts_sql(value)), F.to_json(F.parse_json(F.lit(json.dumps(wanted)))))
 
 
 def json_object(members: Column) -> Column:
     """A struct as JSON text that keeps null members."""
     return F.to_json(members, {"ignoreNullFields": "false", "timeZone": "UTC"})
+
+
+def register_json_functions(spark: SparkSession) -> None:
+    """Define ``json_extract(doc, path)``, ``json_length(doc, path)`` and ``json_contains(doc, scalar, path)``."""
+    value = f"try_variant_get({_parsed_sql('doc')}, path, 'variant')"
+    definitions = {
+        "json_extract(doc string, path string)": f"to_json({value})",
+        "json_length(doc string, path string DEFAULT '$')": _length_sql(value),
+        "json_contains(doc string, scalar string, path string DEFAULT '$')": (
+            f"array_contains({_item_texts_sql(value)}, to_json(parse_json(scalar)))"
+        ),
+    }
+    for signature, body in definitions.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+
+
+def _is_json_sql(text: str) -> str:
+    seal = f"string(xxhash64({text}))"
+    pair = f"from_json(concat('[', {text}, ',', {seal}, ']'), 'array<string>', {_STANDARD_JSON})"
+    return f"({text} IS NOT NULL AND ({text} RLIKE r'{_PLAIN_OBJECT}' OR get({pair}, 1) <=> {seal}))"
+
+
+def _parsed_sql(text: str) -> str:
+    return f"try_parse_json(if({_is_json_sql(text)}, {text}, NULL))"
+
+
+def _items_sql(value: str) -> str:
+    """The elements of an array, or else the value itself."""
+    return f"coalesce(try_variant_get({value}, '$', 'array<variant>'), array({value}))"
+
+
+def _item_texts_sql(value: str) -> str:
+    return f"transform({_items_sql(value)}, item -> to_json(item))"
+
+
+def _length_sql(value: str) -> str:
+    members = f"array_size(map_keys(try_variant_get({value}, '$', 'map<string, variant>')))"
+    return f"if({value} IS NULL, NULL, coalesce({members}, array_size({_items_sql(value)})))"
+
+
+def _string_sql(value: str) -> str:
+    return f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)"

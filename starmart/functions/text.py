@@ -14,16 +14,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Marks that count as accents: the combining diacritics, Hebrew and Arabic points and kana voicing.
-# Vowel signs of Indic and South-East Asian scripts spell different words, so they stay.
+# Vowel signs of Indic and South-East Asian scripts spell different words, so they stay, and
+# a letter with a stroke, such as the Danish or Polish ones, is a letter of its own.
 _ACCENTS = r"[\u0300-\u036F\u05B0-\u05BD\u064B-\u065F\u1AB0-\u1AFF\u1DC0-\u1DFF\u3099-\u309A]"
 _LAST_ACCENTED_LETTER = 0x30FF
 
 
 def _plain_letters() -> dict[str, str]:
-    """Every lower-case letter with built-in accents, mapped to the letter without them."""
-    letters = {"ς": "σ"}
+    """Every capital or caseless letter with built-in accents, mapped to the letter without them."""
+    letters = {}
     for letter in map(chr, range(0x80, _LAST_ACCENTED_LETTER + 1)):
-        if unicodedata.decomposition(letter) and letter.isalpha() and letter == letter.upper().lower():
+        if unicodedata.decomposition(letter) and letter.isalpha() and letter == letter.upper():
             plain = re.sub(_ACCENTS, "", unicodedata.normalize("NFD", letter))
             if len(plain) == 1 and plain != letter:
                 letters[letter] = plain
@@ -34,16 +35,16 @@ _PLAIN_LETTERS = _plain_letters()
 
 
 def fold(text: Column | str) -> Column:
-    """``text`` in lower case and without accents. ASCII text takes a short cut."""
-    lowered = F.lower(F.upper(text))
-    unaccented = F.translate(lowered, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    """``text`` in upper case and without accents. ASCII text takes a short cut."""
+    capitals = F.upper(text)
+    unaccented = F.translate(capitals, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
     is_ascii = F.length(text) == F.octet_length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.regexp_replace(unaccented, _ACCENTS, ""))
+    return F.when(is_ascii, capitals).otherwise(F.regexp_replace(unaccented, _ACCENTS, ""))
 
 
 def fold_literal(text: str) -> str:
     """What `fold` makes of a constant, such as a search term."""
-    return re.sub(_ACCENTS, "", text.upper().lower().translate(str.maketrans(_PLAIN_LETTERS)))
+    return re.sub(_ACCENTS, "", text.upper().translate(str.maketrans(_PLAIN_LETTERS)))
 
 
 def match_key(text: Column | str) -> Column:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -31,14 +32,26 @@ def install(
     return warehouse
 
 
-def compact(tx: Transaction, tables: Iterable[Table]) -> Counts:
-    """Write tables anew in their declared layout. This merges the small files that many loads leave."""
+def compact(tx: Transaction, tables: Collection[Table]) -> Counts:
+    """Merge the files that several loads left in a partition, and lay out a table that is only attached.
 
-    def write(table: Table) -> tuple[str, int]:
-        rows = tx.read(table)
-        return table.name, tx.replace(table, rows if table.layout else rows.hint("rebalance"))["rows"]
-
-    return dict(concurrently(tx.spark, *(partial(write, table) for table in tables if not tx.is_empty(table))))
+    Returns the number of rows written per table.
+    """
+    written = concurrently(tx.spark, *(partial(_compact_table, tx, table) for table in tables))
+    return {table.name: rows for table, rows in zip(tables, written, strict=True)}
+
+
+def _compact_table(tx: Transaction, table: Table) -> int:
+    storage = tx.storage_of(table)
+    folders = Counter(partition for partition, _ in storage.folders)
+    scattered = [partition for partition, count in folders.items() if count > 1]
+    if storage.source:
+        return tx.replace(table, tx.read(table))["rows"]
+    if not scattered:
+        return 0
+    if table.layout:
+        return tx.rewrite(table, scattered, lambda rows: rows)["rows"]
+    return tx.replace(table, tx.read(table).hint("rebalance"))["rows"]
 
 
 def _start_from(tx: Transaction, source: Tables) -> Counts:

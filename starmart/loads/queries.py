@@ -93,11 +93,11 @@ def events_partitioned_write(spark: SparkSession, location: str) -> DataFrame:
 
 
 def sales_conform(
-    spark: SparkSession, location: str, start: date = DEFAULT_LOAD_START, end: date = DEFAULT_DAY
+    spark: SparkSession, location: str, start: date = DEFAULT_LOAD_START, as_of: date = DEFAULT_DAY
 ) -> DataFrame:
     """The staged sales of a period whose ids all resolve, with warehouse keys, cost and profit."""
     tables = open_tables(spark, location)
-    lines = sales_rules.conform(ordered_between(tables.read(t.STG_SALES), start, end), tables)
+    lines = sales_rules.conform(ordered_between(tables.read(t.STG_SALES), start, as_of), tables)
     amounts = ("quantity", "total_amount", "cost_amount", "profit_amount")
     return lines.select("ingest_seq", "transaction_id", *sales_rules.DIMENSION_KEYS, *amounts)
 
@@ -134,15 +134,11 @@ def sales_upsert(spark: SparkSession, location: str, run: Run = DEFAULT_RUN) ->
 
 
 def sales_load(
-    spark: SparkSession,
-    location: str,
-    start: date = DEFAULT_LOAD_START,
-    end: date = DEFAULT_DAY,
-    run: Run = DEFAULT_RUN,
+    spark: SparkSession, location: str, start: date = DEFAULT_LOAD_START, run: Run = DEFAULT_RUN
 ) -> DataFrame:
-    """The sales facts after loading the staged lines of a period."""
+    """The sales facts after loading the staged lines ordered from a day up to that of the run."""
     warehouse = sandbox(spark, location)
-    warehouse.run(sales.load_sales, warehouse.read(t.STG_SALES), run, start, end)
+    warehouse.run(sales.load_sales, warehouse.read(t.STG_SALES), run, start, run.today)
     return _leading(warehouse.read(t.FACT_SALES).drop("shipping_method", "created_at"), "transaction_id")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.loads import aggregates, sales_rules
 from starmart.loads.records import log_run, quarantine
-from starmart.loads.upsert import UNCHANGED, change_figures, patch, upsert
+from starmart.loads.upsert import UNCHANGED, change_figures, update_rows, upsert
 from starmart.operators.constraints import does_not_fit
 from starmart.operators.joins import skew_join
 from starmart.run import Run
@@ -45,12 +46,15 @@ def load_sales(
     end: date | None = None,
     *,
     strict: bool = False,
+    recompute_profit: bool = False,
 ) -> Counts:
     """Load the staged lines ordered from ``start`` to ``end`` into the fact table, and log the run.
 
     Lines whose date, customer, product or location is unknown are passed over. Invalid lines go to
     quarantine, or fail the whole load if it is ``strict``. Loading the same lines again changes no
     fact. The table ``sales_changes`` tells what the load did to each transaction.
+
+    A correction leaves the stored cost and profit as they are, unless told to ``recompute_profit``.
     """
     started = time.monotonic()
     is_invalid = F.isnotnull("reason")
@@ -64,24 +68,25 @@ def load_sales(
         culprit = lines.rows.where(is_invalid & (F.col("ingest_seq") == first_invalid)).first()
         raise LoadRejected(culprit["reason"], first_invalid, invalid)
 
+    corrected = sales_rules.CORRECTED_COLUMNS + (sales_rules.DERIVED_COLUMNS if recompute_profit else ())
     counts, _ = concurrently(
         tx.spark,
-        lambda: _merge(tx, lines.rows.where(~is_invalid), lines.count - invalid, run),
+        lambda: _merge(tx, lines.rows.where(~is_invalid), lines.count - invalid, corrected, run),
         lambda: quarantine(tx, QUARANTINED_SALES, lines.rows.where(is_invalid)),
     )
     log_run(tx, "load_sales", run, started, counts["rows_loaded"])
     return {**counts, "invalid": invalid}
 
 
-def _merge(tx: Transaction, lines: DataFrame, line_count: int, run: Run) -> Counts:
+def _merge(tx: Transaction, lines: DataFrame, line_count: int, corrected: Sequence[str], run: Run) -> Counts:
     figures = tx.replace(
         SALES_CHANGES,
-        sales_rules.net_changes(lines, tx.read(FACT_SALES), line_count),
+        sales_rules.net_changes(lines, tx.read(FACT_SALES), line_count, corrected),
         rows_loaded=F.sum("rows_loaded"),
         days=aggregates.days_where(F.col("action") != UNCHANGED),
         **change_figures(FACT_SALES),
     )
-    counts = upsert(tx, FACT_SALES, tx.read(SALES_CHANGES), figures, sales_rules.CORRECTED_COLUMNS, run.now)
+    counts = upsert(tx, FACT_SALES, tx.read(SALES_CHANGES), figures, corrected, run.now)
     aggregates.mark_stale(tx, figures["days"])
     return {**counts, "rows_loaded": figures["rows_loaded"] or 0}
 
@@ -106,7 +111,7 @@ def restatements(sales: DataFrame, products: DataFrame) -> DataFrame:
     stale = stale.withColumnsRenamed({"cost_amount": "old_cost", "profit_amount": "old_profit"})
     costs = products.select("product_key", "unit_cost")
     fresh = sales_rules.with_cost_and_profit(skew_join(stale, costs, "product_key", "left"))
-    restated = F.isnotnull("cost_amount") & ~does_not_fit(FACT_SALES, ["cost_amount", "profit_amount"])
+    restated = F.isnotnull("cost_amount") & ~does_not_fit(FACT_SALES, sales_rules.DERIVED_COLUMNS)
     return fresh.withColumn("restated", restated).selectExpr(
         "*",
         "if(restated, cost_amount, old_cost) AS new_cost",
@@ -127,6 +132,6 @@ def restate_profit(tx: Transaction) -> Counts:
     if figures["restated"]:
         updates = tx.read(SALES_RESTATEMENTS).where(restated)
         updates = updates.selectExpr("sales_key", "new_cost AS cost_amount", "new_profit AS profit_amount")
-        tx.rewrite(FACT_SALES, figures["months"], lambda old: patch(old, updates, "sales_key", figures["restated"]))
+        update_rows(tx, FACT_SALES, figures["months"], updates, figures["restated"])
         aggregates.mark_stale(tx, figures["days"])
     return {"stale": figures["rows"], "restated": figures["restated"]}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,11 @@ BAD_PRICE = "Unit price cannot be negative"
 
 DIMENSION_KEYS = ("date_key", "customer_key", "product_key", "location_key")
 
-# All that a later row of a known transaction can change.
+# All that a later row of a known transaction changes, unless a load also recomputes the derived columns.
 CORRECTED_COLUMNS = ("quantity", "total_amount")
+DERIVED_COLUMNS = ("cost_amount", "profit_amount")
 
-_DELIVERED_COLUMNS = (*STG_SALES.columns, "cost_amount", "profit_amount")
+_DELIVERED_COLUMNS = (*STG_SALES.columns, *DERIVED_COLUMNS)
 
 
 def resolve_keys(staged: DataFrame, tables: Tables) -> DataFrame:
@@ -67,24 +70,22 @@ def validate(staged: DataFrame, products: DataFrame) -> DataFrame:
     return with_reason(with_cost_and_profit(look_up(staged, products, "product_id", "unit_cost")))
 
 
-def net_changes(lines: DataFrame, facts: DataFrame, line_count: int) -> DataFrame:
+def net_changes(lines: DataFrame, facts: DataFrame, line_count: int, corrected: Sequence[str]) -> DataFrame:
     """What ``line_count`` saved, valid lines do to ``facts``: one row per transaction.
 
-    The first line to arrive supplies a new fact and the last its quantity and total. A stored fact
-    keeps its spelling and its day. ``rows_loaded`` weighs the work as if the lines were applied one
-    by one: 1 for an insert and 2 for each line that changes a value.
+    The first line to arrive supplies a new fact and the last its ``corrected`` columns. A stored
+    fact keeps its spelling and its day. ``rows_loaded`` weighs the work as if the lines were applied
+    one by one: 1 for an insert and 2 for each line that changes a value.
     """
-    batch = _per_transaction(_with_match(lines), line_count)
-    kept = F.struct("sales_key", "transaction_id", "date_key", *CORRECTED_COLUMNS).alias("stored")
+    batch = _per_transaction(_with_match(lines), line_count, corrected)
+    kept = F.struct("sales_key", "transaction_id", "date_key", *corrected).alias("stored")
     stored = narrow_to(_with_match(facts), _with_match(lines), "transaction_match", line_count)
     matched = batch.join(stored.select("transaction_match", kept), "transaction_match", "left")
-    first_line_weight = """
-        CASE WHEN stored IS NULL THEN 1
-             WHEN opening.quantity = stored.quantity AND opening.total_amount = stored.total_amount THEN 0
-             ELSE 2 END"""
+    as_stored = " AND ".join(f"opening.{name} <=> stored.{name}" for name in corrected)
+    first_line_weight = f"CASE WHEN stored IS NULL THEN 1 WHEN {as_stored} THEN 0 ELSE 2 END"
     return matched.withColumns(
         {
-            "action": action(FACT_SALES, CORRECTED_COLUMNS),
+            "action": action(FACT_SALES, corrected),
             "sales_key": F.col("stored.sales_key"),
             "transaction_id": F.coalesce("stored.transaction_id", "transaction_id"),
             "date_key": F.coalesce("stored.date_key", "date_key"),
@@ -108,9 +109,9 @@ def _with_match(rows: DataFrame) -> DataFrame:
     return rows.withColumn("transaction_match", match_key("transaction_id"))
 
 
-def _per_transaction(lines: DataFrame, line_count: int) -> DataFrame:
-    amounts = F.struct(*CORRECTED_COLUMNS)
-    fixed = [name for name in FACT_SALES.columns if name in lines.columns and name not in CORRECTED_COLUMNS]
+def _per_transaction(lines: DataFrame, line_count: int, corrected: Sequence[str]) -> DataFrame:
+    amounts = F.struct(*corrected)
+    fixed = [name for name in FACT_SALES.columns if name in lines.columns and name not in corrected]
     in_order = look_back(
         lines, ["transaction_match"], ["ingest_seq"], latest={"before": amounts}, at_most=line_count, reread=True
     )

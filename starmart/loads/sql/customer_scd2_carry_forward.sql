@@ -1,7 +1,8 @@
 WITH changes AS ${storable_changes}, known AS (
     SELECT * FROM dim_customer
     UNION ALL BY NAME
-    SELECT (SELECT coalesce(max(customer_key), 0) FROM dim_customer) + row_number() OVER (ORDER BY ingest_seq) AS customer_key,
+    SELECT (SELECT coalesce(max(customer_key), 0) FROM dim_customer)
+               + row_number() OVER (ORDER BY ingest_seq) AS customer_key,
            customer_id, name, email, segment, city, state,
            1 AS version, 0 AS lifetime_value, DATE '2025-05-31' AS effective_date, true AS is_current
     FROM changes
@@ -11,8 +12,10 @@ WITH changes AS ${storable_changes}, known AS (
     QUALIFY customer_key = max(customer_key) OVER (PARTITION BY match_key(customer_id))
 ), compared AS (
     SELECT s.*, m.customer_key AS met_key,
-           to_json([match_key(s.name), match_key(s.email), match_key(s.segment), match_key(s.city), match_key(s.state)]) AS asked,
-           to_json([match_key(m.name), match_key(m.email), match_key(m.segment), match_key(m.city), match_key(m.state)]) AS held
+           to_json([match_key(s.name), match_key(s.email), match_key(s.segment),
+                    match_key(s.city), match_key(s.state)]) AS asked,
+           to_json([match_key(m.name), match_key(m.email), match_key(m.segment),
+                    match_key(m.city), match_key(m.state)]) AS held
     FROM changes s
     JOIN met m ON match_key(m.customer_id) = s.customer_match
 ), effective AS MATERIALIZED (

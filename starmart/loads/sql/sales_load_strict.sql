@@ -7,7 +7,8 @@ WITH lines AS (
 ), taken AS (
     SELECT lines.* FROM lines JOIN runs ON date_trunc('month', order_date) = start_date WHERE passed
 ), effects AS (
-    SELECT month_start AS start_date, sum(weight) AS weight, count_if(inserted) AS inserts, sum(added_revenue) AS revenue
+    SELECT month_start AS start_date, sum(weight) AS weight, count_if(inserted) AS inserts,
+           sum(added_revenue) AS revenue
     FROM ${applied_lines}
     GROUP BY ALL
 )

@@ -8,7 +8,8 @@ FROM (
     SELECT *, lag({'quantity': quantity, 'total': total_amount})
                   OVER (PARTITION BY transaction_match ORDER BY month_start NULLS FIRST, ingest_seq) AS before
     FROM (
-        SELECT transaction_match, date_trunc('month', order_date)::DATE AS month_start, ingest_seq, quantity, total_amount
+        SELECT transaction_match, date_trunc('month', order_date)::DATE AS month_start,
+               ingest_seq, quantity, total_amount
         FROM taken
         UNION ALL
         SELECT match_key(transaction_id), NULL, NULL, quantity, total_amount FROM fact_sales

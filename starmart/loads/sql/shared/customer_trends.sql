@@ -4,7 +4,8 @@ WITH periods AS (
 ), totals AS (
     SELECT customer_key, months,
            coalesce(sum(total_amount) FILTER (date >= DATE '2025-05-31' - to_months(months)), 0) AS recent,
-           coalesce(sum(total_amount) FILTER (date >= DATE '2025-05-31' - to_months(2 * months)), 0) - recent AS previous
+           coalesce(sum(total_amount) FILTER (date >= DATE '2025-05-31' - to_months(2 * months)), 0)
+               - recent AS previous
     FROM periods
     LEFT JOIN (fact_sales JOIN dim_date USING (date_key)) USING (customer_key)
     GROUP BY customer_key, months

@@ -1,11 +1,12 @@
 """Merging a batch into a fact table.
 
-New rows are added as new files. Only the partitions that hold a corrected row are rewritten.
+New rows are added as new files. Only the partitions that hold a corrected row are rewritten, and
+unless the corrections are too many to broadcast, the stored rows are not shuffled for that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.logic import any_of
 from starmart.operators.constraints import with_defaults
-from starmart.operators.joins import broadcast_if_small
+from starmart.operators.joins import broadcast_if_small, is_small
 from starmart.operators.ordered import number_rows
 from starmart.sources.transaction import Counts, Transaction, as_stored
 from starmart.table import Table
@@ -59,19 +60,20 @@ def upsert(
     )
     inserts = as_stored(with_defaults(inserts, table, now), table)
     updates = changes.where(F.col("action") == UPDATE).select(table.key, *corrected)
-    tx.rewrite(
-        table,
-        figures["corrected_partitions"],
-        lambda stored: patch(stored, updates, table.key, counts["updated"]).unionByName(inserts),
-    )
+    update_rows(tx, table, figures["corrected_partitions"], updates, counts["updated"], inserts)
     return counts
 
 
-def patch(stored: DataFrame, updates: DataFrame, key: str, update_count: int) -> DataFrame:
-    """The stored rows, with the columns of their update where ``updates`` has one for their ``key``."""
-    columns = [name for name in updates.columns if name != key]
-    new_names = {name: f"_new_{name}" for name in updates.columns}
-    updates = broadcast_if_small(updates.withColumnsRenamed(new_names), update_count)
-    values = {name: F.expr(f"if({new_names[key]} IS NULL, {name}, {new_names[name]})") for name in columns}
-    joined = stored.join(updates, F.col(key) == F.col(new_names[key]), "left")
-    return joined.withColumns(values).select(*stored.columns)
+def update_rows(
+    tx: Transaction, table: Table, partitions: Collection[int], updates: DataFrame, count: int, *added: DataFrame
+) -> None:
+    """Give ``count`` stored rows, which all lie in ``partitions``, the values that ``updates`` has for their key."""
+    key = table.key
+    values = {name: F.expr(f"if(new_{key} IS NULL, {name}, new_{name})") for name in updates.columns if name != key}
+    updates = updates.selectExpr(*(f"cast({c} AS {table.field(c).type}) AS new_{c}" for c in updates.columns))
+
+    def patch(stored: DataFrame) -> DataFrame:
+        joined = stored.join(broadcast_if_small(updates, count), F.expr(f"{key} = new_{key}"), "left")
+        return joined.withColumns(values).select(*table.columns)
+
+    tx.rewrite(table, partitions, patch, *added, shuffles=not is_small(updates, count))

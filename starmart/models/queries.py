@@ -17,16 +17,14 @@ from starmart.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, RE
 from starmart.sources import scratch
 from starmart.sources.warehouse import Warehouse, read_tables, sandbox
 
-_TOMORROW = DEFAULT_DAY + timedelta(days=1)
-_A_QUARTER_BACK = shift_months(_TOMORROW, -3)
-_FOUR_WEEKS_BACK = _TOMORROW - timedelta(weeks=4)
+_ONE_DAY = timedelta(days=1)
 
 
 def customer_repurchase_model(
-    spark: SparkSession, location: str, cutoff: date = _A_QUARTER_BACK, months: int = 3
+    spark: SparkSession, location: str, as_of: date = DEFAULT_DAY, months: int = 3
 ) -> DataFrame:
-    """How likely each customer was to buy in the months from a cut-off, and whether they did."""
-    warehouse = sandbox(spark, location)
+    """How likely each customer was to buy in the last months, as seen before them, and whether they did."""
+    warehouse, cutoff = sandbox(spark, location), shift_months(as_of + _ONE_DAY, -months)
     purchases = scratch.save(_daily_spend(warehouse).select("customer_id", "date")).rows
     warehouse.run(RepurchaseModel.fit(purchases, cutoff, months).save)
     return RepurchaseModel.load(warehouse.tables()).score(purchases, cutoff)
@@ -43,20 +41,20 @@ def customer_behaviour_clusters(
 
 
 def product_recommendations(
-    spark: SparkSession, location: str, cutoff: date = _A_QUARTER_BACK, count: int = 10
+    spark: SparkSession, location: str, as_of: date = DEFAULT_DAY, held_out_months: int = 3, count: int = 10
 ) -> DataFrame:
-    """The new products to offer each customer, learnt from the purchases before a cut-off."""
+    """The new products to offer each customer, learnt from all purchases but those of the last months."""
     warehouse = sandbox(spark, location)
-    warehouse.run(write_recommendations, cutoff, count)
+    warehouse.run(write_recommendations, shift_months(as_of + _ONE_DAY, -held_out_months), count)
     return warehouse.read(RECOMMENDATIONS)
 
 
 def category_demand_forecast(
-    spark: SparkSession, location: str, cutoff: date = _FOUR_WEEKS_BACK, weeks: int = 4
+    spark: SparkSession, location: str, as_of: date = DEFAULT_DAY, weeks: int = 4
 ) -> DataFrame:
-    """Daily units per category for the weeks from a cut-off: forecast, naive forecast and actual."""
+    """Daily units per category in the last weeks: as forecast before them, naively forecast, and actual."""
     units = demand.daily_units(*read_tables(spark, location, FACT_SALES, DIM_DATE, DIM_PRODUCT))
-    return demand.forecast(units, cutoff, weeks)
+    return demand.forecast(units, as_of + _ONE_DAY - timedelta(weeks=weeks), weeks)
 
 
 def _daily_spend(warehouse: Warehouse) -> DataFrame:

@@ -5,7 +5,7 @@ category is its share of the customer's own products, smoothed towards its share
 chance of a product is its share of the category's buyers.
 
 No customer is scored against the whole catalog. Products are ranked by buyers on one *shelf* per
-category and on one for all. The best offers are provably among the first products that the customer
+category and on one for all. The best offers are always among the first products that the customer
 lacks on the common shelf and on those of their own categories, so only these are looked at.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.dedupe import top_per_key
-from starmart.operators.joins import skew_join
+from starmart.operators.joins import broadcast_if_small, narrow_to, skew_join
 from starmart.operators.ordered import number_rows
 from starmart.operators.star import dated, with_customer_id
 from starmart.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, RECOMMENDATIONS
@@ -28,7 +28,11 @@ from starmart.sources.transaction import Counts, Transaction
 # Everyone's taste counts for as much as this many of a customer's own products.
 SMOOTHING = 10
 
-_COMMON_SHELF = "all"
+# Shelves are numbered: a category's by the hash of its name, and the common one with this.
+_COMMON_SHELF = 0
+
+# Which of a shelf's leading products a customer owns is kept in the bits of one number.
+_MOST_LEADING = 64
 
 
 def purchase_history(sales: DataFrame, customers: DataFrame, dates: DataFrame, cutoff: date) -> DataFrame:
@@ -38,72 +42,103 @@ def purchase_history(sales: DataFrame, customers: DataFrame, dates: DataFrame, c
 
 
 def recommend(history: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """For each customer, the ``count`` likeliest known products that others bought and they did not."""
-    owned = scratch.save(skew_join(history, products, "product_key", "left_semi"))
-    shelves = _shelves(owned.rows, products)
-    placed = skew_join(owned.rows, shelves.rows.select("product_key", "shelf", "rank"), "product_key")
-    candidates = _first_lacking(placed, shelves.rows, count)
-
-    own_taste = F.when(F.col("shelf") != _COMMON_SHELF, F.col("owned") / F.col("shelf_buyers")).otherwise(0)
-    chance = F.col("buyers") * (own_taste + SMOOTHING / max(owned.count, 1)) / (F.col("owned_in_all") + SMOOTHING)
-    # A product of an own category can also come from the common shelf, where it is underrated.
-    scored = candidates.groupBy("customer_id", "product_key").agg(F.max(chance).alias("score"))
-    best = top_per_key(scored, ["customer_id"], [F.desc("score"), "product_key"], count)
-    return best.select(*RECOMMENDATIONS.columns)
+    """For each customer, the ``count`` likeliest known products that others bought and they did not.
+
+    Most customers lack enough of each shelf's leading products. For the few who own nearly all of
+    them, the search goes further down the shelves.
+    """
+    leading = min(BLOCK_ROWS.of(history.sparkSession), _MOST_LEADING)
+    owned = scratch.save(history).rows
+    shelves = _shelves(owned, products, leading)
+    purchases = shelves.figures["purchases"] or 1
+    standings = scratch.save(
+        _standings(_placed(owned, shelves.rows), leading, count), deep=F.count_if("goes_deep")
+    )
+
+    usual = _lacking_leaders(standings.rows.where("NOT goes_deep"), shelves, leading, count)
+    offers = _best(usual, purchases, count)
+    if deep_rows := standings.figures["deep"]:
+        deep = standings.rows.where("goes_deep")
+        theirs = _placed(narrow_to(owned, deep, "customer_id", deep_rows), shelves.rows)
+        candidates = skew_join(_first_lacking(deep, theirs, leading, count), shelves.rows, ["shelf", "rank"])
+        offers = offers.unionByName(_best(candidates, purchases, count))
+    return offers
 
 
 def write_recommendations(tx: Transaction, cutoff: date, count: int) -> Counts:
     """Replace the table ``product_recommendations`` with what the sales before ``cutoff`` suggest."""
-    history = purchase_history(tx.read_period(FACT_SALES, last=cutoff), *tx.read_all(DIM_CUSTOMER, DIM_DATE), cutoff)
-    return {"recommendations": tx.replace(RECOMMENDATIONS, recommend(history, tx.read(DIM_PRODUCT), count))["rows"]}
+    sales = tx.read_period(FACT_SALES, last=cutoff)
+    history = purchase_history(sales, *tx.read_all(DIM_CUSTOMER, DIM_DATE), cutoff)
+    written = tx.replace(RECOMMENDATIONS, recommend(history, tx.read(DIM_PRODUCT), count))
+    return {"recommendations": written["rows"]}
 
 
-def _shelves(owned: DataFrame, products: DataFrame) -> scratch.Saved:
-    """Each bought product twice, with its ``rank`` by ``buyers`` on the common and on its category's shelf."""
-    both = F.expr(f"explode(array('{_COMMON_SHELF}', coalesce(concat('category ', category), 'no category')))")
+def _shelves(owned: DataFrame, products: DataFrame, leading: int) -> scratch.Saved:
+    """Each bought product twice: with its ``rank`` by ``buyers`` on the common and on its ``home`` shelf."""
     listed = scratch.save(
         owned.groupBy("product_key")
         .agg(F.count("*").alias("buyers"))
-        .join(products, "product_key")
-        .select("product_key", "buyers", both.alias("shelf"))
+        .join(products.select("product_key", F.xxhash64("category").alias("home")), "product_key")
+        .withColumn("shelf", F.expr(f"explode(array({_COMMON_SHELF}, home))"))
     )
     order = [-F.col("buyers"), "product_key"]
     ranked = number_rows(listed.rows, "rank", order, by=["shelf"], at_most=listed.count, reread=True)
     sizes = listed.rows.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
-    return scratch.save(skew_join(ranked, sizes, "shelf"))
+    return scratch.save(
+        skew_join(ranked, sizes, "shelf"),
+        purchases=F.max("shelf_buyers"),
+        leaders=F.count_if(F.col("rank") <= leading),
+    )
 
 
-def _first_lacking(placed: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
-    """Per customer and shelf with a product of theirs, the first ``count`` entries that they lack.
+def _placed(owned: DataFrame, shelves: DataFrame) -> DataFrame:
+    return skew_join(owned, shelves.select("product_key", "shelf", "rank"), "product_key")
 
-    Only the owned ranks within the shelf's first block are gathered. For the few who own nearly all
-    of that block, the search goes on further down by a join.
-    """
-    block = BLOCK_ROWS.of(placed.sparkSession)
-    lacking = f"array_except(sequence(1L, least(size(leading) + {count}, {block})), leading)"
-    standings = scratch.save(
+
+def _standings(placed: DataFrame, leading: int, count: int) -> DataFrame:
+    """What each customer owns on the common shelf and on those of their own categories."""
+    customer = Window.partitionBy("customer_id")
+    owned_leaders = F.expr(f"bit_or(if(rank <= {leading}, shiftleft(1L, int(rank - 1)), 0))")
+    return (
         placed.groupBy("customer_id", "shelf")
-        .agg(F.count("*").alias("owned"), F.expr(f"collect_list(if(rank <= {block}, rank, NULL)) AS leading"))
-        .withColumn("owned_in_all", F.max("owned").over(Window.partitionBy("customer_id")))
-        .withColumn("ranks", F.expr(f"slice({lacking}, 1, {count})"))
-        .drop("leading"),
-        fewest=F.min(F.size("ranks")),
+        .agg(F.count("*").alias("owned"), owned_leaders.alias("owned_leaders"))
+        .withColumns(
+            {
+                "owned_in_all": F.max("owned").over(customer),
+                "own_shelves": F.collect_list("shelf").over(customer),
+                "goes_deep": F.max(F.bit_count("owned_leaders")).over(customer) + count > leading,
+            }
+        )
+    )
+
+
+def _lacking_leaders(standings: DataFrame, shelves: scratch.Saved, leading: int, count: int) -> DataFrame:
+    """Whoever owns n products of a shelf lacks at least ``count`` of its first n + ``count``."""
+    leaders = broadcast_if_small(shelves.rows.where(F.col("rank") <= leading), shelves.figures["leaders"])
+    # Customers are brought together before their candidates are listed, which spares shuffling those.
+    ranks = standings.repartition("customer_id").withColumn(
+        "rank", F.expr(f"explode(sequence(1L, bit_count(owned_leaders) + {count}))")
     )
-    candidates = standings.rows.withColumn("rank", F.explode("ranks"))
-    candidates = skew_join(candidates, shelves.where(F.col("rank") <= block), ["shelf", "rank"])
-    if standings.count and standings.figures["fewest"] < count:
-        further = _lacking_further_down(standings.rows.where(F.size("ranks") < count), placed, block, count)
-        candidates = candidates.unionByName(skew_join(further, shelves, ["shelf", "rank"]))
-    return candidates
+    return skew_join(ranks.where("bit_get(owned_leaders, int(rank - 1)) = 0"), leaders, ["shelf", "rank"])
 
 
-def _lacking_further_down(standings: DataFrame, placed: DataFrame, block: int, count: int) -> DataFrame:
-    """Whoever owns n products of a shelf lacks ``count`` of its first n + ``count``."""
+def _first_lacking(standings: DataFrame, placed: DataFrame, block: int, count: int) -> DataFrame:
+    """The first ``count`` ranks that each standing lacks, searched in blocks by separate tasks."""
     key = ["customer_id", "shelf"]
     ranks = (
-        standings.withColumn("start", F.expr(f"explode(sequence({block + 1}, owned + {count}, {block}))"))
+        standings.withColumn("start", F.expr(f"explode(sequence(1L, owned + {count}, {block}))"))
         .repartition(*key, "start")
         .withColumn("rank", F.expr(f"explode(sequence(start, start + {block - 1}))"))
         .join(placed, [*key, "rank"], "left_anti")
     )
-    return top_per_key(ranks, key, ["rank"], count).drop("start", "position")
+    return top_per_key(ranks, key, ["rank"], count).drop("position")
+
+
+def _best(candidates: DataFrame, purchases: int, count: int) -> DataFrame:
+    """Score the candidates. A product of one of the customer's own categories counts on its home shelf."""
+    own_taste = "if(shelf = home, owned / shelf_buyers, 0)"
+    chance = F.col("buyers") * (F.expr(own_taste) + SMOOTHING / purchases) / (F.col("owned_in_all") + SMOOTHING)
+    once = candidates.where("shelf = home OR NOT array_contains(own_shelves, home)")
+    scored = once.select("customer_id", "product_key", chance.alias("score"))
+    best = top_per_key(scored, ["customer_id"], [F.desc("score"), "product_key"], count)
+    return best.select(*RECOMMENDATIONS.columns)

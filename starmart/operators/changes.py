@@ -40,18 +40,14 @@ def real_changes(
     lists of texts conflict if they are non-null and unequal in some position.
     """
     counted = look_back(rows, [by], order, sums={"_position": F.lit(1)}, at_most=at_most)
-    numbered = scratch.save(
-        counted.select(
-            F.col(by).alias("group"),
-            F.array(*initial).alias("initial"),
-            F.col("_position").alias("position"),
-            F.array(*values).alias("values"),
-            F.struct(*rows.columns).alias("item"),
-        ),
-        longest=F.max("position") + 1,
-    )
-    stretches = numbered.rows.withColumn("doors", F.expr("array(struct(values, values AS outcome))"))
-    replayed = _with_baselines(stretches, numbered.figures["longest"] or 0, len(values))
+    stretches = counted.select(
+        F.col(by).alias("group"),
+        F.array(*initial).alias("initial"),
+        F.col("_position").alias("position"),
+        F.array(*values).alias("values"),
+        F.struct(*rows.columns).alias("item"),
+    ).withColumn("doors", F.expr("array(struct(values, values AS outcome))"))
+    replayed = _with_baselines(stretches, len(values))
     return replayed.where(_conflict(F.col("baseline"), F.expr("doors[0].values"))).select("item.*")
 
 
@@ -66,18 +62,21 @@ def _after(baseline: Column, stretch: Column) -> Column:
     return F.coalesce(F.get(opened, 0)["outcome"], baseline)
 
 
-def _with_baselines(stretches: DataFrame, longest: int, width: int) -> DataFrame:
+def _with_baselines(stretches: DataFrame, width: int, longest: float = math.inf) -> DataFrame:
     """Add the baseline at the start of each stretch. No group has over ``longest`` stretches."""
     size = BLOCK_ROWS.of(stretches.sparkSession)
     blocks = stretches.groupBy("group", "initial", F.expr(f"position div {size}").alias("block")).agg(
         F.sort_array(F.collect_list(F.struct("position", "doors", "item"))).alias("stretches")
     )
-    start = F.col("initial")
+    start, most_blocks = F.col("initial"), 1
     if longest > size:
-        blocks = scratch.save(blocks).rows
+        saved = scratch.save(blocks, last_block=F.max("block"))
+        blocks, most_blocks = saved.rows, (saved.figures["last_block"] or 0) + 1
+    if most_blocks > 1:
         in_long_groups = blocks.where((F.col("block") > 0) | (F.size("stretches") == size))
-        starts = _with_baselines(_as_stretches(in_long_groups, width), math.ceil(longest / size), width)
-        blocks = blocks.join(starts.selectExpr("group", "item AS block", "baseline"), ["group", "block"], "left")
+        starts = _with_baselines(_as_stretches(in_long_groups, width), width, most_blocks)
+        starts = starts.selectExpr("group", "item AS block", "baseline")
+        blocks = blocks.join(starts, ["group", "block"], "left")
         start = F.coalesce("baseline", "initial")
 
     baselines = F.aggregate(
@@ -107,16 +106,9 @@ def _as_stretches(blocks: DataFrame, width: int) -> DataFrame:
         outcome = F.aggregate(rest, door["outcome"], _after)
         return F.struct(door["values"].alias("values"), outcome.alias("outcome"))
 
-    chosen = F.array(F.lit(1), *(place for column in range(width) for place in first_and_next_value(column)))
-    doors = F.filter(inner, lambda door, index: F.array_contains("chosen", (index + 1).cast("bigint")))
-    return (
-        blocks.withColumn("inner_doors", F.flatten(F.transform(stretches, tagged)))
-        .withColumn("chosen", chosen)
-        .select(
-            "group",
-            "initial",
-            F.col("block").alias("position"),
-            F.transform(doors, through_block).alias("doors"),
-            F.col("block").alias("item"),
-        )
+    places = F.array(F.lit(1), *(place for column in range(width) for place in first_and_next_value(column)))
+    chosen = F.sort_array(F.array_distinct(F.array_remove(places.cast("array<int>"), 0)))
+    doors = F.transform(chosen, lambda place: through_block(F.element_at(inner, place)))
+    return blocks.withColumn("inner_doors", F.flatten(F.transform(stretches, tagged))).select(
+        "group", "initial", F.col("block").alias("position"), doors.alias("doors"), F.col("block").alias("item")
     )

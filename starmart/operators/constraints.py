@@ -44,7 +44,7 @@ def _problem(field: Field) -> Column | None:
     if field.length:
         return F.when(F.expr(f"length({name}) > {field.length}"), TOO_LONG)
     if field.is_json:
-        return F.when(F.isnotnull(name) & ~is_json(F.col(name)), INVALID_JSON)
+        return F.when(F.isnotnull(name) & ~is_json(name), INVALID_JSON)
     if field.type == "int" or field.type.startswith("decimal"):
         return F.when(F.expr(f"{name} IS NOT NULL AND try_cast({name} AS {field.type}) IS NULL"), OVERFLOW)
     return None

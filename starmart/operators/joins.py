@@ -34,9 +34,15 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: J
     return left.withColumn("_stand_in", stand_in).join(right, [*compared, "_stand_in"], how).drop("_stand_in")
 
 
+def is_small(rows: DataFrame, count: int) -> bool:
+    """Whether the types of ``count`` measured rows prove that they fit the broadcast limit."""
+    if not all(isinstance(field.dataType, _FIXED_WIDTH_TYPES) for field in rows.schema):
+        return False
+    return count * (len(rows.schema) + 1) * _BYTES_PER_FIELD <= BROADCAST_BYTES.of(rows.sparkSession)
+
+
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
-    """Mark ``count`` measured rows for broadcast, if their types prove that they fit the limit."""
-    return F.broadcast(rows) if _is_small(rows, count) else rows
+    return F.broadcast(rows) if is_small(rows, count) else rows
 
 
 def narrow_to(stored: DataFrame, batch: DataFrame, on: str | Sequence[str], batch_rows: int) -> DataFrame:
@@ -47,7 +53,7 @@ def narrow_to(stored: DataFrame, batch: DataFrame, on: str | Sequence[str], batc
     """
     key_hash = F.xxhash64(*_same_typed_keys(stored, batch, on))
     wanted = batch.select(key_hash.alias("_wanted"))
-    if not _is_small(wanted, batch_rows):
+    if not is_small(wanted, batch_rows):
         return stored
     return stored.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "left_semi")
 
@@ -57,12 +63,6 @@ def not_in(batch: DataFrame, stored: DataFrame, key: str, batch_rows: int) -> Da
     return skew_join(batch, narrow_to(stored.select(key), batch, key, batch_rows), key, "left_anti")
 
 
-def _is_small(rows: DataFrame, count: int) -> bool:
-    if not all(isinstance(field.dataType, _FIXED_WIDTH_TYPES) for field in rows.schema):
-        return False
-    return count * (len(rows.schema) + 1) * _BYTES_PER_FIELD <= BROADCAST_BYTES.of(rows.sparkSession)
-
-
 def _same_typed_keys(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> list[str]:
     """Equal values of different types hash differently, so they are refused."""
     keys = [on] if isinstance(on, str) else list(on)

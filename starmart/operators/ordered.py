@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.logic import among
@@ -51,9 +51,12 @@ def look_back(
     rows = rows.withColumn("_group", F.xxhash64(F.lit(0), *by))
     place = _place(order)
     cuts = _choose_cuts(rows, place, at_most)
+    if by and not cuts:
+        return rows.withColumns(_over_earlier(by, order, sums, latest)).drop("_group")
+
     is_cut = among("_group", {cut.group for cut in cuts}) if by else F.lit(True)
-    pieces = rows.withColumn("_piece", F.when(is_cut, _cuts_passed(rows, place, cuts)).otherwise(0))
-    within = pieces.withColumns(_over_earlier(Window.partitionBy(*by, "_piece").orderBy(*order), sums, latest))
+    pieces = _with_piece(rows, place, cuts, is_cut)
+    within = pieces.withColumns(_over_earlier([*by, "_piece"], order, sums, latest))
     if not cuts:
         return within.drop("_group", "_piece")
 
@@ -101,23 +104,24 @@ def _choose_cuts(rows: DataFrame, place: Column, at_most: int) -> list[Row]:
     return chosen.select("place.group", F.to_json("place").alias("text")).collect()
 
 
-def _cuts_passed(rows: DataFrame, place: Column, cuts: list[Row]) -> Column:
-    """The number of cuts at or before a row's place, found by bisection."""
+def _with_piece(rows: DataFrame, place: Column, cuts: list[Row], is_cut: Column) -> DataFrame:
+    """Add ``_piece``: the number of pieces that start at or before a row, or 0 in a group without cuts."""
     place_type = rows.select(place).schema[0].dataType.simpleString()
-    listed = F.lit("[" + ",".join(cut.text for cut in cuts) + "]")
-    places = F.sort_array(F.from_json(listed, f"array<{place_type}>"))
-    strides = F.lit([1 << bit for bit in range(len(cuts).bit_length(), -1, -1)])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(places, passed + stride) <= place, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    # The first piece starts at a place of nulls, which lies before every row.
+    starts = ["{}", *(cut.text for cut in cuts)]
+    places = F.sort_array(F.from_json(F.lit(f"[{','.join(starts)}]"), f"array<{place_type}>"))
+    rows = rows.withColumns({"_place": F.when(is_cut, place), "_cuts": places, "_piece": F.lit(0)})
+    # A bisection, with one projection per step so that it stays in generated code.
+    for bit in reversed(range(len(starts).bit_length())):
+        further = f"_piece + {1 << bit}"
+        rows = rows.withColumn("_piece", F.expr(f"if(_place >= get(_cuts, {further} - 1), {further}, _piece)"))
+    return rows.drop("_place", "_cuts")
 
 
 def _over_earlier(
-    window: WindowSpec, sums: Mapping[str, Column], latest: Mapping[str, Column]
+    by: Sequence[str], order: Sequence[Column | str], sums: Mapping[str, Column], latest: Mapping[str, Column]
 ) -> dict[str, Column]:
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     columns = {name: or_zero(F.sum(value).over(earlier)) for name, value in sums.items()}
     return columns | {name: F.last(value, ignorenulls=True).over(earlier) for name, value in latest.items()}
 
@@ -131,11 +135,13 @@ def _handed_down(
 ) -> DataFrame:
     """For each piece, the sums and latest values over the earlier pieces of its group."""
     per_piece = pieces.groupBy(*by, "_piece").agg(
+        F.first("_group").alias("_group"),
         *(F.sum(value).alias(name) for name, value in sums.items()),
         *(F.max_by(value, F.when(value.isNotNull(), place)).alias(name) for name, value in latest.items()),
     )
     earlier = _over_earlier(
-        Window.partitionBy(*by).orderBy("_piece"),
+        ["_group", *by],
+        ["_piece"],
         {name: F.col(name) for name in sums},
         {name: F.col(name) for name in latest},
     )

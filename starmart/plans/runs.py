@@ -86,7 +86,7 @@ def store_checks(tx: Transaction, delivered: Tables) -> Counts:
         "check_domains": feeds.check_domains(tx),
         "check_unmatched_sales": feeds.unmatched_lines(tx.read(t.STG_SALES), tx),
         "check_unique_keys": keys.check_unique_keys(tx),
-        "check_references": keys.orphan_summary(tx),
+        "check_foreign_keys": keys.orphan_summary(tx),
         "check_customer_history": consistency.history_issues(tx.read(t.DIM_CUSTOMER)),
         "check_revenue": consistency.reconcile_revenue(
             *tx.read_all(t.FACT_SALES, t.DIM_DATE, t.DIM_CUSTOMER, t.DIM_PRODUCT)

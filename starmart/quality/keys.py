@@ -1,8 +1,9 @@
-"""Unique keys and references."""
+"""Unique keys and foreign keys."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,15 +14,16 @@ from starmart.functions.dates import utc_day
 from starmart.functions.json import json_object
 from starmart.functions.measures import total
 from starmart.functions.text import match_key
-from starmart.operators.joins import skew_join
+from starmart.operators.joins import broadcast_if_small, skew_join
 from starmart.operators.stack import stack
+from starmart.session import concurrently
 from starmart.sources import scratch
 from starmart.sources.tables import Tables
 from starmart.sources.transaction import Counts, Transaction
 from starmart.table import Table
 
 
-class Reference(NamedTuple):
+class ForeignKey(NamedTuple):
     """A column whose values must occur in the column ``target`` of ``dimension``."""
 
     column: str
@@ -41,19 +43,19 @@ UNIQUE_KEYS = {
     t.DIM_DATE: ["date"],
 }
 
-_PRODUCT = Reference("product_key", t.DIM_PRODUCT, "product_key")
-_LOCATION = Reference("location_key", t.DIM_LOCATION, "location_key")
-REFERENCES = {
+_PRODUCT = ForeignKey("product_key", t.DIM_PRODUCT, "product_key")
+_LOCATION = ForeignKey("location_key", t.DIM_LOCATION, "location_key")
+FOREIGN_KEYS = {
     t.FACT_SALES: [
-        Reference("date_key", t.DIM_DATE, "date_key"),
-        Reference("customer_key", t.DIM_CUSTOMER, "customer_key"),
+        ForeignKey("date_key", t.DIM_DATE, "date_key"),
+        ForeignKey("customer_key", t.DIM_CUSTOMER, "customer_key"),
         _PRODUCT,
         _LOCATION,
     ],
-    t.FACT_INVENTORY: [Reference("snapshot_date_key", t.DIM_DATE, "date_key"), _PRODUCT, _LOCATION],
+    t.FACT_INVENTORY: [ForeignKey("snapshot_date_key", t.DIM_DATE, "date_key"), _PRODUCT, _LOCATION],
     t.STG_WEB_EVENTS: [
-        Reference("event_timestamp", t.DIM_DATE, "date"),
-        Reference("customer_id", t.DIM_CUSTOMER, "customer_id"),
+        ForeignKey("event_timestamp", t.DIM_DATE, "date"),
+        ForeignKey("customer_id", t.DIM_CUSTOMER, "customer_id"),
     ],
 }
 
@@ -76,24 +78,41 @@ def check_unique_keys(tables: Tables) -> DataFrame:
 
 
 def record_orphans(tx: Transaction) -> Counts:
-    """Store in ``orphan_rows`` every row with each reference that it breaks. A null breaks none.
+    """Store in ``orphan_rows`` every row with each foreign key that it breaks. A null breaks none."""
+    orphans = concurrently(tx.spark, *(partial(orphan_rows, tx, table) for table in FOREIGN_KEYS))
+    return {"orphan_rows": tx.replace(t.ORPHAN_ROWS, stack(orphans))["rows"]}
+
+
+def orphan_rows(tables: Tables, table: Table) -> DataFrame:
+    """The rows of one table that break a foreign key, as JSON, each with the column and its missing value.
 
     The missing values are found first, among the distinct values of one column at a time. Whole rows
     are then joined only to those few, and never to a dimension.
     """
-    missing = scratch.save(
-        stack(_missing_values(tx, table, one) for table, references in REFERENCES.items() for one in references)
+    rows, keys = tables.read(table), FOREIGN_KEYS[table]
+    missing = concurrently(tables.spark, *(partial(_missing_values, tables, table, key) for key in keys))
+    for key, values in zip(keys, missing, strict=True):
+        marked = broadcast_if_small(values.rows.withColumn(f"missing_{key.column}", F.col("value")), values.count)
+        rows = skew_join(rows.withColumn("value", _compared(table, key.column)), marked, "value", "left")
+    entries = ", ".join(f"'{key.column}', string(missing_{key.column})" for key in keys)
+    return (
+        rows.dropna(how="all", subset=[f"missing_{key.column}" for key in keys])
+        .select(
+            F.lit(table.name).alias("table_name"),
+            F.expr(f"stack({len(keys)}, {entries}) AS (column_name, missing_value)"),
+            F.col(table.columns[0]).alias("row_id"),
+            json_object(F.struct(*table.columns)).alias("row"),
+        )
+        .where("missing_value IS NOT NULL")
     )
-    orphans = stack(_orphan_rows(tx.read(table), table, missing.rows) for table in REFERENCES)
-    return {"orphan_rows": tx.replace(t.ORPHAN_ROWS, orphans)["rows"], "missing_values": missing.count}
 
 
 def orphan_summary(tables: Tables) -> DataFrame:
-    """Per reference, after `record_orphans`: the rows checked, the orphans and their distinct values."""
+    """Per foreign key, after `record_orphans`: the rows checked, the orphans and their distinct values."""
     checked = []
-    for table, references in REFERENCES.items():
-        counts = ", ".join(f"'{one.column}', count({one.column})" for one in references)
-        per_column = f"stack({len(references)}, {counts}) AS (column_name, checked_rows)"
+    for table, keys in FOREIGN_KEYS.items():
+        counts = ", ".join(f"'{key.column}', count({key.column})" for key in keys)
+        per_column = f"stack({len(keys)}, {counts}) AS (column_name, checked_rows)"
         checked.append(tables.read(table).selectExpr(f"'{table.name}' AS table_name", per_column))
     return (
         stack([*checked, tables.read(t.ORPHAN_ROWS)])
@@ -112,30 +131,9 @@ def _compared(table: Table, column: str) -> Column:
     return convert(column)
 
 
-def _missing_values(tables: Tables, table: Table, reference: Reference) -> DataFrame:
-    column, dimension, target = reference
-    used = tables.read(table).dropna(subset=[column]).select(_compared(table, column).alias("value")).distinct()
-    known = tables.read(dimension).select(_compared(dimension, target).alias("value")).distinct()
-    return used.join(known, "value", "left_anti").selectExpr(
-        f"'{table.name}.{column}' AS reference", "string(value) AS value"
-    )
-
+def _missing_values(tables: Tables, table: Table, key: ForeignKey) -> scratch.Saved:
+    def values(source: Table, column: str) -> DataFrame:
+        present = tables.read(source).where(F.isnotnull(column))
+        return present.select(_compared(source, column).alias("value")).distinct()
 
-def _orphan_rows(rows: DataFrame, table: Table, missing: DataFrame) -> DataFrame:
-    references = REFERENCES[table]
-    for column, dimension, target in references:
-        lacking = missing.where(F.col("reference") == f"{table.name}.{column}").selectExpr(
-            f"try_cast(value AS {dimension.field(target).type}) AS value", f"value AS missing_{column}"
-        )
-        rows = skew_join(rows.withColumn("value", _compared(table, column)), lacking, "value", "left")
-    entries = ", ".join(f"'{one.column}', missing_{one.column}" for one in references)
-    return (
-        rows.dropna(how="all", subset=[f"missing_{one.column}" for one in references])
-        .select(
-            F.lit(table.name).alias("table_name"),
-            F.expr(f"stack({len(references)}, {entries}) AS (column_name, missing_value)"),
-            F.col(table.columns[0]).alias("row_id"),
-            json_object(F.struct(*table.columns)).alias("row"),
-        )
-        .where("missing_value IS NOT NULL")
-    )
+    return scratch.save(values(table, key.column).join(values(key.dimension, key.target), "value", "left_anti"))

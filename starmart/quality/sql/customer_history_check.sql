@@ -1,7 +1,7 @@
 WITH ordered AS (
     SELECT *, lead(effective_date) OVER (PARTITION BY customer_id ORDER BY effective_date, customer_key) AS next_start
     FROM dim_customer
-), judged AS (
+), flags AS (
     SELECT customer_id, count(*) AS versions,
            count(*) FILTER (is_current) = 0 AS NO_CURRENT,
            count(*) FILTER (is_current) > 1 AS MANY_CURRENT,
@@ -12,5 +12,5 @@ WITH ordered AS (
     GROUP BY customer_id
 )
 SELECT customer_id, issue, versions
-FROM judged UNPIVOT (applies FOR issue IN (NO_CURRENT, MANY_CURRENT, VERSION_GAP, DATE_GAP, DATE_OVERLAP))
+FROM flags UNPIVOT (applies FOR issue IN (NO_CURRENT, MANY_CURRENT, VERSION_GAP, DATE_GAP, DATE_OVERLAP))
 WHERE applies

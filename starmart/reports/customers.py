@@ -12,6 +12,7 @@ from starmart.functions.dates import shift_months
 from starmart.functions.labels import tier, trend
 from starmart.functions.measures import mean_line_value, or_zero, order_count, total
 from starmart.operators.star import dated
+from starmart.operators.summary import summarize
 
 
 def sales_summary(customers: DataFrame, sales: DataFrame, dates: DataFrame, as_of: date) -> DataFrame:
@@ -19,17 +20,14 @@ def sales_summary(customers: DataFrame, sales: DataFrame, dates: DataFrame, as_o
 
     ``avg_order_value`` is the mean per line, and the tier follows the stored lifetime value.
     """
-    figures = (
-        dated(sales, dates, "date")
-        .groupBy("customer_key")
-        .agg(
-            order_count().alias("total_orders"),
-            F.sum("quantity").alias("total_items"),
-            F.sum("total_amount").alias("total_revenue"),
-            mean_line_value().alias("avg_order_value"),
-            F.max("date").alias("last_order_date"),
-        )
-    )
+    measures = {
+        "total_orders": order_count(),
+        "total_items": F.sum("quantity"),
+        "total_revenue": F.sum("total_amount"),
+        "avg_order_value": mean_line_value(),
+        "last_order_date": F.max("date"),
+    }
+    figures = summarize(dated(sales, dates, "date"), "customer_key", measures, apart=["total_orders"])
     return figures.join(customers.where("is_current"), "customer_key").select(
         "customer_key",
         "customer_id",
@@ -37,7 +35,7 @@ def sales_summary(customers: DataFrame, sales: DataFrame, dates: DataFrame, as_o
         "segment",
         "city",
         "state",
-        *figures.columns[1:],
+        *measures,
         F.datediff(F.lit(as_of), "last_order_date").alias("days_since_last_order"),
         tier("lifetime_value").alias("discount_tier"),
     )
@@ -49,18 +47,16 @@ def segmentation(customers: DataFrame, sales: DataFrame, dates: DataFrame, as_of
     Lines dated outside the calendar count as spend and orders, but not for recency or trend.
     """
     recent, previous = _period_totals(as_of, 3)
-    figures = (
-        dated(sales, dates, "date", how="left")
-        .groupBy("customer_key")
-        .agg(
-            recent.alias("recent"),
-            previous.alias("previous"),
-            order_count().alias("order_count"),
-            mean_line_value().alias("avg_order_value"),
-            F.datediff(F.lit(as_of), F.max("date")).alias("recency_days"),
-            F.sum("total_amount").alias("total_spent"),
-        )
-    )
+    measures = {
+        "recent": recent,
+        "previous": previous,
+        "order_count": order_count(),
+        "avg_order_value": mean_line_value(),
+        "recency_days": F.datediff(F.lit(as_of), F.max("date")),
+        "total_spent": F.sum("total_amount"),
+    }
+    lines = dated(sales, dates, "date", how="left")
+    figures = summarize(lines, "customer_key", measures, apart=["order_count"])
     current = customers.where("is_current")
     return current.join(figures, "customer_key", "left").select(
         "customer_key",

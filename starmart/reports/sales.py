@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import exact_mean, exact_ratio, mean_line_value
 from starmart.operators.star import dated
+from starmart.operators.summary import summarize
 
 
 def monthly_trend(sales: DataFrame, dates: DataFrame) -> DataFrame:
@@ -34,14 +35,15 @@ def product_performance(products: DataFrame, sales: DataFrame) -> DataFrame:
     The mean price is per line, not weighted by quantity.
     """
     margin = exact_ratio(F.sum("profit_amount") * 100, F.sum("total_amount"))
-    figures = sales.groupBy("product_key").agg(
-        F.sum("quantity").alias("units_sold"),
-        F.sum("total_amount").alias("total_revenue"),
-        F.sum("profit_amount").alias("total_profit"),
-        exact_mean("unit_price").cast("decimal(14,6)").alias("avg_selling_price"),
-        F.count_distinct("customer_key").alias("unique_customers"),
-        margin.cast("decimal(30,6)").alias("profit_margin_percent"),
-    )
-    return products.join(figures.where("units_sold > 0"), "product_key").select(
-        "product_id", F.col("name").alias("product_name"), "category", "brand", *figures.columns[1:]
+    measures = {
+        "units_sold": F.sum("quantity"),
+        "total_revenue": F.sum("total_amount"),
+        "total_profit": F.sum("profit_amount"),
+        "avg_selling_price": exact_mean("unit_price").cast("decimal(14,6)"),
+        "unique_customers": F.count_distinct("customer_key"),
+        "profit_margin_percent": margin.cast("decimal(30,6)"),
+    }
+    sold = summarize(sales, "product_key", measures, apart=["unique_customers"]).where("units_sold > 0")
+    return products.join(sold, "product_key").select(
+        "product_id", F.col("name").alias("product_name"), "category", "brand", *measures
     )

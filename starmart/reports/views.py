@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_number
+from starmart.functions.json import register_json_functions
 from starmart.functions.labels import tier_sql, trend_sql
 from starmart.operators.star import dated
 from starmart.reports import customers, sales, stock
@@ -43,6 +44,15 @@ def register_views(tables: Tables, as_of: date) -> None:
         report.createOrReplaceTempView(name)
 
 
+def register_all(tables: Tables, as_of: date) -> None:
+    """Define the tables themselves, the five views, the two rules and the JSON functions in the session."""
+    for name in tables.storage:
+        tables.read_by_name(name).createOrReplaceTempView(name)
+    register_views(tables, as_of)
+    register_functions(tables, as_of)
+    register_json_functions(tables.spark)
+
+
 def control_totals(spark: SparkSession) -> DataFrame:
     """The row count and money total of each registered view."""
     totals = (
@@ -69,7 +79,8 @@ def register_functions(tables: Tables, as_of: date) -> None:
 
     recent = spend_where("part.age <= months")
     previous = spend_where("part.age > months AND part.age <= 2 * months")
-    history = "(SELECT history FROM starmart_spend_by_age WHERE customer_key = customer)"
+    # The subquery must aggregate: any other kind gets a nested-loop join once it is too large to broadcast.
+    history = "(SELECT collect_list(struct(age, spend)) FROM starmart_spend_by_age WHERE customer_key = customer)"
     definitions = {
         "fn_get_discount_tier(lifetime_value decimal(15,2))": tier_sql("lifetime_value"),
         "starmart_trend(recent decimal(32,2), previous decimal(32,2))": trend_sql("recent", "previous"),
@@ -85,15 +96,9 @@ def register_functions(tables: Tables, as_of: date) -> None:
 def _spend_by_age(lines: DataFrame, dates: DataFrame, as_of: date) -> DataFrame:
     """Each version's spend by age: the fewest months back from ``as_of`` that reach a line's day.
 
-    A ``history`` has at most one entry per month of the calendar.
+    A version has at most one row per month of the calendar.
     """
     today = F.lit(as_of)
     apart = month_number(today) - month_number("date")
     ages = dates.withColumn("age", apart + (F.col("date") < F.add_months(today, -apart)).cast("int"))
-    return (
-        dated(lines, ages, "age")
-        .groupBy("customer_key", "age")
-        .agg(F.sum("total_amount").alias("spend"))
-        .groupBy("customer_key")
-        .agg(F.collect_list(F.struct("age", "spend")).alias("history"))
-    )
+    return dated(lines, ages, "age").groupBy("customer_key", "age").agg(F.sum("total_amount").alias("spend"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -17,8 +18,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Standard JSON lets an object repeat a member name; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Unlike the default INT96, this type gets statistics that filters can use.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A load compiles more than the default hundred classes, and a stream needs them again every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression takes longer than planning a small batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -29,6 +32,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use settings for the length of a block, except those on which the session has its own say."""
+    applied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in applied:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle.
 

@@ -29,4 +29,4 @@ PIECE_ROWS = Limit("spark.starmart.pieceRows", 100_000, minimum=1)
 BLOCK_ROWS = Limit("spark.starmart.blockRows", 256, minimum=2)
 
 # The largest measured batch that is broadcast; a larger one goes through a shuffle.
-BROADCAST_BYTES = Limit("spark.starmart.broadcastBytes", 32 * 1024 * 1024, minimum=0)
+BROADCAST_BYTES = Limit("spark.starmart.broadcastBytes", 64 * 1024 * 1024, minimum=0)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.stack import stack
 from starmart.schemas import STAR_SCHEMA
+from starmart.sources.files import Folder
 from starmart.sources.tables import Storage
 from starmart.sources.warehouse import Warehouse
 from starmart.table import Table
@@ -66,6 +67,7 @@ def _define(spark: SparkSession, name: str, table: Table, storage: Storage, home
             raise ValueError(f"{name} exists and is no external table; replacing it could delete its rows")
         spark.sql(f"DROP TABLE {name}")
 
+    Folder(spark, home).make()
     columns = ", ".join(f"`{field.name}` {field.type}" for field in table.fields if not field.hidden)
     layout = ", ".join(f"{column} int" for column in _layout_columns(table))
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({layout}) LOCATION {_text(home)}")

@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 from starmart.schemas import STG_SALES
 from starmart.table import Table
 
-# How each format is written by a sender and read here. CSV follows RFC 4180, with a header.
+# The options with which a sender writes each format. CSV follows RFC 4180, with a header.
+_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 DIALECTS = {
     "csv": {
         "header": "true",
         "escape": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "lineSep": "\n",
-        "timeZone": "UTC",
+        **_TIMES,
     },
-    "json": {"timeZone": "UTC"},
+    "json": _TIMES,
     "parquet": {},
 }
 
@@ -34,6 +34,8 @@ def _read_options(file_format: str) -> dict[str, str]:
     if file_format not in DIALECTS:
         raise ValueError(f"Unknown format {file_format!r}; expected one of {sorted(DIALECTS)}")
     options = {**DIALECTS[file_format], "mode": "FAILFAST", "recursiveFileLookup": "true"}
+    # Without a fixed format, any ISO 8601 time is read.
+    options.pop("timestampFormat", None)
     if file_format == "csv":
         # Spark reads a quoted empty field as null unless the null marker is some other text.
         options |= {"multiLine": "true", "enforceSchema": "false", "nullValue": uuid4().hex}

@@ -25,12 +25,19 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def make(self) -> None:
+        self._files.mkdirs(self._to_path(self.path))
+
     def names_in(self, name: str) -> list[str]:
         """The names inside the sub-folder ``name``; none if it does not exist."""
         if not self.has(name):
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._child(name))]
 
+    def find(self, pattern: str) -> list[str]:
+        """The full paths that match a glob."""
+        return [entry.getPath().toString() for entry in self._files.globStatus(self._child(pattern)) or []]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import key_of
 from starmart.functions.logic import among
 from starmart.schemas import INPUT_TABLES, TABLES
+from starmart.session import preferring
 from starmart.table import FIRST_DAY_KEY, LAST_DAY_KEY, Field, Table
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Storage:
@@ -98,4 +101,6 @@ class Tables:
         if not paths:
             nulls = ", ".join(f"cast(NULL AS {f.type}) AS `{f.name}`" for f in table.fields)
             return self.spark.sql(f"SELECT {nulls} WHERE false")
-        return reader.parquet(*paths)
+        # One listing task per core; Spark's default of one per folder is mostly overhead.
+        with preferring(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+            return reader.parquet(*paths)

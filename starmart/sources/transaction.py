@@ -9,12 +9,16 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.stack import stack
 from starmart.sources.files import Folder
 from starmart.sources.tables import Storage, Tables
 from starmart.table import Table
 
 Counts = dict[str, Any]
 
+# The folders that writes make under a warehouse's root, as a glob: a table's name and a random id.
+WRITE_FOLDERS = "*/" + "[0-9a-f]" * 32
+
 
 def as_stored(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
     """The table's columns in their declared types, with the derived ones computed."""
@@ -60,21 +64,33 @@ class Transaction(Tables):
 
     def replace_partitions(self, table: Table, partitions: Collection[int], rows: DataFrame) -> Counts:
         """Empty ``partitions`` and add ``rows``, which may also belong to other partitions."""
-        emptied = set(partitions)
-        kept = [(partition, path) for partition, path in self._own(table).folders if partition not in emptied]
-        return self._write(table, _spread(table, rows), kept)
+        return self._write(table, _spread(table, rows), self._folders_outside(table, partitions))
 
     def rewrite(
-        self, table: Table, partitions: Collection[int], change: Callable[[DataFrame], DataFrame]
+        self,
+        table: Table,
+        partitions: Collection[int],
+        change: Callable[[DataFrame], DataFrame],
+        *added: DataFrame,
+        shuffles: bool = True,
     ) -> Counts:
-        """Replace the rows of ``partitions`` with what ``change`` makes of them.
+        """Replace the rows of ``partitions`` with what ``change`` makes of them, and add the ``added`` rows.
 
+        Unless ``change`` ``shuffles``, each task writes back the files that it read, with no shuffle.
         A table that still lies in its source is handed over whole, so that one write also lays it
         out. ``change`` must therefore pass on the rows that it has no business with.
         """
         if self.storage_of(table).source:
-            return self.replace(table, change(self.read(table)))
-        return self.replace_partitions(table, partitions, change(self.read_partitions(table, partitions)))
+            return self.replace(table, stack([change(self.read(table)), *added]))
+        changed = change(self.read_partitions(table, partitions))
+        if shuffles:
+            return self.replace_partitions(table, partitions, stack([changed, *added]))
+        rows = stack([_with_partition(table, changed), *(_spread(table, part) for part in added)])
+        return self._write(table, rows, self._folders_outside(table, partitions))
+
+    def _folders_outside(self, table: Table, partitions: Collection[int]) -> list[tuple[int, str]]:
+        emptied = set(partitions)
+        return [(partition, path) for partition, path in self._own(table).folders if partition not in emptied]
 
     def _own(self, table: Table) -> Storage:
         """The table's storage, after copying it in if it still lies in its source."""
@@ -108,9 +124,10 @@ class Transaction(Tables):
         return counts
 
 
+def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.withColumn(table.layout.folder, F.expr(table.layout.partition))
+
+
 def _spread(table: Table, rows: DataFrame) -> DataFrame:
     """Give each task few partitions to write, and share a large partition among many tasks."""
-    if not table.layout:
-        return rows
-    by = table.layout.folder
-    return rows.withColumn(by, F.expr(table.layout.partition)).hint("rebalance", by)
+    return _with_partition(table, rows).hint("rebalance", table.layout.folder) if table.layout else rows

@@ -3,7 +3,9 @@
 A job writes its output to fresh folders. It then publishes one small numbered file that says which
 folders make up each table. Readers follow the newest such file, so they see all of a job's tables
 change together, and a job that stops half way changes nothing. Stored files are never overwritten
-or removed. A warehouse has one writer at a time.
+or removed.
+
+One application writes to a warehouse at a time. Its own jobs and streams take turns.
 """
 
 from __future__ import annotations
@@ -11,19 +13,30 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from dataclasses import asdict
+from threading import RLock
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.session import preferring
 from starmart.sources import scratch
 from starmart.sources.files import Folder
 from starmart.sources.tables import Storage, Tables
-from starmart.sources.transaction import Counts, Transaction
+from starmart.sources.transaction import WRITE_FOLDERS, Counts, Transaction
 from starmart.table import Table
 
 _VERSIONS = "_versions"
 _STEPS = "steps"
 
+_JOB_SETTINGS = {
+    # Unlike the default INT96, this type gets statistics that filters can use.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Even a few rows can span hundreds of days, and one task is slow to write that many files.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+}
+
+_TURNS: dict[str, RLock] = {}
+
 
 class ConcurrentChange(RuntimeError):
     """Another writer published first. Nothing of this job took effect; it can be run again."""
@@ -69,32 +82,27 @@ class Warehouse:
         If ``step`` is the last execution recorded under its name, the job has already taken effect:
         it is skipped, and the counts of that execution are returned.
         """
-        version = self.version
-        transaction = self._begin(version)
-        done = transaction.notes.get(_STEPS, {}).get(step.name) if step else None
-        if done and done["execution"] == step.execution:
-            return done["counts"]
-        with scratch.job_scope(self.spark):
-            counts = job(transaction, *args, **kwargs)
-        if step:
-            transaction.notes.setdefault(_STEPS, {})[step.name] = {"execution": step.execution, "counts": counts}
-        self._publish(version + 1, transaction)
-        return counts
+        with _TURNS.setdefault(self.root, RLock()):
+            version = self.version
+            transaction = self._begin(version)
+            done = transaction.notes.get(_STEPS, {}).get(step.name) if step else None
+            if done and done["execution"] == step.execution:
+                return done["counts"]
+            with scratch.job_scope(self.spark), preferring(self.spark, _JOB_SETTINGS):
+                counts = job(transaction, *args, **kwargs)
+            if step:
+                transaction.notes.setdefault(_STEPS, {})[step.name] = {"execution": step.execution, "counts": counts}
+            self._publish(version + 1, transaction)
+            return counts
 
     def unused_folders(self) -> list[str]:
         """Folders that the present tables do not use, for the storage's retention rules to expire."""
         used = {path for storage in self.tables().storage.values() for _, path in storage.folders}
         partly_used = {path.rpartition("/")[0] for path in used}
-        unused = []
-        for table in self.tables().storage:
-            for write in self._root.names_in(table):
-                path = f"{self.root}/{table}/{write}"
-                if path in partly_used:
-                    names = [name for name in self._root.names_in(f"{table}/{write}") if "=" in name]
-                    unused += [f"{path}/{name}" for name in names]
-                else:
-                    unused.append(path)
-        return sorted(set(unused) - used)
+        writes = set(self._root.find(WRITE_FOLDERS))
+        partitions = self._root.find(f"{WRITE_FOLDERS}/*=*")
+        replaced = {path for path in partitions if path.rpartition("/")[0] in partly_used}
+        return sorted((writes - partly_used | replaced) - used)
 
     def _begin(self, version: int) -> Transaction:
         state = json.loads(self._root.read_text(_version_file(version))) if version else {}

@@ -1,8 +1,9 @@
-"""Comparing a query with its DuckDB statement."""
+"""Comparing a query with its DuckDB statement, and looking over its plans."""
 
 from __future__ import annotations
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -19,8 +20,9 @@ def run_sql(sql: str, folder: Path | str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for table in INPUT_TABLES:
-            database.read_parquet(f"{folder}/{table.name}.parquet").create_view(table.name)
-        return database.execute(sql).to_arrow_table()
+            path = Path(folder) / f"{table.name}.parquet"
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
+        return database.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: Path | str) -> None:
@@ -36,6 +38,13 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: Path | str) -> None:
         assert all(map(_same, ours.values(), theirs.values())), f"{ours} != {theirs}"
 
 
+def assert_plans_scale(plans: list[str]) -> None:
+    """No plan pairs all rows with all others, sorts everything in one window, or calls back into Python."""
+    for plan in plans:
+        assert not re.search(r"NestedLoop|Cartesian|Python|InPandas", plan), plan
+        assert not re.search(r"Window .*\n.*Sort .*\n(.*Stage.*\n)?.*Exchange SinglePartition", plan), plan
+
+
 def _in_order(table: pa.Table) -> list[dict]:
     exact = [(field.name, "ascending") for field in table.schema if not pa.types.is_floating(field.type)]
     return table.sort_by(exact).to_pylist()
