@@ -33,7 +33,8 @@ def orders(sales: DataFrame, dates: DataFrame) -> DataFrame:
         "profit": F.when(F.count("profit_amount") == F.count("*"), F.sum("profit_amount")),
     }
     first_line = {"first_sales_key": F.min("sales_key")}
-    figures = summarize(dated(lines, dates, "date", how="left"), "order_match", first_line | measures)
+    with_dates = dated(lines, dates, "date", how="left")
+    figures = summarize(with_dates, "order_match", first_line | measures, apart=["product_count"])
     respelled = summarize(
         lines.where("order_number != order_match"),
         "order_match",

@@ -72,7 +72,7 @@ def load_sales(
     counts, _ = concurrently(
         tx.spark,
         lambda: _merge(tx, lines.rows.where(~is_invalid), lines.count - invalid, corrected, run),
-        lambda: quarantine(tx, QUARANTINED_SALES, lines.rows.where(is_invalid)),
+        lambda: quarantine(tx, QUARANTINED_SALES, lines.rows.where(is_invalid)) if invalid else 0,
     )
     log_run(tx, "load_sales", run, started, counts["rows_loaded"])
     return {**counts, "invalid": invalid}

@@ -1,18 +1,19 @@
 """Exact counts of the item pairs that share several baskets, whatever the size of a basket.
 
-Pairs are listed only where they can matter. An item in too few baskets is left out. Among the
-baskets larger than a block, each item is also held back from its ``min_baskets - 1`` largest. A
-frequent pair still turns up in the smallest basket that it shares (the prefix filter of Chaudhuri
-et al., 2006), and the held-back baskets are then only looked up for the pairs that turned up. So a
-giant basket, such as a placeholder order number, yields no pairs of its own. What remains of a
-large basket is cut into blocks that are paired by separate tasks.
+A basket of up to one block is paired directly. Of a larger one, pairs are listed only where they can
+matter. An item in too few baskets is left out, and each other item is held back from its
+``min_baskets - 1`` largest. A frequent pair still turns up in the smallest basket that it shares (the
+prefix filter of Chaudhuri et al., 2006), and the held-back baskets are then only looked up for the
+pairs that turned up. So a giant basket, such as a placeholder order number, yields no pairs of its
+own. What remains of a large basket is cut into blocks that are paired by separate tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.dedupe import top_per_key
 from starmart.operators.joins import skew_join
 from starmart.settings import BLOCK_ROWS
 from starmart.sources import scratch
@@ -27,16 +28,13 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     if min_baskets < 1:
         raise ValueError("min_baskets must be at least 1")
     block = BLOCK_ROWS.of(contents.sparkSession)
-    members = scratch.save(contents.select("basket", "item").distinct()).rows
-    sizes = scratch.save(members.groupBy("basket").agg(F.count("*").alias("size")), largest=F.max("size"))
-    frequent = members.groupBy("item").agg(F.count("*").alias("baskets")).where(f"baskets >= {min_baskets}")
-    members = skew_join(members, frequent.select("item"), "item", "left_semi")
-
-    if (sizes.figures["largest"] or 0) <= block:
-        counts = _count(_pairs_within(_gather(members, "basket")))
+    sizes = scratch.save(contents.groupBy("basket").count(), large=F.count_if(F.col("count") > block))
+    if sizes.figures["large"]:
+        large = scratch.save(sizes.rows.where(F.col("count") > block)).rows
+        counts, frequent = _count_with_large_baskets(contents, large, block, min_baskets)
     else:
-        large = sizes.rows.where(F.col("size") > block)
-        counts = _count_with_large_baskets(members, large, block, min_baskets)
+        baskets = scratch.save(_gather(contents, "basket").select("items")).rows
+        counts, frequent = _count(_pairs_within(baskets)), _frequent_items(_items_of(baskets), min_baskets)
 
     pairs = counts.where(F.col("shared") >= min_baskets)
     for side in "ab":
@@ -44,26 +42,36 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     return pairs.withColumn("all_baskets", F.lit(sizes.count).cast("bigint"))
 
 
-def _count_with_large_baskets(members: DataFrame, large: DataFrame, block: int, min_baskets: int) -> DataFrame:
-    in_small = skew_join(members, large, "basket", "left_anti")
-    in_large = scratch.save(skew_join(members, large, "basket")).rows
-    # Spark applies this limit on each item's rank before the shuffle as well as after it.
-    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
-    held = in_large.withColumn("rank", rank).where(F.col("rank") < min_baskets).select("basket", "item")
+def _count_with_large_baskets(
+    contents: DataFrame, large: DataFrame, block: int, min_baskets: int
+) -> tuple[DataFrame, DataFrame]:
+    """The counts of all pairs that can be frequent, and those of the frequent items."""
+    small = scratch.save(_gather(skew_join(contents, large, "basket", "left_anti"), "basket").select("items")).rows
+    members = scratch.save(skew_join(contents, large, "basket", "left_semi").select("basket", "item").distinct()).rows
+    frequent = scratch.save(_frequent_items(_items_of(small).union(members.select("item")), min_baskets)).rows
 
-    listed = (
-        in_large.join(held, ["basket", "item"], "left_anti")
-        .withColumn("blocks", F.ceil(F.col("size") / block))
-        .withColumn("block", F.pmod(F.xxhash64("item"), F.col("blocks")))
-    )
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    members = scratch.save(skew_join(skew_join(members, frequent, "item", "left_semi"), sizes, "basket")).rows
+    held = top_per_key(members, ["item"], [F.desc("size"), "basket"], min_baskets - 1).select("basket", "item")
+    listed = members.join(held, ["basket", "item"], "left_anti")
+    listed = listed.withColumn("block", F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / block)))
     blocks = _gather(listed, "basket", "block")
-    whole = _gather(in_small, "basket").select("items").union(blocks.select("items"))
-    found = scratch.save(_count(_pairs_within(whole).union(_pairs_across(blocks)))).rows
-    return _count(found.union(_pairs_in_held_baskets(found, held, in_large)))
+
+    within = _pairs_within(small.union(blocks.select("items")))
+    found = scratch.save(_count(within.union(_pairs_across(blocks)))).rows
+    return _count(found.union(_pairs_in_held_baskets(found, held, members, min_baskets))), frequent
 
 
 def _gather(members: DataFrame, *by: str) -> DataFrame:
-    return members.groupBy(*by).agg(F.collect_list("item").alias("items"))
+    return members.groupBy(*by).agg(F.collect_set("item").alias("items"))
+
+
+def _items_of(baskets: DataFrame) -> DataFrame:
+    return baskets.select(F.explode("items").alias("item"))
+
+
+def _frequent_items(items: DataFrame, min_baskets: int) -> DataFrame:
+    return items.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
 
 
 def _count(pairs: DataFrame) -> DataFrame:
@@ -91,12 +99,16 @@ def _pairs_across(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_in_held_baskets(found: DataFrame, held: DataFrame, members: DataFrame) -> DataFrame:
-    """One row for each found pair and shared basket from which either item was held back."""
+def _pairs_in_held_baskets(found: DataFrame, held: DataFrame, members: DataFrame, min_baskets: int) -> DataFrame:
+    """One row for each pair that can still be frequent and shared basket from which an item was held back."""
     per_item = held.groupBy("item").agg(F.collect_list("basket"))
     for side in "ab":
         found = skew_join(found, per_item.toDF(f"item_{side}", f"held_{side}"), f"item_{side}")
-    probes = found.selectExpr("item_a", "item_b", "explode(array_union(held_a, held_b)) AS basket")
+    probes = (
+        found.withColumn("held", F.array_union("held_a", "held_b"))
+        .where(F.col("shared") + F.size("held") >= min_baskets)
+        .selectExpr("item_a", "item_b", "explode(held) AS basket")
+    )
     for side in "ab":
         present = members.selectExpr("basket", f"item AS item_{side}")
         probes = skew_join(probes, present, ["basket", f"item_{side}"], "left_semi")

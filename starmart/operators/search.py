@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import fold, fold_literal
 
-# A word is a maximal run of letters, combining marks, digits and underscores.
-_WORD_CHARACTER = r"[\p{L}\p{M}\p{Nd}_]"
+# A word is a maximal run of letters, combining marks, digits and underscores. Java looks behind by
+# whole characters only if the pattern itself has one beyond 16 bits, so one such letter is spelled out.
+_WORD_CHARACTER = "[\\p{L}\\p{M}\\p{Nd}_\U00020000]"
 
 
 @dataclass(frozen=True)
@@ -53,8 +54,9 @@ def search(rows: DataFrame, columns: Sequence[str], searches: Mapping[int, Searc
     vocabulary = {
         word for one in searches.values() for word in one.findable([*one.all_of, *one.any_of, *one.none_of])
     }
-    choices = "|".join(sorted(vocabulary)) or "(?!)"
-    pattern = f"(?<!{_WORD_CHARACTER})(?:{choices})(?!{_WORD_CHARACTER})"
+    # The word comes first, so that its surroundings are examined only where it occurs.
+    whole_words = (f"{word}(?<!{_WORD_CHARACTER}{word})(?!{_WORD_CHARACTER})" for word in sorted(vocabulary))
+    pattern = "|".join(whole_words) or "(?!)"
     found = F.regexp_extract_all(fold(F.concat_ws(" ", *columns)), F.lit(pattern), 0)
     outcomes = F.array(*(_outcome(number, one, F.col("_found")) for number, one in searches.items()))
     return rows.withColumn("_found", found).select(*rows.columns, F.inline(F.array_compact(outcomes)))

@@ -78,15 +78,14 @@ def store_reports(tx: Transaction, as_of: date) -> Counts:
 
 def store_checks(tx: Transaction, delivered: Tables) -> Counts:
     """Check the stored tables and the delivered feeds, and store the findings as ``check_...`` tables."""
-    for feed in t.FEEDS:
-        tx.storage[feed.name] = delivered.storage_of(feed)
-    orphans = keys.record_orphans(tx)
+    orphans = keys.record_orphans(tx, tx.including(delivered, t.FEEDS))
+    checked = tx.including(delivered, t.FEEDS)
     findings = {
-        "check_required": feeds.check_required(tx),
-        "check_domains": feeds.check_domains(tx),
-        "check_unmatched_sales": feeds.unmatched_lines(tx.read(t.STG_SALES), tx),
-        "check_unique_keys": keys.check_unique_keys(tx),
-        "check_foreign_keys": keys.orphan_summary(tx),
+        "check_required": feeds.check_required(checked),
+        "check_domains": feeds.check_domains(checked),
+        "check_unmatched_sales": feeds.unmatched_lines(checked.read(t.STG_SALES), checked),
+        "check_unique_keys": keys.check_unique_keys(checked),
+        "check_foreign_keys": keys.orphan_summary(checked),
         "check_customer_history": consistency.history_issues(tx.read(t.DIM_CUSTOMER)),
         "check_revenue": consistency.reconcile_revenue(
             *tx.read_all(t.FACT_SALES, t.DIM_DATE, t.DIM_CUSTOMER, t.DIM_PRODUCT)

@@ -77,9 +77,9 @@ def check_unique_keys(tables: Tables) -> DataFrame:
     return stack(repeated_keys(tables.read(table), table, key) for table, key in UNIQUE_KEYS.items())
 
 
-def record_orphans(tx: Transaction) -> Counts:
-    """Store in ``orphan_rows`` every row with each foreign key that it breaks. A null breaks none."""
-    orphans = concurrently(tx.spark, *(partial(orphan_rows, tx, table) for table in FOREIGN_KEYS))
+def record_orphans(tx: Transaction, checked: Tables) -> Counts:
+    """Store in ``orphan_rows`` every checked row with each foreign key that it breaks. A null breaks none."""
+    orphans = concurrently(tx.spark, *(partial(orphan_rows, checked, table) for table in FOREIGN_KEYS))
     return {"orphan_rows": tx.replace(t.ORPHAN_ROWS, stack(orphans))["rows"]}
 
 

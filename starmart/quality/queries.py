@@ -33,7 +33,7 @@ def unique_key_check(spark: SparkSession, location: str) -> DataFrame:
 def foreign_key_check(spark: SparkSession, location: str) -> DataFrame:
     """The number of orphan rows and values for each foreign key of the facts."""
     warehouse = sandbox(spark, location)
-    warehouse.run(keys.record_orphans)
+    warehouse.run(keys.record_orphans, warehouse.tables())
     return keys.orphan_summary(warehouse.tables())
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,13 @@ class Storage:
     last_key: int | None = None
     columns: dict[str, str] = field(default_factory=dict)
 
+    def moved(self, old_root: str, new_root: str) -> Storage:
+        folders = [
+            (partition, new_root + path.removeprefix(old_root) if path.startswith(f"{old_root}/") else path)
+            for partition, path in self.folders
+        ]
+        return replace(self, folders=folders)
+
 
 class Tables:
     """The tables as they stood at one moment. A table that was never written reads as empty."""
@@ -45,6 +52,10 @@ class Tables:
         """The tables and feeds of a folder that holds each as ``<name>.parquet``."""
         return cls(spark, {table.name: Storage(f"{folder}/{table.name}.parquet") for table in INPUT_TABLES})
 
+    def including(self, other: Tables, tables: Collection[Table]) -> Tables:
+        """These tables, but with ``tables`` as they stand in ``other``."""
+        return Tables(self.spark, self.storage | {table.name: other.storage_of(table) for table in tables})
+
     def storage_of(self, table: Table) -> Storage:
         return self.storage.get(table.name, Storage())
 

@@ -107,11 +107,13 @@ class Warehouse:
     def _begin(self, version: int) -> Transaction:
         state = json.loads(self._root.read_text(_version_file(version))) if version else {}
         storage = {name: Storage(**entry) for name, entry in state.get("tables", {}).items()}
+        # A warehouse that was copied or moved reads its own files, not those at its old place.
+        storage = {name: stored.moved(state["root"], self.root) for name, stored in storage.items()}
         return Transaction(self.spark, self._root, storage, state.get("notes", {}))
 
     def _publish(self, version: int, transaction: Transaction) -> None:
         tables = {name: asdict(storage) for name, storage in transaction.storage.items()}
-        text = json.dumps({"tables": tables, "notes": transaction.notes})
+        text = json.dumps({"root": self.root, "tables": tables, "notes": transaction.notes})
         try:
             self._root.publish_text(_version_file(version), text)
         except FileExistsError as error:

@@ -8,7 +8,7 @@ from tests.building import listed
 TEXTS = [
     ("Smartphone X", None),
     ("5G router", "the best"),
-    ("smartphones", "a smartphone_app"),
+    ("smartphones", "a smartphone_app, 𐐀smartphone, smartphone𐐀"),
     ("Case", "filler " * 20_000 + "Smartphone-ready, smartphóne, SMARTPHÓNE"),
     ("smart", "phone"),
 ]

@@ -1,5 +1,6 @@
 """Publishing whole jobs, layouts, scratch space and the catalog."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -48,6 +49,13 @@ def test_earlier_versions_stay_readable(spark, tmp_path):
     assert [warehouse.tables(version).read(FACT_SALES).count() for version in (0, 1, 2)] == [0, 1, 2]
 
 
+def test_a_copy_reads_its_own_files(spark, tmp_path):
+    Warehouse(spark, str(tmp_path / "original")).run(add_sale, 1)
+    copy = shutil.copytree(tmp_path / "original", tmp_path / "copy")
+    (file,) = Warehouse(spark, str(copy)).read(FACT_SALES).inputFiles()
+    assert local(file).is_relative_to(copy)
+
+
 def test_a_step_runs_once_per_execution(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     for key, execution in enumerate(["monday", "monday", "tuesday"]):
