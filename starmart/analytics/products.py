@@ -48,7 +48,7 @@ def abc_classes(products: DataFrame, sales: DataFrame) -> DataFrame:
         [-revenue, "product_key"],
         sums={"products_ahead": F.lit(1), "revenue_ahead": revenue},
         at_most=catalog.count,
-        reread=True,
+        reread_by="product_key",
     )
     ahead = F.col("revenue_ahead")
     classes = {name: ahead * 100 < earned * percent for name, percent in ABC_LIMITS.items()}

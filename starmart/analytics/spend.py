@@ -13,39 +13,45 @@ from starmart.functions.measures import order_count, total
 from starmart.loads.customers import with_fresh_value
 from starmart.operators.joins import skew_join
 from starmart.operators.ordered import look_back, number_rows
-from starmart.operators.star import daily_spend, dated, with_customer_id, with_customer_match
+from starmart.operators.star import daily_spend, dated, spend_per_version_and_day, with_customer_id, with_customer_match
 from starmart.sources import scratch
 
 RFM_SCORES = 5
 
 # For each score, the SQL of a measure of which more is better.
 _RFM_MEASURES = {"r_score": "-recency_days", "f_score": "order_count", "m_score": "total_spent"}
-_LINE_COLUMNS = ("transaction_id", "customer_id", "order_date", "amount")
+_LINE_COLUMNS = ("transaction_id", "customer_id", "date AS order_date", "total_amount AS amount")
 
 
 def running_totals(sales: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
     """Each line with its customer's spend through the end of that day.
 
-    The window runs over day totals, so no customer brings it more rows than the calendar has.
+    The totals are worked out per version and day. The lines themselves are shuffled only once, to
+    pick theirs up.
     """
-    lines = _customer_lines(sales, customers, dates)
-    day = ["customer_match", "order_date"]
-    so_far = F.sum(F.sum("amount")).over(Window.partitionBy("customer_match").orderBy("order_date"))
-    totals = lines.groupBy(*day).agg(so_far.cast("decimal(22,2)").alias("running_total"))
-    return skew_join(lines, totals, day).select(*_LINE_COLUMNS, "running_total")
+    totals = look_back(
+        with_customer_match(spend_per_version_and_day(sales, customers, dates)),
+        ["customer_match"],
+        ["date"],
+        sums={"running_total": F.col("spend")},
+        inclusive=True,
+    )
+    return skew_join(sales, totals, ["customer_key", "date_key"]).selectExpr(
+        *_LINE_COLUMNS, "cast(running_total AS decimal(22,2)) AS running_total"
+    )
 
 
 def purchase_ranks(sales: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
     """Each customer's lines, numbered from the largest amount down. Ties go by transaction id."""
     ranked = number_rows(
-        _customer_lines(sales, customers, dates),
+        with_customer_match(with_customer_id(dated(sales, dates, "date"), customers)),
         "purchase_rank",
-        [-F.col("amount"), "transaction_id"],
+        [-F.col("total_amount"), "transaction_id"],
         by=["customer_match"],
         at_most=sales.count(),
-        reread=True,
+        reread_by="transaction_id",
     )
-    return ranked.select(*_LINE_COLUMNS, "purchase_rank")
+    return ranked.selectExpr(*_LINE_COLUMNS, "purchase_rank")
 
 
 def tier_milestones(sales: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
@@ -124,12 +130,6 @@ def cohort_retention(sales: DataFrame, customers: DataFrame, dates: DataFrame) -
     )
 
 
-def _customer_lines(sales: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
-    lines = with_customer_id(dated(sales, dates, "date"), customers)
-    lines = lines.withColumnsRenamed({"date": "order_date", "total_amount": "amount"})
-    return with_customer_match(lines.select(*_LINE_COLUMNS))
-
-
 def _rfm_rules(buyers: scratch.Saved) -> dict[str, Column]:
     """Each score as a comparison with exact thresholds, of which there are at most fifteen in all."""
     entries = ", ".join(f"'{name}', cast({sql} AS decimal(22,2))" for name, sql in _RFM_MEASURES.items())

@@ -119,7 +119,7 @@ def campaign_attribution(events: DataFrame, sales: DataFrame, window: timedelta)
         ["micros", F.isnotnull("order_match"), "ingest_seq"],
         latest={"touch": F.when(F.isnotnull("campaign"), F.struct("micros", "campaign"))},
         at_most=marks.count + marks.figures["orders"],
-        reread=True,
+        reread_by="ingest_seq",
     )
     in_time = F.col("touch.micros") >= F.col("micros") - window // timedelta(microseconds=1)
     credited = timeline.where("order_match IS NOT NULL").select(

@@ -85,7 +85,7 @@ def correct_customers(tx: Transaction, changes: DataFrame, run: Run) -> Counts:
         ["ingest_seq"],
         latest={"before": F.col("after")},
         at_most=changes.count(),
-        reread=True,
+        reread_by="ingest_seq",
     )
     records = audit.update_records(
         skew_join(in_order, customers.where("is_current"), "customer_match"),

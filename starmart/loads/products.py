@@ -52,7 +52,7 @@ def _outcomes(updates: scratch.Saved, run: Run) -> DataFrame:
         ["ingest_seq"],
         latest={"earlier_date": F.col("discontinue_date")},
         at_most=updates.count,
-        reread=True,
+        reread_by="ingest_seq",
     )
     is_due = F.coalesce("discontinue_date", "earlier_date", "stored_date") <= run.today
     return (

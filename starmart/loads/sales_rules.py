@@ -113,7 +113,12 @@ def _per_transaction(lines: DataFrame, line_count: int, corrected: Sequence[str]
     amounts = F.struct(*corrected)
     fixed = [name for name in FACT_SALES.columns if name in lines.columns and name not in corrected]
     in_order = look_back(
-        lines, ["transaction_match"], ["ingest_seq"], latest={"before": amounts}, at_most=line_count, reread=True
+        lines,
+        ["transaction_match"],
+        ["ingest_seq"],
+        latest={"before": amounts},
+        at_most=line_count,
+        reread_by="ingest_seq",
     )
     return (
         in_order.groupBy("transaction_match")

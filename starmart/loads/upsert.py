@@ -56,7 +56,7 @@ def upsert(
         ["ingest_seq"],
         after=tx.last_key(table),
         at_most=counts["inserted"],
-        reread=True,
+        reread_by="ingest_seq",
     )
     inserts = as_stored(with_defaults(inserts, table, now), table)
     updates = changes.where(F.col("action") == UPDATE).select(table.key, *corrected)

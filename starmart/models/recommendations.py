@@ -82,7 +82,7 @@ def _shelves(owned: DataFrame, products: DataFrame, leading: int) -> scratch.Sav
         .withColumn("shelf", F.expr(f"explode(array({_COMMON_SHELF}, home))"))
     )
     order = [-F.col("buyers"), "product_key"]
-    ranked = number_rows(listed.rows, "rank", order, by=["shelf"], at_most=listed.count, reread=True)
+    ranked = number_rows(listed.rows, "rank", order, by=["shelf"], at_most=listed.count, reread_by="product_key")
     sizes = listed.rows.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
     return scratch.save(
         skew_join(ranked, sizes, "shelf"),

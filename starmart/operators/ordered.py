@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.functions.logic import among
@@ -23,6 +23,9 @@ from starmart.sources import scratch
 _MAX_PIECES = 20_000
 _SAMPLES_PER_PIECE = 20
 
+# Rows that are cut at all are cut at least this finely, so that the pieces spread evenly over tasks.
+_MIN_PIECES = 32
+
 
 def look_back(
     rows: DataFrame,
@@ -31,32 +34,34 @@ def look_back(
     *,
     sums: Mapping[str, Column] | None = None,
     latest: Mapping[str, Column] | None = None,
+    inclusive: bool = False,
     at_most: int | None = None,
-    reread: bool = False,
+    reread_by: str | None = None,
 ) -> DataFrame:
     """Add to each row what the rows before it in its group hold.
 
     Each of ``sums`` becomes the sum over the earlier rows, 0 for the first. Each of ``latest``
-    becomes the last non-null value among them. ``order`` is ascending and must not tie within a
-    group; with no ``by``, all rows form one group.
+    becomes the last non-null value among them. With no ``by``, all rows form one group. ``order`` is
+    ascending. It may tie only if sums are ``inclusive``, of the row itself and all that tie with it.
 
-    Cutting reads the rows three times, so they are saved first. That is spared if ``at_most``, an
-    upper bound on their number, is too low for any cut, or if they are cheap to ``reread``.
+    Cutting reads the rows three times, so they are saved first. Given ``at_most``, an upper bound on
+    their number, that is spared if they are too few to cut. Rows that are cheap to read again spare
+    it too: they name a unique column to ``reread_by``, which lets their scan take the sample.
     """
     sums, latest = sums or {}, latest or {}
-    if at_most is None or (at_most > PIECE_ROWS.of(rows.sparkSession) and not reread):
+    if at_most is None or (at_most > PIECE_ROWS.of(rows.sparkSession) and not reread_by):
         saved = scratch.save(rows)
         rows, at_most = saved.rows, saved.count
 
     rows = rows.withColumn("_group", F.xxhash64(F.lit(0), *by))
     place = _place(order)
-    cuts = _choose_cuts(rows, place, at_most)
+    cuts = _choose_cuts(rows, place, at_most, reread_by)
     if by and not cuts:
-        return rows.withColumns(_over_earlier(by, order, sums, latest)).drop("_group")
+        return rows.withColumns(_over(_frame(by, order, inclusive), sums, latest)).drop("_group")
 
     is_cut = among("_group", {cut.group for cut in cuts}) if by else F.lit(True)
-    pieces = _with_piece(rows, place, cuts, is_cut)
-    within = pieces.withColumns(_over_earlier([*by, "_piece"], order, sums, latest))
+    pieces = rows.withColumn("_piece", F.when(is_cut, _piece(rows, place, cuts)).otherwise(0))
+    within = pieces.withColumns(_over(_frame([*by, "_piece"], order, inclusive), sums, latest))
     if not cuts:
         return within.drop("_group", "_piece")
 
@@ -79,10 +84,10 @@ def number_rows(
     by: Sequence[str] = (),
     after: int = 0,
     at_most: int | None = None,
-    reread: bool = False,
+    reread_by: str | None = None,
 ) -> DataFrame:
     """Number each group's rows in ``order``, from ``after + 1`` and without gaps. See `look_back`."""
-    counted = look_back(rows, by, order, sums={name: F.lit(1)}, at_most=at_most, reread=reread)
+    counted = look_back(rows, by, order, sums={name: F.lit(1)}, at_most=at_most, reread_by=reread_by)
     return counted.withColumn(name, F.col(name) + (after + 1))
 
 
@@ -92,46 +97,53 @@ def _place(order: Sequence[Column | str]) -> Column:
     return F.struct(F.col("_group").alias("group"), *keys)
 
 
-def _choose_cuts(rows: DataFrame, place: Column, at_most: int) -> list[Row]:
+def _choose_cuts(rows: DataFrame, place: Column, at_most: int, unique_column: str | None) -> list[Row]:
     """Places that cut groups into pieces of about equal size. Small groups get none."""
-    piece_rows = max(PIECE_ROWS.of(rows.sparkSession), math.ceil(at_most / _MAX_PIECES))
-    if at_most <= piece_rows:
+    limit = PIECE_ROWS.of(rows.sparkSession)
+    if at_most <= limit:
         return []
+    piece_rows = math.ceil(at_most / min(max(at_most / limit, _MIN_PIECES), _MAX_PIECES))
     spacing = min(_SAMPLES_PER_PIECE, piece_rows)
-    sample = rows.select(place.alias("place")).sample(spacing / piece_rows, seed=0)
+    sample = _sample(rows, spacing / piece_rows, unique_column).select(place.alias("place"))
     position = F.row_number().over(Window.partitionBy("place.group").orderBy("place"))
     chosen = sample.withColumn("position", position).where(F.col("position") % spacing == 0)
     return chosen.select("place.group", F.to_json("place").alias("text")).collect()
 
 
-def _with_piece(rows: DataFrame, place: Column, cuts: list[Row], is_cut: Column) -> DataFrame:
-    """Add ``_piece``: the number of pieces that start at or before a row, or 0 in a group without cuts."""
+def _sample(rows: DataFrame, fraction: float, unique_column: str | None) -> DataFrame:
+    """Unlike a random sample, one by the hash of a column is moved below joins by the optimizer."""
+    if unique_column is None:
+        return rows.sample(fraction, seed=0)
+    return rows.where(F.xxhash64(unique_column) / 2.0**64 + 0.5 <= fraction)
+
+
+def _piece(rows: DataFrame, place: Column, cuts: list[Row]) -> Column:
+    """The number of cuts at or before a row's place, found by bisection."""
     place_type = rows.select(place).schema[0].dataType.simpleString()
-    # The first piece starts at a place of nulls, which lies before every row.
-    starts = ["{}", *(cut.text for cut in cuts)]
-    places = F.sort_array(F.from_json(F.lit(f"[{','.join(starts)}]"), f"array<{place_type}>"))
-    rows = rows.withColumns({"_place": F.when(is_cut, place), "_cuts": places, "_piece": F.lit(0)})
-    # A bisection, with one projection per step so that it stays in generated code.
-    for bit in reversed(range(len(starts).bit_length())):
-        further = f"_piece + {1 << bit}"
-        rows = rows.withColumn("_piece", F.expr(f"if(_place >= get(_cuts, {further} - 1), {further}, _piece)"))
-    return rows.drop("_place", "_cuts")
+    listed = F.lit(f"[{','.join(cut.text for cut in cuts)}]")
+    places = F.sort_array(F.from_json(listed, f"array<{place_type}>"))
+    strides = F.lit([1 << bit for bit in range(len(cuts).bit_length(), -1, -1)])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(places, passed + stride) <= place, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
 
 
-def _over_earlier(
-    by: Sequence[str], order: Sequence[Column | str], sums: Mapping[str, Column], latest: Mapping[str, Column]
-) -> dict[str, Column]:
-    earlier = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    columns = {name: or_zero(F.sum(value).over(earlier)) for name, value in sums.items()}
-    return columns | {name: F.last(value, ignorenulls=True).over(earlier) for name, value in latest.items()}
+def _frame(by: Sequence[str], order: Sequence[Column | str], inclusive: bool = False) -> WindowSpec:
+    window = Window.partitionBy(*by).orderBy(*order)
+    if inclusive:
+        return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _over(frame: WindowSpec, sums: Mapping[str, Column], latest: Mapping[str, Column]) -> dict[str, Column]:
+    columns = {name: or_zero(F.sum(value).over(frame)) for name, value in sums.items()}
+    return columns | {name: F.last(value, ignorenulls=True).over(frame) for name, value in latest.items()}
 
 
 def _handed_down(
-    pieces: DataFrame,
-    by: Sequence[str],
-    place: Column,
-    sums: Mapping[str, Column],
-    latest: Mapping[str, Column],
+    pieces: DataFrame, by: Sequence[str], place: Column, sums: Mapping[str, Column], latest: Mapping[str, Column]
 ) -> DataFrame:
     """For each piece, the sums and latest values over the earlier pieces of its group."""
     per_piece = pieces.groupBy(*by, "_piece").agg(
@@ -139,12 +151,8 @@ def _handed_down(
         *(F.sum(value).alias(name) for name, value in sums.items()),
         *(F.max_by(value, F.when(value.isNotNull(), place)).alias(name) for name, value in latest.items()),
     )
-    earlier = _over_earlier(
-        ["_group", *by],
-        ["_piece"],
-        {name: F.col(name) for name in sums},
-        {name: F.col(name) for name in latest},
-    )
+    frame = _frame(["_group", *by], ["_piece"])
+    earlier = _over(frame, {name: F.col(name) for name in sums}, {name: F.col(name) for name in latest})
     return per_piece.withColumns(earlier).select(
         F.struct(*by, "_piece").alias("_receiver"), F.struct(*earlier).alias("_handed")
     )

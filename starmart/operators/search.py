@@ -54,14 +54,19 @@ def search(rows: DataFrame, columns: Sequence[str], searches: Mapping[int, Searc
     vocabulary = {
         word for one in searches.values() for word in one.findable([*one.all_of, *one.any_of, *one.none_of])
     }
-    # The word comes first, so that its surroundings are examined only where it occurs.
-    whole_words = (f"{word}(?<!{_WORD_CHARACTER}{word})(?!{_WORD_CHARACTER})" for word in sorted(vocabulary))
-    pattern = "|".join(whole_words) or "(?!)"
-    found = F.regexp_extract_all(fold(F.concat_ws(" ", *columns)), F.lit(pattern), 0)
+    found = F.regexp_extract_all(fold(F.concat_ws(" ", *columns)), F.lit(_whole_words(vocabulary)), 0)
     outcomes = F.array(*(_outcome(number, one, F.col("_found")) for number, one in searches.items()))
     return rows.withColumn("_found", found).select(*rows.columns, F.inline(F.array_compact(outcomes)))
 
 
+def _whole_words(words: Collection[str]) -> str:
+    """A pattern for any of ``words``. A look at the first letter spares the costlier tests at most places."""
+    if not words:
+        return "(?!)"
+    initials = "".join(sorted({word[0] for word in words}))
+    return f"(?=[{initials}])(?<!{_WORD_CHARACTER})(?:{'|'.join(sorted(words))})(?!{_WORD_CHARACTER})"
+
+
 def _outcome(number: int, one: Search, found: Column) -> Column:
     def occurrences(terms: Sequence[str]) -> Column:
         return F.size(F.filter(found, lambda word: word.isin(one.findable(terms))))

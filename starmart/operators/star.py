@@ -52,8 +52,13 @@ def with_customer_id(facts: DataFrame, customers: DataFrame) -> DataFrame:
     return skew_join(facts, customers.select("customer_key", "customer_id"), "customer_key")
 
 
+def spend_per_version_and_day(sales: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
+    """``spend`` per known ``customer_key`` and ``date_key``, with the ``customer_id`` and ``date``."""
+    days = sales.groupBy("customer_key", "date_key").agg(F.sum("total_amount").alias("spend"))
+    return with_customer_id(dated(days, dates, "date"), customers)
+
+
 def daily_spend(sales: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
     """``spend`` per ``customer_id`` and ``date``. No customer has more rows than the calendar."""
-    days = sales.groupBy("customer_key", "date_key").agg(F.sum("total_amount").alias("spend"))
-    days = with_customer_id(dated(days, dates, "date"), customers)
+    days = spend_per_version_and_day(sales, customers, dates)
     return days.groupBy("customer_id", "date").agg(F.sum("spend").alias("spend"))

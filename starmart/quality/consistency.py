@@ -20,7 +20,7 @@ def history_issues(customers: DataFrame) -> DataFrame:
         ["effective_date", "customer_key"],
         latest={"before": F.struct("expiry_date")},
         at_most=customers.count(),
-        reread=True,
+        reread_by="customer_key",
     )
     issues = {
         "NO_CURRENT": "count_if(is_current) = 0",

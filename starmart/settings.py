@@ -22,7 +22,7 @@ class Limit:
         return value
 
 
-# An ordered group is cut into pieces of about this many rows, each sorted by its own task.
+# An ordered group is cut into pieces of up to about this many rows, each sorted by its own task.
 PIECE_ROWS = Limit("spark.starmart.pieceRows", 100_000, minimum=1)
 
 # The most rows of one group that are ever gathered into one array.

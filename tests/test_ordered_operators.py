@@ -40,16 +40,31 @@ def test_numbers_have_no_gaps_and_ignore_partitioning(spark, configure):
     configure({PIECE_ROWS.name: 50})
     for partitions in (1, 13):
         rows = spark.range(0, 3000, 3, partitions)
-        numbered = number_rows(rows, "key", [-F.col("id")], after=2**40, at_most=1000, reread=True)
+        numbered = number_rows(rows, "key", [-F.col("id")], after=2**40, at_most=1000, reread_by="id")
         assert listed(numbered, "key", "id") == [(2**40 + n + 1, 2997 - 3 * n) for n in range(1000)]
 
 
-def test_a_hot_group_is_cut_into_even_pieces_and_small_groups_not_at_all(spark, configure):
+def test_the_most_cuts_that_a_table_of_any_size_gets_can_still_be_planned(spark, configure):
+    configure({PIECE_ROWS.name: 1})
+    numbered = number_rows(spark.range(100_000), "number", ["id"], at_most=100_000, reread_by="id")
+    assert numbered.where("number = id + 1").count() == 100_000
+
+
+def test_inclusive_sums_are_equal_for_rows_that_tie(spark, configure):
+    configure({PIECE_ROWS.name: 7})
+    rows = spark.range(200).selectExpr("id", "id % 2 AS g", "id div 30 AS day")
+    result = look_back(rows, ["g"], ["day"], sums={"total": F.col("id")}, inclusive=True)
+    expected = [(n, sum(m for m in range(n % 2, 200, 2) if m // 30 <= n // 30)) for n in range(200)]
+    assert listed(result, "id", "total") == expected
+
+
+@pytest.mark.parametrize("unique_column", [None, "id"])
+def test_a_hot_group_is_cut_into_even_pieces_and_small_groups_not_at_all(spark, configure, unique_column):
     configure({PIECE_ROWS.name: 1000})
     rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS _group")
     place = ordered._place(["id"])
-    cuts = ordered._choose_cuts(rows, place, 90_000)
-    pieces = ordered._with_piece(rows, place, cuts, F.col("_group") == 0).groupBy("_group", "_piece").count()
+    cuts = ordered._choose_cuts(rows, place, 90_000, unique_column)
+    pieces = rows.where("_group = 0").groupBy(ordered._piece(rows, place, cuts).alias("piece")).count()
     assert {cut.group for cut in cuts} == {0}
     assert pieces.agg(F.max("count")).first()[0] < 2500
 
