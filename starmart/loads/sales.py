@@ -97,7 +97,7 @@ def screen_sales(tx: Transaction, staged: DataFrame) -> Counts:
     valid, invalid = concurrently(
         tx.spark,
         lambda: tx.replace(VALID_SALES, lines.where("reason IS NULL")),
-        lambda: tx.replace(INVALID_SALES, lines.where("reason IS NOT NULL")),
+        lambda: tx.replace(INVALID_SALES, lines.where("reason IS NOT NULL").hint("rebalance")),
     )
     return {"valid": valid["rows"], "invalid": invalid["rows"]}
 
@@ -124,7 +124,7 @@ def restate_profit(tx: Transaction) -> Counts:
     restated = F.col("restated")
     figures = tx.replace(
         SALES_RESTATEMENTS,
-        restatements(tx.read(FACT_SALES), tx.read(DIM_PRODUCT)),
+        restatements(tx.read(FACT_SALES), tx.read(DIM_PRODUCT)).hint("rebalance"),
         restated=F.count_if(restated),
         months=F.collect_set(F.when(restated, F.expr(FACT_SALES.layout.partition))),
         days=aggregates.days_where(restated),

@@ -73,7 +73,7 @@ def load_events(tx: Transaction, raw: DataFrame, run: Run) -> Counts:
     written, quarantined = concurrently(
         tx.spark,
         lambda: tx.append_with_new_keys(FACT_WEB_EVENTS, facts),
-        lambda: quarantine(tx, QUARANTINED_WEB_EVENTS, checked.where("reason IS NOT NULL")),
+        lambda: quarantine(tx, QUARANTINED_WEB_EVENTS, scratch.save(checked.where("reason IS NOT NULL")).rows),
     )
     return {"inserted": written["rows"], "quarantined": quarantined}
 

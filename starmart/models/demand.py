@@ -64,7 +64,7 @@ def forecast(units: DataFrame, cutoff: date, weeks: int) -> DataFrame:
             F.date_add(F.lit(cutoff), "day").alias("forecast_date"),
             F.expr("coalesce(shown[day], 0) AS actual_units"),
             F.expr("coalesce(shown[day % 7 - 7], 0) AS naive_units"),
-            (level * weekday_share * season[F.expr("int(day div 7)")]).alias("forecast_units"),
+            F.round(level * weekday_share * season[F.expr("int(day div 7)")], 3).alias("forecast_units"),
         )
     )
 

@@ -36,6 +36,9 @@ _TRAINING_PERIODS = 2
 # Just enough shrinkage to keep the fit finite when few customers are perfectly separable.
 _RIDGE = 1e-3
 
+# Further digits of a weight depend on the order in which tasks finish.
+_DIGITS = 6
+
 
 @dataclass(frozen=True)
 class RepurchaseModel(StoredModel):
@@ -59,7 +62,8 @@ class RepurchaseModel(StoredModel):
         labelled = examples.rows.withColumn("label", F.col("bought").cast("double"))
         regression = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE)
         fitted = regression.fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled))
-        return cls(months, fitted.intercept, dict(zip(FEATURES, map(float, fitted.coefficients), strict=True)))
+        weights = dict(zip(FEATURES, fitted.coefficients.toArray().round(_DIGITS).tolist(), strict=True))
+        return cls(months, round(fitted.intercept, _DIGITS), weights)
 
     def score(self, purchases: DataFrame, cutoff: date) -> DataFrame:
         """For everyone who bought before ``cutoff``: the ``probability`` of buying in the months from it.

@@ -53,7 +53,8 @@ class SegmentModel(StoredModel):
         if not count:
             return scaling
         points = customers.select(array_to_vector(F.array(*scaling._point())).alias("features"))
-        fitted = KMeans(k=segments, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS).fit(points)
+        # The default solver fails when there are fewer distinct points than segments.
+        fitted = KMeans(k=segments, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS, solver="row").fit(points)
         centres = [centre.tolist() for centre in fitted.clusterCenters()]
         return replace(scaling, centres=sorted(centres, key=lambda centre: centre[-1]))
 

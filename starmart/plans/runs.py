@@ -64,7 +64,8 @@ def refresh_all(warehouse: Warehouse, delivered: Tables, run: Run, run_id: str |
             lifetime_values=partial(refresh_lifetime_values, run=run), aggregates=refresh_stale_days
         ),
         "results": _together(
-            checks=partial(store_checks, delivered=delivered), reports=partial(store_reports, as_of=run.today)
+            checks=partial(store_checks, delivered=delivered, as_of=run.today),
+            reports=partial(store_reports, as_of=run.today),
         ),
     }
     return _run_stages(warehouse, "refresh_all", run_id or run.today.isoformat(), stages)
@@ -76,7 +77,7 @@ def store_reports(tx: Transaction, as_of: date) -> Counts:
     return _store(tx, {f"report_{view.removeprefix('vw_')}": rows for view, rows in reports.items()})
 
 
-def store_checks(tx: Transaction, delivered: Tables) -> Counts:
+def store_checks(tx: Transaction, delivered: Tables, as_of: date) -> Counts:
     """Check the stored tables and the delivered feeds, and store the findings as ``check_...`` tables."""
     orphans = keys.record_orphans(tx, tx.including(delivered, t.FEEDS))
     checked = tx.including(delivered, t.FEEDS)
@@ -87,6 +88,8 @@ def store_checks(tx: Transaction, delivered: Tables) -> Counts:
         "check_unique_keys": keys.check_unique_keys(checked),
         "check_foreign_keys": keys.orphan_summary(checked),
         "check_customer_history": consistency.history_issues(tx.read(t.DIM_CUSTOMER)),
+        "check_catalog": consistency.catalog_issues(tx.read(t.DIM_PRODUCT), as_of),
+        "check_load_lag": consistency.load_lag(*tx.read_all(t.FACT_SALES, t.DIM_DATE)),
         "check_revenue": consistency.reconcile_revenue(
             *tx.read_all(t.FACT_SALES, t.DIM_DATE, t.DIM_CUSTOMER, t.DIM_PRODUCT)
         ),

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import utc_day
+from starmart.functions.json import is_json
 from starmart.functions.logic import all_that_hold
 from starmart.functions.measures import total
 from starmart.operators.ordered import look_back
@@ -37,6 +41,44 @@ def history_issues(customers: DataFrame) -> DataFrame:
     )
 
 
+def catalog_issues(products: DataFrame, as_of: date) -> DataFrame:
+    """Each way in which a product needs attention.
+
+    The discontinue rule fires only on an update, so a product can stay active past its date. Without a
+    cost, its sales get no profit.
+    """
+    issues = {
+        "ACTIVE_PAST_DISCONTINUE_DATE": F.col("is_active") & (F.col("discontinue_date") <= as_of),
+        "NO_COST": F.isnull("unit_cost"),
+        "NO_PRICE": F.isnull("unit_price"),
+        "PRICE_BELOW_COST": F.col("unit_price") < F.col("unit_cost"),
+        "NO_CATEGORY": F.isnull("category"),
+        "INVALID_METADATA": F.isnotnull("metadata") & ~is_json("metadata"),
+    }
+    return products.select("product_key", "product_id", F.explode(all_that_hold(issues)).alias("issue"))
+
+
+def load_lag(sales: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per month of sale, how long its lines took to be loaded, and how much came after the month's end.
+
+    This tells how far a month's figures still move once it is closed. Lines without a load time count
+    as lines, but have no lag.
+    """
+    loaded = utc_day("created_at")
+    is_late, lag = loaded > F.last_day("date"), F.datediff(loaded, "date")
+    return (
+        dated(sales, dates, "date", "year", "month")
+        .groupBy("year", "month")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(is_late).alias("late_lines"),
+            total("total_amount", is_late).alias("late_revenue"),
+            F.avg(lag).alias("avg_lag_days"),
+            F.max(lag).alias("max_lag_days"),
+        )
+    )
+
+
 def reconcile_revenue(sales: DataFrame, dates: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Each month's revenue, split into the parts that the customer and product reports leave out.
 

@@ -80,7 +80,7 @@ def check_unique_keys(tables: Tables) -> DataFrame:
 def record_orphans(tx: Transaction, checked: Tables) -> Counts:
     """Store in ``orphan_rows`` every checked row with each foreign key that it breaks. A null breaks none."""
     orphans = concurrently(tx.spark, *(partial(orphan_rows, checked, table) for table in FOREIGN_KEYS))
-    return {"orphan_rows": tx.replace(t.ORPHAN_ROWS, stack(orphans))["rows"]}
+    return {"orphan_rows": tx.replace(t.ORPHAN_ROWS, stack(orphans).hint("rebalance"))["rows"]}
 
 
 def orphan_rows(tables: Tables, table: Table) -> DataFrame:

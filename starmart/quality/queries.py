@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.quality import consistency, feeds, keys
+from starmart.run import DEFAULT_DAY
 from starmart.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, STG_SALES
 from starmart.sources.warehouse import open_tables, read_tables, sandbox
 
@@ -42,6 +45,16 @@ def customer_history_check(spark: SparkSession, location: str) -> DataFrame:
     return consistency.history_issues(*read_tables(spark, location, DIM_CUSTOMER))
 
 
+def product_catalog_check(spark: SparkSession, location: str, as_of: date = DEFAULT_DAY) -> DataFrame:
+    """Products that are active past their discontinue date, priced below cost, or lack what reports need."""
+    return consistency.catalog_issues(*read_tables(spark, location, DIM_PRODUCT), as_of)
+
+
+def sales_load_lag(spark: SparkSession, location: str) -> DataFrame:
+    """How late each month's sales were loaded, and how much revenue arrived after the month's end."""
+    return consistency.load_lag(*read_tables(spark, location, FACT_SALES, DIM_DATE))
+
+
 def revenue_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Why the customer, product and monthly reports do not add up to the same revenue, per month."""
     tables = read_tables(spark, location, FACT_SALES, DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT)

@@ -99,6 +99,7 @@ def _product(dice: _Dice, key: int) -> dict:
         description=dice.rarely(" ".join(dice.choices(_WORDS, k=4)), None),
         category=dice.hot(["Toys", "toys", "Home", "all", None]),
         unit_cost="6.00" if key == 1 else dice.one_of("6.00", "0.33", "0.00", "99999999.99", None),
+        unit_price=dice.one_of("6.00", "0.00", None),
         is_active=dice.one_of(True, True, False, None),
         discontinue_date=dice.one_of(None, None, "2025-05-31", "2025-06-01"),
         metadata=_METADATA[key % len(_METADATA)],

@@ -45,8 +45,7 @@ def with_other_future(folder_of, cutoff_key):
 def test_later_sales_influence_no_prediction(spark, folder_of, query, cutoff_key, keys, prediction):
     folders = with_other_future(folder_of, cutoff_key)
     one, other = (listed(query(spark, folder), *keys, prediction) for folder in folders)
-    assert one and [row[:-1] for row in one] == [row[:-1] for row in other]
-    assert [row[-1] for row in one] == pytest.approx([row[-1] for row in other], rel=1e-9)
+    assert one and one == other
     assert all(0 <= row[-1] < float("inf") for row in one)
 
 
@@ -71,6 +70,13 @@ def test_repurchase_falls_back_to_the_base_rate_without_both_outcomes(spark, fol
     assert tuple(row) == ("C1", 120, False, pytest.approx(1 / 3))
 
 
+def test_repurchase_copes_with_customers_that_no_feature_tells_apart(spark, folder_of):
+    days = [(1, 20241101), (2, 20241101), (2, 20250101)]
+    sales = [sale(key, customer_key=who, date_key=day) for key, (who, day) in enumerate(days)]
+    folder = folder_of(dim_customer=[customer(1), customer(2)], fact_sales=sales)
+    assert listed(queries.customer_repurchase_model(spark, folder), "round(probability, 3)") == [(0.5,), (0.5,)]
+
+
 def test_saved_models_are_loaded_as_they_were(warehouse_of):
     warehouse = warehouse_of()
     with pytest.raises(LookupError):
@@ -101,12 +107,14 @@ def test_segments_are_tight(spark, data_dir, size):
     assert distances[np.arange(len(rows)), rows.cluster].sum() <= 0.35 * (points**2).sum()
 
 
-def test_equal_customers_share_one_segment(spark, folder_of):
+@pytest.mark.parametrize(("spend", "expected"), [([-5, -5, -5], [0, 0, 0]), ([9, 1, 9], [1, 0, 1]), ([7], [0])])
+def test_fewer_distinct_customers_than_segments(spark, folder_of, spend, expected):
     folder = folder_of(
-        dim_customer=[customer(key) for key in (1, 2, 3)],
-        fact_sales=[sale(key, customer_key=key, total_amount=-5) for key in (1, 2, 3)],
+        dim_customer=[customer(key) for key in range(len(spend))],
+        fact_sales=[sale(key, customer_key=key, total_amount=amount) for key, amount in enumerate(spend)],
     )
-    assert listed(queries.customer_behaviour_clusters(spark, folder), "cluster") == [(0,)] * 3
+    segments = listed(queries.customer_behaviour_clusters(spark, folder), "customer_id", "cluster")
+    assert [cluster for _, cluster in segments] == expected
 
 
 def purchases(folder, condition):

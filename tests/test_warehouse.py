@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from starmart import Step, Warehouse, open_tables
@@ -88,6 +89,15 @@ def test_a_period_is_read_without_the_files_of_other_months(warehouse_of):
     assert {Path(file).parent.name for file in quarter.inputFiles()} == {"year_month=202401", "year_month=202403"}
 
 
+def test_a_hot_month_is_shared_among_tasks_and_every_file_is_in_date_order(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"})
+    lines = frame(spark, FACT_SALES, [sale(key, date_key=20250401 + key * 7 % 30) for key in range(3000)])
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.run(lambda tx: tx.replace(FACT_SALES, scratch.save(lines.repartition(8)).rows))
+    days = [pq.ParquetFile(local(file)).read()["date_key"] for file in warehouse.read(FACT_SALES).inputFiles()]
+    assert len(days) > 1 and all(in_file == in_file.sort() for in_file in days)
+
+
 def test_compacting_merges_files_and_removes_none(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     for key in range(3):
