@@ -20,6 +20,7 @@ from starmart.operators.ordered import look_back
 from starmart.operators.stack import stack
 from starmart.sources import scratch
 
+# The event types of the funnel, in its order.
 PAGE_VIEW, ADD_TO_CART, CHECKOUT, PURCHASE = "page_view", "add_to_cart", "checkout", "purchase"
 
 

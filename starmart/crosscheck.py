@@ -11,8 +11,8 @@ import re
 from collections.abc import Callable
 from pathlib import Path
 
-# ``${name}`` in a statement stands for the subquery of that name in this folder.
-_SHARED_FOLDER = Path(__file__).parent / "loads" / "sql" / "shared"
+# ``${name}`` in a statement stands for the subquery of that name in one of these folders.
+_SHARED_FILES = "*/sql/shared/*.sql"
 
 # Shorthands that the statements apply to plain column names, and what they stand for.
 _SHORTHANDS = {
@@ -35,4 +35,5 @@ def _expanded(path: Path) -> str:
     text = path.read_text(encoding="utf-8")
     for shorthand, meaning in _SHORTHANDS.items():
         text = re.sub(shorthand, meaning, text)
-    return re.sub(r"\$\{(\w+)\}", lambda name: f"({_expanded(_SHARED_FOLDER / f'{name[1]}.sql')})", text)
+    shared = {file.stem: file for file in Path(__file__).parent.glob(_SHARED_FILES)}
+    return re.sub(r"\$\{(\w+)\}", lambda name: f"({_expanded(shared[name[1]])})", text)

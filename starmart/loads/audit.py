@@ -12,6 +12,7 @@ from starmart.run import Run
 from starmart.schemas import AUDIT_LOG, DIM_CUSTOMER
 from starmart.sources.transaction import Counts, Transaction
 
+# The members of the JSON objects in an audit record.
 AUDITED_COLUMNS = ("name", "email", "segment")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,25 +76,23 @@ def apply_customer_changes(
     usable = changes.where(is_storable())
     customers, last_key = tx.read(DIM_CUSTOMER), tx.last_key(DIM_CUSTOMER)
 
-    added: list[scratch.Saved] = []
+    newcomers, admitted = [], 0
     if rules.admit_new:
-        added.append(scratch.save(first_versions(usable, customers, last_key, run, at_most)))
-        customers, last_key = stack([customers, as_stored(added[0].rows, DIM_CUSTOMER)]), last_key + added[0].count
-    opened = scratch.save(_next_versions(usable, customers, last_key, run, rules, at_most))
-    added.append(opened)
+        first = scratch.save(first_versions(usable, customers, last_key, run, at_most))
+        newcomers, admitted = [first.rows], first.count
+        customers = stack([customers, as_stored(first.rows, DIM_CUSTOMER)])
+    opened = scratch.save(_next_versions(usable, customers, last_key + admitted, run, rules, at_most))
 
     versions = stack([customers, as_stored(opened.rows, DIM_CUSTOMER)])
-    inserted = stack(saved.rows for saved in added)
     expiries = broadcast_if_small(opened.rows.selectExpr("replaces AS customer_key", "ingest_seq"), opened.count)
-    expired = versions.join(expiries, "customer_key")
-    writes = [lambda: tx.append(CUSTOMER_CHANGE_LOG, _statuses(changes, inserted, run))]
-    if any(saved.count for saved in added):
-        writes += [
-            lambda: tx.replace(DIM_CUSTOMER, _expire(versions, expiries, run)),
-            lambda: audit.append_records(tx, run, audit.update_records(expired), audit.insert_records(inserted)),
-        ]
-    logged = concurrently(tx.spark, *writes)[0]["rows"]
-    return {"changes": logged, "updated": opened.count, "admitted": sum(s.count for s in added) - opened.count}
+    inserted = stack([*newcomers, opened.rows])
+    writes = [partial(tx.append, CUSTOMER_CHANGE_LOG, _statuses(changes, inserted, run))]
+    if admitted or opened.count:
+        records = audit.update_records(versions.join(expiries, "customer_key")), audit.insert_records(inserted)
+        writes.append(partial(audit.append_records, tx, run, *records))
+        writes.append(partial(tx.replace, DIM_CUSTOMER, _expire(versions, expiries, run)))
+    logged, *_ = concurrently(tx.spark, *writes)
+    return {"changes": logged["rows"], "updated": opened.count, "admitted": admitted}
 
 
 def _compared(column: str, rules: HistoryRules) -> Column:

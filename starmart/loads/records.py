@@ -14,6 +14,7 @@ from starmart.schemas import ETL_LOG
 from starmart.sources.transaction import Transaction
 from starmart.table import Table
 
+# The status of every logged run.
 SUCCESS = "SUCCESS"
 
 

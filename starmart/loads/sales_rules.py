@@ -44,9 +44,8 @@ def resolve_keys(staged: DataFrame, tables: Tables) -> DataFrame:
 
 def with_cost_and_profit(lines: DataFrame) -> DataFrame:
     """Set cost and profit from ``unit_cost``, in a type that is wide enough for any staged line."""
-    return lines.withColumn("cost_amount", F.expr("cast(unit_cost * quantity AS decimal(22,2))")).withColumn(
-        "profit_amount", F.expr("cast(total_amount - cost_amount AS decimal(22,2))")
-    )
+    costed = lines.withColumn("cost_amount", F.expr("cast(unit_cost * quantity AS decimal(22,2))"))
+    return costed.withColumn("profit_amount", F.expr("cast(total_amount - cost_amount AS decimal(22,2))"))
 
 
 def conform(staged: DataFrame, tables: Tables) -> DataFrame:
@@ -81,8 +80,8 @@ def net_changes(lines: DataFrame, facts: DataFrame, line_count: int, corrected:
     kept = F.struct("sales_key", "transaction_id", "date_key", *corrected).alias("stored")
     stored = narrow_to(_with_match(facts), _with_match(lines), "transaction_match", line_count)
     matched = batch.join(stored.select("transaction_match", kept), "transaction_match", "left")
-    as_stored = " AND ".join(f"opening.{name} <=> stored.{name}" for name in corrected)
-    first_line_weight = f"CASE WHEN stored IS NULL THEN 1 WHEN {as_stored} THEN 0 ELSE 2 END"
+    repeats_stored = " AND ".join(f"opening.{name} <=> stored.{name}" for name in corrected)
+    first_line_weight = f"CASE WHEN stored IS NULL THEN 1 WHEN {repeats_stored} THEN 0 ELSE 2 END"
     return matched.withColumns(
         {
             "action": action(FACT_SALES, corrected),

@@ -102,13 +102,8 @@ def _standings(placed: DataFrame, leading: int, count: int) -> DataFrame:
     return (
         placed.groupBy("customer_id", "shelf")
         .agg(F.count("*").alias("owned"), owned_leaders.alias("owned_leaders"))
-        .withColumns(
-            {
-                "owned_in_all": F.max("owned").over(customer),
-                "own_shelves": F.collect_list("shelf").over(customer),
-                "goes_deep": F.max(F.bit_count("owned_leaders")).over(customer) + count > leading,
-            }
-        )
+        .withColumn("owned_in_all", F.max("owned").over(customer))
+        .withColumn("goes_deep", F.max(F.bit_count("owned_leaders")).over(customer) + count > leading)
     )
 
 
@@ -135,10 +130,10 @@ def _first_lacking(standings: DataFrame, placed: DataFrame, block: int, count: i
 
 
 def _best(candidates: DataFrame, purchases: int, count: int) -> DataFrame:
-    """Score the candidates. A product of one of the customer's own categories counts on its home shelf."""
-    own_taste = "if(shelf = home, owned / shelf_buyers, 0)"
-    chance = F.col("buyers") * (F.expr(own_taste) + SMOOTHING / purchases) / (F.col("owned_in_all") + SMOOTHING)
-    once = candidates.where("shelf = home OR NOT array_contains(own_shelves, home)")
-    scored = once.select("customer_id", "product_key", chance.alias("score"))
-    best = top_per_key(scored, ["customer_id"], [F.desc("score"), "product_key"], count)
-    return best.select(*RECOMMENDATIONS.columns)
+    """Score the candidates. A product can come from two shelves, and the common one underrates it."""
+    taste = F.expr("if(shelf = home, owned / shelf_buyers, 0)") + SMOOTHING / purchases
+    scored = candidates.withColumn("score", F.col("buyers") * taste / (F.col("owned_in_all") + SMOOTHING))
+    order = [F.desc("score"), "product_key"]
+    shortlist = top_per_key(scored, ["customer_id"], order, 2 * count)
+    once = shortlist.groupBy("customer_id", "product_key").agg(F.max("score").alias("score"))
+    return top_per_key(once, ["customer_id"], order, count).select(*RECOMMENDATIONS.columns)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import skew_join
+from starmart.operators.stack import stack
 from starmart.sources import scratch
 
 _HOPS = 3
@@ -45,9 +46,9 @@ def ascend(nodes: DataFrame) -> Ascent:
     )
     has_ended = F.col("rooted").isNotNull()
     climbing = scratch.save(start).rows
-    ended, reach, max_depth = climbing.limit(0), 1, 0
+    ended, reach, max_depth = [], 1, 0
     while True:
-        pointers = ended.unionByName(climbing).select(F.col("id").alias("top"), F.struct("*").alias("next"))
+        pointers = stack([*ended, climbing]).select(F.col("id").alias("top"), F.struct("*").alias("next"))
         for _ in range(_HOPS):
             climbing = skew_join(climbing, pointers, "top").selectExpr(
                 "id", "next.top", "depth + next.depth AS depth", "next.rooted"
@@ -56,11 +57,12 @@ def ascend(nodes: DataFrame) -> Ascent:
         saved = scratch.save(
             climbing, left=F.count_if(~has_ended), deepest=F.max(F.when(has_ended, F.col("depth")))
         )
-        ended, climbing = ended.unionByName(saved.rows.where(has_ended)), saved.rows.where(~has_ended)
+        ended.append(saved.rows.where(has_ended))
+        climbing = saved.rows.where(~has_ended)
         max_depth = saved.figures["deepest"] or max_depth
         # Depths have no gaps: if the greatest depth within reach is vacant, no deeper chain ends.
         if saved.figures["left"] == 0 or max_depth < reach - 1:
-            return Ascent(ended, climbing.select("id"), saved.figures["left"], max_depth)
+            return Ascent(stack(ended), climbing.select("id"), saved.figures["left"], max_depth)
 
 
 def subtree_sizes(nodes: DataFrame, max_depth: int) -> DataFrame:

@@ -16,7 +16,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         location = self._to_path(str(path))
-        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._files.makeQualified(location).toString()
 
     def _child(self, name: str) -> JavaObject:

@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from starmart.sources.files import Folder
 
+# Small row groups let the next step use more tasks than the one that wrote the rows.
+_WRITE_OPTIONS = {"parquet.block.size": str(4 * 1024 * 1024)}
+
 _JOB_FOLDER: ContextVar[str | None] = ContextVar("job_folder", default=None)
 _APPLICATION_FOLDERS: dict[str, str] = {}
 
@@ -77,6 +80,6 @@ def save(rows: DataFrame, **figures: Column) -> Saved:
     path = new_folder(spark)
     observation = Observation()
     measures = [figure.alias(name) for name, figure in figures.items()]
-    rows.observe(observation, F.count("*").alias("_count"), *measures).write.parquet(path)
+    rows.observe(observation, F.count("*").alias("_count"), *measures).write.options(**_WRITE_OPTIONS).parquet(path)
     measured = dict(observation.get)
     return Saved(spark.read.schema(rows.schema).parquet(path), measured.pop("_count"), measured)

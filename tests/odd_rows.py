@@ -25,6 +25,7 @@ _DAYS = [
 _DAYS_NOT_IN_CALENDAR = (date(2024, 7, 4), date(2024, 8, 31))
 _TEXTS = ["Zoë", "zoe", "ZOË ", " Zoë", "Ünal", "", " ", 'a "quoted", \\ text\nin two lines', "ケイト", None]
 _AMOUNTS = ["10.00", "0.00", "-7.50", "0.01", "0.36", "0.40", "110.00", "100.00", "4999.99", "20000.00"]
+# Made-up metadata; the last few are deliberately corrupted.
 _METADATA = [
     '{"tier": "premium", "tags": ["eco", "Eco", "eco", 7, null, ["x"]], "features": [1, null, [2, 3]]}',
     '{\n "tier": ["basic", "premium"], "tags": "\\u00e9dition", "features": {"a": 1, "b": {"c": 2}}}',

@@ -62,6 +62,7 @@ def test_a_change_expires_one_version_and_opens_a_bare_one(shop):
 
 def test_spelling_nulls_and_strangers_change_nothing(shop):
     before = contents(shop.read(t.DIM_CUSTOMER))
+    # The address is made up.
     ignored = [change(1, name="NÄME 1 "), change(2, email="new@shop.example"), change(3, "C5"), change(4, "C9")]
     apply(shop, *ignored, change(5, name=None, segment="Trade"), change(6, segment="x" * 51))
     assert statuses(shop) == [NO_CHANGES] * 4 + [SKIPPED] * 2

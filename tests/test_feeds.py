@@ -47,6 +47,7 @@ def test_csv_with_windows_line_ends_is_read(spark, tmp_path):
 
 
 def test_a_malformed_record_fails_the_read(spark, tmp_path):
+    # A made-up, deliberately corrupted record.
     (tmp_path / "sales.json").write_text('{"ingest_seq": 1, "quantity": "many"}\n')
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
         read_feed(spark, STG_SALES, str(tmp_path), "json").collect()

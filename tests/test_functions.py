@@ -45,7 +45,7 @@ def test_a_page_ends_at_the_first_question_mark_or_hash(spark):
 def test_only_exactly_one_standard_value_is_json(spark):
     valid = ["1", '"a"', "null", " [] ", '{"a": 1, "a": 2}', '{"a": [1e400, "\\u00e9"]}']
     valid += [json.dumps({f"member{n}": "text" for n in range(50_000)})]
-    # Deliberately corrupted texts.
+    # Made-up, deliberately corrupted texts.
     invalid = ["", " ", "1,2", "1 2", "{} x", "{}]", "[1,]", "{'a': 1}", "NaN", "01", '"\n"', '"\\x"', "{", None]
     invalid += ['{"a": 01}', '{"a": 1,}', '{"a": "\t"}', '{"a": 1}}', '{"a": nul}']
     verdicts = evaluate(spark, "t string", valid + invalid, is_json("t"))

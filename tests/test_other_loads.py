@@ -93,6 +93,7 @@ def test_the_last_valid_count_wins_and_loading_twice_changes_nothing(warehouse_o
 
 
 def test_the_first_valid_delivery_of_an_event_is_kept_once(warehouse_of):
+    # Made-up events, some deliberately corrupted.
     events = [
         event(1, event_id="a", event_metadata='{"cut": '),
         event(2, event_id="A ", customer_id="c1"),
@@ -116,6 +117,7 @@ def test_the_first_valid_delivery_of_an_event_is_kept_once(warehouse_of):
 
 
 def test_the_archive_keeps_events_as_delivered_by_month(warehouse_of):
+    # Made-up events with deliberately broken metadata and a wrong clock.
     shop = warehouse_of(stg_web_events=[event(1, event_metadata="{"), event(2, event_timestamp="2099-01-01T00:00:00Z")])
     raw = shop.read(t.STG_WEB_EVENTS)
     assert [shop.run(archive_events, raw) for _ in range(2)] == [{"archived": 2}, {"archived": 0}]
