@@ -15,11 +15,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas as t
+from starmart.analytics.queries import product_boolean_search
 from starmart.loads import aggregates, customers, inventory, members, products, sales, web_events
 from starmart.loads.customer_history import HistoryRules, apply_customer_changes
 from starmart.loads.date_dimension import extend_calendar
 from starmart.loads.install import compact, install
 from starmart.named import named_queries
+from starmart.operators.search import Search
 from starmart.plans import runs
 from starmart.reports import views
 from starmart.run import Run
@@ -33,7 +35,7 @@ from starmart.table import Table
 
 
 class UsageError(Exception):
-    """The command line names something that does not exist."""
+    """The command line asks for something that cannot be done."""
 
 
 @dataclass
@@ -70,6 +72,7 @@ Handler = Callable[[Call], Counts | None]
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _FLAG = {"action": "store_true"}
+_WORDS = {"nargs": "+", "default": (), "metavar": "WORD"}
 _ARGUMENTS: dict[str, dict[str, Any]] = {
     "warehouse": {"help": "the warehouse's root folder"},
     "location": {"help": "a warehouse, or a folder of <table>.parquet"},
@@ -97,6 +100,10 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--table": {"action": "append", "choices": sorted(t.TABLES), "metavar": "TABLE", "required": True},
     "--every": {"help": "keep running and look for files at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": int},
+    "--all-of": {**_WORDS, "help": "words that must all occur"},
+    "--any-of": {**_WORDS, "help": "words of which one must occur"},
+    "--none-of": {**_WORDS, "help": "words that must not occur"},
+    "--min-length": {"type": int, "default": Search.min_length, "help": "shorter words are never found"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its top"},
     "--master": {"help": "the Spark master, unless spark-submit sets it"},
     "--now": {"type": datetime.fromisoformat, "help": "the run's time, in UTC unless it has an offset"},
@@ -279,9 +286,20 @@ def _query(call: Call) -> None:
     _deliver(query(call.spark, call.args.location, **accepted), call.args.output)
 
 
+@_command("search", "location", "--all-of", "--any-of", "--none-of", "--min-length", "--output")
+def _search(call: Call) -> None:
+    """Find products by whole words in their name or description."""
+    args = call.args
+    try:
+        wanted = Search(args.all_of, args.any_of, args.none_of, args.min_length)
+    except ValueError as error:
+        raise UsageError(error) from error
+    _deliver(product_boolean_search(call.spark, args.location, {1: wanted}).drop("search_id"), args.output)
+
+
 @_command("sql", "location", "statement", "--output")
 def _sql(call: Call) -> None:
-    """Run SQL over the tables, the five report views and the tier and trend functions."""
+    """Run SQL over the tables, the five report views, and the tier, trend and JSON functions."""
     views.register_all(open_tables(call.spark, call.args.location), call.run.today)
     _deliver(call.spark.sql(call.args.statement), call.args.output)
 

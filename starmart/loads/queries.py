@@ -39,6 +39,8 @@ SALES_RANGES = {
 }
 EVENT_RANGES = {"p202401": 202402, "p202402": 202403, "p202403": 202404, "p_current": None}
 
+_AUDIT_HEADING = ("customer_key", "audit_id", "table_name", "operation", "record_id")
+
 
 def star_schema_create(spark: SparkSession, location: str, namespace: str = "starmart_trial") -> DataFrame:
     """Install a warehouse, and count the columns and rows of each table through its catalog name."""
@@ -243,10 +245,9 @@ def customer_insert_audit(spark: SparkSession, location: str, run: Run = DEFAULT
     warehouse = sandbox(spark, location)
     last_id = warehouse.tables().last_key(t.AUDIT_LOG)
     warehouse.run(audit.audit_bulk_load, run)
+    members = (f"new_{name}" for name in audit.AUDITED_COLUMNS)
     return _audit_records_after(warehouse, last_id).selectExpr(
-        *("customer_key", "audit_id", "table_name", "operation", "record_id", "old_values", "new_values"),
-        *(f"new_{name}" for name in audit.AUDITED_COLUMNS),
-        *("user_name", "timestamp AS logged_at"),
+        *_AUDIT_HEADING, "old_values", "new_values", *members, "user_name", "timestamp AS logged_at"
     )
 
 
@@ -255,10 +256,9 @@ def customer_update_audit(spark: SparkSession, location: str, run: Run = DEFAULT
     warehouse = sandbox(spark, location)
     last_id = warehouse.tables().last_key(t.AUDIT_LOG)
     warehouse.run(customers.correct_customers, warehouse.read(t.STG_CUSTOMER_CHANGES), run)
+    members = (f"{side}_{name}" for side in ("old", "new") for name in audit.AUDITED_COLUMNS)
     return _audit_records_after(warehouse, last_id).select(
-        *("ingest_seq", "customer_key", "audit_id", "table_name", "operation", "record_id", "user_name"),
-        *("old_values", "new_values"),
-        *(f"{side}_{name}" for side in ("old", "new") for name in audit.AUDITED_COLUMNS),
+        "ingest_seq", *_AUDIT_HEADING, "user_name", "old_values", "new_values", *members
     )
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.dedupe import top_per_key
@@ -50,18 +50,18 @@ def recommend(history: DataFrame, products: DataFrame, count: int) -> DataFrame:
     leading = min(BLOCK_ROWS.of(history.sparkSession), _MOST_LEADING)
     owned = scratch.save(history).rows
     shelves = _shelves(owned, products, leading)
-    purchases = shelves.figures["purchases"] or 1
-    standings = scratch.save(
-        _standings(_placed(owned, shelves.rows), leading, count), deep=F.count_if("goes_deep")
-    )
+    standings = scratch.save(_standings(_placed(owned, shelves.rows), leading, count), deep=F.count_if("goes_deep"))
+    score = _chance(shelves.figures["purchases"] or 1)
 
     usual = _lacking_leaders(standings.rows.where("NOT goes_deep"), shelves, leading, count)
-    offers = _best(usual, purchases, count)
+    offers = _best(usual.withColumn("score", score), count)
     if deep_rows := standings.figures["deep"]:
         deep = standings.rows.where("goes_deep")
         theirs = _placed(narrow_to(owned, deep, "customer_id", deep_rows), shelves.rows)
-        candidates = skew_join(_first_lacking(deep, theirs, leading, count), shelves.rows, ["shelf", "rank"])
-        offers = offers.unionByName(_best(candidates, purchases, count))
+        found = skew_join(_first_lacking(deep, theirs, leading, count), shelves.rows, ["shelf", "rank"])
+        # Here a product can come from two shelves, and the common one underrates it.
+        once = found.groupBy("customer_id", "product_key").agg(F.max(score).alias("score"))
+        offers = offers.unionByName(_best(once, count))
     return offers
 
 
@@ -74,7 +74,10 @@ def write_recommendations(tx: Transaction, cutoff: date, count: int) -> Counts:
 
 
 def _shelves(owned: DataFrame, products: DataFrame, leading: int) -> scratch.Saved:
-    """Each bought product twice: with its ``rank`` by ``buyers`` on the common and on its ``home`` shelf."""
+    """Each bought product twice: with its ``rank`` by ``buyers`` on the common and on its ``home`` shelf.
+
+    ``neighbours`` marks the leaders of the common shelf that have the same home.
+    """
     listed = scratch.save(
         owned.groupBy("product_key")
         .agg(F.count("*").alias("buyers"))
@@ -84,24 +87,37 @@ def _shelves(owned: DataFrame, products: DataFrame, leading: int) -> scratch.Sav
     order = [-F.col("buyers"), "product_key"]
     ranked = number_rows(listed.rows, "rank", order, by=["shelf"], at_most=listed.count, reread_by="product_key")
     sizes = listed.rows.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
+    bestsellers = top_per_key(listed.rows.where("shelf != home"), ["shelf"], order, leading, "rank")
+    neighbours = bestsellers.groupBy("home").agg(_marked_ranks(leading).alias("neighbours"))
     return scratch.save(
-        skew_join(ranked, sizes, "shelf"),
+        skew_join(skew_join(ranked, sizes, "shelf"), neighbours, "home", "left"),
         purchases=F.max("shelf_buyers"),
         leaders=F.count_if(F.col("rank") <= leading),
     )
 
 
+def _marked_ranks(leading: int) -> Column:
+    """An aggregate with one bit set for each of the ``leading`` ranks that occurs."""
+    return F.expr(f"bit_or(if(rank <= {leading}, shiftleft(1L, int(rank - 1)), 0))")
+
+
 def _placed(owned: DataFrame, shelves: DataFrame) -> DataFrame:
-    return skew_join(owned, shelves.select("product_key", "shelf", "rank"), "product_key")
+    return skew_join(owned, shelves.select("product_key", "shelf", "rank", "neighbours"), "product_key")
 
 
 def _standings(placed: DataFrame, leading: int, count: int) -> DataFrame:
-    """What each customer owns on the common shelf and on those of their own categories."""
+    """What each customer owns on the common shelf and on those of their own categories.
+
+    ``elsewhere`` marks the leaders of the common shelf that one of those other shelves offers.
+    """
     customer = Window.partitionBy("customer_id")
-    owned_leaders = F.expr(f"bit_or(if(rank <= {leading}, shiftleft(1L, int(rank - 1)), 0))")
     return (
         placed.groupBy("customer_id", "shelf")
-        .agg(F.count("*").alias("owned"), owned_leaders.alias("owned_leaders"))
+        .agg(
+            F.count("*").alias("owned"),
+            _marked_ranks(leading).alias("owned_leaders"),
+            F.expr(f"bit_or(if(shelf = {_COMMON_SHELF}, coalesce(neighbours, 0), 0)) AS elsewhere"),
+        )
         .withColumn("owned_in_all", F.max("owned").over(customer))
         .withColumn("goes_deep", F.max(F.bit_count("owned_leaders")).over(customer) + count > leading)
     )
@@ -111,10 +127,12 @@ def _lacking_leaders(standings: DataFrame, shelves: scratch.Saved, leading: int,
     """Whoever owns n products of a shelf lacks at least ``count`` of its first n + ``count``."""
     leaders = broadcast_if_small(shelves.rows.where(F.col("rank") <= leading), shelves.figures["leaders"])
     # Customers are brought together before their candidates are listed, which spares shuffling those.
-    ranks = standings.repartition("customer_id").withColumn(
-        "rank", F.expr(f"explode(sequence(1L, bit_count(owned_leaders) + {count}))")
+    ranks = (
+        standings.repartition("customer_id")
+        .withColumn("rank", F.expr(f"explode(sequence(1L, bit_count(owned_leaders) + {count}))"))
+        .where("bit_get(owned_leaders | elsewhere, int(rank - 1)) = 0")
     )
-    return skew_join(ranks.where("bit_get(owned_leaders, int(rank - 1)) = 0"), leaders, ["shelf", "rank"])
+    return skew_join(ranks, leaders, ["shelf", "rank"])
 
 
 def _first_lacking(standings: DataFrame, placed: DataFrame, block: int, count: int) -> DataFrame:
@@ -129,11 +147,11 @@ def _first_lacking(standings: DataFrame, placed: DataFrame, block: int, count: i
     return top_per_key(ranks, key, ["rank"], count).drop("position")
 
 
-def _best(candidates: DataFrame, purchases: int, count: int) -> DataFrame:
-    """Score the candidates. A product can come from two shelves, and the common one underrates it."""
+def _chance(purchases: int) -> Column:
     taste = F.expr("if(shelf = home, owned / shelf_buyers, 0)") + SMOOTHING / purchases
-    scored = candidates.withColumn("score", F.col("buyers") * taste / (F.col("owned_in_all") + SMOOTHING))
-    order = [F.desc("score"), "product_key"]
-    shortlist = top_per_key(scored, ["customer_id"], order, 2 * count)
-    once = shortlist.groupBy("customer_id", "product_key").agg(F.max("score").alias("score"))
-    return top_per_key(once, ["customer_id"], order, count).select(*RECOMMENDATIONS.columns)
+    return F.col("buyers") * taste / (F.col("owned_in_all") + SMOOTHING)
+
+
+def _best(scored: DataFrame, count: int) -> DataFrame:
+    best = top_per_key(scored, ["customer_id"], [F.desc("score"), "product_key"], count)
+    return best.select(*RECOMMENDATIONS.columns)

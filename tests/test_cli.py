@@ -51,6 +51,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, starmart, feeds, root, tmp_path
 
     assert "SILVER" in starmart("sql", root, "SELECT fn_get_discount_tier(lifetime_value) FROM dim_customer")
     assert "April" in starmart("sql", root, "SELECT * FROM vw_monthly_sales_trend")
+    assert "Product 1" in starmart("search", root, "--any-of", "próduct", "other", "--none-of", "used")
     starmart("query", "customer_sales_summary", root, "--output", tmp_path / "summary")
     assert listed(spark.read.parquet(str(tmp_path / "summary")), "total_revenue") == [(5010,)]
 
@@ -89,6 +90,7 @@ def test_failures_are_one_line_and_a_status(starmart, feeds, root, tmp_path):
     staged = f"{feeds}/stg_sales_raw.parquet"
     assert "Quantity must be greater than 0" in starmart("load-sales", root, staged, "--strict", status=1)
     assert "no warehouse" in starmart("load-sales", tmp_path / "mistyped", staged, status=1)
+    assert "not a single word" in starmart("search", root, "--any-of", "a+b", status=1)
     assert "no query named" in starmart("query", "mistyped", root, status=1)
 
 
