@@ -67,7 +67,7 @@ def version_at_order_date(sales: DataFrame, customers: DataFrame, dates: DataFra
     long = scratch.save(lasting.groupBy("customer_id").count().where(F.col("count") > _SHORT_HISTORY))
     if long.count:
         by_day = _version_per_day(skew_join(lasting, long.rows, "customer_id", "left_semi"), dates)
-        lines = skew_join(lines, by_day, ["customer_id", "date"], "left")
+        lines = skew_join(lines, scratch.save(by_day).rows, ["customer_id", "date"], "left")
         valid = F.coalesce("version_of_day", valid)
     return lines.withColumn("valid", valid).selectExpr(
         "sales_key",

@@ -43,8 +43,11 @@ _AUDIT_HEADING = ("customer_key", "audit_id", "table_name", "operation", "record
 
 
 def star_schema_create(spark: SparkSession, location: str, namespace: str = "starmart_trial") -> DataFrame:
-    """Install a warehouse, and count the columns and rows of each table through its catalog name."""
-    install(spark, scratch.new_folder(spark), open_tables(spark, location), namespace)
+    """Install a warehouse, and count the columns and rows of each table through its catalog name.
+
+    The catalog goes on pointing at this warehouse, so it stays in the checkpoint folder.
+    """
+    install(spark, scratch.lasting_folder(spark), open_tables(spark, location), namespace)
     return catalog.describe_tables(spark, namespace, t.STAR_SCHEMA)
 
 

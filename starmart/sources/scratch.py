@@ -47,6 +47,11 @@ def new_folder(spark: SparkSession) -> str:
     return f"{_JOB_FOLDER.get() or _application_folder(spark)}/{uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """An unused path on shared storage that is never removed."""
+    return f"{shared_folder(spark)}/starmart-kept-{uuid4().hex}"
+
+
 def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _APPLICATION_FOLDERS:
