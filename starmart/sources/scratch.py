@@ -9,7 +9,7 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -19,11 +19,15 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.session import preferring
 from starmart.sources.files import Folder
 
 # Small row groups let the next step use more tasks than the one that wrote the rows.
 _WRITE_OPTIONS = {"parquet.block.size": str(4 * 1024 * 1024)}
 
+# Without this, the shuffle files of a finished write stay until its plan happens to be garbage-collected.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _JOB_FOLDER: ContextVar[str | None] = ContextVar("job_folder", default=None)
 _APPLICATION_FOLDERS: dict[str, str] = {}
 
@@ -79,10 +83,20 @@ class Saved:
     figures: dict[str, Any]
 
 
-def save(rows: DataFrame, **figures: Column) -> Saved:
+def save(rows: DataFrame, /, **figures: Column) -> Saved:
     """Compute ``rows`` once. ``figures`` are aggregates to measure on the way; each must be small."""
-    spark = rows.sparkSession
+    return _write(rows, new_folder(rows.sparkSession), figures)
+
+
+def save_outcome(spark: SparkSession, steps: Callable[[], DataFrame], **figures: Column) -> Saved:
+    """`save` what ``steps`` returns, and free the saved results and shuffle files that led up to it."""
     path = new_folder(spark)
+    with job_scope(spark), preferring(spark, _FREE_SHUFFLE_FILES):
+        return _write(steps(), path, figures)
+
+
+def _write(rows: DataFrame, path: str, figures: dict[str, Column]) -> Saved:
+    spark = rows.sparkSession
     observation = Observation()
     measures = [figure.alias(name) for name, figure in figures.items()]
     rows.observe(observation, F.count("*").alias("_count"), *measures).write.options(**_WRITE_OPTIONS).parquet(path)
