@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import bloom
-from starmart.llm.arrays import SPREAD, Ragged, run_starts, scramble
+from starmart.llm.arrays import SPREAD, Ragged, run_starts, scramble, whole_groups
 from starmart.llm.corpus import MEGABYTE, text_bytes
 from starmart.llm.words import hash_words, lower_case
 from starmart.operators.joins import skew_join
 from starmart.sources import scratch
 
-_CHUNK_BYTES = 3 * MEGABYTE
+_CHUNK_BYTES = 2 * MEGABYTE
 
 # Keys of single tokens are odd and those of longer n-grams even.
 _ODD = np.uint64(1)
@@ -61,7 +61,7 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, order: int = 2, bits_per_entry: int = 10, text_per_segment: int = 12 * MEGABYTE
+    docs: DataFrame, order: int = 2, bits_per_entry: int = 10, text_per_segment: int = 4 * MEGABYTE
 ) -> LanguageModel:
     """Count the n-grams of up to ``order`` tokens in all of ``docs``.
 
@@ -74,7 +74,8 @@ def train_language_model(
     rows, size = _rows_and_bytes(texts)
     segment_count = size * max(order - 1, 1) // text_per_segment + 1
     counted = texts.mapInArrow(partial(_count, order, segment_count), "segment long, keys binary, counts binary")
-    built = counted.groupBy("segment").applyInArrow(lambda parts: _build(parts, bits_per_entry), _SEGMENTS)
+    together = counted.repartition("segment").sortWithinPartitions("segment")
+    built = together.mapInArrow(partial(_build_segments, bits_per_entry), _SEGMENTS)
     saved = scratch.save_outcome(
         docs.sparkSession,
         lambda: built,
@@ -174,14 +175,18 @@ def _count(order: int, segment_count: int, batches: Iterator[pa.RecordBatch]) ->
             yield pa.record_batch({"segment": segments, "keys": packed.to_binary(), "counts": packed_counts})
 
 
-def _build(parts: pa.Table, bits_per_entry: int) -> pa.Table:
+def _build_segments(bits_per_entry: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (_build(parts, bits_per_entry) for parts in whole_groups(batches, "segment", "keys", size=1))
+
+
+def _build(parts: pa.RecordBatch, bits_per_entry: int) -> pa.RecordBatch:
     keys = Ragged.from_arrow(parts["keys"], np.uint64).values
     order = np.argsort(keys)
     firsts = np.flatnonzero(run_starts(keys[order]))
     counts = np.add.reduceat(Ragged.from_arrow(parts["counts"], np.uint32).values[order], firsts, dtype=np.int64)
     keys = keys[order[firsts]]
     is_word = (keys & _ODD).astype(bool)
-    return pa.table(
+    return pa.record_batch(
         {
             "segment": parts["segment"][:1],
             "blocks": [bloom.build_segment(keys, counts, bits_per_entry).tobytes()],
@@ -244,7 +249,7 @@ def _probing_a_broadcast(texts: DataFrame, model: LanguageModel, score: Callable
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, _ in Ragged.from_arrow(batch["data"]).chunks(_CHUNK_BYTES // 3):
+            for rows, _ in Ragged.from_arrow(batch["data"]).chunks(_CHUNK_BYTES // 2):
                 yield score(batch[rows], partial(bloom.probe, Ragged(*shared.value)))
 
     return texts.mapInArrow(scored, schema)
