@@ -5,7 +5,11 @@ is parsed as the first element of an array whose second element is a hash of the
 found in second place only if the text was exactly one value.
 
 The rules are SQL text, so that DataFrame jobs and SQL users share one definition. Their arguments
-are column names or SQL expressions: a ``text`` is JSON text, and a ``value`` is a variant.
+are column names or SQL expressions: a ``text`` may be anything, and a ``value`` is compact JSON text.
+
+Spark's parser also rounds numbers and forgets whether a scalar was a string, and its variants refuse
+repeated names. So before a text is taken apart, every scalar is tagged as a string that says what it
+was: ``"a"`` becomes ``":a"``, and ``1e400`` becomes ``"1e400:"``. Of repeated names the last counts.
 """
 
 from __future__ import annotations
@@ -24,6 +28,15 @@ _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_MEMBER = rf"{_PLAIN_STRING}: ?+(?:{_PLAIN_STRING}|[1-9][0-9]*+|0|true|false|null)"
 _PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER})*+\}}\z"
 
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+'
+_SCALAR = rf'"({_REST_OF_STRING})"|([-+.\w]++)'
+_TAGGED_SCALAR = rf'"([^":]++):"|("):({_REST_OF_STRING}")'
+_STRING_OR_BETWEEN = rf'"{_REST_OF_STRING}"|[^"]++'
+
+# One step of a path: .name, ."name", ["name"] with either kind of quotes, or [0].
+_PATH_STEP = r'\."[^"]*"|\.[^.\[]+|\[[^\]]+\]'
+_AROUND_A_NAME = r'^\."?|^\[.|.\]$|"$'
+
 
 def is_json(text: str) -> Column:
     """Whether ``text`` is exactly one standard JSON value; false for null."""
@@ -32,23 +45,23 @@ def is_json(text: str) -> Column:
 
 def json_at(text: str, path: str) -> Column:
     """The value at a path such as ``$.a[0].b``; null if it is missing or the text is not valid."""
-    return F.try_variant_get(F.expr(_parsed_sql(text)), path, "variant")
+    return F.expr(_value_at_sql(text, _literal(path)))
 
 
 def with_members(rows: DataFrame, text: str, *names: str) -> DataFrame:
-    """Add the top-level members ``names`` of a JSON object as variant columns.
+    """Add the top-level members ``names`` of a JSON object as columns of values.
 
-    A member is null if it is missing or the text is no valid object, and a variant null if it is a
-    JSON null. Unlike with `json_at`, each text is parsed at most once, however often the members are
+    A member is null if it is missing or the text is no valid object, and the text ``null`` if it is a
+    JSON null. Unlike with `json_at`, each text is taken apart only once, however often the members are
     used, and not at all if it cannot hold any of the names.
     """
     may_hold = any_of(F.expr(text).contains(part) for part in (*names, "\\"))
-    fields = "".join(f"`{name}`: variant, " for name in names)
-    sealed = f"""concat('[', {text}, ',{{"_seal":', xxhash64({text}), '}}]')"""
-    pair = f"from_json({sealed}, 'array<struct<{fields}_seal: bigint>>', {_STANDARD_JSON})"
-    members = f"transform(array({pair}), pair -> if(get(pair, 1)._seal = xxhash64({text}), get(pair, 0), NULL))"
+    fields = ", ".join(f"`:{name}` string" for name in names)
+    parsed = f"from_json({_tagged_sql(text)}, '{fields}')"
+    values = ", ".join(f"{_untagged_sql(f'members.`:{name}`')} AS `{name}`" for name in names)
+    members = F.expr(f"transform(array({parsed}), members -> struct({values}))")
     # Filters cannot move below a generator, which keeps them from repeating the parse.
-    return rows.select("*", F.inline_outer(F.when(may_hold, F.expr(members)))).drop("_seal")
+    return rows.select("*", F.inline_outer(F.when(may_hold, members)))
 
 
 def json_length(value: str) -> Column:
@@ -68,7 +81,7 @@ def json_strings(value: str) -> Column:
 
 def json_contains(value: str, wanted: str | float | bool | None) -> Column:
     """Whether a value is exactly the scalar ``wanted``, or an array with it as an element."""
-    return F.array_contains(F.expr(_item_texts_sql(value)), F.to_json(F.parse_json(F.lit(json.dumps(wanted)))))
+    return F.expr(_contains_sql(value, _literal(json.dumps(wanted))))
 
 
 def json_object(members: Column) -> Column:
@@ -78,12 +91,12 @@ def json_object(members: Column) -> Column:
 
 def register_json_functions(spark: SparkSession) -> None:
     """Define ``json_extract(doc, path)``, ``json_length(doc, path)`` and ``json_contains(doc, scalar, path)``."""
-    value = f"try_variant_get({_parsed_sql('doc')}, path, 'variant')"
+    value = _value_at_sql("doc", "path")
     definitions = {
-        "json_extract(doc string, path string)": f"to_json({value})",
-        "json_length(doc string, path string DEFAULT '$')": _length_sql(value),
+        "json_extract(doc string, path string)": value,
+        "json_length(doc string, path string DEFAULT '$')": _let("found", value, _length_sql("found")),
         "json_contains(doc string, scalar string, path string DEFAULT '$')": (
-            f"array_contains({_item_texts_sql(value)}, to_json(parse_json(scalar)))"
+            _let("found", value, _contains_sql("found", "scalar"))
         ),
     }
     for signature, body in definitions.items():
@@ -96,23 +109,62 @@ def _is_json_sql(text: str) -> str:
     return f"({text} IS NOT NULL AND ({text} RLIKE r'{_PLAIN_OBJECT}' OR get({pair}, 1) <=> {seal}))"
 
 
-def _parsed_sql(text: str) -> str:
-    return f"try_parse_json(if({_is_json_sql(text)}, {text}, NULL))"
+def _literal(text: str) -> str:
+    return f"string(X'{text.encode().hex()}')"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value`` computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _tagged_sql(text: str) -> str:
+    """Null unless the text is valid."""
+    return f"""regexp_replace(if({_is_json_sql(text)}, {text}, NULL), r'{_SCALAR}', '"$2:$1"')"""
+
+
+def _untagged_sql(part: str) -> str:
+    """The value of a part of a tagged text. The parser hands a string over decoded, and anything else as JSON."""
+    quoted = f"regexp_replace(to_json(array(substr({part}, 2))), r'^.|.$', '')"
+    plain = f"regexp_replace({part}, r'{_TAGGED_SCALAR}', '$1$2$3')"
+    # The parser escapes more characters than JSON requires.
+    respelled = """if(startswith(token, '"'), to_json(parse_json(token)), token)"""
+    tokens = f"regexp_extract_all({plain}, r'{_STRING_OR_BETWEEN}', 0)"
+    unescaped = f"array_join(transform({tokens}, token -> {respelled}), '')"
+    return (
+        f"CASE WHEN startswith({part}, ':') THEN {quoted} WHEN endswith({part}, ':') THEN replace({part}, ':')"
+        f" WHEN contains({part}, chr(92)) THEN {unescaped} ELSE {plain} END"
+    )
+
+
+def _value_at_sql(text: str, path: str) -> str:
+    name = f"concat(':', regexp_replace(step, r'{_AROUND_A_NAME}', ''))"
+    members = f"filter(map_entries(from_json(part, 'map<string, string>')), member -> member.key = {name})"
+    element = "get(from_json(part, 'array<string>'), try_cast(btrim(step, '[]') AS int))"
+    inner = f"if(step RLIKE r'^\\[[0-9]', {element}, try_element_at({members}, -1).value)"
+    steps = f"regexp_extract_all({path}, r'{_PATH_STEP}', 0)"
+    return f"aggregate({steps}, {_tagged_sql(text)}, (part, step) -> {inner}, part -> {_untagged_sql('part')})"
 
 
 def _items_sql(value: str) -> str:
     """The elements of an array, or else the value itself."""
-    return f"coalesce(try_variant_get({value}, '$', 'array<variant>'), array({value}))"
+    elements = f"transform(from_json({_tagged_sql(value)}, 'array<string>'), element -> {_untagged_sql('element')})"
+    return f"if(startswith({value}, '['), {elements}, array({value}))"
 
 
-def _item_texts_sql(value: str) -> str:
-    return f"transform({_items_sql(value)}, item -> to_json(item))"
+def _contains_sql(value: str, scalar: str) -> str:
+    """Numbers are equal however they are spelled."""
+    spelled = "coalesce(if(try_cast(item AS decimal(38,0)) IS NULL, NULL, to_json(try_parse_json(item))), item)"
+    return f"exists({_items_sql(value)}, item -> {spelled} = to_json(parse_json({scalar})))"
 
 
 def _length_sql(value: str) -> str:
-    members = f"array_size(map_keys(try_variant_get({value}, '$', 'map<string, variant>')))"
-    return f"if({value} IS NULL, NULL, coalesce({members}, array_size({_items_sql(value)})))"
+    return (
+        f"CASE WHEN startswith({value}, '[') THEN json_array_length({value})"
+        f" WHEN startswith({value}, '{{') THEN array_size(array_distinct(json_object_keys({value})))"
+        f" WHEN {value} IS NOT NULL THEN 1 END"
+    )
 
 
 def _string_sql(value: str) -> str:
-    return f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
+    return f"""if(startswith({value}, '"'), string(try_parse_json({value})), NULL)"""

@@ -3,6 +3,10 @@
 Texts are reduced to a plain key instead of being compared under a collation. A plain key hashes
 and sorts as bytes, so grouping on it is a hash aggregation and not the much slower sort-based one
 that a collated key needs.
+
+The key ignores case and accents only. Spark's ``UNICODE_CI_AI_RTRIM`` ignores more: strokes (``ø``,
+``ł``, ``đ``), ligatures (``æ``), character widths, the two kana scripts, control characters, and
+whether Hangul is composed. It also tells the dotless ``ı`` from ``i``, which share a capital here.
 """
 
 from __future__ import annotations

@@ -32,6 +32,14 @@ def test_a_stroke_is_no_accent(spark):
     assert evaluate(spark, "t string", ["Søren", "łódź", "đặng"], match_key("t")) == ["SØREN", "ŁODZ", "ĐANG"]
 
 
+def test_where_matching_differs_from_the_unicode_collation(spark):
+    only_collated = [("ø", "o"), ("ł", "l"), ("đ", "d"), ("æ", "ae"), ("Ａ", "A"), ("カ", "か"), ("a\x01", "a")]
+    pairs = [*only_collated, ("\uac00", "\u1100\u1161"), ("ılık", "ilik")]
+    collated = F.collate("a", "UNICODE_CI_AI_RTRIM") == F.collate("b", "UNICODE_CI_AI_RTRIM")
+    verdicts = evaluate(spark, "a string, b string", pairs, F.array(match_key("a") == match_key("b"), collated))
+    assert verdicts == [[False, True]] * 8 + [[True, False]]
+
+
 def test_constants_fold_like_columns(spark):
     texts = ["Café", "café", "STRAẞE", "Straße", "ΟΔΌΣ", "5G", "İ", "ケイト", "Łódź"]
     assert evaluate(spark, "t string", texts, fold("t")) == [fold_literal(text) for text in texts]
@@ -56,7 +64,7 @@ def test_members_are_read_whatever_their_type(spark):
     values = [[1, 2], {"a": 1}, "x", None, [], "premium", ["a", "premium"], "Premium", [["premium"]]]
     texts = [json.dumps({"other": {"m": 0}, "m": value}, indent=1) for value in values] + ["{}", '[{"m": 1}]']
     rows = with_members(spark.createDataFrame([(text,) for text in texts], "t string"), "t", "m")
-    found = rows.select(F.to_json("m"), json_length("m"), json_contains("m", "premium")).collect()
+    found = rows.select("m", json_length("m"), json_contains("m", "premium")).collect()
     assert [row[0] for row in found] == [json.dumps(v, separators=(",", ":")) for v in values] + [None, None]
     assert [row[1] for row in found] == [2, 1, 1, 1, 0, 1, 2, 1, 1, None, None]
     assert [place for place, row in enumerate(found) if row[2]] == [5, 6]
@@ -65,7 +73,7 @@ def test_members_are_read_whatever_their_type(spark):
 def test_a_path_leads_to_any_depth_and_scalars_keep_their_type(spark):
     texts = ['{"a": [{"b": [1, true]}]}', '{"a": [{"b": "1"}]}', '{"a": []}', '{"a": [{"b": 1}]} x']
     rows = spark.createDataFrame([(text,) for text in texts], "t string").withColumn("v", json_at("t", "$.a[0].b"))
-    found = [tuple(row) for row in rows.select(F.to_json("v"), json_contains("v", 1)).collect()]
+    found = [tuple(row) for row in rows.select("v", json_contains("v", 1)).collect()]
     assert found == [("[1,true]", True), ('"1"', False), (None, None), (None, None)]
 
 
