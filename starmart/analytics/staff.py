@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.forest import ascend, find_cycles, subtree_sizes
+from starmart.sources import scratch
 
 
 def levels(employees: DataFrame) -> DataFrame:
@@ -19,7 +22,8 @@ def headcounts(employees: DataFrame) -> DataFrame:
     links = _links(employees)
     ascent = ascend(links)
     rooted = ascent.ended.where("rooted")
-    below = subtree_sizes(links.join(rooted, "id", "left_semi"), ascent.max_depth)
+    sizes = partial(subtree_sizes, links.join(rooted, "id", "left_semi"), ascent.max_depth)
+    below = scratch.save_outcome(employees.sparkSession, sizes).rows
     direct = links.groupBy(F.col("parent").alias("id")).count()
     return (
         rooted.join(below, "id")
@@ -44,7 +48,8 @@ def unreachable(employees: DataFrame) -> DataFrame:
     orphaned = ascent.ended.where("NOT rooted").selectExpr(
         "id", "if(depth = 0, 'MISSING_MANAGER', 'BELOW_MISSING') AS reason", "top AS cause_id"
     )
-    circling = find_cycles(links.join(ascent.endless, "id", "left_semi"), ascent.endless_count).selectExpr(
+    cycles = partial(find_cycles, links.join(ascent.endless, "id", "left_semi"), ascent.endless_count)
+    circling = scratch.save_outcome(employees.sparkSession, cycles).rows.selectExpr(
         "id", "if(on_cycle, 'IN_CYCLE', 'BELOW_CYCLE') AS reason", "cycle_id AS cause_id"
     )
     return orphaned.unionByName(circling)

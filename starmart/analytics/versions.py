@@ -7,6 +7,7 @@ overlap, the one with the highest key counts.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from starmart.sources import scratch
 # An email or phone that more customers than this have is a placeholder, and links nobody.
 MAX_CONTACT_HOLDERS = 20
 
-# So many versions travel with a sales line. Longer histories are also looked up by day.
+# So many versions travel with a sales line. Longer histories are also looked up on the days with sales.
 _SHORT_HISTORY = 16
 
 
@@ -66,8 +67,11 @@ def version_at_order_date(sales: DataFrame, customers: DataFrame, dates: DataFra
 
     long = scratch.save(lasting.groupBy("customer_id").count().where(F.col("count") > _SHORT_HISTORY))
     if long.count:
-        by_day = _version_per_day(skew_join(lasting, long.rows, "customer_id", "left_semi"), dates)
-        lines = skew_join(lines, scratch.save(by_day).rows, ["customer_id", "date"], "left")
+        theirs = with_customer_id(sales, skew_join(customers, long.rows, "customer_id", "left_semi"))
+        days = dated(theirs, dates, "date").select("customer_id", "date").distinct()
+        versions = skew_join(lasting, long.rows, "customer_id", "left_semi")
+        by_day = scratch.save_outcome(sales.sparkSession, lambda: _versions_on(days, versions))
+        lines = skew_join(lines, by_day.rows, ["customer_id", "date"], "left")
         valid = F.coalesce("version_of_day", valid)
     return lines.withColumn("valid", valid).selectExpr(
         "sales_key",
@@ -117,8 +121,9 @@ def identity_clusters(customers: DataFrame, max_holders: int = MAX_CONTACT_HOLDE
         .agg(F.count("*").alias("holders"), F.min("customer_id").alias("first_holder"))
         .where(F.col("holders").between(2, max_holders))
     )
-    linked = connected_components(skew_join(holders, shared, ["kind", "contact"]), "customer_id", "first_holder")
-    linked = linked.toDF("customer_id", "cluster_id")
+    links = skew_join(holders, shared, ["kind", "contact"])
+    components = partial(connected_components, links, "customer_id", "first_holder")
+    linked = scratch.save_outcome(customers.sparkSession, components).rows.toDF("customer_id", "cluster_id")
     sizes = linked.groupBy("cluster_id").agg(F.count("*").alias("others"))
     everyone = customers.select("customer_id").distinct().join(linked, "customer_id", "left")
     everyone = everyone.withColumn("cluster_id", F.coalesce("cluster_id", "customer_id"))
@@ -127,24 +132,27 @@ def identity_clusters(customers: DataFrame, max_holders: int = MAX_CONTACT_HOLDE
     )
 
 
-def _version_per_day(versions: DataFrame, dates: DataFrame) -> DataFrame:
-    """The version that holds for each of these customers on each day of the calendar."""
-    first_day, last_day = dates.agg(F.min("date"), F.max("date")).first()
-    highest_key = F.max("customer_key").alias("customer_key")
-    spans = versions.groupBy(
-        "customer_id",
-        F.greatest("effective_date", F.lit(first_day)).alias("first"),
-        F.least(F.date_sub("expiry_date", 1), F.lit(last_day)).alias("last"),
-    ).agg(highest_key)
-    days = (
-        spans.where("first <= last")
-        .withColumn("day", F.explode(F.sequence(F.unix_date("first"), F.unix_date("last"))))
-        .groupBy("customer_id", F.date_from_unix_date("day").alias("date"))
-        .agg(highest_key)
-    )
-    return days.join(versions.select("customer_key", "segment"), "customer_key").select(
-        "customer_id", "date", F.struct("customer_key", "segment").alias("version_of_day")
+def _versions_on(days: DataFrame, versions: DataFrame) -> DataFrame:
+    """The version that holds on each of ``days``, pairs of a customer and a date.
+
+    A version's span is covered by at most two aligned blocks of each of 1, 2, 4, ... days, and a day
+    lies in one block of each size. They meet in an equi-join, without listing the days of any span.
+    """
+    saved = scratch.save(days, first=F.min(F.unix_date("date")), last=F.max(F.unix_date("date")))
+    first, last = (saved.figures[name] or 0 for name in ("first", "last"))
+    length = last - first + 1
+    size = F.explode(F.lit([1 << level for level in range(length.bit_length())])).alias("size")
+    spans = versions.select("*", size).selectExpr(
+        "*",
+        f"(greatest(unix_date(effective_date) - {first}, 0) + size - 1) div size AS low",
+        f"least(unix_date(expiry_date) - {first}, {length}) div size AS high",
     )
+    edges = F.expr("array_compact(array(if(low % 2 = 1, low, NULL), if(high % 2 = 1, high - 1, NULL)))")
+    blocks = spans.where("low < high").withColumn("block", F.explode(edges)).groupBy("customer_id", "size", "block")
+    blocks = blocks.agg(F.max(F.struct("customer_key", "segment")).alias("version"))
+    places = saved.rows.select("*", size).withColumn("block", F.expr(f"(unix_date(date) - {first}) div size"))
+    found = places.join(blocks, ["customer_id", "size", "block"])
+    return found.groupBy("customer_id", "date").agg(F.max("version").alias("version_of_day"))
 
 
 def _segment_courses(customers: DataFrame, first_month: int, last_month: int) -> DataFrame:

@@ -36,24 +36,9 @@ class Ascent:
 
 def ascend(nodes: DataFrame) -> Ascent:
     """Follow ``parent`` upward from every ``id``."""
-    known = nodes.select(F.col("id").alias("parent"), F.lit(True).alias("has_parent"))
-    has_parent = F.col("has_parent").isNotNull()
-    start = skew_join(nodes, known, "parent", "left").select(
-        "id",
-        F.when(has_parent, F.col("parent")).otherwise(F.col("id")).alias("top"),
-        has_parent.cast("bigint").alias("depth"),
-        F.when(~has_parent, F.col("parent").isNull()).alias("rooted"),
-    )
     has_ended = F.col("rooted").isNotNull()
-    climbing = scratch.save(start).rows
-    ended, reach, max_depth = [], 1, 0
+    climbing, ended, reach, max_depth = _first_steps(nodes), [], _HOPS + 1, 0
     while True:
-        pointers = stack([*ended, climbing]).select(F.col("id").alias("top"), F.struct("*").alias("next"))
-        for _ in range(_HOPS):
-            climbing = skew_join(climbing, pointers, "top").selectExpr(
-                "id", "next.top", "depth + next.depth AS depth", "next.rooted"
-            )
-        reach *= _HOPS + 1
         saved = scratch.save(
             climbing, left=F.count_if(~has_ended), deepest=F.max(F.when(has_ended, F.col("depth")))
         )
@@ -63,6 +48,27 @@ def ascend(nodes: DataFrame) -> Ascent:
         # Depths have no gaps: if the greatest depth within reach is vacant, no deeper chain ends.
         if saved.figures["left"] == 0 or max_depth < reach - 1:
             return Ascent(stack(ended), climbing.select("id"), saved.figures["left"], max_depth)
+        pointers = stack([*ended, climbing]).select(F.col("id").alias("top"), F.struct("*").alias("next"))
+        for _ in range(_HOPS):
+            climbing = skew_join(climbing, pointers, "top").selectExpr(
+                "id", "next.top", "depth + next.depth AS depth", "next.rooted"
+            )
+        reach *= _HOPS + 1
+
+
+def _first_steps(nodes: DataFrame) -> DataFrame:
+    """The first pass, straight on the parents. A chain ends where a parent is null or unknown."""
+    pointers = nodes.selectExpr("id AS above", "struct(parent) AS next")
+    climbing = nodes.selectExpr("id", "id AS top", "0L AS depth", "parent AS above")
+    for _ in range(_HOPS + 1):
+        climbing = skew_join(climbing, pointers, "above", "left").selectExpr(
+            "id",
+            "if(next IS NULL, top, above) AS top",
+            "if(next IS NULL, depth, depth + 1) AS depth",
+            "if(next IS NULL, above IS NULL, NULL) AS rooted",
+            "if(next IS NULL, above, next.parent) AS above",
+        )
+    return climbing.drop("above")
 
 
 def subtree_sizes(nodes: DataFrame, max_depth: int) -> DataFrame:
