@@ -138,7 +138,7 @@ def basket_product_pairs(spark: SparkSession, location: str, min_orders: int = 3
 def product_json_extract(spark: SparkSession, location: str) -> DataFrame:
     """The tags in every product's metadata, as compact JSON text."""
     catalog = _with_metadata(spark, location, "tags")
-    return catalog.select("product_key", "product_id", F.to_json("tags").alias("tags"))
+    return catalog.select("product_key", "product_id", "tags")
 
 
 def product_json_length(spark: SparkSession, location: str) -> DataFrame:
@@ -153,7 +153,7 @@ def product_json_contains(spark: SparkSession, location: str, tier: str = "premi
     return catalog.where(json_contains("tier", tier)).select(
         "product_key",
         "product_id",
-        F.to_json("tags").alias("tags"),
+        "tags",
         json_length("features").alias("feature_count"),
     )
 
@@ -207,6 +207,13 @@ def inventory_days_of_cover(
     return stock.days_of_cover(snapshots, lines, *tables.read_all(DIM_PRODUCT, DIM_DATE), as_of, days)
 
 
+def inventory_turnover(spark: SparkSession, location: str, as_of: date = DEFAULT_DAY, months: int = 12) -> DataFrame:
+    """How often each product's stock turned over in the last months, and the profit on the money tied up in it."""
+    tables, start = open_tables(spark, location), stock.turnover_period_start(as_of, months)
+    snapshots, lines = (tables.read_period(facts, start, as_of) for facts in (FACT_INVENTORY, FACT_SALES))
+    return stock.turnover(snapshots, lines, *tables.read_all(DIM_PRODUCT, DIM_DATE), as_of, months)
+
+
 # The clickstream
 
 
@@ -231,6 +238,12 @@ def web_campaign_attribution(spark: SparkSession, location: str, days: int = 14)
     return web.campaign_attribution(_events(spark, location), lines, timedelta(days=days))
 
 
+def web_abandoned_carts(spark: SparkSession, location: str, as_of: date = DEFAULT_DAY, days: int = 7) -> DataFrame:
+    """The products that known customers put in a web cart and did not buy, online or in a store, in time."""
+    tables = read_tables(spark, location, FACT_SALES, DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE)
+    return web.abandoned_carts(_events(spark, location), *tables, as_of, days)
+
+
 # Staff
 
 

@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import shift_months
 from starmart.functions.measures import total
 from starmart.operators.dedupe import last_per_key
 from starmart.operators.star import dated
@@ -99,6 +100,38 @@ def days_of_cover(
     )
 
 
+def turnover_period_start(as_of: date, months: int) -> date:
+    return shift_months(as_of.replace(day=1), 1 - months)
+
+
+def turnover(
+    inventory: DataFrame, sales: DataFrame, products: DataFrame, dates: DataFrame, as_of: date, months: int
+) -> DataFrame:
+    """Each product's cost of sales and profit over the last ``months``, against its mean closing stock value.
+
+    A month without a snapshot counts as one without stock.
+    """
+    period = dates.where(F.col("date").between(turnover_period_start(as_of, months), as_of))
+    snapshots = _dated_snapshots(inventory, period, "date", "year", "month")
+    closing = snapshots.groupBy(*_PAIR, "year", "month").agg(F.max_by("inventory_value", "date").alias("value"))
+    stock = closing.groupBy("product_key").agg(
+        F.count_distinct("year", "month").alias("months"), F.sum("value").alias("value")
+    )
+    sold = dated(sales, period, how="left_semi").groupBy("product_key")
+    sold = sold.agg(F.sum("cost_amount").alias("cost"), F.sum("profit_amount").alias("profit"))
+    figures = products.join(sold, "product_key", "left").join(stock, "product_key", "left")
+    return figures.selectExpr(
+        "product_id",
+        "category",
+        "coalesce(cost, 0) AS cost_of_sales",
+        "coalesce(profit, 0) AS gross_profit",
+        "coalesce(months, 0) AS stocked_months",
+        f"double(coalesce(value, 0)) / {months} AS avg_stock_value",
+        "if(value > 0, double(cost_of_sales) / avg_stock_value, NULL) AS turnover",
+        "if(value > 0, double(gross_profit) / avg_stock_value, NULL) AS margin_return",
+    )
+
+
 def _dated_snapshots(inventory: DataFrame, dates: DataFrame, *columns: str) -> DataFrame:
     return dated(inventory, dates, *columns, key="snapshot_date_key")
 

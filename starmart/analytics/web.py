@@ -6,11 +6,12 @@ customer is ever sorted or gathered in one task.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import utc_day
 from starmart.functions.json import json_string, with_members
 from starmart.functions.measures import active_seconds, first_known, last_known, total
 from starmart.functions.text import match_key, page_of
@@ -18,6 +19,7 @@ from starmart.operators.dedupe import first_per_key
 from starmart.operators.joins import narrow_to, skew_join
 from starmart.operators.ordered import look_back
 from starmart.operators.stack import stack
+from starmart.operators.star import dated, look_up, with_customer_match
 from starmart.sources import scratch
 
 # The event types of the funnel, in its order.
@@ -138,6 +140,45 @@ def campaign_attribution(events: DataFrame, sales: DataFrame, window: timedelta)
     )
 
 
+def abandoned_carts(
+    events: DataFrame,
+    sales: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    dates: DataFrame,
+    as_of: date,
+    days: int,
+) -> DataFrame:
+    """The cart additions of known customers that no purchase followed within ``days``, in any channel.
+
+    Additions whose ``days`` are not over by ``as_of`` are left out.
+    """
+    customers = with_customer_match(customers)
+    added = with_members(events.where(_is(ADD_TO_CART)), "event_metadata", "product_id")
+    added = added.withColumns({"product_id": json_string("product_id"), "date": utc_day("event_timestamp")})
+    added = look_up(added.where(F.col("date") <= as_of - timedelta(days)), products, "product_id", "product_key")
+    newest = customers.groupBy("customer_match").agg(F.max("customer_key").alias("customer_key"))
+    pair = ["customer_match", "product_key"]
+    added = skew_join(with_customer_match(added.where("product_key IS NOT NULL")), newest, "customer_match")
+    added = scratch.save(added.select(*pair, "date", "ingest_seq", "customer_key", "event_timestamp"))
+
+    versions = customers.select("customer_key", "customer_match")
+    bought = skew_join(dated(sales.where("quantity > 0"), dates, "date"), versions, "customer_key")
+    bought = narrow_to(bought, added.rows, pair, added.count).select(*pair, "date").distinct()
+    # Time runs backwards here, so the latest purchase before an addition is its earliest one after it.
+    is_addition = F.isnotnull("ingest_seq")
+    timeline = look_back(
+        stack([bought, added.rows]),
+        pair,
+        [-F.unix_date("date"), is_addition],
+        latest={"bought_later_on": F.when(~is_addition, F.col("date"))},
+    )
+    in_time = (F.datediff("bought_later_on", "date") <= days).eqNullSafe(True)
+    return timeline.where(is_addition & ~in_time).selectExpr(
+        "ingest_seq", "customer_key", "product_key", "event_timestamp AS added_at", "bought_later_on"
+    )
+
+
 def _is(event_type: str) -> Column:
     return F.col("event_type") == event_type
 
