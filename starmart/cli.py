@@ -20,6 +20,7 @@ from starmart.loads import aggregates, customers, inventory, members, products,
 from starmart.loads.customer_history import HistoryRules, apply_customer_changes
 from starmart.loads.date_dimension import extend_calendar
 from starmart.loads.install import compact, install
+from starmart.loads.records import ReusedNumber
 from starmart.named import named_queries
 from starmart.operators.search import Search
 from starmart.plans import runs
@@ -107,7 +108,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its top"},
     "--master": {"help": "the Spark master, unless spark-submit sets it"},
     "--now": {"type": datetime.fromisoformat, "help": "the run's time, in UTC unless it has an offset"},
-    "--user": {"default": "etl", "help": "the user in audit records"},
+    "--user": {"help": "the user in audit records, instead of the session's"},
     "--run-id": {"help": "repeating a command with the same id skips what it has finished"},
 }
 _COMMON_ARGUMENTS = ("--master", "--now", "--user", "--run-id")
@@ -131,8 +132,8 @@ def _install(call: Call) -> Counts:
 
 @_command("register-tables", "warehouse", "--namespace")
 def _register_tables(call: Call) -> Counts:
-    """Point the catalog's tables at the warehouse as it stands now."""
-    catalog.register_tables(call.warehouse, call.args.namespace)
+    """Name the warehouse's tables in another catalog or namespace."""
+    catalog.register_tables(call.warehouse.tables(), call.args.namespace)
     return {"version": call.warehouse.version}
 
 
@@ -185,13 +186,13 @@ def _register_customers(call: Call) -> Counts:
 @_command("add-products", "warehouse", "path", "--format")
 def _add_products(call: Call) -> Counts:
     """Add the delivered products that the catalog lacks."""
-    return call.job(members.add_members, t.DIM_PRODUCT, call.delivery(members.feed_for(t.DIM_PRODUCT)), call.run)
+    return call.job(members.add_members, t.DIM_PRODUCT, call.delivery(t.STG_NEW_PRODUCTS), call.run)
 
 
 @_command("add-locations", "warehouse", "path", "--format")
 def _add_locations(call: Call) -> Counts:
     """Add the delivered stores, warehouses and offices that are not known yet."""
-    return call.job(members.add_members, t.DIM_LOCATION, call.delivery(members.feed_for(t.DIM_LOCATION)), call.run)
+    return call.job(members.add_members, t.DIM_LOCATION, call.delivery(t.STG_NEW_LOCATIONS), call.run)
 
 
 @_command("update-products", "warehouse", "path", "--format")
@@ -255,8 +256,10 @@ def _refresh_all(call: Call) -> Counts:
 @_command("stream", "stream", "warehouse", "path", "checkpoint", "--format", "--every", "--files-per-batch")
 def _stream(call: Call) -> Counts:
     """Take in files as they arrive in a folder."""
-    args, before = call.args, call.warehouse.version
-    STREAMS[args.stream].watch(
+    args, stream = call.args, STREAMS[call.args.stream]
+    stream.prepare(call.warehouse)
+    before = call.warehouse.version
+    stream.watch(
         call.warehouse,
         args.path,
         args.checkpoint,
@@ -327,7 +330,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     handler, _ = _COMMANDS[args.command]
     try:
         counts = handler(Call(args))
-    except (UsageError, sales.LoadRejected, members.UnfitMembers, ConcurrentChange) as error:
+    except (UsageError, sales.LoadRejected, ReusedNumber, ConcurrentChange) as error:
         print(f"starmart {args.command}: {error}", file=sys.stderr)
         return 1
     if counts is not None:

@@ -17,6 +17,7 @@ from starmart.functions.measures import mean_line_value, order_count
 from starmart.operators.star import dated
 from starmart.schemas import AGG_DAILY_SALES, DIM_DATE, FACT_SALES
 from starmart.sources.transaction import Counts, Transaction
+from starmart.sources.warehouse import Warehouse
 
 # The note that lists the days whose aggregates lag behind the facts. The first backfill starts it.
 _STALE_DAYS = "stale_sales_days"
@@ -55,6 +56,12 @@ def refresh_stale_days(tx: Transaction) -> Counts:
     return _refresh(tx, tx.notes[_STALE_DAYS]) if _STALE_DAYS in tx.notes else backfill(tx)
 
 
+def catch_up(warehouse: Warehouse) -> None:
+    """Run `refresh_stale_days`, unless the aggregate is known to be up to date."""
+    if warehouse.notes().get(_STALE_DAYS) != []:
+        warehouse.run(refresh_stale_days)
+
+
 def days_where(condition: Column) -> Column:
     """An aggregate of the days on which sales rows meet ``condition``, for `mark_stale`."""
     return F.collect_set(F.when(condition, F.expr(AGG_DAILY_SALES.layout.partition)))
@@ -70,8 +77,7 @@ def _refresh(tx: Transaction, day_keys: Collection[int]) -> Counts:
     known = [day["date_key"] for day in dates.select("date_key").collect()]
     created = 0
     if known:
-        months = {FACT_SALES.layout.partition_of(key) for key in known}
-        sales = tx.read_partitions(FACT_SALES, months).where(among("date_key", known))
+        sales = tx.read_days(FACT_SALES, known)
         partitions = [AGG_DAILY_SALES.layout.partition_of(key) for key in known]
         created = tx.replace_partitions(AGG_DAILY_SALES, partitions, daily_sales(sales, dates))["rows"]
     if _STALE_DAYS in tx.notes:

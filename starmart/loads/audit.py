@@ -32,7 +32,8 @@ def update_records(versions: DataFrame, old: Column | None = None, new: Column |
 
 def append_records(tx: Transaction, run: Run, *records: DataFrame) -> Counts:
     """Add records to the audit log under the run's user and time. Earlier records are never touched."""
-    stamped = with_defaults(stack(records).withColumn("user_name", F.lit(run.user)), AUDIT_LOG, run.now)
+    user = F.current_user() if run.user is None else F.lit(run.user)
+    stamped = with_defaults(stack(records).withColumn("user_name", user), AUDIT_LOG, run.now)
     return {"audit_records": tx.append_with_new_keys(AUDIT_LOG, stamped)["rows"]}
 
 
@@ -50,6 +51,19 @@ def with_values(log: DataFrame) -> DataFrame:
     return log
 
 
+def last_changes(log: DataFrame) -> DataFrame:
+    """Per audited record: how often it was inserted and updated, who wrote it first, and its latest change."""
+    order = F.struct("timestamp", "audit_id")
+    return log.groupBy("record_id").agg(
+        F.expr("count_if(operation = 'INSERT') AS inserts"),
+        F.expr("count_if(operation = 'UPDATE') AS updates"),
+        F.min_by("user_name", order).alias("first_user"),
+        F.max_by("operation", order).alias("last_operation"),
+        F.max("timestamp").alias("last_logged_at"),
+        F.max_by("user_name", order).alias("last_user"),
+    )
+
+
 def _row_values() -> Column:
     return F.struct(*AUDITED_COLUMNS)
 

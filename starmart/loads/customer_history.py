@@ -69,10 +69,11 @@ def apply_customer_changes(
 ) -> Counts:
     """Apply changes in the order of their arrival, audit them, and log a status for each.
 
-    A change that the log already holds is passed over, so none is ever applied twice.
+    A change that the log already holds is passed over, so none is ever applied twice. Only the
+    key ranges of the dimension in which a version expires are rewritten.
     """
     at_most = changes.count()
-    changes = unrecorded(tx, CUSTOMER_CHANGE_LOG, changes)
+    changes, passed_over = unrecorded(tx, CUSTOMER_CHANGE_LOG, changes, match_key("customer_id"))
     usable = changes.where(is_storable())
     customers, last_key = tx.read(DIM_CUSTOMER), tx.last_key(DIM_CUSTOMER)
 
@@ -90,9 +91,9 @@ def apply_customer_changes(
     if admitted or opened.count:
         records = audit.update_records(versions.join(expiries, "customer_key")), audit.insert_records(inserted)
         writes.append(partial(audit.append_records, tx, run, *records))
-        writes.append(partial(tx.replace, DIM_CUSTOMER, _expire(versions, expiries, run)))
+        writes.append(partial(_store_versions, tx, as_stored(inserted, DIM_CUSTOMER), expiries, run))
     logged, *_ = concurrently(tx.spark, *writes)
-    return {"changes": logged["rows"], "updated": opened.count, "admitted": admitted}
+    return {"changes": logged["rows"], "updated": opened.count, "admitted": admitted, "passed_over": passed_over}
 
 
 def _compared(column: str, rules: HistoryRules) -> Column:
@@ -149,9 +150,14 @@ def _next_versions(
     return as_stored(with_defaults(opened, DIM_CUSTOMER, run.now), DIM_CUSTOMER, "ingest_seq", "replaces")
 
 
-def _expire(versions: DataFrame, expiries: DataFrame, run: Run) -> DataFrame:
+def _store_versions(tx: Transaction, inserted: DataFrame, expiries: DataFrame, run: Run) -> None:
     ending = {"expiry_date": F.lit(run.today), "is_current": F.lit(False)}
-    return overwrite(versions.join(expiries, "customer_key", "left"), ending, F.isnotnull("ingest_seq"), run.now)
+
+    def add_and_expire(stored: DataFrame) -> DataFrame:
+        versions = stack([stored, inserted]).join(expiries, "customer_key", "left")
+        return overwrite(versions, ending, F.isnotnull("ingest_seq"), run.now)
+
+    tx.rewrite(DIM_CUSTOMER, expiries.agg(tx.partitions_where(DIM_CUSTOMER)).first()[0], add_and_expire)
 
 
 def _statuses(changes: DataFrame, inserted: DataFrame, run: Run) -> DataFrame:

@@ -10,12 +10,14 @@ from pyspark.sql import SparkSession
 
 from starmart.schemas import STORED_TABLES
 from starmart.session import concurrently
-from starmart.sources import catalog
+from starmart.sources import catalog, ids, scratch
 from starmart.sources.tables import Tables
 from starmart.sources.transaction import Counts, Transaction
 from starmart.sources.warehouse import Warehouse
 from starmart.table import Table
 
+TRIAL_NAMESPACE = "starmart_trial"
+
 
 def install(
     spark: SparkSession, root: str, source: Tables | None = None, namespace: str = catalog.DEFAULT_NAMESPACE
@@ -27,11 +29,16 @@ def install(
     """
     warehouse = Warehouse(spark, root)
     warehouse.run(_start_from, source or Tables(spark, {}))
-    catalog.create_namespaces(warehouse, catalog.TEAM_NAMESPACES)
-    catalog.register_tables(warehouse, namespace)
+    catalog.register_tables(warehouse.tables(), namespace)
     return warehouse
 
 
+def install_on_trial(spark: SparkSession, source: Tables, namespace: str = TRIAL_NAMESPACE) -> Warehouse:
+    """`install` into scratch space. This application's previous trial under ``namespace`` is removed."""
+    with scratch.successive_folder(spark, namespace) as root:
+        return install(spark, root, source, namespace)
+
+
 def compact(tx: Transaction, tables: Collection[Table]) -> Counts:
     """Merge the files that several loads left in a partition, and lay out a table that is only attached.
 
@@ -49,7 +56,9 @@ def _compact_table(tx: Transaction, table: Table) -> int:
         return tx.replace(table, tx.read(table))["rows"]
     if not scattered:
         return 0
-    if table.layout:
+    if storage.buckets:
+        return ids.rebuild(tx, table)
+    if table.layout or table.ranged_by:
         return tx.rewrite(table, scattered, lambda rows: rows)["rows"]
     return tx.replace(table, tx.read(table).hint("rebalance"))["rows"]
 

@@ -66,7 +66,7 @@ def load_inventory(tx: Transaction, staged: DataFrame, run: Run) -> Counts:
     counts = scratch.save(
         check_counts(staged, tx),
         valid=F.count_if(is_valid),
-        months=F.collect_set(F.when(is_valid, F.expr(FACT_INVENTORY.layout.partition))),
+        months=tx.partitions_where(FACT_INVENTORY, is_valid),
     )
     stored = tx.read_partitions(FACT_INVENTORY, counts.figures["months"])
     merged, _ = concurrently(
@@ -84,7 +84,7 @@ def _merge(tx: Transaction, counts: DataFrame, number: int, stored: DataFrame, r
     changes = latest.join(stored, SNAPSHOT_GRAIN, "left").select(
         *latest.columns, "stored.inventory_key", action(FACT_INVENTORY, COUNTED_COLUMNS).alias("action")
     )
-    saved = scratch.save(changes, **change_figures(FACT_INVENTORY))
+    saved = scratch.save(changes, **change_figures(tx, FACT_INVENTORY))
     return upsert(tx, FACT_INVENTORY, saved.rows, saved.figures, COUNTED_COLUMNS, run.now)
 
 
@@ -92,17 +92,17 @@ def update_stock_status(tx: Transaction, staged: DataFrame) -> Counts:
     """Keep ``current_stock`` at the newest count of each product and location.
 
     The later day wins, then the later arrival, so the order of deliveries does not matter. Only the
-    groups of locations that reported are rewritten.
+    reported ranges of products are rewritten, at the locations that reported them.
     """
     usable = check_counts(staged, tx).dropna(subset=[*SNAPSHOT_GRAIN, "quantity_on_hand"])
     counts = scratch.save(
         as_stored(usable.withColumn("stock_status", stock_status()), CURRENT_STOCK),
-        groups=F.collect_set(F.expr(CURRENT_STOCK.layout.partition)),
+        partitions=tx.partitions_where(CURRENT_STOCK),
     )
     pair = ["product_key", "location_key"]
     tx.rewrite(
         CURRENT_STOCK,
-        counts.figures["groups"],
+        counts.figures["partitions"],
         lambda stored: last_per_key(stored.unionByName(counts.rows), pair, "snapshot_date", "ingest_seq"),
     )
     return {"counts": counts.count}

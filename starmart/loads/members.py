@@ -5,42 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.logic import first_that_holds
 from starmart.functions.text import match_key
-from starmart.operators.constraints import does_not_fit, lacks_required, with_defaults
+from starmart.loads.records import quarantine
+from starmart.operators.constraints import MISSING_VALUE, UNFIT_VALUE, does_not_fit, lacks_required, with_defaults
 from starmart.operators.dedupe import first_per_key
 from starmart.operators.joins import not_in
 from starmart.operators.ordered import number_rows
 from starmart.run import Run
-from starmart.schemas import DIM_LOCATION, DIM_PRODUCT
+from starmart.schemas import DECLINED_LOCATIONS, DECLINED_PRODUCTS, DIM_LOCATION, DIM_PRODUCT, MEMBER_LOG
+from starmart.sources import scratch
 from starmart.sources.transaction import Counts, Transaction
-from starmart.table import RUN_TIME, Table
+from starmart.table import Table
 
-_ID_COLUMNS = {DIM_PRODUCT: "product_id", DIM_LOCATION: "location_id"}
+KNOWN_ID = "Id is already known"
 
+# Each dimension's id, and where the requests go that add nothing to it.
+_MEMBERS = {DIM_PRODUCT: ("product_id", DECLINED_PRODUCTS), DIM_LOCATION: ("location_id", DECLINED_LOCATIONS)}
 
-class UnfitMembers(ValueError):
-    """A delivery has rows that the dimension cannot hold. Nothing was added."""
 
+def add_members(tx: Transaction, dimension: Table, requests: DataFrame, run: Run) -> Counts:
+    """Add the first storable request for each id that the dimension lacks, under keys in order of arrival.
 
-def feed_for(dimension: Table) -> Table:
-    """The columns of a delivery of new members: all but the key and the times of the run."""
-    delivered = (f for f in dimension.fields if f.name != dimension.key and f.default is not RUN_TIME)
-    return Table(f"new_{dimension.name}", tuple(delivered))
-
-
-def add_members(tx: Transaction, dimension: Table, delivered: DataFrame, run: Run) -> Counts:
-    """Add one row for each delivered id that the dimension lacks, under consecutive new keys.
-
-    Columns that the delivery omits take their defaults.
+    Columns that the requests omit take their defaults, and stored rows never change. Every other
+    request is kept once with its reason, so delivering the same requests again changes nothing.
     """
-    columns, id_column = feed_for(dimension).columns, _ID_COLUMNS[dimension]
-    rows = with_defaults(delivered, dimension, run.now).withColumn("id_match", match_key(id_column))
-    is_unfit = lacks_required(dimension, columns) | does_not_fit(dimension, columns)
-    count, unfit = rows.agg(F.count("*"), F.count_if(is_unfit)).first()
-    if unfit:
-        raise UnfitMembers(f"{unfit} of {count} rows lack a required value or do not fit {dimension.name}")
+    id_column, declined = _MEMBERS[dimension]
+    rules = {
+        MISSING_VALUE: lacks_required(dimension, declined.columns),
+        UNFIT_VALUE: does_not_fit(dimension, declined.columns),
+    }
+    marks = {"id_match": match_key(id_column), "table_name": F.lit(dimension.name), "reason": first_that_holds(rules)}
+    granted_before = tx.read(MEMBER_LOG)
+    rows = with_defaults(requests, dimension, run.now).withColumns(marks)
+    rows, count = rows.join(granted_before, granted_before.columns, "left_anti"), requests.count()
 
     stored = tx.read(dimension).withColumn("id_match", match_key(id_column))
-    new = first_per_key(not_in(rows, stored, "id_match", count), ["id_match"], *columns)
-    keyed = number_rows(new, dimension.key, ["id_match"], after=tx.last_key(dimension), at_most=count)
-    return {"added": tx.append(dimension, keyed)["rows"]}
+    unknown = not_in(rows.where("reason IS NULL"), stored, "id_match", count)
+    new = first_per_key(unknown, ["id_match"], "ingest_seq")
+    new = scratch.save(number_rows(new, dimension.key, ["ingest_seq"], after=tx.last_key(dimension), at_most=count))
+    if new.count:
+        tx.append(dimension, new.rows)
+        tx.append(MEMBER_LOG, new.rows)
+    others = rows.join(new.rows, "ingest_seq", "left_anti").fillna({"reason": KNOWN_ID})
+    return {"added": new.count, "declined": quarantine(tx, declined, others)}

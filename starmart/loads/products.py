@@ -28,10 +28,11 @@ def update_products(tx: Transaction, updates: DataFrame, run: Run) -> Counts:
     """
     products = tx.read(DIM_PRODUCT)
     stored = products.withColumnRenamed("discontinue_date", "stored_date")
-    matched = look_up(unrecorded(tx, PRODUCT_UPDATE_LOG, updates), stored, "product_id", "product_key", "stored_date")
+    matched = look_up(updates, stored, "product_id", "product_key", "stored_date")
+    matched, passed_over = unrecorded(tx, PRODUCT_UPDATE_LOG, matched, F.col("product_key"))
     known = scratch.save(matched.where("product_key IS NOT NULL"))
     if not known.count:
-        return {"updates": 0, "products_changed": 0}
+        return {"updates": 0, "products_changed": 0, "passed_over": passed_over}
 
     outcomes = broadcast_if_small(_outcomes(known, run), known.count)
     values = {name: F.coalesce(f"new_{name}", name) for name in UPDATED_COLUMNS}
@@ -41,7 +42,7 @@ def update_products(tx: Transaction, updates: DataFrame, run: Run) -> Counts:
         lambda: tx.replace(DIM_PRODUCT, updated, changed=F.count_if("changed")),
         lambda: tx.append(PRODUCT_UPDATE_LOG, with_defaults(known.rows, PRODUCT_UPDATE_LOG, run.now)),
     )
-    return {"updates": known.count, "products_changed": written["changed"]}
+    return {"updates": known.count, "products_changed": written["changed"], "passed_over": passed_over}
 
 
 def _outcomes(updates: scratch.Saved, run: Run) -> DataFrame:

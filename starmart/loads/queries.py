@@ -18,8 +18,9 @@ from starmart.functions.dates import month_end, shift_months
 from starmart.functions.logic import first_that_holds
 from starmart.loads import aggregates, audit, customer_history, customers, sales, sales_rules, web_events
 from starmart.loads.date_dimension import extend_calendar
-from starmart.loads.install import compact, install
+from starmart.loads.install import TRIAL_NAMESPACE, compact, install_on_trial
 from starmart.loads.inventory import SNAPSHOT_GRAIN, load_inventory
+from starmart.loads.members import add_members
 from starmart.loads.products import UPDATED_COLUMNS, update_products
 from starmart.loads.records import SUCCESS
 from starmart.operators.stack import stack
@@ -42,13 +43,13 @@ EVENT_RANGES = {"p202401": 202402, "p202402": 202403, "p202403": 202404, "p_curr
 _AUDIT_HEADING = ("customer_key", "audit_id", "table_name", "operation", "record_id")
 
 
-def star_schema_create(spark: SparkSession, location: str, namespace: str = "starmart_trial") -> DataFrame:
+def star_schema_create(spark: SparkSession, location: str, namespace: str = TRIAL_NAMESPACE) -> DataFrame:
     """Install a warehouse, and count the columns and rows of each table through its catalog name.
 
-    The catalog goes on pointing at this warehouse, so it stays in the checkpoint folder.
+    The warehouse lasts until the application ends or the namespace gets another trial.
     """
-    install(spark, scratch.lasting_folder(spark), open_tables(spark, location), namespace)
-    return catalog.describe_tables(spark, namespace, t.STAR_SCHEMA)
+    install_on_trial(spark, open_tables(spark, location), namespace)
+    return scratch.save(catalog.describe_tables(spark, namespace, t.STAR_SCHEMA)).rows
 
 
 def date_dimension(
@@ -147,6 +148,15 @@ def sales_load(
     return _leading(warehouse.read(t.FACT_SALES).drop("shipping_method", "created_at"), "transaction_id")
 
 
+def sales_load_recompute_profit(
+    spark: SparkSession, location: str, start: date = DEFAULT_LOAD_START, run: Run = DEFAULT_RUN
+) -> DataFrame:
+    """The sales facts after a load in which a correction also replaces cost and profit."""
+    warehouse = sandbox(spark, location)
+    warehouse.run(sales.load_sales, warehouse.read(t.STG_SALES), run, start, run.today, recompute_profit=True)
+    return _leading(warehouse.read(t.FACT_SALES).drop("shipping_method", "created_at"), "transaction_id")
+
+
 def sales_load_strict(spark: SparkSession, location: str, months: int = 3, run: Run = DEFAULT_RUN) -> DataFrame:
     """Load each of the last months whole or not at all, and show where every run leaves the tables."""
     warehouse = sandbox(spark, location)
@@ -200,6 +210,26 @@ def product_discontinue(spark: SparkSession, location: str, run: Run = DEFAULT_R
     return products.select("product_key", "product_id", *UPDATED_COLUMNS, "changed")
 
 
+def dimension_members_load(spark: SparkSession, location: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """All products and locations after adding the requested new ones with keys and defaults."""
+    warehouse = sandbox(spark, location)
+    warehouse.run(add_members, t.DIM_PRODUCT, warehouse.read(t.STG_NEW_PRODUCTS), run)
+    warehouse.run(add_members, t.DIM_LOCATION, warehouse.read(t.STG_NEW_LOCATIONS), run)
+    products, locations = (
+        warehouse.read(table).withColumn("table_name", F.lit(table.name)) for table in (t.DIM_PRODUCT, t.DIM_LOCATION)
+    )
+    return stack([products, locations]).selectExpr(
+        "table_name",
+        "coalesce(product_id, location_id) AS member_id",
+        "coalesce(product_key, location_key) AS member_key",
+        "coalesce(name, location_name) AS name",
+        "coalesce(category, location_type) AS kind",
+        *("sku", "unit_cost", "unit_price", "latitude", "longitude"),
+        "coalesce(discontinue_date, closed_date) AS end_date",
+        *("is_active", "created_at", "updated_at"),
+    )
+
+
 def customer_change_detect(spark: SparkSession, location: str) -> DataFrame:
     """For each staged customer change, the attributes in which it differs from the current version."""
     return customer_history.detect_changes(*read_tables(spark, location, t.STG_CUSTOMER_CHANGES, t.DIM_CUSTOMER))
@@ -265,6 +295,16 @@ def customer_update_audit(spark: SparkSession, location: str, run: Run = DEFAULT
     )
 
 
+def audit_last_change(spark: SparkSession, location: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Who last wrote each customer, after a bulk load and then a refresh under the session's own user."""
+    warehouse = sandbox(spark, location)
+    warehouse.run(compact, [t.DIM_CUSTOMER])
+    warehouse.run(audit.audit_bulk_load, Run(run.now - timedelta(hours=1), "bulk_loader"))
+    warehouse.run(customers.refresh_lifetime_values, Run(run.now))
+    changes = audit.last_changes(warehouse.read(t.AUDIT_LOG))
+    return changes.withColumn("by_session_user", F.col("last_user") == F.current_user())
+
+
 def _leading(rows: DataFrame, *first: str) -> DataFrame:
     return rows.select(*first, *(name for name in rows.columns if name not in first))
 

@@ -5,19 +5,23 @@ from __future__ import annotations
 import time
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import skew_join
 from starmart.run import Run
 from starmart.schemas import ETL_LOG
-from starmart.sources.transaction import Transaction
+from starmart.sources.transaction import Transaction, as_stored
 from starmart.table import Table
 
 # The status of every logged run.
 SUCCESS = "SUCCESS"
 
 
+class ReusedNumber(ValueError):
+    """A delivery gives a new row the ``ingest_seq`` of an earlier one. Nothing was changed."""
+
+
 def log_run(tx: Transaction, process: str, run: Run, started: float, rows_processed: int) -> None:
     """Append the log row of a job that began at the `time.monotonic` reading ``started``.
 
@@ -34,18 +38,35 @@ def log_run(tx: Transaction, process: str, run: Run, started: float, rows_proces
     tx.append(ETL_LOG, tx.spark.range(1, numPartitions=1).select(*columns))
 
 
-def unrecorded(tx: Transaction, log: Table, delivered: DataFrame) -> DataFrame:
-    """The delivered rows whose ``ingest_seq`` is not in ``log`` yet.
+def unrecorded(tx: Transaction, log: Table, delivered: DataFrame, subject: Column) -> tuple[DataFrame, int]:
+    """The delivered rows whose ``ingest_seq`` is not in ``log`` yet, and how many others are passed over.
 
-    Only the stretch of the log that the delivery spans is read, however long the log has grown.
+    ``subject`` says whom a row is about, in the delivery and in the log. A known number with another
+    subject is no resend, so the delivery is refused.
     """
     if tx.is_empty(log):
-        return delivered
-    first, last = delivered.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
-    recorded = tx.read(log).select("ingest_seq").where(F.col("ingest_seq").between(first, last))
-    return skew_join(delivered, recorded, "ingest_seq", "left_anti")
+        return delivered, 0
+    about = F.struct(subject.alias("subject"))
+    recorded = _stretch(tx, log, delivered).select("ingest_seq", about.alias("recorded"))
+    marked = skew_join(delivered, recorded, "ingest_seq", "left")
+    differs = about != F.col("recorded")
+    known, reused = marked.agg(F.count("recorded"), F.min(F.when(differs, F.col("ingest_seq")))).first()
+    if reused is not None:
+        raise ReusedNumber(f"{log.name} has ingest_seq {reused} for something else; numbers must not be used again")
+    return marked.where("recorded IS NULL").drop("recorded") if known else delivered, known
 
 
 def quarantine(tx: Transaction, table: Table, rejected: DataFrame) -> int:
     """Keep each rejected row once, however often it is delivered or loaded. Returns how many are new."""
-    return tx.append(table, unrecorded(tx, table, rejected.select(*table.columns)).distinct())["rows"]
+    rejected = rejected.select(*table.columns).distinct()
+    if not tx.is_empty(table):
+        content = F.struct(*(name for name in table.columns if name != "reason")).alias("content")
+        kept = _stretch(tx, table, rejected).select("ingest_seq", content)
+        rejected = as_stored(rejected, table).select("*", content).join(kept, ["ingest_seq", "content"], "left_anti")
+    return tx.append(table, rejected)["rows"]
+
+
+def _stretch(tx: Transaction, log: Table, delivered: DataFrame) -> DataFrame:
+    """Only the stretch of a log that the delivery spans is read, however long the log has grown."""
+    first, last = delivered.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
+    return tx.read(log).where(F.col("ingest_seq").between(first, last))

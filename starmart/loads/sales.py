@@ -9,11 +9,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.text import match_key
 from starmart.loads import aggregates, sales_rules
 from starmart.loads.records import log_run, quarantine
 from starmart.loads.upsert import UNCHANGED, change_figures, update_rows, upsert
 from starmart.operators.constraints import does_not_fit
-from starmart.operators.joins import skew_join
+from starmart.operators.joins import narrow_to, skew_join
 from starmart.run import Run
 from starmart.schemas import (
     DIM_PRODUCT,
@@ -21,14 +22,19 @@ from starmart.schemas import (
     INVALID_SALES,
     QUARANTINED_SALES,
     SALES_CHANGES,
+    SALES_IDS,
     SALES_RESTATEMENTS,
     VALID_SALES,
 )
 from starmart.session import concurrently
-from starmart.sources import scratch
+from starmart.settings import SCANNED_IDS
+from starmart.sources import ids, scratch
 from starmart.sources.feeds import ordered_between
 from starmart.sources.transaction import Counts, Transaction
 
+# The note with the highest sales key whose id is in the id table.
+_LISTED_UP_TO = "sales_ids_up_to"
+
 
 class LoadRejected(ValueError):
     """A strict load met invalid lines, and changed nothing. Names the first of them to arrive."""
@@ -81,16 +87,35 @@ def load_sales(
 def _merge(tx: Transaction, lines: DataFrame, line_count: int, corrected: Sequence[str], run: Run) -> Counts:
     figures = tx.replace(
         SALES_CHANGES,
-        sales_rules.net_changes(lines, tx.read(FACT_SALES), line_count, corrected),
+        sales_rules.net_changes(lines, _resent_facts(tx, lines, line_count), line_count, corrected),
         rows_loaded=F.sum("rows_loaded"),
         days=aggregates.days_where(F.col("action") != UNCHANGED),
-        **change_figures(FACT_SALES),
+        **change_figures(tx, FACT_SALES),
     )
     counts = upsert(tx, FACT_SALES, tx.read(SALES_CHANGES), figures, corrected, run.now)
     aggregates.mark_stale(tx, figures["days"])
     return {**counts, "rows_loaded": figures["rows_loaded"] or 0}
 
 
+def _resent_facts(tx: Transaction, lines: DataFrame, line_count: int) -> DataFrame:
+    """The stored facts whose transactions are among ``lines``, and perhaps others.
+
+    Of a large table, only the narrow ids are searched, and then only the folders with a match are read.
+    """
+    id_match = match_key("transaction_id")
+    if _LISTED_UP_TO not in tx.notes and tx.key_span(FACT_SALES).rows <= SCANNED_IDS.of(tx.spark):
+        facts = tx.read(FACT_SALES).withColumn(ids.ID, id_match)
+        return narrow_to(facts, lines.withColumn(ids.ID, id_match), ids.ID, line_count)
+
+    listed, last_key = tx.notes.get(_LISTED_UP_TO), tx.last_key(FACT_SALES)
+    if listed != last_key:
+        unlisted = tx.read(FACT_SALES) if listed is None else tx.read_above(FACT_SALES, listed)
+        ids.add(tx, SALES_IDS, unlisted.withColumn(ids.ID, id_match))
+        tx.notes[_LISTED_UP_TO] = last_key
+    found = ids.find(tx, SALES_IDS, lines.select(id_match), partitions=tx.partitions_where(FACT_SALES))
+    return narrow_to(tx.read_partitions(FACT_SALES, found.figures["partitions"]), found.rows, "sales_key", found.count)
+
+
 def screen_sales(tx: Transaction, staged: DataFrame) -> Counts:
     """Split staged lines into the tables ``valid_sales`` and ``invalid_sales``, without loading any."""
     lines = sales_rules.validate(staged, tx.read(DIM_PRODUCT))
@@ -126,12 +151,12 @@ def restate_profit(tx: Transaction) -> Counts:
         SALES_RESTATEMENTS,
         restatements(tx.read(FACT_SALES), tx.read(DIM_PRODUCT)).hint("rebalance"),
         restated=F.count_if(restated),
-        months=F.collect_set(F.when(restated, F.expr(FACT_SALES.layout.partition))),
+        partitions=tx.partitions_where(FACT_SALES, restated),
         days=aggregates.days_where(restated),
     )
     if figures["restated"]:
         updates = tx.read(SALES_RESTATEMENTS).where(restated)
         updates = updates.selectExpr("sales_key", "new_cost AS cost_amount", "new_profit AS profit_amount")
-        update_rows(tx, FACT_SALES, figures["months"], updates, figures["restated"])
+        update_rows(tx, FACT_SALES, figures["partitions"], updates, figures["restated"])
         aggregates.mark_stale(tx, figures["days"])
     return {"stale": figures["rows"], "restated": figures["restated"]}

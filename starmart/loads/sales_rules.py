@@ -12,7 +12,7 @@ from starmart.functions.text import match_key
 from starmart.loads.upsert import action
 from starmart.operators.constraints import MISSING_VALUE, UNFIT_VALUE, does_not_fit, lacks_required
 from starmart.operators.dedupe import first_per_key
-from starmart.operators.joins import narrow_to, not_in
+from starmart.operators.joins import not_in
 from starmart.operators.ordered import look_back, number_rows
 from starmart.operators.star import look_up, with_customer_key, with_date_key
 from starmart.schemas import DIM_CUSTOMER, DIM_DATE, DIM_LOCATION, DIM_PRODUCT, FACT_SALES, STG_SALES
@@ -78,8 +78,7 @@ def net_changes(lines: DataFrame, facts: DataFrame, line_count: int, corrected:
     """
     batch = _per_transaction(_with_match(lines), line_count, corrected)
     kept = F.struct("sales_key", "transaction_id", "date_key", *corrected).alias("stored")
-    stored = narrow_to(_with_match(facts), _with_match(lines), "transaction_match", line_count)
-    matched = batch.join(stored.select("transaction_match", kept), "transaction_match", "left")
+    matched = batch.join(_with_match(facts).select("transaction_match", kept), "transaction_match", "left")
     repeats_stored = " AND ".join(f"opening.{name} <=> stored.{name}" for name in corrected)
     first_line_weight = f"CASE WHEN stored IS NULL THEN 1 WHEN {repeats_stored} THEN 0 ELSE 2 END"
     return matched.withColumns(

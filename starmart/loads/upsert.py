@@ -28,14 +28,14 @@ def action(table: Table, corrected: Sequence[str]) -> Column:
     return F.when(F.isnull(f"stored.{table.key}"), INSERT).when(differs, UPDATE).otherwise(UNCHANGED)
 
 
-def change_figures(table: Table) -> dict[str, Column]:
+def change_figures(tx: Transaction, table: Table) -> dict[str, Column]:
     """What `upsert` must know about the changes, to be measured while they are saved."""
     done = F.col("action")
     return {
         "inserted": F.count_if(done == INSERT),
         "updated": F.count_if(done == UPDATE),
         "unchanged": F.count_if(done == UNCHANGED),
-        "corrected_partitions": F.collect_set(F.when(done == UPDATE, F.expr(table.layout.partition))),
+        "corrected_partitions": tx.partitions_where(table, done == UPDATE),
     }
 
 

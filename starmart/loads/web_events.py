@@ -6,7 +6,7 @@ however late it or its copies arrive, and a wrong clock cannot shut other events
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_key, utc_day, utc_hour
@@ -23,21 +23,22 @@ from starmart.operators.constraints import (
     with_defaults,
 )
 from starmart.operators.dedupe import first_per_key
-from starmart.operators.joins import narrow_to
 from starmart.operators.star import with_customer_key, with_date_key
 from starmart.run import Run
 from starmart.schemas import (
     AGG_HOURLY_TRAFFIC,
+    ARCHIVED_EVENTS,
     COUNTED_EVENTS,
     DIM_CUSTOMER,
     DIM_DATE,
     FACT_WEB_EVENTS,
+    LOADED_EVENTS,
     QUARANTINED_WEB_EVENTS,
     STG_WEB_EVENTS,
     WEB_EVENT_ARCHIVE,
 )
 from starmart.session import concurrently
-from starmart.sources import scratch
+from starmart.sources import ids, scratch
 from starmart.sources.transaction import Counts, Transaction
 from starmart.table import Table
 
@@ -68,7 +69,7 @@ def load_events(tx: Transaction, raw: DataFrame, run: Run) -> Counts:
     An event of a visitor who is anonymous or has no current version stays, without a customer key.
     """
     checked = check_events(raw, tx.read(DIM_DATE))
-    new = _not_stored(tx, FACT_WEB_EVENTS, distinct_events(checked.where("reason IS NULL")), raw)
+    new = _first_seen(tx, LOADED_EVENTS, distinct_events(checked.where("reason IS NULL"))).rows
     facts = with_defaults(with_customer_key(new, tx.read(DIM_CUSTOMER)), FACT_WEB_EVENTS, run.now)
     written, quarantined = concurrently(
         tx.spark,
@@ -80,19 +81,17 @@ def load_events(tx: Transaction, raw: DataFrame, run: Run) -> Counts:
 
 def archive_events(tx: Transaction, raw: DataFrame) -> Counts:
     """Store each new event once, as delivered and whatever its date, laid out by its UTC month."""
-    new = _not_stored(tx, WEB_EVENT_ARCHIVE, distinct_events(raw), raw)
+    new = _first_seen(tx, ARCHIVED_EVENTS, distinct_events(raw)).rows
     return {"archived": tx.append(WEB_EVENT_ARCHIVE, _with_day_key(new))["rows"]}
 
 
 def count_traffic(tx: Transaction, raw: DataFrame) -> Counts:
     """Add the events that were not counted before to the counts per UTC hour and event type."""
-    new = _with_day_key(_not_stored(tx, COUNTED_EVENTS, distinct_events(raw), raw))
+    new = _with_day_key(distinct_events(raw))
     hour = ["date_key", "hour_start", "event_type"]
     new = new.withColumns({"hour_start": utc_hour("event_timestamp"), "signed_in": F.isnotnull("customer_id")})
-    saved = scratch.save(
-        new.select("event_id", *hour, "signed_in", "duration_seconds"),
-        months=F.collect_set(F.expr(AGG_HOURLY_TRAFFIC.layout.partition)),
-    )
+    new = new.select("event_match", *hour, "signed_in", "duration_seconds")
+    saved = _first_seen(tx, COUNTED_EVENTS, new, months=tx.partitions_where(AGG_HOURLY_TRAFFIC))
     measures = {
         "event_count": F.count("*"),
         "signed_in_events": F.count_if("signed_in"),
@@ -103,11 +102,7 @@ def count_traffic(tx: Transaction, raw: DataFrame) -> Counts:
     def add_to(stored: DataFrame) -> DataFrame:
         return stored.unionByName(increments).groupBy(*hour).agg(*(F.sum(name).alias(name) for name in measures))
 
-    concurrently(
-        tx.spark,
-        lambda: tx.rewrite(AGG_HOURLY_TRAFFIC, saved.figures["months"], add_to),
-        lambda: tx.append(COUNTED_EVENTS, saved.rows),
-    )
+    tx.rewrite(AGG_HOURLY_TRAFFIC, saved.figures["months"], add_to)
     return {"events": saved.count}
 
 
@@ -119,9 +114,13 @@ def _with_day_key(events: DataFrame) -> DataFrame:
     return events.withColumn("date_key", day_key(utc_day("event_timestamp")))
 
 
-def _not_stored(tx: Transaction, table: Table, events: DataFrame, raw: DataFrame) -> DataFrame:
-    """Those of the distinct ``events``, all delivered in ``raw``, that ``table`` does not hold yet."""
-    if tx.is_empty(table):
-        return events
-    stored = narrow_to(_with_match(tx.read(table)), _with_match(raw), "event_match", raw.count())
-    return events.join(stored, "event_match", "left_anti")
+def _first_seen(tx: Transaction, seen: Table, events: DataFrame, **figures: Column) -> scratch.Saved:
+    """Those of the distinct ``events`` that the id table ``seen`` lacks. They are added to it."""
+    if not tx.is_empty(seen):
+        events = scratch.save(events).rows
+        known = ids.find(tx, seen, events.select("event_match")).rows
+        events = events.join(known.toDF("event_match"), "event_match", "left_anti")
+    new = scratch.save(events, **figures)
+    if new.count:
+        ids.add(tx, seen, new.rows.withColumnRenamed("event_match", ids.ID))
+    return new

@@ -9,15 +9,27 @@ from pyspark.sql import functions as F
 
 from starmart.functions.labels import tier
 from starmart.functions.measures import or_zero
+from starmart.loads.install import install_on_trial
+from starmart.loads.sales import load_sales
 from starmart.operators.stack import stack
 from starmart.plans.runs import close_day, refresh_all
+from starmart.reports import views
 from starmart.run import DEFAULT_LOAD_START, DEFAULT_RUN, Run
 from starmart.schemas import AGG_DAILY_SALES, DIM_CUSTOMER, STG_SALES
-from starmart.sources.warehouse import sandbox
+from starmart.sources import scratch
+from starmart.sources.warehouse import open_tables, sandbox
 
 # A table's control total adds up the first of these columns that it has.
 _MONEY_COLUMNS = ("total_amount", "total_revenue", "total_spent", "inventory_value", "lifetime_value")
 
+_SEEN_IN_SQL = """
+    SELECT {loads} AS loads_done,
+           (SELECT count(*) FROM fact_sales) AS fact_rows,
+           (SELECT cast(sum(total_revenue) AS decimal(32,2)) FROM vw_monthly_sales_trend) AS view_revenue,
+           count_if(trend = 'GROWING') AS growing_customers
+    FROM (SELECT fn_sales_trend(customer_key, 3) AS trend FROM dim_customer WHERE is_current)
+"""
+
 
 def nightly_sales_close(
     spark: SparkSession, location: str, start: date = DEFAULT_LOAD_START, run: Run = DEFAULT_RUN
@@ -44,10 +56,23 @@ def warehouse_full_refresh(spark: SparkSession, location: str, run: Run = DEFAUL
     before = warehouse.tables()
     refresh_all(warehouse, before, run)
     after = warehouse.tables()
-    written = sorted(name for name, storage in after.storage.items() if storage != before.storage.get(name))
+    written = sorted(name for name, own in after.storage.items() if not own.source and own != before.storage.get(name))
     return stack(_control_total(name, after.read_by_name(name)) for name in written)
 
 
+def sql_names_follow_loads(spark: SparkSession, location: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """What SQL users see before a day's loads, after that of earlier months' sales, and after that of the rest."""
+    delivered = open_tables(spark, location)
+    warehouse = install_on_trial(spark, delivered)
+    views.register_all(warehouse.tables(), run.today)
+    is_earlier = (F.col("order_date") < run.today.replace(day=1)).eqNullSafe(True)
+    seen = [scratch.save(spark.sql(_SEEN_IN_SQL, loads=0)).rows]
+    for part in (is_earlier, ~is_earlier):
+        warehouse.run(load_sales, delivered.read(STG_SALES).where(part), run)
+        seen.append(scratch.save(spark.sql(_SEEN_IN_SQL, loads=len(seen))).rows)
+    return stack(seen)
+
+
 def _control_total(name: str, rows: DataFrame) -> DataFrame:
     money = next((column for column in _MONEY_COLUMNS if column in rows.columns), "NULL")
     return rows.selectExpr(

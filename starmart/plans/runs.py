@@ -1,8 +1,8 @@
 """The nightly close and the full refresh.
 
-Each stage takes effect whole, and is recorded under the run's id. Starting a run again with the same
-id goes on after the last finished stage. The id defaults to the business day, so a second run on
-one day that should take in later deliveries needs an id of its own.
+Each stage takes effect whole. A run that stopped goes on after its last finished stage if it is
+started again for the same day with the same delivery; the stages before are marked as skipped. Any
+other call runs all stages. Only a run that is given an id is also skipped once it has finished.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart import schemas as t
 from starmart.loads.aggregates import refresh_stale_days
@@ -27,7 +28,7 @@ from starmart.run import Run
 from starmart.session import concurrently
 from starmart.sources.tables import Tables
 from starmart.sources.transaction import Counts, Transaction
-from starmart.sources.warehouse import Step, Warehouse
+from starmart.sources.warehouse import SKIPPED, Warehouse
 from starmart.table import Table
 
 Job = Callable[[Transaction], Counts]
@@ -42,7 +43,7 @@ def close_day(
         "lifetime_values": partial(refresh_lifetime_values, run=run),
         "aggregates": refresh_stale_days,
     }
-    return _run_stages(warehouse, "close_day", run_id or run.today.isoformat(), stages)
+    return _run_stages(warehouse, "close_day", f"{run.today} {start} {_fingerprint(staged)}", run_id, stages)
 
 
 def refresh_all(warehouse: Warehouse, delivered: Tables, run: Run, run_id: str | None = None) -> Counts:
@@ -68,7 +69,8 @@ def refresh_all(warehouse: Warehouse, delivered: Tables, run: Run, run_id: str |
             reports=partial(store_reports, as_of=run.today),
         ),
     }
-    return _run_stages(warehouse, "refresh_all", run_id or run.today.isoformat(), stages)
+    contents = concurrently(warehouse.spark, *(partial(_fingerprint, feed) for feed in delivered.read_all(*t.FEEDS)))
+    return _run_stages(warehouse, "refresh_all", f"{run.today} {contents}", run_id, stages)
 
 
 def store_reports(tx: Transaction, as_of: date) -> Counts:
@@ -97,8 +99,24 @@ def store_checks(tx: Transaction, delivered: Tables, as_of: date) -> Counts:
     return orphans | _store(tx, findings)
 
 
-def _run_stages(warehouse: Warehouse, plan: str, run_id: str, stages: Mapping[str, Job]) -> Counts:
-    return {name: warehouse.run(job, step=Step(f"{plan}.{name}", run_id)) for name, job in stages.items()}
+def _fingerprint(delivery: DataFrame) -> str:
+    """Equal for the same rows, whatever files they came in. A file's name does not prove its content."""
+    row_hash = F.xxhash64(*delivery.columns, *map(F.isnull, delivery.columns))
+    return "{}:{}".format(*delivery.agg(F.count("*"), F.sum(row_hash.cast("decimal(20,0)"))).first())
+
+
+def _run_stages(warehouse: Warehouse, plan: str, inputs: str, run_id: str | None, stages: Mapping[str, Job]) -> Counts:
+    identity = {"inputs": inputs, "run_id": run_id}
+    progress = warehouse.notes().get(plan, {})
+    finished = progress["finished"] if progress.get("identity") == identity else {}
+
+    def run_stage(tx: Transaction, name: str) -> Counts:
+        finished[name] = stages[name](tx)
+        is_over = len(finished) == len(stages) and run_id is None
+        tx.notes[plan] = {} if is_over else {"identity": identity, "finished": finished}
+        return finished[name]
+
+    return {name: finished[name] | SKIPPED if name in finished else warehouse.run(run_stage, name) for name in stages}
 
 
 def _together(**jobs: Job) -> Job:

@@ -1,4 +1,7 @@
-"""The reports and the business rules under names that SQL can use."""
+"""The reports and the business rules under names that SQL can use.
+
+Names that are defined over a warehouse follow the jobs that this application runs on it.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,9 @@ from starmart.functions.json import register_json_functions
 from starmart.functions.labels import tier_sql, trend_sql
 from starmart.operators.star import dated
 from starmart.reports import customers, sales, stock
-from starmart.schemas import DIM_CUSTOMER, DIM_DATE, DIM_LOCATION, DIM_PRODUCT, FACT_INVENTORY, FACT_SALES
+from starmart.schemas import DIM_CUSTOMER, DIM_DATE, DIM_LOCATION, DIM_PRODUCT, FACT_INVENTORY, FACT_SALES, STAR_SCHEMA
+from starmart.sources import catalog
+from starmart.sources.files import Folder
 from starmart.sources.tables import Tables
 
 # The money column of each view that control totals add up.
@@ -40,14 +45,12 @@ def standard_reports(tables: Tables, as_of: date) -> dict[str, DataFrame]:
 
 def register_views(tables: Tables, as_of: date) -> None:
     """Define the five views in the session, replacing earlier ones. They store no rows."""
-    for name, report in standard_reports(tables, as_of).items():
-        report.createOrReplaceTempView(name)
+    catalog.keep_current(tables, _define_views, as_of)
 
 
 def register_all(tables: Tables, as_of: date) -> None:
     """Define the tables themselves, the five views, the two rules and the JSON functions in the session."""
-    for name in tables.storage:
-        tables.read_by_name(name).createOrReplaceTempView(name)
+    catalog.keep_current(tables, _define_tables)
     register_views(tables, as_of)
     register_functions(tables, as_of)
     register_json_functions(tables.spark)
@@ -69,7 +72,7 @@ def register_functions(tables: Tables, as_of: date) -> None:
     Spark inlines both. Calling the trend on a whole table costs one aggregation of the sales and one
     join, not a lookup per row.
     """
-    _spend_by_age(*tables.read_all(FACT_SALES, DIM_DATE), as_of).createOrReplaceTempView("starmart_spend_by_age")
+    catalog.keep_current(tables, _define_spend, as_of)
 
     def spend_where(condition: str) -> str:
         return (
@@ -93,6 +96,23 @@ def register_functions(tables: Tables, as_of: date) -> None:
         tables.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS string RETURN {body}")
 
 
+def _define_tables(tables: Tables) -> None:
+    """A folder of tables need not hold every feed."""
+    sources = {name: storage.source for name, storage in tables.storage.items() if storage.source}
+    absent = {name for name, source in sources.items() if not Folder(tables.spark, source).has("")}
+    for name in {*tables.storage, *(table.name for table in STAR_SCHEMA)} - absent:
+        tables.read_by_name(name).createOrReplaceTempView(name)
+
+
+def _define_views(tables: Tables, as_of: date) -> None:
+    for name, report in standard_reports(tables, as_of).items():
+        report.createOrReplaceTempView(name)
+
+
+def _define_spend(tables: Tables, as_of: date) -> None:
+    _spend_by_age(*tables.read_all(FACT_SALES, DIM_DATE), as_of).createOrReplaceTempView("starmart_spend_by_age")
+
+
 def _spend_by_age(lines: DataFrame, dates: DataFrame, as_of: date) -> DataFrame:
     """Each version's spend by age: the fewest months back from ``as_of`` that reach a line's day.
 

@@ -8,17 +8,17 @@ from datetime import UTC, date, datetime
 
 @dataclass(frozen=True)
 class Run:
-    """When a job runs, and who is named in its audit records."""
+    """When a job runs, and who is named in its audit records: ``user``, or else the user of the session."""
 
     now: datetime
-    user: str = "etl"
+    user: str | None = None
 
     def __post_init__(self) -> None:
         if self.now.tzinfo is None:
             raise ValueError("A run's time needs a time zone")
 
     @classmethod
-    def starting_now(cls, user: str = "etl") -> Run:
+    def starting_now(cls, user: str | None = None) -> Run:
         return cls(datetime.now(UTC), user)
 
     @property
@@ -28,6 +28,6 @@ class Run:
 
 
 # What the named queries assume unless told otherwise. Jobs and reports have no default clock.
-DEFAULT_RUN = Run(datetime(2025, 5, 31, 23, tzinfo=UTC))
+DEFAULT_RUN = Run(datetime(2025, 5, 31, 23, tzinfo=UTC), "etl")
 DEFAULT_DAY = DEFAULT_RUN.today
 DEFAULT_LOAD_START = date(2024, 1, 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from starmart.table import RUN_TIME, DateLayout, Field, HashLayout, Table
 
 _CREATED_AT = Field("created_at", "timestamp", default=RUN_TIME)
@@ -59,6 +61,7 @@ DIM_CUSTOMER = Table(
         _UPDATED_AT,
     ),
     key="customer_key",
+    ranged_by="customer_key",
 )
 
 DIM_PRODUCT = Table(
@@ -140,6 +143,7 @@ FACT_SALES = Table(
     key="sales_key",
     layout=DateLayout.monthly("date_key"),
     sort=("date_key", "customer_key", "product_key"),
+    ranged_by="sales_key",
 )
 
 FACT_INVENTORY = Table(
@@ -266,6 +270,17 @@ STG_PRODUCT_UPDATES = Table(
     ),
 )
 
+
+def _requests(name: str, dimension: Table) -> Table:
+    """A feed of new members: the columns that the warehouse does not fill itself, with room for oversized numbers."""
+    delivered = [f for f in dimension.fields if f.name != dimension.key and f.default is None and not f.hidden]
+    widened = (Field(f.name, re.sub(r"decimal\(\d+", "decimal(14", f.type), required=f.required) for f in delivered)
+    return Table(name, (_INGEST_SEQ, *widened))
+
+
+STG_NEW_PRODUCTS = _requests("stg_new_products", DIM_PRODUCT)
+STG_NEW_LOCATIONS = _requests("stg_new_locations", DIM_LOCATION)
+
 # Tables that jobs derive
 
 AGG_DAILY_SALES = Table(
@@ -304,8 +319,6 @@ AGG_HOURLY_TRAFFIC = Table(
     sort=("hour_start",),
 )
 
-COUNTED_EVENTS = Table("counted_events", (Field("event_id", "string", required=True),))
-
 CURRENT_STOCK = Table(
     "current_stock",
     (
@@ -318,8 +331,9 @@ CURRENT_STOCK = Table(
         Field("stock_status", "string"),
         _INGEST_SEQ,
     ),
-    layout=HashLayout("location_group", "location_key", 16),
+    layout=HashLayout("location_group", "location_key", 4096),
     sort=("location_key", "product_key"),
+    ranged_by="product_key",
 )
 
 WEB_EVENT_ARCHIVE = Table(
@@ -344,6 +358,15 @@ RECOMMENDATIONS = Table(
     ),
 )
 
+# The ids that loads have seen, in the form in which they are compared. See `starmart.sources.ids`.
+
+_ID_MATCH = Field("id_match", "string", required=True)
+
+SALES_IDS = Table("sales_ids", (_ID_MATCH, _key("sales_key"), _key("date_key")))
+LOADED_EVENTS = Table("loaded_events", (_ID_MATCH,))
+ARCHIVED_EVENTS = Table("archived_events", (_ID_MATCH,))
+COUNTED_EVENTS = Table("counted_events", (_ID_MATCH,))
+
 # Records of what the jobs did
 
 AUDIT_LOG = Table(
@@ -382,6 +405,8 @@ CUSTOMER_CHANGE_LOG = Table(
 
 PRODUCT_UPDATE_LOG = Table("product_update_log", (_INGEST_SEQ, _key("product_key"), _CREATED_AT))
 
+MEMBER_LOG = Table("member_log", (Field("table_name", "string", required=True), _INGEST_SEQ, _ID_MATCH))
+
 ORPHAN_ROWS = Table(
     "orphan_rows",
     (
@@ -432,25 +457,28 @@ INVALID_SALES = _with_reason("invalid_sales", STG_SALES)
 QUARANTINED_SALES = _with_reason("quarantined_sales", STG_SALES)
 QUARANTINED_INVENTORY = _with_reason("quarantined_inventory", STG_INVENTORY)
 QUARANTINED_WEB_EVENTS = _with_reason("quarantined_web_events", STG_WEB_EVENTS)
+DECLINED_PRODUCTS = _with_reason("declined_products", STG_NEW_PRODUCTS)
+DECLINED_LOCATIONS = _with_reason("declined_locations", STG_NEW_LOCATIONS)
 
 STORED_TABLES = (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, DIM_LOCATION, FACT_SALES, FACT_INVENTORY)
 STAR_SCHEMA = (*STORED_TABLES, FACT_WEB_EVENTS, AUDIT_LOG)
 FEEDS = (STG_SALES, STG_INVENTORY, STG_WEB_EVENTS, STG_CUSTOMER_CHANGES, STG_PRODUCT_UPDATES)
-INPUT_TABLES = (*STORED_TABLES, *FEEDS, EMPLOYEES)
+INPUT_TABLES = (*STORED_TABLES, *FEEDS, STG_NEW_PRODUCTS, STG_NEW_LOCATIONS, EMPLOYEES)
 DERIVED_TABLES = (
     AGG_DAILY_SALES,
     AGG_DAILY_BUYERS,
     AGG_HOURLY_TRAFFIC,
-    COUNTED_EVENTS,
     CURRENT_STOCK,
     WEB_EVENT_ARCHIVE,
     MODEL_PARAMETERS,
     RECOMMENDATIONS,
 )
+ID_TABLES = (SALES_IDS, LOADED_EVENTS, ARCHIVED_EVENTS, COUNTED_EVENTS)
 JOB_RECORDS = (
     ETL_LOG,
     CUSTOMER_CHANGE_LOG,
     PRODUCT_UPDATE_LOG,
+    MEMBER_LOG,
     ORPHAN_ROWS,
     SALES_CHANGES,
     SALES_RESTATEMENTS,
@@ -459,5 +487,7 @@ JOB_RECORDS = (
     QUARANTINED_SALES,
     QUARANTINED_INVENTORY,
     QUARANTINED_WEB_EVENTS,
+    DECLINED_PRODUCTS,
+    DECLINED_LOCATIONS,
 )
-TABLES = {table.name: table for table in (*STAR_SCHEMA, *FEEDS, EMPLOYEES, *DERIVED_TABLES, *JOB_RECORDS)}
+TABLES = {table.name: table for table in (*STAR_SCHEMA, *INPUT_TABLES, *DERIVED_TABLES, *ID_TABLES, *JOB_RECORDS)}

@@ -16,8 +16,6 @@ SETTINGS = {
     # Hot join keys and oversized output partitions are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Standard JSON lets an object repeat a member name; the last one counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A load compiles more than the default hundred classes, and a stream needs them again every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression takes longer than planning a small batch.
@@ -32,6 +30,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Use settings for the length of a block, except those on which the session has its own say."""

@@ -30,3 +30,9 @@ BLOCK_ROWS = Limit("spark.starmart.blockRows", 256, minimum=2)
 
 # The largest measured batch that is broadcast; a larger one goes through a shuffle.
 BROADCAST_BYTES = Limit("spark.starmart.broadcastBytes", 64 * 1024 * 1024, minimum=0)
+
+# The keys of one folder, and so the most rows that one correction rewrites. Fixed when a table is first written.
+RANGE_KEYS = Limit("spark.starmart.rangeKeys", 1_000_000, minimum=1)
+
+# Up to this many stored sales, a load scans them for resent ids. Beyond, it keeps the ids in a table of their own.
+SCANNED_IDS = Limit("spark.starmart.scannedIds", 4_000_000, minimum=0)

@@ -1,8 +1,15 @@
-"""Catalog entries that let SQL users query the warehouse's tables by name."""
+"""Names under which SQL users query a warehouse. They show every job as soon as it has taken effect.
+
+A table's name in the catalog is a view of an external table that lists one state's folders. After a
+job, a new such table is defined and the view is switched to it in one step, so the name never
+vanishes and never shows half a job. Names that live in a session are defined anew; see `keep_current`.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import hashlib
+import re
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +17,7 @@ from pyspark.sql import functions as F
 from starmart.operators.stack import stack
 from starmart.schemas import STAR_SCHEMA
 from starmart.sources.files import Folder
-from starmart.sources.tables import Storage
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.tables import Storage, Tables, period_of
 from starmart.table import Table
 
 DEFAULT_NAMESPACE = "starmart"
@@ -19,25 +25,47 @@ DEFAULT_NAMESPACE = "starmart"
 # Namespaces for a team's own objects, next to the one that holds the warehouse's tables.
 TEAM_NAMESPACES = ("staging", "facts", "dimensions", "aggregates")
 
+_NAMESPACES = "_namespaces"
+
+# The ending of the namespace with the external tables behind another one's names.
+_FILES = "_files"
+
+# For each session and function that defines names in it: the warehouse that they follow, and its other arguments.
+_FOLLOWED: dict[tuple[SparkSession, Callable[..., None]], tuple[str | None, tuple]] = {}
+
 
-def create_namespaces(warehouse: Warehouse, namespaces: Iterable[str]) -> None:
-    for namespace in namespaces:
-        location = _text(f"{warehouse.root}/_namespaces/{namespace}")
-        warehouse.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_name(namespace)} LOCATION {location}")
+def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_name(namespace)} LOCATION {_text(location)}")
 
 
-def register_tables(
-    warehouse: Warehouse, namespace: str = DEFAULT_NAMESPACE, tables: Iterable[Table] = STAR_SCHEMA
-) -> None:
-    """Define external tables over the warehouse as it stands. Call it again to show later jobs' work.
+def register_tables(tables: Tables, namespace: str = DEFAULT_NAMESPACE) -> None:
+    """Name a warehouse's star schema in the catalog. Filters on ``year_month`` prune whole folders."""
+    for own in (*TEAM_NAMESPACES, namespace, namespace + _FILES):
+        create_namespace(tables.spark, own, f"{tables.warehouse}/{_NAMESPACES}/{own}")
+    defined = _external_tables(tables.spark, namespace)
+    for table in STAR_SCHEMA:
+        _point(tables, namespace, table, defined)
 
-    Filters on a table's layout column, such as ``year_month``, prune whole folders.
-    """
-    create_namespaces(warehouse, [namespace])
-    state = warehouse.tables()
-    for table in tables:
-        home = f"{warehouse.root}/_namespaces/{namespace}/{table.name}"
-        _define(warehouse.spark, f"{_name(namespace)}.{table.name}", table, state.storage_of(table), home)
+
+def keep_current(tables: Tables, define: Callable[..., None], *args: object) -> None:
+    """Call ``define(tables, *args)`` now, and after each job that this application runs on their warehouse."""
+    define(tables, *args)
+    _FOLLOWED[tables.spark, define] = tables.warehouse, args
+
+
+def follow(tables: Tables) -> None:
+    """Point all names of a warehouse at its newly published ``tables``."""
+    for folder in Folder(tables.spark, tables.warehouse).names_in(_NAMESPACES):
+        namespace = folder.removesuffix(_FILES)
+        if namespace != folder and tables.spark.catalog.databaseExists(_name(folder)):
+            defined = _external_tables(tables.spark, namespace)
+            for table in STAR_SCHEMA:
+                latest = max(_of(table, defined), default="")
+                if f"__{_code(tables.warehouse)}__" in latest and not latest.endswith(_state(tables, table)):
+                    _point(tables, namespace, table, defined)
+    for (spark, define), (warehouse, args) in list(_FOLLOWED.items()):
+        if warehouse == tables.warehouse and spark.sparkContext is tables.spark.sparkContext:
+            define(Tables(spark, tables.storage, warehouse), *args)
 
 
 def describe_tables(spark: SparkSession, namespace: str, tables: Iterable[Table]) -> DataFrame:
@@ -54,31 +82,63 @@ def describe_tables(spark: SparkSession, namespace: str, tables: Iterable[Table]
     return stack(map(describe, tables))
 
 
-def _layout_columns(table: Table) -> list[str]:
-    """A catalog partition has one folder, so the folders are told apart by a number."""
-    return [table.layout.folder, "folder_number"] if table.layout else ["folder_number"]
-
-
-def _define(spark: SparkSession, name: str, table: Table, storage: Storage, home: str) -> None:
-    if storage.source:
-        raise ValueError(f"{table.name} is attached, not stored; install the warehouse first")
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is no external table; replacing it could delete its rows")
-        spark.sql(f"DROP TABLE {name}")
-
+def define_external(spark: SparkSession, name: str, table: Table, storage: Storage, home: str) -> None:
+    """Define the new table ``name`` over the folders of ``storage``. Dropping it again removes no file."""
     Folder(spark, home).make()
     columns = ", ".join(f"`{field.name}` {field.type}" for field in table.fields if not field.hidden)
-    layout = ", ".join(f"{column} int" for column in _layout_columns(table))
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({layout}) LOCATION {_text(home)}")
+    layout = f"PARTITIONED BY ({', '.join(f'{column} int' for column in _layout_columns(table))})"
+    if storage.buckets:
+        layout += f" CLUSTERED BY ({table.columns[0]}) INTO {storage.buckets} BUCKETS"
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {_text(home)}")
     entries = []
     for number, (partition, path) in enumerate(storage.folders):
-        place = f"{table.layout.folder} = {partition}, " if table.layout else ""
+        place = f"{table.layout.folder} = {period_of(partition)}, " if table.layout else ""
         entries.append(f"PARTITION ({place}folder_number = {number}) LOCATION {_text(path)}")
     if entries:
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(entries)}")
 
 
+def _point(tables: Tables, namespace: str, table: Table, defined: list[str]) -> None:
+    """Switch a name to the present state. The state before stays defined, for queries that are under way."""
+    spark, name, files = tables.spark, f"{_name(namespace)}.{table.name}", _name(namespace + _FILES)
+    if tables.storage_of(table).source:
+        raise ValueError(f"{table.name} is attached, not stored; install the warehouse first")
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.catalog.getTable(name).tableType != "VIEW":
+        raise ValueError(f"{name} exists and is no view; replacing it could delete its rows")
+
+    earlier = _of(table, defined)
+    generation = int(earlier[-1].split("__")[1]) + 1 if earlier else 0
+    newest = f"{table.name}__{generation:010d}__{_code(tables.warehouse)}__{_state(tables, table)}"
+    home = f"{tables.warehouse}/{_NAMESPACES}/{namespace}{_FILES}/{table.name}"
+    define_external(spark, f"{files}.{newest}", table, tables.storage_of(table), home)
+    spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {name} AS SELECT * EXCEPT (folder_number) FROM {files}.{newest}")
+    for outdated in earlier[:-1]:
+        spark.sql(f"DROP TABLE {files}.{outdated}")
+
+
+def _external_tables(spark: SparkSession, namespace: str) -> list[str]:
+    return [row["tableName"] for row in spark.sql(f"SHOW TABLES IN {_name(namespace + _FILES)}").collect()]
+
+
+def _of(table: Table, defined: list[str]) -> list[str]:
+    """The external tables of ``table``, oldest first. Each is named for its generation, warehouse and state."""
+    return sorted(name for name in defined if re.fullmatch(rf"{table.name}__\d{{10}}__\w+", name))
+
+
+def _state(tables: Tables, table: Table) -> str:
+    return _code(" ".join(path for _, path in tables.storage_of(table).folders))
+
+
+def _code(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:12]
+
+
+def _layout_columns(table: Table) -> list[str]:
+    """A catalog partition has one folder, so the folders are told apart by a number."""
+    return [table.layout.folder, "folder_number"] if table.layout else ["folder_number"]
+
+
 def _name(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 

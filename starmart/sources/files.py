@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import re
+from contextlib import ExitStack
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -36,7 +36,9 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The full paths that match a glob."""
-        return [entry.getPath().toString() for entry in self._files.globStatus(self._child(pattern)) or []]
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        found = self._files.globStatus(self._to_path(f"{literal}/{pattern}"))
+        return [entry.getPath().toString() for entry in found or []]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
@@ -61,14 +63,11 @@ class Folder:
         if self.has(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
             raise FileExistsError(f"{self.path}/{new_name}")
 
-    @contextmanager
-    def for_block(self) -> Iterator[str]:
-        """Make a sub-folder with a fresh name for the length of a block, and remove it afterwards."""
+    def for_block(self, block: ExitStack) -> str:
+        """Make a sub-folder with a fresh name that is removed when ``block`` is closed."""
         made = self._make_fresh()
-        try:
-            yield made.toString()
-        finally:
-            self._files.delete(made, True)
+        block.callback(self._files.delete, made, True)
+        return made.toString()
 
     def for_application(self) -> str:
         """Make a sub-folder with a fresh name that is removed when the application ends."""

@@ -10,7 +10,7 @@ import atexit
 import shutil
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
@@ -30,6 +30,7 @@ _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _JOB_FOLDER: ContextVar[str | None] = ContextVar("job_folder", default=None)
 _APPLICATION_FOLDERS: dict[str, str] = {}
+_SUCCESSIVE: dict[str, ExitStack] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,9 +52,14 @@ def new_folder(spark: SparkSession) -> str:
     return f"{_JOB_FOLDER.get() or _application_folder(spark)}/{uuid4().hex}"
 
 
-def lasting_folder(spark: SparkSession) -> str:
-    """An unused path on shared storage that is never removed."""
-    return f"{shared_folder(spark)}/starmart-kept-{uuid4().hex}"
+@contextmanager
+def successive_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder that lasts until the application ends, or until the next one for ``purpose`` is filled."""
+    with ExitStack() as stack:
+        yield Folder(spark, _application_folder(spark)).for_block(stack)
+        previous, _SUCCESSIVE[purpose] = _SUCCESSIVE.get(purpose), stack.pop_all()
+    if previous:
+        previous.close()
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -66,12 +72,10 @@ def _application_folder(spark: SparkSession) -> str:
 @contextmanager
 def job_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the results that are saved inside the block when it ends."""
-    with Folder(spark, _application_folder(spark)).for_block() as folder:
-        token = _JOB_FOLDER.set(folder)
-        try:
-            yield
-        finally:
-            _JOB_FOLDER.reset(token)
+    with ExitStack() as stack:
+        token = _JOB_FOLDER.set(Folder(spark, _application_folder(spark)).for_block(stack))
+        stack.callback(_JOB_FOLDER.reset, token)
+        yield
 
 
 @dataclass(frozen=True)

@@ -3,20 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import key_of
 from starmart.functions.logic import among
-from starmart.schemas import INPUT_TABLES, TABLES
+from starmart.schemas import INPUT_TABLES, STORED_TABLES, TABLES
 from starmart.session import preferring
-from starmart.table import FIRST_DAY_KEY, LAST_DAY_KEY, Field, Table
+from starmart.settings import RANGE_KEYS
+from starmart.table import FIRST_DAY_KEY, LAST_DAY_KEY, Field, KeyRanges, Table
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# A partition number is the key range times this, plus what the table's layout gives.
+PERIODS = 100_000_000
+
+
+class KeySpan(NamedTuple):
+    rows: int
+    lowest: int
+    highest: int
+
 
 @dataclass(frozen=True)
 class Storage:
@@ -24,28 +35,34 @@ class Storage:
 
     Either in ``source``, plain Parquet that belongs to someone else and is only read, or in
     ``folders``, pairs of a partition number and a path. ``last_key`` is the highest key handed out,
-    and ``columns`` maps the names of the written columns to their types.
+    and ``columns`` maps the names of the written columns to their types. ``ranges`` are the table's
+    `KeyRanges`, and ``buckets`` those of an id table.
     """
 
     source: str | None = None
     folders: list[tuple[int, str]] = field(default_factory=list)
     last_key: int | None = None
     columns: dict[str, str] = field(default_factory=dict)
+    ranges: list[int] | None = None
+    buckets: int | None = None
 
-    def moved(self, old_root: str, new_root: str) -> Storage:
-        folders = [
-            (partition, new_root + path.removeprefix(old_root) if path.startswith(f"{old_root}/") else path)
-            for partition, path in self.folders
-        ]
-        return replace(self, folders=folders)
+
+def period_of(partition: int) -> int:
+    """The day, month or hash group of a partition number."""
+    return partition % PERIODS
 
 
 class Tables:
-    """The tables as they stood at one moment. A table that was never written reads as empty."""
+    """The tables as they stood at one moment. A table that was never written reads as empty.
+
+    ``warehouse`` is the root of the warehouse that they belong to, if any.
+    """
 
-    def __init__(self, spark: SparkSession, storage: dict[str, Storage]) -> None:
+    def __init__(self, spark: SparkSession, storage: dict[str, Storage], warehouse: str | None = None) -> None:
         self.spark = spark
         self.storage = dict(storage)
+        self.warehouse = warehouse
+        self._source_spans: dict[str, KeySpan] = {}
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Tables:
@@ -76,18 +93,39 @@ class Tables:
             return self.read(TABLES[name])
         return self.read(Table(name, tuple(Field(*column) for column in self.storage[name].columns.items())))
 
+    def partition(self, table: Table) -> str:
+        """The number of the partition that a row of ``table`` belongs to, as a SQL expression."""
+        period = table.layout.partition if table.layout else "0"
+        return f"{self.key_ranges(table).number(table.ranged_by)} * {PERIODS} + {period}" if table.ranged_by else period
+
+    def partitions_where(self, table: Table, condition: Column | None = None) -> Column:
+        """An aggregate of the partitions of ``table`` that rows belong to, all or those that meet ``condition``."""
+        partition = F.expr(self.partition(table))
+        return F.collect_set(partition if condition is None else F.when(condition, partition))
+
     def read_partitions(self, table: Table, partitions: Collection[int]) -> DataFrame:
         """The rows of some partitions; the files of the others are not even listed."""
         wanted = set(partitions)
         rows = self._scan(table, lambda partition: partition in wanted)
-        return rows.where(among(table.layout.partition, wanted)) if self.storage_of(table).source else rows
+        return rows.where(among(self.partition(table), wanted)) if self.storage_of(table).source else rows
+
+    def read_days(self, table: Table, day_keys: Collection[int]) -> DataFrame:
+        """The rows of some days from a table laid out by date."""
+        periods = set(map(table.layout.partition_of, day_keys))
+        rows = self._scan(table, lambda partition: period_of(partition) in periods)
+        return rows.where(among(table.layout.column, day_keys))
+
+    def read_above(self, table: Table, key: int) -> DataFrame:
+        """The rows of a ranged table whose key is above ``key``."""
+        first = self.key_ranges(table).first_above(key)
+        return self._scan(table, lambda partition: partition // PERIODS >= first).where(F.col(table.ranged_by) > key)
 
     def read_period(self, table: Table, first: date | None = None, last: date | None = None) -> DataFrame:
         """The rows of a table laid out by date from ``first`` to ``last``, both included."""
         layout = table.layout
         low = layout.partition_of(key_of(first) if first else FIRST_DAY_KEY)
         high = layout.partition_of(key_of(last) if last else LAST_DAY_KEY)
-        rows = self._scan(table, lambda partition: low <= partition <= high)
+        rows = self._scan(table, lambda partition: low <= period_of(partition) <= high)
         if first:
             rows = rows.where(F.col(layout.column) >= key_of(first))
         if last:
@@ -97,9 +135,28 @@ class Tables:
     def last_key(self, table: Table) -> int:
         """The highest generated key of a table, or 0 if it never had a row."""
         storage = self.storage_of(table)
-        if storage.source:
-            return self.read(table).agg(F.max(table.key)).first()[0] or 0
-        return storage.last_key or 0
+        return self.key_span(table).highest if storage.source else storage.last_key or 0
+
+    def key_span(self, table: Table) -> KeySpan:
+        """Measure a table's keys; all 0 if it is empty. A source never changes, so it is measured once."""
+        source = self.storage_of(table).source
+        if source in self._source_spans:
+            return self._source_spans[source]
+        measured = self.read(table).agg(F.count("*"), F.min(table.key), F.max(table.key)).first()
+        span = KeySpan(*(figure or 0 for figure in measured))
+        if source:
+            self._source_spans[source] = span
+        return span
+
+    def key_ranges(self, table: Table) -> KeyRanges:
+        """The ranges of a ranged table. Until it is written, they follow the table that owns its key."""
+        if fixed := self.storage_of(table).ranges:
+            return KeyRanges(*fixed)
+        width = RANGE_KEYS.of(self.spark)
+        rows, lowest, highest = self.key_span(next(owner for owner in STORED_TABLES if owner.key == table.ranged_by))
+        if not rows:
+            return KeyRanges(width, -1, width)
+        return KeyRanges(width, highest, min(width * ((highest - lowest) // rows + 1), 2**63 - 1))
 
     def _scan(self, table: Table, wanted: Callable[[int], bool]) -> DataFrame:
         storage = self.storage_of(table)

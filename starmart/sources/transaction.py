@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from typing import Any
 from uuid import uuid4
 
@@ -10,15 +11,21 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.stack import stack
+from starmart.session import shuffle_partitions
 from starmart.sources.files import Folder
-from starmart.sources.tables import Storage, Tables
-from starmart.table import Table
+from starmart.sources.tables import PERIODS, Storage, Tables
+from starmart.table import KeyRanges, Table
 
 Counts = dict[str, Any]
 
 # The folders that writes make under a warehouse's root, as a glob: a table's name and a random id.
 WRITE_FOLDERS = "*/" + "[0-9a-f]" * 32
 
+_KEY_RANGE = "key_range"
+
+# Spark's increasing ids count a task's rows in their lowest 33 bits.
+_ROWS_PER_TASK = 1 << 33
+
 
 def as_stored(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
     """The table's columns in their declared types, with the derived ones computed."""
@@ -47,24 +54,31 @@ class Transaction(Tables):
 
     def replace(self, table: Table, rows: DataFrame, **figures: Column) -> Counts:
         """Make ``rows`` the whole table. ``figures`` are small aggregates to measure on the way."""
-        return self._write(table, _spread(table, rows), [], **figures)
+        return self._write(table, self._spread(table, rows), [], **figures)
 
     def append(self, table: Table, rows: DataFrame) -> Counts:
         """Add ``rows`` to the table."""
-        return self._write(table, _spread(table, rows), self._own(table).folders)
+        return self._write(table, self._spread(table, rows), self._own(table).folders)
 
     def append_with_new_keys(self, table: Table, rows: DataFrame) -> Counts:
         """Add ``rows`` under distinct keys above all earlier ones, with gaps and in no special order.
 
-        The task that writes a row also picks its key, so a repeated task cannot cause a clash.
+        The task that writes a row also picks its key, so a repeated task cannot cause a clash. The
+        tasks take keys in turn, so at worst each row uses up as many keys as there can be tasks.
         """
         storage = self._own(table)
-        key = F.monotonically_increasing_id() + (self.last_key(table) + 1)
-        return self._write(table, _spread(table, rows).withColumn(table.key, key), storage.folders)
+        tasks = max(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
+        place_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
+        key = place_in_task * tasks + F.spark_partition_id() + (self.last_key(table) + 1)
+        return self._write(table, self._spread(table, rows).coalesce(tasks).withColumn(table.key, key), storage.folders)
+
+    def new_folder(self, table: Table) -> str:
+        """An unused path for files of ``table``."""
+        return f"{self._root.path}/{table.name}/{uuid4().hex}"
 
     def replace_partitions(self, table: Table, partitions: Collection[int], rows: DataFrame) -> Counts:
         """Empty ``partitions`` and add ``rows``, which may also belong to other partitions."""
-        return self._write(table, _spread(table, rows), self._folders_outside(table, partitions))
+        return self._write(table, self._spread(table, rows), self._folders_outside(table, partitions))
 
     def rewrite(
         self,
@@ -85,7 +99,7 @@ class Transaction(Tables):
         changed = change(self.read_partitions(table, partitions))
         if shuffles:
             return self.replace_partitions(table, partitions, stack([changed, *added]))
-        rows = stack([_with_partition(table, changed), *(_spread(table, part) for part in added)])
+        rows = stack([self._with_folders(table, changed), *(self._spread(table, part) for part in added)])
         return self._write(table, rows, self._folders_outside(table, partitions))
 
     def _folders_outside(self, table: Table, partitions: Collection[int]) -> list[tuple[int, str]]:
@@ -99,19 +113,18 @@ class Transaction(Tables):
         return self.storage_of(table)
 
     def _write(self, table: Table, rows: DataFrame, kept: list[tuple[int, str]], **figures: Column) -> Counts:
-        folder = f"{table.name}/{uuid4().hex}"
-        path = f"{self._root.path}/{folder}"
+        path = self.new_folder(table)
+        ranges = list(self.key_ranges(table)) if table.ranged_by else None
         figures["rows"] = F.count("*")
         if table.key:
             figures["last_key"] = F.max(table.key)
         observation = Observation()
         rows = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
 
-        if table.layout:
-            by = table.layout.folder
-            as_stored(rows, table, by).sortWithinPartitions(by, *table.sort).write.parquet(path, partitionBy=by)
-            names = sorted(name for name in self._root.names_in(folder) if name.startswith(f"{by}="))
-            written = [(int(name.removeprefix(f"{by}=")), f"{path}/{name}") for name in names]
+        if by := _folder_columns(table):
+            as_stored(rows, table, *by).sortWithinPartitions(*by, *table.sort).write.parquet(path, partitionBy=by)
+            folders = sorted(Folder(self.spark, path).find("/".join(f"{name}=*" for name in by)))
+            written = [(_partition_at(folder, len(by)), folder) for folder in folders]
         else:
             as_stored(rows, table).write.parquet(path)
             written = [(0, path)]
@@ -120,14 +133,31 @@ class Transaction(Tables):
         keys = (self.storage_of(table).last_key, counts.pop("last_key", None))
         last_key = max((key for key in keys if key is not None), default=None)
         folders = kept + written if counts["rows"] else kept
-        self.storage[table.name] = Storage(None, folders, last_key, {f.name: f.type for f in table.fields})
+        self.storage[table.name] = Storage(None, folders, last_key, {f.name: f.type for f in table.fields}, ranges)
         return counts
 
+    def key_ranges(self, table: Table) -> KeyRanges:
+        """Within a job, ranges are fixed by their first use, so that all its partition numbers agree."""
+        ranges = super().key_ranges(table)
+        if not self.storage_of(table).ranges:
+            self.storage[table.name] = replace(self.storage_of(table), ranges=list(ranges))
+        return ranges
+
+    def _with_folders(self, table: Table, rows: DataFrame) -> DataFrame:
+        if table.ranged_by:
+            rows = rows.withColumn(_KEY_RANGE, F.expr(self.key_ranges(table).number(table.ranged_by)))
+        return rows.withColumn(table.layout.folder, F.expr(table.layout.partition)) if table.layout else rows
+
+    def _spread(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Give each task few partitions to write, and share a large partition among many tasks."""
+        by = _folder_columns(table)
+        return self._with_folders(table, rows).hint("rebalance", *by) if by else rows
+
 
-def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.withColumn(table.layout.folder, F.expr(table.layout.partition))
+def _folder_columns(table: Table) -> list[str]:
+    return [_KEY_RANGE] * bool(table.ranged_by) + ([table.layout.folder] if table.layout else [])
 
 
-def _spread(table: Table, rows: DataFrame) -> DataFrame:
-    """Give each task few partitions to write, and share a large partition among many tasks."""
-    return _with_partition(table, rows).hint("rebalance", table.layout.folder) if table.layout else rows
+def _partition_at(folder: str, levels: int) -> int:
+    values = dict(name.split("=") for name in folder.split("/")[-levels:])
+    return int(values.pop(_KEY_RANGE, 0)) * PERIODS + sum(map(int, values.values()))

@@ -19,7 +19,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.session import preferring
-from starmart.sources import scratch
+from starmart.sources import catalog, scratch
 from starmart.sources.files import Folder
 from starmart.sources.tables import Storage, Tables
 from starmart.sources.transaction import WRITE_FOLDERS, Counts, Transaction
@@ -35,6 +35,9 @@ _JOB_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
 }
 
+# Added to the counts of a job that did not run, because it had already taken effect.
+SKIPPED = {"skipped": True}
+
 _TURNS: dict[str, RLock] = {}
 
 
@@ -69,9 +72,13 @@ class Warehouse:
             self._seen += 1
         return self._seen
 
-    def tables(self, version: int | None = None) -> Tables:
-        """The tables as they stand, or as they stood after an earlier job."""
-        return Tables(self.spark, self._begin(self.version if version is None else version).storage)
+    def tables(self) -> Tables:
+        """The tables as they stand."""
+        return Tables(self.spark, self._begin(self.version).storage, self.root)
+
+    def notes(self) -> dict[str, Any]:
+        """What jobs have noted beside the tables."""
+        return self._begin(self.version).notes
 
     def read(self, table: Table) -> DataFrame:
         return self.tables().read(table)
@@ -80,40 +87,38 @@ class Warehouse:
         """Call ``job(transaction, *args, **kwargs)``, publish what it wrote and return its counts.
 
         If ``step`` is the last execution recorded under its name, the job has already taken effect:
-        it is skipped, and the counts of that execution are returned.
+        it is skipped, and the counts of that execution are returned, marked as `SKIPPED`.
         """
         with _TURNS.setdefault(self.root, RLock()):
             version = self.version
             transaction = self._begin(version)
             done = transaction.notes.get(_STEPS, {}).get(step.name) if step else None
             if done and done["execution"] == step.execution:
-                return done["counts"]
+                return done["counts"] | SKIPPED
             with scratch.job_scope(self.spark), preferring(self.spark, _JOB_SETTINGS):
                 counts = job(transaction, *args, **kwargs)
             if step:
                 transaction.notes.setdefault(_STEPS, {})[step.name] = {"execution": step.execution, "counts": counts}
             self._publish(version + 1, transaction)
+            catalog.follow(Tables(self.spark, transaction.storage, self.root))
             return counts
 
     def unused_folders(self) -> list[str]:
         """Folders that the present tables do not use, for the storage's retention rules to expire."""
         used = {path for storage in self.tables().storage.values() for _, path in storage.folders}
-        partly_used = {path.rpartition("/")[0] for path in used}
-        writes = set(self._root.find(WRITE_FOLDERS))
-        partitions = self._root.find(f"{WRITE_FOLDERS}/*=*")
-        replaced = {path for path in partitions if path.rpartition("/")[0] in partly_used}
-        return sorted((writes - partly_used | replaced) - used)
+        partly_used = {path.rsplit("/", levels)[0] for path in used for levels in (1, 2)}
+        inner = [*self._root.find(f"{WRITE_FOLDERS}/*=*"), *self._root.find(f"{WRITE_FOLDERS}/*=*/*=*")]
+        beside_used = {path for path in inner if path.rpartition("/")[0] in partly_used}
+        return sorted({*self._root.find(WRITE_FOLDERS), *beside_used} - partly_used - used)
 
     def _begin(self, version: int) -> Transaction:
         state = json.loads(self._root.read_text(_version_file(version))) if version else {}
         storage = {name: Storage(**entry) for name, entry in state.get("tables", {}).items()}
-        # A warehouse that was copied or moved reads its own files, not those at its old place.
-        storage = {name: stored.moved(state["root"], self.root) for name, stored in storage.items()}
         return Transaction(self.spark, self._root, storage, state.get("notes", {}))
 
     def _publish(self, version: int, transaction: Transaction) -> None:
         tables = {name: asdict(storage) for name, storage in transaction.storage.items()}
-        text = json.dumps({"root": self.root, "tables": tables, "notes": transaction.notes})
+        text = json.dumps({"tables": tables, "notes": transaction.notes})
         try:
             self._root.publish_text(_version_file(version), text)
         except FileExistsError as error:

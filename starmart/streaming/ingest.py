@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.loads.aggregates import refresh_stale_days
+from starmart.loads.aggregates import catch_up, refresh_stale_days
 from starmart.loads.customer_history import apply_customer_changes
 from starmart.loads.inventory import update_stock_status
 from starmart.loads.sales import load_sales
@@ -33,10 +33,11 @@ _QUERY_ID = "sql.streaming.queryId"
 
 @dataclass(frozen=True)
 class Stream:
-    """A feed, and the job that takes in each batch of it."""
+    """A feed, the job that takes in each batch of it, and what must be done even if no batch ever comes."""
 
     feed: Table
     job: Callable[[Transaction, DataFrame, Run], Counts]
+    prepare: Callable[[Warehouse], None] = lambda warehouse: None
 
     def watch(
         self,
@@ -67,6 +68,7 @@ class Stream:
         The stream takes in what has arrived and ends, unless it is to look again ``every`` interval,
         such as ``"1 minute"``. ``clock`` gives each batch its time and user.
         """
+        self.prepare(warehouse)
         adaptive = warehouse.spark.conf.get(_ADAPTIVE)
 
         def take_in(batch: DataFrame, number: int) -> None:
@@ -85,7 +87,7 @@ def _load_and_aggregate(tx: Transaction, staged: DataFrame, run: Run) -> Counts:
 
 
 SALES = Stream(STG_SALES, load_sales)
-DAILY_AGGREGATES = Stream(STG_SALES, _load_and_aggregate)
+DAILY_AGGREGATES = Stream(STG_SALES, _load_and_aggregate, prepare=catch_up)
 CUSTOMER_CHANGES = Stream(STG_CUSTOMER_CHANGES, apply_customer_changes)
 WEB_EVENTS = Stream(STG_WEB_EVENTS, load_events)
 WEB_TRAFFIC = Stream(STG_WEB_EVENTS, lambda tx, raw, run: count_traffic(tx, raw))

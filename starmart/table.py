@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -72,15 +74,41 @@ class HashLayout:
         return f"pmod(xxhash64({self.column}), {self.buckets})"
 
 
+class KeyRanges(NamedTuple):
+    """How keys map to folders. Keys that the warehouse hands out are dense, and go ``width`` to a range.
+
+    Those that it took over, up to ``last_adopted``, may be sparse, so their ranges are as much wider.
+    """
+
+    width: int
+    last_adopted: int
+    adopted_width: int
+
+    def number(self, column: str) -> str:
+        """A row's range, as a SQL expression. Adopted keys get the numbers up to 0."""
+        width, last, wide = self
+        adopted = f"{column} div {wide} - {last}L div {wide}"
+        return f"if({column} > {last}L, ({column} - {last}L - 1) div {width} + 1, {adopted})"
+
+    def first_above(self, key: int) -> float:
+        """A bound below which no range holds a key above ``key``."""
+        return (key - self.last_adopted) // self.width + 1 if key >= self.last_adopted else -math.inf
+
+
 @dataclass(frozen=True)
 class Table:
-    """A table or feed. ``key`` names its generated key, ``sort`` the row order inside its files."""
+    """A table or feed. ``key`` names its generated key, ``sort`` the row order inside its files.
+
+    A table that is ``ranged_by`` a key splits its folders further by `KeyRanges`, so that changing a
+    row rewrites a bounded number of others.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: str | None = None
     layout: DateLayout | HashLayout | None = None
     sort: tuple[str, ...] = ()
+    ranged_by: str | None = None
 
     @classmethod
     def holding(cls, name: str, rows: DataFrame) -> Table:

@@ -15,6 +15,9 @@ from starmart.schemas import INPUT_TABLES
 # Keys that may be any distinct numbers, which the statements therefore leave out.
 FREE_KEYS = ("audit_id", "event_key")
 
+# Columns that name whoever runs the tests, which the statements leave out too.
+SESSION_USERS = ("last_user",)
+
 
 def run_sql(sql: str, folder: Path | str) -> pa.Table:
     with duckdb.connect() as database:
@@ -31,6 +34,7 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: Path | str) -> None:
     for key in set(FREE_KEYS) & set(actual.column_names):
         assert actual[key].null_count == 0 and len(actual[key].unique()) == len(actual)
         actual = actual.drop_columns(key)
+    actual = actual.drop_columns(set(SESSION_USERS) & set(actual.column_names))
 
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert len(actual) == len(expected)

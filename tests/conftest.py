@@ -9,7 +9,7 @@ from pyspark import SparkConf
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from starmart import Warehouse, build_session
-from starmart.settings import BLOCK_ROWS, BROADCAST_BYTES, PIECE_ROWS
+from starmart.settings import BLOCK_ROWS, BROADCAST_BYTES, PIECE_ROWS, RANGE_KEYS, SCANNED_IDS
 from starmart.sources.warehouse import sandbox
 from tests.building import plan_of, write_tables
 from tests.odd_rows import odd_tables
@@ -33,6 +33,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -83,6 +85,8 @@ def as_if_huge(configure: Callable[[dict], None]) -> None:
             PIECE_ROWS.name: 16,
             BLOCK_ROWS.name: 5,
             BROADCAST_BYTES.name: 0,
+            RANGE_KEYS.name: 150,
+            SCANNED_IDS.name: 0,
             "spark.sql.autoBroadcastJoinThreshold": -1,
         }
     )

@@ -84,6 +84,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "stg_web_events": _with_copies(dice, [_event(dice, seq) for seq in range(900)]),
         "stg_customer_changes": [_change(dice, seq) for seq in dice.sample(range(1000), 240)],
         "stg_product_updates": [_product_update(dice, seq) for seq in dice.sample(range(1000), 90)],
+        "stg_new_products": [_new_product(dice, seq) for seq in range(60)],
+        "stg_new_locations": [_new_location(dice, seq) for seq in range(30)],
         "employees": _employees(dice),
     }
 
@@ -232,7 +234,7 @@ def _event(dice: _Dice, seq: int) -> dict:
         "device_type": dice.one_of("mobile", "desktop", None),
         "duration_seconds": dice.one_of(None, -1, 0, 30, 2**31 - 1),
         "scroll_depth_percent": dice.one_of(None, -1, 0, 100, 101),
-        "event_metadata": dice.one_of(*[json.dumps(members)] * 20, *broken),
+        "event_metadata": dice.one_of(*[json.dumps(members | {"product_id": f"p{seq % 5}"})] * 20, *broken),
         "event_timestamp": dice.rarely(moment, None, *wrong_clocks),
     }
 
@@ -252,6 +254,16 @@ def _product_update(dice: _Dice, seq: int) -> dict:
     }
 
 
+def _new_product(dice: _Dice, seq: int) -> dict:
+    row = {"ingest_seq": seq, "product_id": dice.delivered_id("P", 60), "sku": dice.rarely("S", None)}
+    return row | {"name": dice.choice([*_TEXTS, "n" * 301]), "unit_price": dice.one_of("1.00", None, "100000000.00")}
+
+
+def _new_location(dice: _Dice, seq: int) -> dict:
+    row = {"ingest_seq": seq, "location_id": dice.delivered_id("L", 20), "location_name": dice.choice(_TEXTS)}
+    return row | {"latitude": dice.one_of("99.5", None, "-100")}
+
+
 def _employees(dice: _Dice) -> list[dict]:
     managers = {0: None, 1: None, 2: 999, 3: 3, 4: 5, 5: 6, 6: 4}
     managers |= {number: number - 1 if number > 7 else 0 for number in range(7, 47)}

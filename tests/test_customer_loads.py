@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import pytest
 
+from starmart import Run
 from starmart import schemas as t
 from starmart.loads import audit
 from starmart.loads.customer_history import (
@@ -18,6 +19,7 @@ from starmart.loads.customer_history import (
     apply_customer_changes,
 )
 from starmart.loads.customers import correct_customers, refresh_lifetime_values, register_customers
+from starmart.loads.records import ReusedNumber
 from tests.building import RUN, change, contents, customer, frame, listed, sale
 
 NOW = RUN.now.timestamp()
@@ -46,7 +48,8 @@ def statuses(shop):
 
 
 def test_a_change_expires_one_version_and_opens_a_bare_one(shop):
-    assert apply(shop, change(1, "c1 ", segment="Trade")) == {"changes": 1, "updated": 1, "admitted": 0}
+    counts = apply(shop, change(1, "c1 ", segment="Trade"))
+    assert counts == {"changes": 1, "updated": 1, "admitted": 0, "passed_over": 0}
     assert versions(shop, "customer_id", "version", "is_current", "expiry_date", "country", "lifetime_value") == [
         (1, "C1", 3, False, RUN.today, "Utopia", 70),
         (6, "C1", 4, True, None, None, 0),
@@ -78,11 +81,24 @@ def test_an_ignored_change_does_not_become_the_baseline(shop):
 def test_no_change_is_applied_twice(shop):
     there_and_back = [change(1, segment="Trade"), change(2, segment="Retail")]
     apply(shop, *there_and_back)
-    assert apply(shop, *there_and_back, change(3, segment="Staff")) == {"changes": 1, "updated": 1, "admitted": 0}
+    counts = apply(shop, *there_and_back, change(3, segment="Staff"))
+    assert counts == {"changes": 1, "updated": 1, "admitted": 0, "passed_over": 2}
     assert versions(shop, "version", "is_current") == [(1, 3, False), (6, 4, False), (7, 5, False), (8, 6, True)]
     assert shop.read(t.AUDIT_LOG).select("audit_id").distinct().count() == 6
 
 
+def test_a_number_that_comes_again_for_another_customer_is_refused(shop):
+    apply(shop, change(1, segment="Trade"))
+    with pytest.raises(ReusedNumber, match="ingest_seq 1 "):
+        apply(shop, change(1, "C5"), change(2, segment="Staff"))
+    assert statuses(shop) == [UPDATED]
+
+
+def test_a_run_that_names_no_user_is_audited_under_the_session_user(spark, shop):
+    shop.run(refresh_lifetime_values, Run.starting_now())
+    assert listed(shop.read(t.AUDIT_LOG), "user_name") == [(spark.sparkContext.sparkUser(),)]
+
+
 def test_null_safe_rules_see_a_change_to_null(shop):
     apply(shop, change(1), change(2), change(3, segment=""), rules=HistoryRules(null_safe=True))
     assert versions(shop, "segment") == [(1, "Retail"), (6, None), (7, "")]
@@ -95,7 +111,8 @@ def test_carrying_forward_keeps_untracked_attributes(shop):
 
 def test_only_a_customer_without_any_version_is_admitted(shop):
     rows = [change(1, "c9"), change(2, "C9", name="Other"), change(3, "C5")]
-    assert apply(shop, *rows, rules=HistoryRules(admit_new=True)) == {"changes": 3, "updated": 1, "admitted": 1}
+    counts = apply(shop, *rows, rules=HistoryRules(admit_new=True))
+    assert counts == {"changes": 3, "updated": 1, "admitted": 1, "passed_over": 0}
     assert versions(shop, "customer_id", "version", "is_current")[1:] == [(6, "c9", 1, False), (7, "c9", 2, True)]
     assert statuses(shop) == [ADMITTED, UPDATED, NO_CHANGES]
 

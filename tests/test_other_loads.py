@@ -7,8 +7,9 @@ import pytest
 from starmart import schemas as t
 from starmart.loads.date_dimension import calendar_days, extend_calendar
 from starmart.loads.inventory import load_inventory
-from starmart.loads.members import UnfitMembers, add_members
+from starmart.loads.members import add_members
 from starmart.loads.products import update_products
+from starmart.loads.records import ReusedNumber
 from starmart.loads.web_events import archive_events, load_events
 from tests.building import (
     RUN,
@@ -42,24 +43,30 @@ def test_the_discontinue_rule_follows_every_update_and_never_reactivates(warehou
         dim_product=[product(key, discontinue_date=case[0], metadata="{}") for key, case in cases.items()],
         stg_product_updates=[{"ingest_seq": seq} | update for seq, update in enumerate(updates)],
     )
-    for expected in ({"updates": 9, "products_changed": 5}, {"updates": 0, "products_changed": 0}):
+    for figures in ((9, 5, 0), (0, 0, 9)):
+        expected = dict(zip(("updates", "products_changed", "passed_over"), figures, strict=True))
         assert shop.run(update_products, shop.read(t.STG_PRODUCT_UPDATES), RUN) == expected
         catalog = listed(shop.read(t.DIM_PRODUCT), "product_key", "is_active", "isnull(updated_at)", "metadata")
         assert catalog == [(key, case[2], key in (3, 7), "{}") for key, case in cases.items()]
+    reused = frame(shop.spark, t.STG_PRODUCT_UPDATES, [{"ingest_seq": 0, "product_id": "P2"}])
+    with pytest.raises(ReusedNumber):
+        shop.run(update_products, reused, RUN)
 
 
 def test_new_members_get_keys_and_defaults_and_known_ones_stay(spark, warehouse_of):
     shop = warehouse_of(dim_location=[location(7)])
-    rows = [("l7 ", "Renamed"), ("L9", "Ninth"), ("L8", "Eighth"), ("l8", "Eighth")]
-    delivered = spark.createDataFrame(rows, "location_id string, location_name string")
-    assert [shop.run(add_members, t.DIM_LOCATION, delivered, RUN) for _ in range(2)] == [{"added": 2}, {"added": 0}]
+    rows = [("l7 ", "Renamed"), ("l9", None), ("L8", "Eighth"), ("L9", "Ninth"), ("l8", "Eighth")]
+    requests = [{"ingest_seq": seq, "location_id": row[0], "location_name": row[1]} for seq, row in enumerate(rows)]
+    delivered = frame(spark, t.STG_NEW_LOCATIONS, requests)
+    for expected in ({"added": 2, "declined": 3}, {"added": 0, "declined": 0}):
+        assert shop.run(add_members, t.DIM_LOCATION, delivered, RUN) == expected
     assert listed(shop.read(t.DIM_LOCATION), "location_key", "location_id", "location_name", "is_active") == [
         (7, "L7", "Store 7", None),
         (8, "L8", "Eighth", True),
         (9, "L9", "Ninth", True),
     ]
-    with pytest.raises(UnfitMembers):
-        shop.run(add_members, t.DIM_LOCATION, delivered.drop("location_name"), RUN)
+    declined = listed(shop.read(t.DECLINED_LOCATIONS), "ingest_seq", "reason")
+    assert declined == [(0, "Id is already known"), (1, "Required value is null"), (4, "Id is already known")]
 
 
 def test_the_last_valid_count_wins_and_loading_twice_changes_nothing(warehouse_of):

@@ -7,10 +7,12 @@ from starmart import Warehouse
 from starmart import schemas as t
 from starmart.crosscheck import cross_check_sql
 from starmart.loads import queries as loads
+from starmart.plans import runs
+from starmart.plans.queries import sql_names_follow_loads
 from starmart.plans.runs import close_day, refresh_all
 from starmart.reports import queries as reports
 from starmart.sources.warehouse import open_tables, sandbox
-from tests.building import RUN, contents
+from tests.building import RUN, contents, customer, listed, location, product, sale, staged_sale
 from tests.comparing import FREE_KEYS, assert_matches_sql
 
 
@@ -38,6 +40,19 @@ def stop_before_each_stage_takes_effect(monkeypatch, start):
     pytest.fail("The run repeats finished stages")
 
 
+def resumed_at_the_last_stage(counts):
+    return counts | {name: counts[name] | {"skipped": True} for name in list(counts)[:-1]}
+
+
+@pytest.fixture
+def deliveries(spark, folder_of):
+    """A warehouse, and two different deliveries of one day."""
+    shop = {"dim_customer": [customer(1)], "dim_product": [product(1)], "dim_location": [location(1)]}
+    first = folder_of(stg_sales_raw=[staged_sale(1, "N1")], **shop)
+    second = folder_of(stg_sales_raw=[staged_sale(2, "N2"), staged_sale(3, "N3")])
+    return sandbox(spark, first), open_tables(spark, first), open_tables(spark, second)
+
+
 @pytest.fixture(scope="module")
 def refreshed(spark, odd_folder):
     warehouse = sandbox(spark, odd_folder)
@@ -48,7 +63,8 @@ def test_a_close_that_stops_at_every_stage_ends_in_the_same_tables(spark, odd_fo
     smooth, bumpy = sandbox(spark, odd_folder), sandbox(spark, odd_folder)
     staged = smooth.read(t.STG_SALES)
     counts = close_day(smooth, staged, RUN)
-    assert stop_before_each_stage_takes_effect(monkeypatch, lambda: close_day(bumpy, staged, RUN)) == (counts, 3)
+    outcome = stop_before_each_stage_takes_effect(monkeypatch, lambda: close_day(bumpy, staged, RUN))
+    assert outcome == (resumed_at_the_last_stage(counts), 3)
     assert everything(bumpy) == everything(smooth)
     assert bumpy.read(t.ETL_LOG).count() == 1
 
@@ -56,17 +72,61 @@ def test_a_close_that_stops_at_every_stage_ends_in_the_same_tables(spark, odd_fo
 def test_a_refresh_that_stops_at_every_stage_ends_in_the_same_tables(spark, odd_folder, refreshed, monkeypatch):
     smooth, counts = refreshed
     bumpy, feeds = sandbox(spark, odd_folder), open_tables(spark, odd_folder)
-    assert stop_before_each_stage_takes_effect(monkeypatch, lambda: refresh_all(bumpy, feeds, RUN)) == (counts, 4)
+    outcome = stop_before_each_stage_takes_effect(monkeypatch, lambda: refresh_all(bumpy, feeds, RUN))
+    assert outcome == (resumed_at_the_last_stage(counts), 4)
     assert everything(bumpy) == everything(smooth)
 
 
 def test_refreshing_from_the_same_feeds_again_changes_no_dimension_or_fact(spark, odd_folder, refreshed):
     first, again = refreshed[0], sandbox(spark, refreshed[0].root)
-    refresh_all(again, open_tables(spark, odd_folder), RUN, run_id="again")
+    refresh_all(again, open_tables(spark, odd_folder), RUN)
     for table in (*t.STORED_TABLES, t.FACT_WEB_EVENTS, t.AGG_DAILY_SALES, t.QUARANTINED_SALES):
         assert contents(again.read(table)) == contents(first.read(table)), table.name
 
 
+def test_empty_feeds_leave_filled_tables_as_they_are(spark, empty_folder, refreshed):
+    first, again = refreshed[0], sandbox(spark, refreshed[0].root)
+    refresh_all(again, open_tables(spark, empty_folder), RUN)
+    for table in (*t.STORED_TABLES, t.FACT_WEB_EVENTS, t.AGG_DAILY_SALES):
+        assert contents(again.read(table)) == contents(first.read(table)), table.name
+
+
+def test_two_deliveries_of_one_day_both_land_through_a_refresh(deliveries):
+    warehouse, *feeds = deliveries
+    assert [refresh_all(warehouse, own, RUN)["facts"]["sales"]["inserted"] for own in feeds] == [1, 2]
+    assert listed(warehouse.read(t.DIM_CUSTOMER), "lifetime_value") == [(30,)]
+
+
+@pytest.mark.parametrize("run_id", [None, "evening"])
+def test_two_deliveries_of_one_day_both_land_through_a_close(deliveries, run_id):
+    warehouse, first, second = deliveries
+    staged = [feeds.read(t.STG_SALES) for feeds in (first, second, second)]
+    sales = [close_day(warehouse, lines, RUN, run_id=run_id)["sales"] for lines in staged]
+    again = (2, True) if run_id else (0, None)
+    assert [(load["inserted"], load.get("skipped")) for load in sales] == [(1, None), (2, None), again]
+    assert listed(warehouse.read(t.AGG_DAILY_SALES), "total_revenue") == [(30,)]
+
+
+def test_a_stopped_close_is_not_resumed_with_another_delivery(deliveries, monkeypatch):
+    warehouse, first, second = deliveries
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(runs, "refresh_stale_days", lambda tx: 1 / 0)
+        close_day(warehouse, first.read(t.STG_SALES), RUN)
+    close_day(warehouse, second.read(t.STG_SALES), RUN)
+    assert listed(warehouse.read(t.DIM_CUSTOMER), "lifetime_value") == [(30,)]
+
+
+def test_sql_users_see_each_of_a_days_loads(spark, folder_of):
+    folder = folder_of(
+        dim_customer=[customer(1)],
+        dim_product=[product(1)],
+        dim_location=[location(1)],
+        fact_sales=[sale(1, date_key=20250115), sale(2, date_key=0)],
+        stg_sales_raw=[staged_sale(1, "B", order_date="2025-05-01"), staged_sale(2, "A", order_date="2025-04-30")],
+    )
+    assert listed(sql_names_follow_loads(spark, folder)) == [(0, 2, 10, 0), (1, 3, 20, 0), (2, 4, 30, 1)]
+
+
 def test_new_sales_belong_to_the_versions_that_the_same_refresh_opened(refreshed):
     warehouse, counts = refreshed
     new = warehouse.read(t.FACT_SALES).where(F.col("created_at") == RUN.now)

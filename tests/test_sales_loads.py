@@ -77,6 +77,8 @@ def test_invalid_lines_are_quarantined_once_and_unmatched_ones_passed_over(shop)
         (3, "Required value is null"),
         (4, "Value does not fit"),
     ]
+    load(shop, staged_sale(1, "Other", quantity=0))
+    assert listed(shop.read(t.QUARANTINED_SALES).where("ingest_seq = 1"), "transaction_id") == [("A",), ("Other",)]
 
 
 def test_a_strict_load_names_the_broken_rule_and_leaves_no_trace(shop):
@@ -99,7 +101,7 @@ def test_facts_do_not_stand_without_their_log_row(shop, monkeypatch):
     assert shop.read(t.QUARANTINED_SALES).isEmpty()
 
 
-def test_only_the_files_with_a_corrected_line_are_rewritten(shop):
+def test_only_the_folders_with_a_corrected_line_are_rewritten(shop):
     shop.run(compact, [t.FACT_SALES])
     before = set(shop.read(t.FACT_SALES).inputFiles())
     load(shop, staged_sale(1, "T7"), staged_sale(2, "A", order_date="2025-02-11"))

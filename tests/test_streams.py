@@ -9,7 +9,7 @@ from starmart import schemas as t
 from starmart.session import concurrently
 from starmart.sources.warehouse import sandbox
 from starmart.streaming import ingest
-from tests.building import RUN, as_arrow, contents, event, listed, location, product, stock_count
+from tests.building import RUN, as_arrow, contents, event, listed, location, product, sale, stock_count
 from tests.comparing import FREE_KEYS
 
 KEPT_TABLES = {
@@ -62,13 +62,28 @@ def test_batches_restarts_and_replays_change_nothing(spark, odd_folder, tmp_path
     post.take_in()
 
     assert (post.progress / "commits" / "1").exists()
-    assert post.warehouse.version == 1 + 3
+    assert post.warehouse.version == 1 + 3 + (stream is ingest.DAILY_AGGREGATES)
     assert post.warehouse.read(t.ETL_LOG).count() == (3 if stream.feed is t.STG_SALES else 0)
     for table in KEPT_TABLES[name]:
         expected = contents(at_once.read(table).drop(*FREE_KEYS))
         assert expected and contents(post.warehouse.read(table).drop(*FREE_KEYS)) == expected, table.name
 
 
+def test_the_aggregate_covers_the_stored_sales_even_if_nothing_arrives(warehouse_of, tmp_path):
+    post = Post(ingest.DAILY_AGGREGATES, warehouse_of(fact_sales=[sale(1), sale(2, product_key=2)]), tmp_path)
+    post.take_in()
+    assert post.warehouse.read(t.AGG_DAILY_SALES).count() == 2
+
+
+@pytest.mark.parametrize("name", ingest.STREAMS)
+def test_an_empty_delivery_leaves_filled_tables_as_they_are(spark, odd_folder, tmp_path, name):
+    post = Post(ingest.STREAMS[name], sandbox(spark, odd_folder), tmp_path)
+    before = list(map(contents, post.warehouse.tables().read_all(*t.STORED_TABLES)))
+    post.deliver(as_arrow(post.stream.feed, []))
+    post.take_in()
+    assert list(map(contents, post.warehouse.tables().read_all(*t.STORED_TABLES))) == before
+
+
 def test_streams_of_one_application_share_a_warehouse(spark, odd_folder, tmp_path):
     warehouse, posts = sandbox(spark, odd_folder), []
     for name in ("web-traffic", "stock-status"):

@@ -1,6 +1,5 @@
 """Publishing whole jobs, layouts, scratch space and the catalog."""
 
-import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from starmart import Step, Warehouse, open_tables
-from starmart.loads.install import compact, install
+from starmart.loads.install import compact, install, install_on_trial
+from starmart.reports import views
 from starmart.schemas import AUDIT_LOG, DIM_CUSTOMER, FACT_SALES
 from starmart.session import concurrently
 from starmart.sources import catalog, scratch
 from starmart.sources.warehouse import ConcurrentChange
-from tests.building import contents, customer, frame, listed, sale, snapshot
+from tests.building import RUN, contents, customer, frame, listed, sale, snapshot
 
 
 def add_sale(tx, key, **values):
@@ -43,24 +43,19 @@ def test_a_job_that_stops_changes_no_table(spark, tmp_path):
     assert len(reopened.unused_folders()) == 2
 
 
-def test_earlier_versions_stay_readable(spark, tmp_path):
+def test_a_reader_keeps_the_state_that_it_opened(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    for key in (1, 2):
-        warehouse.run(add_sale, key)
-    assert [warehouse.tables(version).read(FACT_SALES).count() for version in (0, 1, 2)] == [0, 1, 2]
-
-
-def test_a_copy_reads_its_own_files(spark, tmp_path):
-    Warehouse(spark, str(tmp_path / "original")).run(add_sale, 1)
-    copy = shutil.copytree(tmp_path / "original", tmp_path / "copy")
-    (file,) = Warehouse(spark, str(copy)).read(FACT_SALES).inputFiles()
-    assert local(file).is_relative_to(copy)
+    warehouse.run(add_sale, 1)
+    opened = warehouse.tables()
+    warehouse.run(add_sale, 2)
+    assert [tables.read(FACT_SALES).count() for tables in (opened, warehouse.tables())] == [1, 2]
 
 
 def test_a_step_runs_once_per_execution(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     for key, execution in enumerate(["monday", "monday", "tuesday"]):
-        assert warehouse.run(add_sale, key, step=Step("daily", execution)) == {"rows": 1}
+        counts = warehouse.run(add_sale, key, step=Step("daily", execution))
+        assert counts == ({"rows": 1, "skipped": True} if key == 1 else {"rows": 1})
     assert listed(warehouse.read(FACT_SALES), "sales_key") == [(0,), (2,)]
 
 
@@ -107,12 +102,13 @@ def test_compacting_merges_files_and_removes_none(spark, tmp_path):
     assert [local(folder).is_dir() for folder in warehouse.unused_folders()] == [True] * 3
 
 
-def test_generated_keys_never_repeat(spark, tmp_path):
+def test_generated_keys_never_repeat_and_leave_small_gaps(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     records = frame(spark, AUDIT_LOG, [{"table_name": "t", "operation": "INSERT"}] * 20).repartition(4)
     for _ in range(2):
         warehouse.run(lambda tx: tx.append_with_new_keys(AUDIT_LOG, records))
     assert warehouse.read(AUDIT_LOG).select("audit_id").dropna().distinct().count() == 40
+    assert warehouse.tables().last_key(AUDIT_LOG) <= 40 * max(8, spark.sparkContext.defaultParallelism)
 
 
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_job(spark):
@@ -123,6 +119,18 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_job(spark):
     assert not file.exists()
 
 
+def test_only_the_outcome_of_several_steps_is_kept(spark):
+    files = []
+
+    def steps():
+        first = scratch.save(spark.range(3)).rows
+        files.extend(first.inputFiles())
+        return first.where("id > 0")
+
+    assert scratch.save_outcome(spark, steps).rows.count() == 2
+    assert files and not any(local(file).exists() for file in files)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -137,7 +145,6 @@ def test_installed_tables_answer_sql_and_installing_again_replaces_them(spark, f
     assert listed(spark.table("shop.fact_inventory"), "quantity_available", "inventory_value") == [(5, 10.5)]
 
     warehouse.run(add_sale, 2, date_key=20250501)
-    catalog.register_tables(warehouse, "shop")
     assert listed(spark.sql("SELECT sales_key FROM shop.fact_sales WHERE year_month = 202505")) == [(2,)]
 
     install(spark, str(tmp_path), source, "shop")
@@ -146,9 +153,31 @@ def test_installed_tables_answer_sql_and_installing_again_replaces_them(spark, f
     assert spark.table("shop.fact_sales").isEmpty()
 
 
+def test_tables_views_and_the_trend_function_follow_every_job(spark, folder_of, tmp_path):
+    source = open_tables(spark, folder_of(fact_sales=[sale(1, date_key=20250115)]))
+    warehouse = install(spark, str(tmp_path), source, "live")
+    views.register_all(warehouse.tables(), RUN.today)
+    counts = (f"(SELECT count(*) FROM {name})" for name in ("live.fact_sales", "fact_sales", "vw_monthly_sales_trend"))
+    question = f"SELECT {', '.join(counts)}, fn_sales_trend(1, 3)"
+    assert tuple(spark.sql(question).first()) == (1, 1, 1, "DECLINING")
+    for key, trend in ((2, "STABLE"), (3, "GROWING"), (4, "GROWING")):
+        Warehouse(spark.newSession(), warehouse.root).run(add_sale, key)
+        assert tuple(spark.sql(question).first()) == (key, key, 2, trend)
+    assert spark.sql("SHOW TABLES IN live_files LIKE 'fact_sales__*'").count() == 2
+
+    install(spark, str(tmp_path / "other"), namespace="live")
+    warehouse.run(add_sale, 5)
+    assert spark.table("live.fact_sales").isEmpty()
+
+
+def test_a_trial_install_takes_the_place_of_the_one_before(spark, empty_folder):
+    roots = [install_on_trial(spark, open_tables(spark, empty_folder)).root for _ in range(2)]
+    assert [local(root).exists() for root in roots] == [False, True]
+
+
 def test_a_managed_table_of_the_same_name_is_never_dropped(spark, tmp_path):
     spark.sql(f"CREATE NAMESPACE occupied LOCATION '{tmp_path}/occupied'")
     spark.range(3).write.saveAsTable("occupied.dim_date")
-    with pytest.raises(ValueError, match="no external table"):
+    with pytest.raises(ValueError, match="no view"):
         install(spark, str(tmp_path / "warehouse"), namespace="occupied")
     assert spark.table("occupied.dim_date").count() == 3
