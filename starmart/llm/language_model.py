@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import bloom
@@ -25,10 +25,14 @@ from starmart.llm.arrays import SPREAD, Ragged, run_starts, scramble, whole_grou
 from starmart.llm.corpus import MEGABYTE, text_bytes
 from starmart.llm.words import hash_words, lower_case
 from starmart.operators.joins import skew_join
+from starmart.session import preferring
 from starmart.sources import scratch
 
 _CHUNK_BYTES = 2 * MEGABYTE
 
+# Every Python worker holds the filter, so the batches on their way to and from it are kept small.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_CHUNK_BYTES)}
+
 # Keys of single tokens are odd and those of longer n-grams even.
 _ODD = np.uint64(1)
 _END = SPREAD
@@ -76,7 +80,7 @@ def train_language_model(
     counted = texts.mapInArrow(partial(_count, order, segment_count), "segment long, keys binary, counts binary")
     together = counted.repartition("segment").sortWithinPartitions("segment")
     built = together.mapInArrow(partial(_build_segments, bits_per_entry), _SEGMENTS)
-    saved = scratch.save_outcome(
+    saved = _save_outcome(
         docs.sparkSession,
         lambda: built,
         filter_bytes=F.sum(F.length("blocks")),
@@ -117,7 +121,7 @@ def score_texts(
         rows = by_filter(texts, model, lambda batch, levels_of: score(common.value, batch, levels_of), schema)
         return rows.withColumn("row", F.monotonically_increasing_id())
 
-    rows = scratch.save_outcome(docs.sparkSession, scored).rows
+    rows = _save_outcome(docs.sparkSession, scored).rows
     # Only the words that were too rare for the broadcast look their exact count up in a join.
     rare = skew_join(rows.select("row", F.explode("rare").alias("word")), model.word_counts(), "word").groupBy("row")
     above_unseen = F.log10(F.col("count") / _PSEUDO_COUNT + 1)
@@ -137,6 +141,11 @@ def score_texts(
     )
 
 
+def _save_outcome(spark: SparkSession, steps: Callable[[], DataFrame], **figures: Column) -> scratch.Saved:
+    with preferring(spark, _SMALL_BATCHES):
+        return scratch.save_outcome(spark, steps, **figures)
+
+
 def _rows_and_bytes(texts: DataFrame) -> tuple[int, int]:
     rows, size = texts.agg(F.count("*"), F.sum(F.length("data") + 8)).first()
     return rows, size or 0
@@ -249,7 +258,7 @@ def _probing_a_broadcast(texts: DataFrame, model: LanguageModel, score: Callable
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, _ in Ragged.from_arrow(batch["data"]).chunks(_CHUNK_BYTES // 2):
+            for rows, _ in Ragged.from_arrow(batch["data"]).chunks(_CHUNK_BYTES):
                 yield score(batch[rows], partial(bloom.probe, Ragged(*shared.value)))
 
     return texts.mapInArrow(scored, schema)
