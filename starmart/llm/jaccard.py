@@ -114,10 +114,6 @@ class JaccardJoin:
         part, whole = self._exact_threshold.as_integer_ratio()
         return F.expr(f"size * {whole - part} div {whole}")
 
-    def _shingles(self, texts: Ragged) -> Ragged:
-        shingles = hash_shingles(hash_words(lower_case(texts)), self.width)
-        return shingles.holding(shingles.values.view(np.int64)).where(occurrences(shingles)[0])
-
     def _classes(self, docs: DataFrame) -> DataFrame:
         """Per distinct text, its ``size`` and the ``first`` document of its group."""
 
@@ -136,10 +132,7 @@ class JaccardJoin:
     def _survey(self, docs: DataFrame) -> DataFrame:
         """Per distinct text, its ``size``, its ``first`` document and whether it ``may_link`` with another text."""
         highest = min(int((1 - self._exact_threshold) * _SLICE_MARGIN * 2**64) - 2**63, 2**63 - 1)
-
-        def sliced(texts: Ragged) -> Columns:
-            shingles = self._shingles(texts)
-            return {"size": shingles.lengths, "slice": shingles.where(shingles.values <= highest).to_lists()}
+        sliced = partial(_size_and_slice, self.width, highest)
 
         def surveyed() -> DataFrame:
             rows = docs.select("doc_id", text_digest().alias("digest"), "text")
@@ -164,9 +157,7 @@ class JaccardJoin:
         def shingled() -> DataFrame:
             rows = docs.select(text_digest().alias("digest"), whole_text().alias("text"))
             rows = narrow_to(rows, wanted, "digest", wanted.count()).dropDuplicates(["digest"]).join(wanted, "digest")
-            rows = with_computed(
-                rows, text_bytes(), lambda chunk: {"shingles": self._shingles(chunk).to_lists()}, "shingles array<long>"
-            )
+            rows = with_computed(rows, text_bytes(), partial(_whole_sets, self.width), "shingles array<long>")
             return rows.select(F.monotonically_increasing_id().alias("id"), "digest", "size", "shingles")
 
         sets = scratch.save_outcome(spark, shingled).rows
@@ -235,6 +226,20 @@ class JaccardJoin:
         return together.mapInArrow(partial(kernel, self._exact_threshold, self.orders), schema)
 
 
+def _shingle_sets(width: int, texts: Ragged) -> Ragged:
+    shingles = hash_shingles(hash_words(lower_case(texts)), width)
+    return shingles.holding(shingles.values.view(np.int64)).where(occurrences(shingles)[0])
+
+
+def _size_and_slice(width: int, highest: int, texts: Ragged) -> Columns:
+    sets = _shingle_sets(width, texts)
+    return {"size": sets.lengths, "slice": sets.where(sets.values <= highest).to_lists()}
+
+
+def _whole_sets(width: int, texts: Ragged) -> Columns:
+    return {"shingles": _shingle_sets(width, texts).to_lists()}
+
+
 def _lowest_id_first(*tie_breakers: str) -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *tie_breakers)
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SYLLABLES = "ka lo mi ne su ta ri po ve da ñu ço é ба 語 an er in".split()
 
-ODD_TEXTS = [None, None, "", " \t\r\n", "one", "One  two", "one two\x0bTHREE", "\x00", "é語😀 İK x", "ab " * 400, "z" * 700]
+ODD_TEXTS = [None, None, "", " \t\r\n", "one", "One  two", "one two\x0bTHREE", "\x00", "é語😀 İK x"]
+ODD_TEXTS += ["ab " * 400, "z" * 700]
 
 
 def prose(seed: int, words: int) -> str:

@@ -60,7 +60,7 @@ def test_trees_learn_and_keep_their_directions_against_the_data():
 def test_quality_on_held_out_documents(spark, data_dir):
     docs, labels = (read_table(spark, str(data_dir / "sf0.1"), name) for name in ("documents", "labels"))
     judged = judge_quality(docs, train_quality_model(docs, labels.where("doc_id % 3 > 0")))
-    rows = judged.join(labels, "doc_id").where("doc_id % 3 = 0 AND NOT base_failed").select("kept", "quality").toPandas()
+    rows = judged.join(labels, "doc_id").where("doc_id % 3 = 0 AND NOT base_failed").drop("text").toPandas()
     assert rows.kept[rows.quality == 1].mean() > 0.99 and rows.kept[rows.quality == 0].mean() < 0.03
 
 

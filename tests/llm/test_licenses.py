@@ -27,7 +27,8 @@ NOTICES = {
 
 
 def test_base_phrases_equal_brute_force(spark):
-    tricky = ["MIT_license mit\n\nLICENSE", "permit license", "mit licenses", "émit license", "MİT license", "mit mit license"]
+    tricky = ["MIT_license mit\n\nLICENSE", "permit license", "mit licenses", "émit license", "MİT license"]
+    tricky += ["mit mit license"]
     texts = [*NOTICES, *ODD_TEXTS, *tricky, f"{prose(1, 100_000)} apache license", "MIT License, " * 30_000]
     assert by_id(scan_licenses(docs_of(spark, texts)), *BASE) == list(map(brute_force.base_licenses, texts))
 

@@ -1,8 +1,12 @@
 """Every operator and every pipeline stage on empty tables, odd ids, repeated rows and clashing columns."""
 
+import pickle
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -26,6 +30,13 @@ CLASHING = (
 
 ROWS = [(1, prose(1, 90)), (1, prose(1, 90)), (1, prose(2, 90)), (None, prose(3, 90)), (None, None), (-5, "")]
 
+LOAD_ALL = """
+import pickle, sys, pyspark.core.broadcast
+pyspark.core.broadcast._from_id = int
+sys.modules["starmart"] = None
+list(map(pickle.loads, pickle.load(sys.stdin.buffer)))
+"""
+
 
 def labels_for(docs):
     return docs.selectExpr("doc_id", "int(doc_id > 0) AS quality", "int(doc_id > 0) AS toxic", "text")
@@ -50,6 +61,21 @@ def odd_docs(spark):
     return docs_of(spark, texts, ids).select("*", *(F.lit("mine").alias(name) for name in CLASHING))
 
 
+@pytest.fixture
+def executors_without_the_package(monkeypatch):
+    """Afterwards, load all code that the test sent to executors in a process that cannot import this library."""
+    sent, dumps = [], CloudPickleSerializer.dumps
+
+    def recording(serializer, value):
+        sent.append(dumps(serializer, value))
+        return sent[-1]
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", recording)
+    yield
+    subprocess.run([sys.executable, "-c", LOAD_ALL], input=pickle.dumps(sent), check=True)
+
+
+@pytest.mark.usefixtures("executors_without_the_package")
 @pytest.mark.parametrize("name", OPERATORS)
 def test_an_operator_keeps_every_row_and_the_columns_that_it_does_not_add(spark, name):
     empty = OPERATORS[name](docs_of(spark, []))
