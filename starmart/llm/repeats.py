@@ -121,7 +121,7 @@ def _shared_pieces(texts: DataFrame, width: int, reach: int) -> DataFrame:
 def _shared_runs(texts: DataFrame, width: int, reach: int) -> DataFrame:
     """Per text, its runs of windows whose anchor is found more than once."""
     schema = "digest binary, first int, windows int, anchor long, recurs boolean"
-    runs = scratch.save(texts.select("digest", "data").mapInArrow(partial(_anchor_runs, width, reach), schema)).rows
+    runs = scratch.save(texts.mapInArrow(partial(_anchor_runs, width, reach), schema)).rows
     sightings = runs.groupBy("anchor").agg(F.sum(F.col("recurs").cast("int") + 1).alias("sightings"))
     shared = skew_join(runs, sightings.where("sightings > 1").select("anchor"), "anchor", "left_semi")
     listed = F.sort_array(F.collect_set(F.struct("first", "windows", "anchor")))
@@ -156,6 +156,7 @@ def _anchor_runs(width: int, reach: int, batches: Iterator[pa.RecordBatch]) -> I
     """Each text's runs of windows with one anchor. They depend on nothing but the text, so copies agree."""
     for batch in batches:
         texts = Ragged.from_arrow(batch["data"])
+        has_copies = batch["copies"].to_numpy() > 1
         rows, firsts, counts = _cut_ranges(np.maximum(texts.lengths - width + 1, 0), _HASHED_WINDOWS)
         starts = texts.starts[rows] + firsts
         for parts in np.split(np.arange(len(rows)), np.flatnonzero(run_starts(starts // _HASHED_WINDOWS)))[1:]:
@@ -176,7 +177,7 @@ def _anchor_runs(width: int, reach: int, batches: Iterator[pa.RecordBatch]) -> I
                     "first": (inside.values[places] + low - texts.offsets[owners]).astype(np.int32),
                     "windows": windows.astype(np.int32),
                     "anchor": scramble(anchors[places]).view(np.int64),
-                    "recurs": np.logical_or.reduceat(recurs[inside.values], places),
+                    "recurs": np.logical_or.reduceat(recurs[inside.values], places) | has_copies[owners],
                 }
             )
 

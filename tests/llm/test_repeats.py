@@ -38,7 +38,7 @@ def test_removal_equals_brute_force(spark, min_bytes):
 
 
 def test_splitting_crowded_anchors_loses_nothing(spark, as_if_huge):
-    texts = mixed_corpus()
+    texts = [*mixed_corpus(), *mixed_corpus()[::3]]
     found = remove_repeats(docs_of(spark, texts), 200, pieces_per_anchor=2)
     assert by_id(found, "repeats", "kept_bytes") == brute_force.repeats(texts, 200)
 
