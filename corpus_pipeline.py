@@ -21,9 +21,12 @@ from starmart.llm.toxicity import drop_toxic, train_toxicity_model
 from starmart.llm.vocabulary import load_vocabulary
 from starmart.sources import scratch
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents, and drop all that score as toxic. Without labels, all stay."""
+    _keep_batches_small(spark)
     return drop_toxic(docs, train_toxicity_model(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -50,6 +53,12 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Python workers live through all stages and hold on to their largest batch. A session's own limit stays."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "6m")
+
+
 STAGES = [
     ("toxicity", drop_toxic_documents),
     ("ngram_jaccard_join", drop_near_duplicates),
