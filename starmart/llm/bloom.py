@@ -4,7 +4,9 @@ A count is rounded to a level on a logarithmic scale, and its key is inserted on
 to that. A lookup probes level after level until the filter says no. It can err only upwards.
 
 The filter is cut into segments by key, so that tasks can build them apart, each sized to its own
-keys. All bits of an entry lie in one 64-bit block, so a probe costs one memory access.
+keys. The upper half of a key picks the segment and the lower half, its fingerprint, the entries there,
+so only four bytes need to be sent to a segment. All bits of an entry lie in one 64-bit block, so a
+probe costs one memory access.
 """
 
 from __future__ import annotations
@@ -30,6 +32,11 @@ def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
     return _scaled(keys, np.uint64(segments))
 
 
+def fingerprints(keys: np.ndarray) -> np.ndarray:
+    """All that a segment needs of its keys. Among a million keys, a clash is far rarer than a false yes."""
+    return keys.astype(np.uint32)
+
+
 def build_segment(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> np.ndarray:
     levels = np.searchsorted(_FLOORS, counts, "right")
     blocks = np.zeros(int(levels.sum()) * bits_per_entry // 64 + 1, np.uint64)
@@ -40,7 +47,7 @@ def build_segment(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) ->
 
 
 def probe(segments: Ragged, keys: np.ndarray) -> np.ndarray:
-    """The level of each key; 0 if it is not in the filter. Keys of one segment may be given that segment alone."""
+    """The level of each key; 0 if it is not in the filter. A single segment also answers to fingerprints."""
     levels = np.zeros(len(keys), np.uint8)
     own = segment_of(keys, len(segments))
     asked, starts, sizes = np.arange(len(keys)), segments.offsets[own], segments.lengths.astype(np.uint64)[own]
@@ -56,7 +63,7 @@ def probe(segments: Ragged, keys: np.ndarray) -> np.ndarray:
 
 def _entries(keys: np.ndarray, level: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The block and the bits of each key's entry for one level."""
-    hashes = scramble(keys + np.uint64(level))
+    hashes = scramble(keys << _HALF | np.uint64(level))
     bits = np.zeros(len(keys), np.uint64)
     for n in range(_BITS_SET):
         bits |= np.uint64(1) << (hashes >> np.uint64(6 * n) & np.uint64(63))

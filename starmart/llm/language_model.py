@@ -2,7 +2,8 @@
 
 Tokens are a text's words, with A to Z in lower case, and then one end mark. Every n-gram of every
 training text is counted: tasks add up their own chunk, so a frequent word is no hot key, and send
-packed counts to the filter's segments. N-grams and words are told apart by 63-bit hashes.
+packed counts to the filter's segments. Words are told apart by 63-bit hashes, and longer n-grams by
+their segment and their fingerprint in it.
 
 A filter of measured, bounded size is broadcast, and scoring then shuffles no text. A larger one
 stays where it is, and the distinct n-grams of bundles of texts are sent to it. The scores are the same.
@@ -37,10 +38,12 @@ _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_CHUNK_BYTES
 _ODD = np.uint64(1)
 _END = SPREAD
 _START = ~SPREAD
+_HALF = np.uint64(32)
 
 # What the unigram probabilities add to every count.
 _PSEUDO_COUNT = 0.5
 
+_COUNTED = "segment long, fingerprints binary, upper_halves binary, counts binary"
 _SEGMENTS = "segment long, blocks binary, words array<long>, counts array<long>"
 _SCORES = "n_tokens long, score double, n_common long, common_score double, rare array<long>"
 
@@ -77,7 +80,7 @@ def train_language_model(
     texts = docs.select(text_bytes().alias("data"))
     rows, size = _rows_and_bytes(texts)
     segment_count = size * max(order - 1, 1) // text_per_segment + 1
-    counted = texts.mapInArrow(partial(_count, order, segment_count), "segment long, keys binary, counts binary")
+    counted = texts.mapInArrow(partial(_count, order, segment_count), _COUNTED)
     together = counted.repartition("segment").sortWithinPartitions("segment")
     built = together.mapInArrow(partial(_build_segments, bits_per_entry), _SEGMENTS)
     saved = _save_outcome(
@@ -180,16 +183,25 @@ def _count(order: int, segment_count: int, batches: Iterator[pa.RecordBatch]) ->
         for _, texts in Ragged.from_arrow(batch["data"]).chunks(_CHUNK_BYTES):
             keys, counts = np.unique(_gram_keys(texts, order)[1], return_counts=True)
             segments, packed = _per_segment(keys, segment_count)
-            packed_counts = packed.holding(counts.astype(np.uint32)).to_binary()
-            yield pa.record_batch({"segment": segments, "keys": packed.to_binary(), "counts": packed_counts})
+            # Words also get exact counts, so they alone are sent with the rest of their keys.
+            words = packed.where(keys & _ODD)
+            yield pa.record_batch(
+                {
+                    "segment": segments,
+                    "fingerprints": packed.holding(bloom.fingerprints(keys)).to_binary(),
+                    "upper_halves": words.holding((words.values >> _HALF).astype(np.uint32)).to_binary(),
+                    "counts": packed.holding(counts.astype(np.uint32)).to_binary(),
+                }
+            )
 
 
 def _build_segments(bits_per_entry: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (_build(parts, bits_per_entry) for parts in whole_groups(batches, "segment", "keys", size=1))
+    return (_build(parts, bits_per_entry) for parts in whole_groups(batches, "segment", "counts", size=1))
 
 
 def _build(parts: pa.RecordBatch, bits_per_entry: int) -> pa.RecordBatch:
-    keys = Ragged.from_arrow(parts["keys"], np.uint64).values
+    keys = Ragged.from_arrow(parts["fingerprints"], np.uint32).values.astype(np.uint64)
+    keys[np.flatnonzero(keys & _ODD)] |= Ragged.from_arrow(parts["upper_halves"], np.uint32).values << _HALF
     order = np.argsort(keys)
     firsts = np.flatnonzero(run_starts(keys[order]))
     counts = np.add.reduceat(Ragged.from_arrow(parts["counts"], np.uint32).values[order], firsts, dtype=np.int64)
@@ -287,19 +299,20 @@ def _probing_in_place(texts: DataFrame, model: LanguageModel, score: Callable, s
         keys = np.sort(_gram_keys(Ragged.from_arrow(rows["data"]), order)[1], axis=None)
         segments, packed = _per_segment(keys[run_starts(keys)], segment_count)
         asking = pa.repeat(rows["bundle"][0], len(segments))
-        return pa.table({"bundle": asking, "segment": segments, "keys": packed.to_binary()})
+        fingerprints = packed.holding(bloom.fingerprints(packed.values)).to_binary()
+        return pa.table({"bundle": asking, "segment": segments, "fingerprints": fingerprints})
 
     def answer(asked: pa.Table, segment: pa.Table) -> pa.Table:
         blocks = Ragged.from_arrow(segment["blocks"] if len(segment) else pa.array([bytes(8)]), np.uint64)
-        keys = Ragged.from_arrow(asked["keys"], np.uint64)
-        levels = keys.holding(bloom.probe(blocks, keys.values)).to_binary()
+        fingerprints = Ragged.from_arrow(asked["fingerprints"], np.uint32)
+        levels = fingerprints.holding(bloom.probe(blocks, fingerprints.values)).to_binary()
         return asked.select(["bundle", "segment"]).append_column("levels", levels)
 
     def scored(rows: pa.Table, answers: pa.Table) -> pa.Table:
         levels = Ragged.from_arrow(answers.sort_by("segment")["levels"]).values
         return pa.table(score(pa.concat_batches(rows.to_batches()), lambda keys: levels))
 
-    asked = bundles.applyInArrow(ask, "bundle long, segment long, keys binary")
+    asked = bundles.applyInArrow(ask, "bundle long, segment long, fingerprints binary")
     asked = asked.withColumn("replica", F.col("bundle") % replicas).groupBy("segment", "replica")
     held = model.segments.selectExpr("segment", "blocks", f"explode(sequence(0L, {replicas - 1})) AS replica")
     answers = asked.cogroup(held.groupBy("segment", "replica"))

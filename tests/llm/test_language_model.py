@@ -53,6 +53,16 @@ def test_the_filter_errs_rarely_and_only_upwards():
     assert (bloom.probe(segments, strangers) > 0).mean() < 0.03
 
 
+def test_a_segment_answers_fingerprints_as_the_whole_filter_answers_keys():
+    generator = np.random.default_rng(1)
+    keys, counts = np.sort(generator.integers(0, 2**64, 5000, np.uint64)), generator.zipf(2.0, 5000) - 1
+    owned = [bloom.segment_of(keys, 3) == segment for segment in range(3)]
+    parts = [bloom.build_segment(keys[own & (counts > 0)], counts[own & (counts > 0)], 10) for own in owned]
+    levels = bloom.probe(Ragged.of(np.concatenate(parts), list(map(len, parts))), keys)
+    for own, blocks in zip(owned, parts, strict=True):
+        assert list(bloom.probe(Ragged.of(blocks, [len(blocks)]), bloom.fingerprints(keys[own]))) == list(levels[own])
+
+
 @pytest.mark.parametrize("order", [1, 3])
 def test_scores_equal_brute_force_when_the_filter_is_roomy(spark, order):
     training = mixed_corpus()
