@@ -24,7 +24,10 @@ from starmart.operators.joins import broadcast_if_small, skew_join
 from starmart.operators.ordered import number_rows
 from starmart.sources import scratch
 
-_LOTS_PER_SHARD = 64
+# Few shards get many lots each, to keep a cluster busy. Beyond ``_AMPLE_LOTS`` in all, a shard gets
+# only as many as its balance needs, since every parcel is weighed against every shard.
+_FEWEST_LOTS_PER_SHARD, _MOST_LOTS_PER_SHARD = 4, 64
+_AMPLE_LOTS = 4096
 _PARCELS_PER_LOT = 16
 
 # A group of up to this many copies is never split, however much of a small corpus it is.
@@ -109,9 +112,10 @@ def _parts(groups: DataFrame, shard_bytes: int) -> DataFrame:
 
 
 def _pack_parcels(parts: DataFrame, shards: int, capacity: np.ndarray) -> DataFrame:
-    dealt = parts.withColumn("lot", F.pmod(F.xxhash64("digest", "part"), F.lit(shards * _LOTS_PER_SHARD)))
+    lots_per_shard = min(max(_AMPLE_LOTS // shards, _FEWEST_LOTS_PER_SHARD), _MOST_LOTS_PER_SHARD)
+    dealt = parts.withColumn("lot", F.pmod(F.xxhash64("digest", "part"), F.lit(shards * lots_per_shard)))
     in_order = dealt.repartition("lot").sortWithinPartitions("lot", F.desc("bytes"), "digest", "part")
-    pack = partial(_pack_lots, capacity / (_LOTS_PER_SHARD * _PARCELS_PER_LOT))
+    pack = partial(_pack_lots, capacity / (lots_per_shard * _PARCELS_PER_LOT))
     columns = ", ".join(f"{name} {data_type}" for name, data_type in in_order.dtypes)
     return in_order.mapInArrow(pack, f"{columns}, parcel long, offset long")
 

@@ -55,3 +55,12 @@ def test_the_query_on_the_sample(spark, data_dir):
     assert list(zip(rows["size"], rows.text_crc32, strict=True)) == [(len(e) + 1, zlib.crc32(e)) for e in encoded]
     assert_gapless(rows)
     assert set(rows.shard) == set(range(16)) and imbalance(rows, "size") < 0.01
+
+
+def test_a_thousand_shards_are_even_beside_a_hot_group(spark):
+    text = "if(id % 3 = 0, repeat('same ', 20), concat(id, repeat(' word', int(10 + id % 23)))) AS text"
+    assigned = assign_shards(spark.range(200_000).selectExpr("id AS doc_id", text), 1000)
+    shards = assigned.select("shard", "size", "slot").toPandas().groupby("shard")
+    sizes = shards["size"].sum()
+    assert len(sizes) == 1000 and sizes.max() < 1.05 * sizes.min()
+    assert (shards.slot.nunique() == shards.size()).all() and (shards.slot.max() + 1 == shards.size()).all()
