@@ -30,9 +30,6 @@ FEATURES = {
     "silent_share": "min(age) / max(age)",
 }
 
-# Learning from two periods keeps the season of either from setting the level of all probabilities.
-_TRAINING_PERIODS = 2
-
 # Just enough shrinkage to keep the fit finite when few customers are perfectly separable.
 _RIDGE = 1e-3
 
@@ -49,9 +46,15 @@ class RepurchaseModel(StoredModel):
     weights: dict[str, float]
 
     @classmethod
-    def fit(cls, purchases: DataFrame, cutoff: date, months: int) -> RepurchaseModel:
-        """Learn from the purchases before ``cutoff``. Without both outcomes, all get the base rate."""
-        earlier = [shift_months(cutoff, -months * back) for back in range(1, _TRAINING_PERIODS + 1)]
+    def fit(cls, purchases: DataFrame, cutoff: date, months: int, periods: int = 2) -> RepurchaseModel:
+        """Learn from the purchases before ``cutoff``. Without both outcomes, all get the base rate.
+
+        Every earlier buyer is one example for each of the last ``periods`` spans of ``months``. More than
+        one span keeps a single season from setting the level of all probabilities.
+        """
+        if periods < 1:
+            raise ValueError("At least one period is needed to learn from")
+        earlier = [shift_months(cutoff, -months * back) for back in range(1, periods + 1)]
         examples = scratch.save(
             _snapshots(purchases.where(F.col("date") < cutoff), earlier, months), buyers=F.count_if("bought")
         )

@@ -77,6 +77,12 @@ def test_repurchase_copes_with_customers_that_no_feature_tells_apart(spark, fold
     assert listed(queries.customer_repurchase_model(spark, folder), "round(probability, 3)") == [(0.5,), (0.5,)]
 
 
+@pytest.mark.parametrize(("periods", "odds"), [(1, 1 / 2), (3, 1 / 4)])
+def test_each_training_period_adds_one_example_per_buyer(spark, periods, odds):
+    purchases = spark.createDataFrame([("C1", date(2023, 1, 1))], "customer_id string, date date")
+    assert RepurchaseModel.fit(purchases, date(2025, 3, 1), 3, periods).intercept == pytest.approx(np.log(odds))
+
+
 def test_saved_models_are_loaded_as_they_were(warehouse_of):
     warehouse = warehouse_of()
     with pytest.raises(LookupError):
