@@ -24,22 +24,25 @@ def update_products(tx: Transaction, updates: DataFrame, run: Run) -> Counts:
     """Apply updates in the order of their arrival. A null value leaves the column as it is.
 
     After every update, even an empty one, a product whose discontinue date has come is switched
-    off. Postponing the date does not switch it on again. An update is never applied twice.
+    off. Postponing the date does not switch it on again. An update is never applied twice, and only
+    the key ranges of the catalog that hold an updated product are rewritten.
     """
-    products = tx.read(DIM_PRODUCT)
-    stored = products.withColumnRenamed("discontinue_date", "stored_date")
+    stored = tx.read(DIM_PRODUCT).withColumnRenamed("discontinue_date", "stored_date")
     matched = look_up(updates, stored, "product_id", "product_key", "stored_date")
     matched, passed_over = unrecorded(tx, PRODUCT_UPDATE_LOG, matched, F.col("product_key"))
-    known = scratch.save(matched.where("product_key IS NOT NULL"))
+    known = scratch.save(matched.where("product_key IS NOT NULL"), touched=tx.partitions_where(DIM_PRODUCT))
     if not known.count:
         return {"updates": 0, "products_changed": 0, "passed_over": passed_over}
 
     outcomes = broadcast_if_small(_outcomes(known, run), known.count)
     values = {name: F.coalesce(f"new_{name}", name) for name in UPDATED_COLUMNS}
-    updated = overwrite(products.join(outcomes, "product_key", "left"), values, F.lit(True), run.now)
+
+    def updated(products: DataFrame) -> DataFrame:
+        return overwrite(products.join(outcomes, "product_key", "left"), values, F.lit(True), run.now)
+
     written, _ = concurrently(
         tx.spark,
-        lambda: tx.replace(DIM_PRODUCT, updated, changed=F.count_if("changed")),
+        lambda: tx.rewrite(DIM_PRODUCT, known.figures["touched"], updated, changed=F.count_if("changed")),
         lambda: tx.append(PRODUCT_UPDATE_LOG, with_defaults(known.rows, PRODUCT_UPDATE_LOG, run.now)),
     )
     return {"updates": known.count, "products_changed": written["changed"], "passed_over": passed_over}

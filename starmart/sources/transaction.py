@@ -76,9 +76,11 @@ class Transaction(Tables):
         """An unused path for files of ``table``."""
         return f"{self._root.path}/{table.name}/{uuid4().hex}"
 
-    def replace_partitions(self, table: Table, partitions: Collection[int], rows: DataFrame) -> Counts:
+    def replace_partitions(
+        self, table: Table, partitions: Collection[int], rows: DataFrame, **figures: Column
+    ) -> Counts:
         """Empty ``partitions`` and add ``rows``, which may also belong to other partitions."""
-        return self._write(table, self._spread(table, rows), self._folders_outside(table, partitions))
+        return self._write(table, self._spread(table, rows), self._folders_outside(table, partitions), **figures)
 
     def rewrite(
         self,
@@ -87,6 +89,7 @@ class Transaction(Tables):
         change: Callable[[DataFrame], DataFrame],
         *added: DataFrame,
         shuffles: bool = True,
+        **figures: Column,
     ) -> Counts:
         """Replace the rows of ``partitions`` with what ``change`` makes of them, and add the ``added`` rows.
 
@@ -95,12 +98,12 @@ class Transaction(Tables):
         out. ``change`` must therefore pass on the rows that it has no business with.
         """
         if self.storage_of(table).source:
-            return self.replace(table, stack([change(self.read(table)), *added]))
+            return self.replace(table, stack([change(self.read(table)), *added]), **figures)
         changed = change(self.read_partitions(table, partitions))
         if shuffles:
-            return self.replace_partitions(table, partitions, stack([changed, *added]))
+            return self.replace_partitions(table, partitions, stack([changed, *added]), **figures)
         rows = stack([self._with_folders(table, changed), *(self._spread(table, part) for part in added)])
-        return self._write(table, rows, self._folders_outside(table, partitions))
+        return self._write(table, rows, self._folders_outside(table, partitions), **figures)
 
     def _folders_outside(self, table: Table, partitions: Collection[int]) -> list[tuple[int, str]]:
         emptied = set(partitions)

@@ -9,6 +9,7 @@ from starmart import schemas as t
 from starmart.loads.customer_history import apply_customer_changes
 from starmart.loads.install import compact
 from starmart.loads.inventory import update_stock_status
+from starmart.loads.products import update_products
 from starmart.loads.sales import load_sales
 from starmart.loads.web_events import count_traffic, load_events
 from starmart.settings import RANGE_KEYS
@@ -84,6 +85,17 @@ def test_one_changed_customer_rewrites_one_range_of_keys(warehouse_of, configure
     assert listed(shop.read(t.DIM_CUSTOMER), "count(*)", "count_if(is_current)") == [(101, 100)]
 
 
+@pytest.mark.parametrize("stored", [50, 500])
+def test_one_product_update_rewrites_one_range_of_keys(warehouse_of, configure, stored):
+    configure({RANGE_KEYS.name: 10})
+    shop = warehouse_of(dim_product=list(map(product, range(stored))))
+    shop.run(compact, [t.DIM_PRODUCT])
+    updates = [{"ingest_seq": 1, "product_id": "P42", "discontinue_date": RUN.today}]
+    assert rows_rewritten(shop, t.DIM_PRODUCT, update_products, t.STG_PRODUCT_UPDATES, updates, RUN) == 10
+    assert shop.read(t.DIM_PRODUCT).count() == stored
+    assert listed(shop.read(t.DIM_PRODUCT).where("NOT is_active"), "product_key") == [(42,)]
+
+
 def test_one_stock_count_rewrites_one_range_of_products_at_one_location(spark, warehouse_of, configure):
     configure({RANGE_KEYS.name: 10})
     shop = warehouse_of(dim_product=list(map(product, range(30))), dim_location=list(map(location, range(20))))
