@@ -156,6 +156,9 @@ class Tables:
         rows, lowest, highest = self.key_span(next(owner for owner in STORED_TABLES if owner.key == table.ranged_by))
         if not rows:
             return KeyRanges(width, -1, width)
+        if self.storage_of(table).folders:
+            # Folders that were written without ranges have the number 0, so that range must span all their keys.
+            return KeyRanges(width, highest, 2**63 - 1)
         return KeyRanges(width, highest, min(width * ((highest - lowest) // rows + 1), 2**63 - 1))
 
     def _scan(self, table: Table, wanted: Callable[[int], bool]) -> DataFrame:

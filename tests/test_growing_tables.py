@@ -1,6 +1,7 @@
 """What a load costs follows the batch, not the size of the stored tables."""
 
 import re
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -96,6 +97,15 @@ def test_one_product_update_rewrites_one_range_of_keys(warehouse_of, configure,
     assert listed(shop.read(t.DIM_PRODUCT).where("NOT is_active"), "product_key") == [(42,)]
 
 
+def test_a_table_that_was_stored_without_ranges_loses_no_update(spark, warehouse_of, configure):
+    configure({RANGE_KEYS.name: 10})
+    shop = warehouse_of(dim_product=list(map(product, range(50))))
+    shop.run(compact, [replace(t.DIM_PRODUCT, ranged_by=None)])
+    updates = [{"ingest_seq": 1, "product_id": "P3", "discontinue_date": RUN.today}]
+    assert shop.run(update_products, frame(spark, t.STG_PRODUCT_UPDATES, updates), RUN)["products_changed"] == 1
+    assert listed(shop.read(t.DIM_PRODUCT), "count(*)", "count_if(NOT is_active)") == [(50, 1)]
+
+
 def test_one_stock_count_rewrites_one_range_of_products_at_one_location(spark, warehouse_of, configure):
     configure({RANGE_KEYS.name: 10})
     shop = warehouse_of(dim_product=list(map(product, range(30))), dim_location=list(map(location, range(20))))
