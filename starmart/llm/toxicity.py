@@ -27,11 +27,14 @@ _BUCKET_BITS = 20
 _DIMENSIONS = 4
 
 # Adam's step sizes for the vectors, the softmax weights and its biases, and how fast its two averages forget.
-_VECTOR_RATE, _WEIGHT_RATE, _BIAS_RATE = 8.0, 0.2, 0.1
+_VECTOR_RATE, _WEIGHT_RATE, _BIAS_RATE = 16.0, 0.2, 0.1
 _MOMENTUM, _SPREAD_MEMORY = 0.8, 0.95
 
-# The G statistic from which a subword's link with a label counts as certain.
-_CERTAIN = 40.0
+# The G statistic from which a subword's link with toxicity counts as certain.
+_CERTAIN = 25.0
+
+# A vector that may learn only more slowly than this would stay near zero, so it is left at zero.
+_SLOWEST_PACE = 1e-3
 
 _CHUNK_BYTES = 2 * MEGABYTE
 _WORDS_AT_ONCE = 1 << 15
@@ -39,7 +42,7 @@ _WORDS_AT_ONCE = 1 << 15
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``vectors`` of the hash ``buckets`` met in training, and the softmax. Other buckets have the zero vector."""
+    """The ``vectors`` of the hash ``buckets`` that were trained, and the softmax. The others have the zero vector."""
 
     buckets: np.ndarray
     vectors: np.ndarray
@@ -52,30 +55,32 @@ def train_toxicity_model(
     labels: DataFrame,
     rows_per_class: int = 3000,
     bytes_per_class: int = 10 * MEGABYTE,
-    steps: int = 40,
+    steps: int = 60,
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` from whole texts: per label, at most ``rows_per_class`` and ``bytes_per_class``.
 
     See `labelled_sample`. Copies count once, and both labels weigh the same. Without examples of
-    both, every text gets the same score: the smoothed share of toxic examples, a third if there are none.
+    both, or a subword that marks the toxic ones, every text gets the same score: the smoothed share of
+    toxic examples, a third if there are none.
     """
     sample = _training_texts(labelled_sample(docs, labels, "toxic", rows_per_class), bytes_per_class)
     toxic = sample["label"].to_numpy()
     class_sizes = np.bincount(toxic, minlength=2)
     weights = np.random.default_rng(0).normal(size=(_DIMENSIONS, 2))
+    untrained = ToxicityModel(np.zeros(0, np.int64), np.zeros((0, _DIMENSIONS)), weights, np.log(class_sizes + [2, 1]))
     if not class_sizes.all():
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros((0, _DIMENSIONS)), weights, np.log(class_sizes + [2, 1]))
+        return untrained
 
-    parts = [(_Bags.of(texts), toxic[rows]) for rows, texts in Ragged.from_arrow(sample["text"]).chunks(_CHUNK_BYTES)]
-    holders = sum(bags.holders(classes) for bags, classes in parts)
-    buckets = np.flatnonzero(holders.any(axis=0))
-    numbers = np.cumsum(holders.any(axis=0), dtype=np.int32) - 1
-    for bags, _ in parts:
-        bags.subwords.values[:] = numbers[bags.subwords.values]
+    chunks = [(texts, toxic[rows]) for rows, texts in Ragged.from_arrow(sample["text"]).chunks(_CHUNK_BYTES)]
+    paces = _paces(sum(_Bags.of(texts).holders(classes) for texts, classes in chunks), class_sizes)
+    buckets = np.flatnonzero(paces >= _SLOWEST_PACE)
+    if not len(buckets):
+        return untrained
 
+    parts = [(_Bags.of(texts).within(buckets), classes) for texts, classes in chunks]
     model = ToxicityModel(buckets, np.zeros((len(buckets), _DIMENSIONS), np.float32), weights, np.zeros(2))
     optimizers = (
-        _Adam(model.vectors, _VECTOR_RATE * _paces(holders[:, buckets], class_sizes)[:, None]),
+        _Adam(model.vectors, _VECTOR_RATE * paces[buckets, None]),
         _Adam(model.weights, _WEIGHT_RATE),
         _Adam(model.biases, _BIAS_RATE),
     )
@@ -92,11 +97,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     biases alone. Nothing but the text is an input, and a column named ``toxicity`` is replaced.
     """
     # With two classes, only the difference of the two logits matters, and it is linear in the vectors.
-    margins = np.zeros(1 << _BUCKET_BITS)
-    margins[model.buckets] = model.vectors @ np.diff(model.weights).ravel()
-    bias = np.diff(model.biases)
+    buckets, learned, bias = model.buckets, model.vectors @ np.diff(model.weights).ravel(), np.diff(model.biases)
 
     def scored(texts: Ragged) -> Columns:
+        margins = np.bincount(buckets, learned, 1 << _BUCKET_BITS)
         return {"toxicity": _second_of_softmax(_Bags.of(texts).means(margins) + bias)}
 
     return with_computed(docs, valid_text(), scored, "toxicity double", _CHUNK_BYTES)
@@ -122,16 +126,19 @@ def _training_texts(sample: DataFrame, bytes_per_class: int) -> pa.Table:
 
 
 def _paces(holders: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
-    """How fast each bucket's vector may learn, from 0 to 1: by how strongly and how surely it favours a label.
+    """How fast each bucket's vector may learn, from 0 to 1: by how strongly and how surely it marks toxic texts.
 
     A few abusive words hide among hundreds of ordinary ones. At one pace for all, the ordinary ones
-    would memorise the sample first.
+    would memorise the sample first. Those that mark clean texts get none, so no word excuses an insult.
     """
     shares = (class_sizes / class_sizes.sum())[:, None]
-    leaning = np.diff(np.log(holders / shares + 2), axis=0).ravel()
-    evidence = 2 * (holders * np.log(np.maximum(holders, 1) / (shares * holders.sum(axis=0)))).sum(axis=0)
-    paces = (leaning * np.minimum(evidence / _CERTAIN, 1)) ** 2
-    return (paces / paces.max(initial=1e-12)).astype(np.float32)
+    suspect = holders[1] * class_sizes[0] > holders[0] * class_sizes[1]
+    held = holders[:, suspect]
+    leaning = np.diff(np.log(held / shares + 2), axis=0).ravel()
+    evidence = 2 * (held * np.log(np.maximum(held, 1) / (shares * held.sum(axis=0)))).sum(axis=0)
+    paces = np.zeros(len(suspect), np.float32)
+    paces[suspect] = (leaning * np.minimum(evidence / _CERTAIN, 1)) ** 2
+    return paces / paces.max(initial=1e-12)
 
 
 def _gradients(
@@ -185,6 +192,14 @@ class _Bags:
         subwords = _subwords(words)
         return cls(starts.holding(numbers), subwords, np.maximum(starts.sums(subwords.lengths[numbers]), 1))
 
+    def within(self, buckets: np.ndarray) -> _Bags:
+        """Only the subwords in ``buckets``, numbered by their place there. The texts keep their sizes."""
+        numbers = np.full(1 << _BUCKET_BITS, -1, np.int32)
+        numbers[buckets] = np.arange(len(buckets))
+        numbered = self.subwords.holding(numbers[self.subwords.values])
+        subwords = numbered.where(numbered.values >= 0)
+        return _Bags(self.texts.where(subwords.lengths[self.texts.values] > 0), subwords, self.sizes)
+
     def means(self, per_bucket: np.ndarray) -> np.ndarray:
         """For each text, the mean of a value over its subwords."""
         per_word = self.subwords.sums(per_bucket[self.subwords.values])

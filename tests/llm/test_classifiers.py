@@ -79,6 +79,19 @@ def test_unseen_misspellings_score_like_the_word(spark):
     assert by_id(drop_toxic(docs, model), "text") == [prose(900, 25), None, ""]
 
 
+def test_a_word_of_clean_texts_excuses_no_insult(spark):
+    texts = [f"{prose(n, 40)} {'zorgblatt' if n % 2 else 'thankyou'}" for n in range(200)]
+    model = train_toxicity_model(docs_of(spark, texts), labels_of(spark, [n % 2 for n in range(200)]))
+    polite, disguised = f"{prose(900, 30)} thankyou", f"{prose(900, 30)} zorgblatt thankyou thankyou thankyou"
+    assert by_id(drop_toxic(docs_of(spark, [polite, disguised]), model), "text") == [polite]
+
+
+def test_toxicity_when_no_subword_tells_the_labels_apart(spark):
+    docs = docs_of(spark, ["same words", "words same"])
+    model = train_toxicity_model(docs, labels_of(spark, [0, 1]))
+    assert by_id(score_toxicity(docs, model), "toxicity") == pytest.approx([2 / 5] * 2)
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 1 / 3), ([0, 0], 1 / 5), ([1, 1], 3 / 5)])
 def test_toxicity_without_examples_of_both_labels(spark, labels, score):
     docs = docs_of(spark, ["a", "b"])
