@@ -5,6 +5,9 @@ containment there, however long the document is. Items are partitioned by size,
 gets the shortest bottom-k sketch that cannot miss: a document that holds enough of the partition's
 largest item must still hit two of its values. Candidates are then verified on the shingles' text.
 
+Hashes that several items share rank last, so a question template stays out of the sketches and does
+not pair every document that quotes it with every item that uses it.
+
 Everything here is DataFrame expressions. Only a document's hits are shuffled, unless the benchmark
 is too large to broadcast.
 """
@@ -63,7 +66,7 @@ def _leaks_per_text(docs: DataFrame, benchmark: DataFrame, width: int, threshold
 
 
 def _items(benchmark: DataFrame, width: int) -> DataFrame:
-    """Each distinct item under a number of its own, with its shingles as text and as ascending hashes."""
+    """Each distinct item under a number of its own, with its shingles as text and as hashes."""
     words = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0).distinct()
     own_width = F.least(F.size("words"), F.lit(width))
 
@@ -76,15 +79,19 @@ def _items(benchmark: DataFrame, width: int) -> DataFrame:
         "item_id",
         own_width.alias("width"),
         at_own_width(_phrase).alias("shingles"),
-        F.sort_array(at_own_width(F.xxhash64)).alias("hashes"),
+        at_own_width(F.xxhash64).alias("hashes"),
     )
 
 
 def _sketches(items: DataFrame, share: Fraction) -> DataFrame:
-    """The index: each item's lowest hashes, and what its size partition asks of a candidate."""
+    """The index: each item's lowest hashes, shared ones last, and what its size partition asks of a candidate."""
     part, whole = share.as_integer_ratio()
+    postings = items.select("item", F.explode("hashes").alias("hash"))
+    postings = skew_join(postings, postings.groupBy("hash").agg(F.count("*").alias("holders")), "hash")
+    in_order = F.sort_array(F.collect_list(F.struct("holders", "hash")))["hash"]
+    ranked = postings.groupBy("item").agg(in_order.alias("hashes"))
     # A partition holds the items of ``smallest`` to twice as many shingles, less one.
-    partitioned = items.withColumn("smallest", F.expr("shiftleft(1L, length(bin(size(hashes))) - 1)"))
+    partitioned = ranked.withColumn("smallest", F.expr("shiftleft(1L, length(bin(size(hashes))) - 1)"))
     may_lack = f"(2 * smallest - 1) * {whole - part} div {whole}"
     must_hold = f"(smallest * {part} + {whole - 1}) div {whole}"
     return partitioned.selectExpr(

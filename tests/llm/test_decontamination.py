@@ -2,6 +2,7 @@ import pytest
 
 from starmart.llm.decontamination import drop_contaminated, find_leaks
 from starmart.llm.queries import benchmark_decontamination
+from starmart.sources import scratch
 from tests.building import plan_of
 from tests.comparing import assert_plans_scale
 from tests.llm import brute_force
@@ -42,6 +43,21 @@ def test_items_that_share_an_id_are_searched_apart_and_reported_once(spark):
     assert by_id(found, "leaks") == [[{"item_id": item, "containment": 1.0}] for item in (1, 1, None)]
 
 
+def test_a_shared_template_does_not_pair_all_documents_with_all_items(spark, monkeypatch):
+    template, saved, save = prose(77, 25), [], scratch.save
+    items = [f"{template} {prose(n, 20)}" for n in range(40)]
+    texts = [*(f"{prose(100 + n, 30)} {template}" for n in range(50)), f"{prose(200, 30)} {items[7]}"]
+
+    def recording(rows, **figures):
+        saved.append(save(rows, **figures))
+        return saved[-1]
+
+    monkeypatch.setattr(scratch, "save", recording)
+    found = find_leaks(docs_of(spark, texts), benchmark_of(spark, items))
+    assert by_id(found, "leaks") == [[]] * 50 + [[{"item_id": 7, "containment": 1.0}]]
+    assert [table.count for table in saved if table.rows.columns == ["digest", "item"]] == [1]
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     docs = docs_of(spark, [ITEMS[5], ITEMS[6], None])
     assert by_id(drop_contaminated(docs, benchmark_of(spark, [ITEMS[5]])), "text") == [ITEMS[6], None]
