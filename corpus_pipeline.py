@@ -19,9 +19,11 @@ from starmart.llm.queries import read_table
 from starmart.llm.repeats import cut_repeats
 from starmart.llm.toxicity import drop_toxic, train_toxicity_model
 from starmart.llm.vocabulary import load_vocabulary
+from starmart.session import preferring
 from starmart.sources import scratch
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Python workers live through all stages and hold on to their largest batch.
+_BATCH_BYTES, _SMALL_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +56,9 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def _keep_batches_small(spark: SparkSession) -> None:
-    """Python workers live through all stages and hold on to their largest batch. A session's own limit stays."""
+    """For callers who write each stage's result themselves, outside `run`. A session's own limit stays."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "6m")
+        spark.conf.set(_BATCH_BYTES, _SMALL_BATCH)
 
 
 STAGES = [
@@ -71,6 +73,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to shared storage and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch.save_outcome(spark, partial(stage, spark, docs, sf_dir)).rows
+    with preferring(spark, {_BATCH_BYTES: _SMALL_BATCH}):
+        for _, stage in STAGES:
+            docs = scratch.save_outcome(spark, partial(stage, spark, docs, sf_dir)).rows
     return docs

@@ -21,7 +21,10 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path):
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
 
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    settings = spark.conf.getAll
     result = decode(corpus_pipeline.run(spark, str(tmp_path)), load_vocabulary())
+    assert spark.conf.getAll == settings
     expected = clean | {n: text.replace(passage, "") for n, text in sharing.items()}
     assert sorted(result.select("doc_id", "text").collect()) == sorted(expected.items())
 
