@@ -5,8 +5,12 @@ and sorts as bytes, so grouping on it is a hash aggregation and not the much slo
 that a collated key needs.
 
 The key ignores case and accents only. Spark's ``UNICODE_CI_AI_RTRIM`` ignores more: strokes (``ø``,
-``ł``, ``đ``), ligatures (``æ``), character widths, the two kana scripts, control characters, and
-whether Hangul is composed. It also tells the dotless ``ı`` from ``i``, which share a capital here.
+``ł``, ``đ``), ligatures (``æ``), variant and compatibility forms such as widths, the script of a digit,
+the style of a quotation mark, the two kana scripts, control characters, the marks of further scripts,
+and whether Hangul is composed.
+
+Only the key joins the dotless ``ı`` with ``i``, ``й`` with ``и``, an Arabic letter that bears a hamza
+or madda with the bare one, and the Greek iota subscript with an iota. It also drops combining letters.
 """
 
 from __future__ import annotations

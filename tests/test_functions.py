@@ -1,6 +1,9 @@
 """Text matching, JSON, dates, labels and exact means."""
 
 import json
+import re
+import sys
+import unicodedata
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
@@ -34,10 +37,21 @@ def test_a_stroke_is_no_accent(spark):
 
 def test_where_matching_differs_from_the_unicode_collation(spark):
     only_collated = [("ø", "o"), ("ł", "l"), ("đ", "d"), ("æ", "ae"), ("Ａ", "A"), ("カ", "か"), ("a\x01", "a")]
+    only_collated += [("\u0663", "3"), ("\u2018", "'"), ("a\u00a0b", "a b"), ("a\ufe0f", "a"), ("\u037e", ";")]
     pairs = [*only_collated, ("\uac00", "\u1100\u1161"), ("ılık", "ilik")]
     collated = F.collate("a", "UNICODE_CI_AI_RTRIM") == F.collate("b", "UNICODE_CI_AI_RTRIM")
     verdicts = evaluate(spark, "a string, b string", pairs, F.array(match_key("a") == match_key("b"), collated))
-    assert verdicts == [[False, True]] * 8 + [[True, False]]
+    assert verdicts == [[False, True]] * 13 + [[True, False]]
+
+
+def test_no_other_character_matches_a_text_that_the_collation_keeps_apart(spark):
+    named = "".join(letter for letter in map(chr, range(sys.maxunicode + 1)) if unicodedata.name(letter, ""))
+    text = spark.createDataFrame([(named,)], "t string")
+    letters = text.selectExpr("explode(regexp_extract_all(t, '(?s).', 0)) AS t")
+    differs = F.collate("t", "UNICODE_CI_AI_RTRIM") != F.collate(match_key("t"), "UNICODE_CI_AI_RTRIM")
+    names = [unicodedata.name(row.t) for row in letters.where(differs).collect()]
+    known = "DOTLESS I$|SHORT I$|WITH (HAMZA|MADDA)|GEGRAMMENI|^COMBINING (LATIN|US ABOVE)"
+    assert names and [name for name in names if not re.search(known, name)] == []
 
 
 def test_constants_fold_like_columns(spark):
