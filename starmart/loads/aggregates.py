@@ -15,6 +15,7 @@ from starmart.functions.dates import key_of
 from starmart.functions.logic import among
 from starmart.functions.measures import mean_line_value, order_count
 from starmart.operators.star import dated
+from starmart.operators.summary import summarize_ranges
 from starmart.schemas import AGG_DAILY_SALES, DIM_DATE, FACT_SALES
 from starmart.sources.transaction import Counts, Transaction
 from starmart.sources.warehouse import Warehouse
@@ -24,24 +25,24 @@ _STALE_DAYS = "stale_sales_days"
 
 
 def daily_sales(sales: DataFrame, dates: DataFrame) -> DataFrame:
-    """Units, revenue, cost, profit, orders and mean line value per day, customer version and product."""
-    return (
-        dated(sales, dates, how="left_semi")
-        .groupBy("date_key", "customer_key", "product_key")
-        .agg(
-            F.sum("quantity").alias("total_quantity"),
-            F.sum("total_amount").alias("total_revenue"),
-            F.sum("cost_amount").alias("total_cost"),
-            F.sum("profit_amount").alias("total_profit"),
-            order_count().alias("order_count"),
-            mean_line_value().alias("avg_order_value"),
-        )
-    )
+    """Units, revenue, cost, profit, orders and mean line value per day, customer version and product.
+
+    Each task ends up with a stretch of days, so the result can be stored without another shuffle.
+    """
+    measures = {
+        "total_quantity": F.sum("quantity"),
+        "total_revenue": F.sum("total_amount"),
+        "total_cost": F.sum("cost_amount"),
+        "total_profit": F.sum("profit_amount"),
+        "order_count": order_count(),
+        "avg_order_value": mean_line_value(),
+    }
+    return summarize_ranges(dated(sales, dates, how="left_semi"), ["date_key", "customer_key", "product_key"], measures)
 
 
 def backfill(tx: Transaction) -> Counts:
     """Build the aggregate anew for all history."""
-    written = tx.replace(AGG_DAILY_SALES, daily_sales(*tx.read_all(FACT_SALES, DIM_DATE)))
+    written = tx.replace(AGG_DAILY_SALES, daily_sales(*tx.read_all(FACT_SALES, DIM_DATE)), arranged=True)
     tx.notes[_STALE_DAYS] = []
     return {"aggregates_created": written["rows"]}
 
@@ -79,7 +80,7 @@ def _refresh(tx: Transaction, day_keys: Collection[int]) -> Counts:
     if known:
         sales = tx.read_days(FACT_SALES, known)
         partitions = [AGG_DAILY_SALES.layout.partition_of(key) for key in known]
-        created = tx.replace_partitions(AGG_DAILY_SALES, partitions, daily_sales(sales, dates))["rows"]
+        created = tx.replace_partitions(AGG_DAILY_SALES, partitions, daily_sales(sales, dates), arranged=True)["rows"]
     if _STALE_DAYS in tx.notes:
         tx.notes[_STALE_DAYS] = sorted(set(tx.notes[_STALE_DAYS]) - set(day_keys))
     return {"aggregates_created": created}

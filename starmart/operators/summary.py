@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from starmart.operators.census import take_census
+from starmart.operators.stack import stack
+from starmart.session import shuffle_partitions
+
+# A task sums up about this many pieces, until that would take more tasks than a shuffle handles well.
+_PIECES_PER_TASK = 3
+_MAX_TASKS = 20_000
+
 
 def summarize(rows: DataFrame, key: str, measures: Mapping[str, Column], apart: Sequence[str] = ()) -> DataFrame:
     """The named ``measures`` per ``key``, which must not be null.
@@ -19,3 +28,18 @@ def summarize(rows: DataFrame, key: str, measures: Mapping[str, Column], apart:
     for name in apart:
         figures = figures.join(groups.agg(measures[name].alias(name)), key, "left")
     return figures.select(key, *measures)
+
+
+def summarize_ranges(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+    """The named ``measures`` per ``keys``, for groups so small that combining them before a shuffle saves nothing.
+
+    The rows are shuffled once, into ranges of the keys. That serves distinct counts too, and leaves
+    each task with neighbouring groups. Only crowded groups are combined first, by many tasks each.
+    The rows are read several times, so they should come straight from storage.
+    """
+    spark, (pieces, is_crowded) = rows.sparkSession, take_census(rows, keys)
+    needed = min(math.ceil(pieces / _PIECES_PER_TASK), max(_MAX_TASKS, shuffle_partitions(spark)))
+    tasks = max(needed, spark.sparkContext.defaultParallelism)
+    ordinary, *crowded = [rows] if is_crowded is None else [rows.where(~is_crowded), rows.where(is_crowded)]
+    figures = [measure.alias(name) for name, measure in measures.items()]
+    return stack(part.groupBy(*keys).agg(*figures) for part in [ordinary.repartitionByRange(tasks, *keys), *crowded])

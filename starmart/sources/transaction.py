@@ -52,9 +52,12 @@ class Transaction(Tables):
         self.storage = dict(storage)
         self.notes.clear()
 
-    def replace(self, table: Table, rows: DataFrame, **figures: Column) -> Counts:
-        """Make ``rows`` the whole table. ``figures`` are small aggregates to measure on the way."""
-        return self._write(table, self._spread(table, rows), [], **figures)
+    def replace(self, table: Table, rows: DataFrame, *, arranged: bool = False, **figures: Column) -> Counts:
+        """Make ``rows`` the whole table. ``figures`` are small aggregates to measure on the way.
+
+        Rows that are already ``arranged`` so that each task holds few partitions are not shuffled again.
+        """
+        return self._write(table, self._spread(table, rows, arranged), [], **figures)
 
     def append(self, table: Table, rows: DataFrame) -> Counts:
         """Add ``rows`` to the table."""
@@ -77,10 +80,11 @@ class Transaction(Tables):
         return f"{self._root.path}/{table.name}/{uuid4().hex}"
 
     def replace_partitions(
-        self, table: Table, partitions: Collection[int], rows: DataFrame, **figures: Column
+        self, table: Table, partitions: Collection[int], rows: DataFrame, *, arranged: bool = False, **figures: Column
     ) -> Counts:
         """Empty ``partitions`` and add ``rows``, which may also belong to other partitions."""
-        return self._write(table, self._spread(table, rows), self._folders_outside(table, partitions), **figures)
+        kept = self._folders_outside(table, partitions)
+        return self._write(table, self._spread(table, rows, arranged), kept, **figures)
 
     def rewrite(
         self,
@@ -151,10 +155,10 @@ class Transaction(Tables):
             rows = rows.withColumn(_KEY_RANGE, F.expr(self.key_ranges(table).number(table.ranged_by)))
         return rows.withColumn(table.layout.folder, F.expr(table.layout.partition)) if table.layout else rows
 
-    def _spread(self, table: Table, rows: DataFrame) -> DataFrame:
+    def _spread(self, table: Table, rows: DataFrame, arranged: bool = False) -> DataFrame:
         """Give each task few partitions to write, and share a large partition among many tasks."""
-        by = _folder_columns(table)
-        return self._with_folders(table, rows).hint("rebalance", *by) if by else rows
+        by, rows = _folder_columns(table), self._with_folders(table, rows)
+        return rows.hint("rebalance", *by) if by and not arranged else rows
 
 
 def _folder_columns(table: Table) -> list[str]:
