@@ -6,6 +6,8 @@ however late it or its copies arrive, and a wrong clock cannot shut other events
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ from starmart.operators.constraints import (
     lacks_required,
     with_defaults,
 )
-from starmart.operators.dedupe import first_per_key
+from starmart.operators.dedupe import first_per_key, split_off_repeats
+from starmart.operators.stack import stack
 from starmart.operators.star import with_customer_key, with_date_key
 from starmart.run import Run
 from starmart.schemas import (
@@ -47,8 +50,7 @@ BAD_METADATA = "Metadata is not valid JSON"
 
 def distinct_events(raw: DataFrame) -> DataFrame:
     """The first delivery of each event that has an id, a type and a time."""
-    complete = raw.where(~lacks_required(STG_WEB_EVENTS, STG_WEB_EVENTS.columns))
-    return first_per_key(_with_match(complete), ["event_match"], "ingest_seq")
+    return first_per_key(_complete(raw), ["event_match"], "ingest_seq")
 
 
 def check_events(raw: DataFrame, dates: DataFrame) -> DataFrame:
@@ -68,20 +70,22 @@ def load_events(tx: Transaction, raw: DataFrame, run: Run) -> Counts:
 
     An event of a visitor who is anonymous or has no current version stays, without a customer key.
     """
-    checked = check_events(raw, tx.read(DIM_DATE))
-    new = _first_seen(tx, LOADED_EVENTS, distinct_events(checked.where("reason IS NULL"))).rows
+    dates = tx.read(DIM_DATE)
+    rejected = check_events(raw, dates).where("reason IS NOT NULL")
+    valid = _first_deliveries(raw, lambda events: check_events(events, dates).where("reason IS NULL"))
+    new = _first_seen(tx, LOADED_EVENTS, valid).rows
     facts = with_defaults(with_customer_key(new, tx.read(DIM_CUSTOMER)), FACT_WEB_EVENTS, run.now)
     written, quarantined = concurrently(
         tx.spark,
         lambda: tx.append_with_new_keys(FACT_WEB_EVENTS, facts),
-        lambda: quarantine(tx, QUARANTINED_WEB_EVENTS, scratch.save(checked.where("reason IS NOT NULL")).rows),
+        lambda: quarantine(tx, QUARANTINED_WEB_EVENTS, scratch.save(rejected).rows),
     )
     return {"inserted": written["rows"], "quarantined": quarantined}
 
 
 def archive_events(tx: Transaction, raw: DataFrame) -> Counts:
     """Store each new event once, as delivered and whatever its date, laid out by its UTC month."""
-    new = _first_seen(tx, ARCHIVED_EVENTS, distinct_events(raw)).rows
+    new = _first_seen(tx, ARCHIVED_EVENTS, _first_deliveries(raw)).rows
     return {"archived": tx.append(WEB_EVENT_ARCHIVE, _with_day_key(new))["rows"]}
 
 
@@ -106,10 +110,17 @@ def count_traffic(tx: Transaction, raw: DataFrame) -> Counts:
     return {"events": saved.count}
 
 
-def _with_match(events: DataFrame) -> DataFrame:
+def _complete(raw: DataFrame) -> DataFrame:
+    events = raw.where(~lacks_required(STG_WEB_EVENTS, STG_WEB_EVENTS.columns))
     return events.withColumn("event_match", match_key("event_id"))
 
 
+def _first_deliveries(raw: DataFrame, admit: Callable[[DataFrame], DataFrame] = lambda events: events) -> DataFrame:
+    """`distinct_events` of the rows that ``admit`` lets through. Only resent events are shuffled whole."""
+    once, resent = split_off_repeats(_complete(raw), ["event_match"])
+    return stack([admit(once), distinct_events(admit(resent))])
+
+
 def _with_day_key(events: DataFrame) -> DataFrame:
     return events.withColumn("date_key", day_key(utc_day("event_timestamp")))
 

@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import is_small
+from starmart.sources import scratch
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str = "position"
@@ -28,3 +31,17 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
 def last_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """The row with the highest ``order`` for each key."""
     return first_per_key(rows, keys, *map(F.desc, order))
+
+
+def split_off_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that are sure to be alone with their key, and all others, so that only those need a shuffle.
+
+    Just the hashes of the keys are shuffled to tell. Keys that share a hash count among the others,
+    and so do all keys if too many repeat to broadcast. The rows should be cheap to read again.
+    """
+    key_hash = F.xxhash64(*keys)
+    repeated = scratch.save(rows.groupBy(key_hash.alias("_repeated")).count().where("count > 1").drop("count"))
+    if not is_small(repeated.rows, repeated.count):
+        return rows.limit(0), rows
+    hashes, is_repeated = F.broadcast(repeated.rows), key_hash == F.col("_repeated")
+    return rows.join(hashes, is_repeated, "left_anti"), rows.join(hashes, is_repeated, "left_semi")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.stack import stack
 from starmart.session import shuffle_partitions
+from starmart.settings import RANGE_KEYS
 from starmart.sources.files import Folder
 from starmart.sources.tables import PERIODS, Storage, Tables
 from starmart.table import KeyRanges, Table
@@ -26,6 +27,9 @@ _KEY_RANGE = "key_range"
 # Spark's increasing ids count a task's rows in their lowest 33 bits.
 _ROWS_PER_TASK = 1 << 33
 
+# A source is laid out without a shuffle if that gives at most this many times the files of a perfect order.
+_MAX_SCATTER = 4
+
 
 def as_stored(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
     """The table's columns in their declared types, with the derived ones computed."""
@@ -102,12 +106,23 @@ class Transaction(Tables):
         out. ``change`` must therefore pass on the rows that it has no business with.
         """
         if self.storage_of(table).source:
-            return self.replace(table, stack([change(self.read(table)), *added]), **figures)
-        changed = change(self.read_partitions(table, partitions))
+            changed, kept = change(self.read(table)), []
+            shuffles = shuffles or not self._is_large_and_arranged(table)
+        else:
+            changed, kept = change(self.read_partitions(table, partitions)), self._folders_outside(table, partitions)
         if shuffles:
-            return self.replace_partitions(table, partitions, stack([changed, *added]), **figures)
-        rows = stack([self._with_folders(table, changed), *(self._spread(table, part) for part in added)])
-        return self._write(table, rows, self._folders_outside(table, partitions), **figures)
+            rows = self._spread(table, stack([changed, *added]))
+        else:
+            rows = stack([self._with_folders(table, changed), *(self._spread(table, part) for part in added)])
+        return self._write(table, rows, kept, **figures)
+
+    def _is_large_and_arranged(self, table: Table) -> bool:
+        """Whether several tasks read the table and each meets few partitions. Only key columns are read to tell."""
+        if not table.key or self.key_span(table).rows <= RANGE_KEYS.of(self.spark):
+            return False
+        met = self.read(table).selectExpr("spark_partition_id() AS task", f"{self.partition(table)} AS part").distinct()
+        files, tasks, partitions = met.agg(F.count("*"), F.count_distinct("task"), F.count_distinct("part")).first()
+        return tasks > 1 and files <= _MAX_SCATTER * (tasks + partitions)
 
     def _folders_outside(self, table: Table, partitions: Collection[int]) -> list[tuple[int, str]]:
         emptied = set(partitions)

@@ -33,6 +33,10 @@ _JOB_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Even a few rows can span hundreds of days, and one task is slow to write that many files.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+    # Replaced files stay on disk, so every rewrite gains from the denser codec.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # A task that rewrites files sorts their rows, which take many times their stored size in memory.
+    "spark.sql.files.maxPartitionBytes": "64MB",
 }
 
 # Added to the counts of a job that did not run, because it had already taken effect.

@@ -4,14 +4,33 @@ import re
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starmart import schemas as t
 from starmart.loads import aggregates
+from starmart.loads.sales import load_sales
+from starmart.loads.web_events import load_events
+from starmart.operators.dedupe import split_off_repeats
 from starmart.operators.summary import summarize_ranges
-from starmart.settings import PIECE_ROWS
-from tests.building import contents, listed, plan_of, sale
+from starmart.settings import BROADCAST_BYTES, PIECE_ROWS, RANGE_KEYS
+from starmart.sources.tables import Storage, Tables
+from starmart.sources.warehouse import attach
+from tests.building import (
+    RUN,
+    as_arrow,
+    contents,
+    customer,
+    event,
+    frame,
+    listed,
+    location,
+    plan_of,
+    product,
+    sale,
+    staged_sale,
+)
 
 
 def shuffles(plan):
@@ -39,3 +58,43 @@ def test_ranges_grow_in_number_with_the_rows_and_leave_out_a_crowded_group(spark
     assert shuffles(plan_of(result)) == ["range", "hash", "hash"]
     assert result.rdd.getNumPartitions() > 2 * cores
     assert contents(result) == contents(rows.groupBy("key").agg(*measures.values()))
+
+
+@pytest.mark.parametrize("in_key_order", [True, False])
+def test_a_large_source_is_shuffled_only_if_its_rows_are_scattered(
+    spark, warehouse_of, configure, written_plans, tmp_path, in_key_order
+):
+    configure({RANGE_KEYS.name: 12, "spark.sql.files.maxPartitionBytes": "1MB"})
+    facts = [sale(key) for key in range(144)]
+    for file in range(12):
+        rows = facts[12 * file : 12 * file + 12] if in_key_order else facts[file::12]
+        pq.write_table(as_arrow(t.FACT_SALES, rows), tmp_path / f"{file}.parquet")
+    shop = warehouse_of(dim_customer=[customer(1)], dim_product=[product(1)], dim_location=[location(1)])
+    shop.run(attach, Tables(spark, shop.tables().storage | {t.FACT_SALES.name: Storage(str(tmp_path))}))
+    shop.run(load_sales, frame(spark, t.STG_SALES, [staged_sale(1, "T5", quantity=9)]), RUN)
+    after_the_change = written_plans[-2][: written_plans[-2].index("BroadcastHashJoin")]
+    assert shuffles(after_the_change) == ([] if in_key_order else ["hash"])
+    stored = shop.read(t.FACT_SALES)
+    assert listed(stored, "sales_key", "quantity") == [(key, 9 if key == 5 else 1) for key in range(144)]
+    files = [pq.read_metadata(file.removeprefix("file://")) for file in stored.inputFiles()]
+    assert [file.row_group(0).column(0).compression for file in files] == ["ZSTD"] * 12
+
+
+@pytest.mark.parametrize(("limit", "alone"), [(32, ["b", "c"]), (31, [])])
+def test_only_keys_that_repeat_are_left_to_shuffle(spark, configure, limit, alone):
+    configure({BROADCAST_BYTES.name: limit})
+    rows = spark.createDataFrame([(key,) for key in ["a", "b", "a", None, "c", None]], "key string")
+    once, others = split_off_repeats(rows, ["key"])
+    assert not shuffles(plan_of(once))
+    assert listed(once) == [(key,) for key in alone]
+    assert contents(once) + contents(others) == contents(rows)
+
+
+def test_the_first_valid_delivery_wins_although_single_events_are_not_shuffled(spark, warehouse_of, written_plans):
+    # The broken metadata is made up for the test.
+    resends = [event(2, event_metadata="{"), *[event(3, event_id="é2 ")] * 2, event(4, event_id="E2")]
+    shop = warehouse_of(stg_web_events=[event(1), *resends])
+    assert shop.run(load_events, shop.read(t.STG_WEB_EVENTS), RUN) == {"inserted": 2, "quarantined": 1}
+    assert listed(shop.read(t.FACT_WEB_EVENTS), "event_id") == [("E1",), ("é2 ",)]
+    (plan,) = [plan for plan in written_plans if "Window" in plan]
+    assert re.search("LeftAnti.*Exchange hashpartitioning.*LeftSemi", plan, re.DOTALL)
