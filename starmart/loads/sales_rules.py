@@ -36,10 +36,10 @@ def resolve_keys(staged: DataFrame, tables: Tables) -> DataFrame:
 
     A line belongs to the customer version that is current now, whatever its order date.
     """
-    lines = with_date_key(staged, tables.read(DIM_DATE), "order_date")
+    lines = with_customer_key(staged, tables.read(DIM_CUSTOMER))
+    lines = with_date_key(lines, tables.read(DIM_DATE), "order_date")
     lines = look_up(lines, tables.read(DIM_LOCATION), "location_id", "location_key")
-    lines = look_up(lines, tables.read(DIM_PRODUCT), "product_id", "product_key", "unit_cost")
-    return with_customer_key(lines, tables.read(DIM_CUSTOMER))
+    return look_up(lines, tables.read(DIM_PRODUCT), "product_id", "product_key", "unit_cost")
 
 
 def with_cost_and_profit(lines: DataFrame) -> DataFrame:

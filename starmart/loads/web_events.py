@@ -73,11 +73,11 @@ def load_events(tx: Transaction, raw: DataFrame, run: Run) -> Counts:
     dates = tx.read(DIM_DATE)
     rejected = check_events(raw, dates).where("reason IS NOT NULL")
     valid = _first_deliveries(raw, lambda events: check_events(events, dates).where("reason IS NULL"))
-    new = _first_seen(tx, LOADED_EVENTS, valid).rows
-    facts = with_defaults(with_customer_key(new, tx.read(DIM_CUSTOMER)), FACT_WEB_EVENTS, run.now)
+    new = _first_seen(tx, LOADED_EVENTS, valid)
+    facts = with_defaults(with_customer_key(new.rows, tx.read(DIM_CUSTOMER)), FACT_WEB_EVENTS, run.now)
     written, quarantined = concurrently(
         tx.spark,
-        lambda: tx.append_with_new_keys(FACT_WEB_EVENTS, facts),
+        lambda: tx.append_with_new_keys(FACT_WEB_EVENTS, facts, new.count),
         lambda: quarantine(tx, QUARANTINED_WEB_EVENTS, scratch.save(rejected).rows),
     )
     return {"inserted": written["rows"], "quarantined": quarantined}

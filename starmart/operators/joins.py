@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegralType, NumericType, TimestampType
 
+from starmart.operators.census import take_census
+from starmart.operators.stack import stack
 from starmart.settings import BROADCAST_BYTES
 
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
@@ -34,6 +36,20 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: J
     return left.withColumn("_stand_in", stand_in).join(right, [*compared, "_stand_in"], how).drop("_stand_in")
 
 
+def join_entries(rows: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+    """A left join to ``entries``, which has at most one row per ``key``, in which crowded keys stay where they are.
+
+    A shuffle would have one task sort all rows of such a key, null included, for as long as they
+    are too few for adaptive execution to split. Their few entries are broadcast instead. The rows
+    are read up to three times, so they should come straight from storage.
+    """
+    is_crowded = take_census(rows, _same_typed_keys(rows, entries, key)).is_crowded
+    if is_crowded is None:
+        return skew_join(rows, entries, key, "left")
+    in_place = rows.where(is_crowded).join(F.broadcast(entries.where(is_crowded)), key, "left")
+    return stack([skew_join(rows.where(~is_crowded), entries, key, "left"), in_place])
+
+
 def is_small(rows: DataFrame, count: int) -> bool:
     """Whether the types of ``count`` measured rows prove that they fit the broadcast limit."""
     if not all(isinstance(field.dataType, _FIXED_WIDTH_TYPES) for field in rows.schema):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import match_key
-from starmart.operators.joins import JoinKind, skew_join
+from starmart.operators.joins import JoinKind, join_entries, skew_join
 
 
 def dated(
@@ -37,14 +37,14 @@ def with_customer_key(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the current ``customer_key`` of each row's ``customer_id``, and ``customer_known``.
 
     Of several current versions the highest key counts. A customer without one has a null key but is
-    known; for an id that no version has, both columns are null.
+    known; for an id that no version has, both columns are null. The rows should be cheap to read again.
     """
     directory = (
         with_customer_match(customers)
         .groupBy("customer_match")
         .agg(F.expr("max(if(is_current, customer_key, NULL)) AS customer_key"), F.expr("true AS customer_known"))
     )
-    return skew_join(with_customer_match(rows), directory, "customer_match", "left").drop("customer_match")
+    return join_entries(with_customer_match(rows), directory, "customer_match").drop("customer_match")
 
 
 def with_customer_id(facts: DataFrame, customers: DataFrame) -> DataFrame:

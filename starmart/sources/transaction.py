@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.stack import stack
 from starmart.session import shuffle_partitions
-from starmart.settings import RANGE_KEYS
+from starmart.settings import PIECE_ROWS, RANGE_KEYS
 from starmart.sources.files import Folder
 from starmart.sources.tables import PERIODS, Storage, Tables
 from starmart.table import KeyRanges, Table
@@ -67,14 +67,16 @@ class Transaction(Tables):
         """Add ``rows`` to the table."""
         return self._write(table, self._spread(table, rows), self._own(table).folders)
 
-    def append_with_new_keys(self, table: Table, rows: DataFrame) -> Counts:
+    def append_with_new_keys(self, table: Table, rows: DataFrame, count: int = 0) -> Counts:
         """Add ``rows`` under distinct keys above all earlier ones, with gaps and in no special order.
 
         The task that writes a row also picks its key, so a repeated task cannot cause a clash. The
         tasks take keys in turn, so at worst each row uses up as many keys as there can be tasks.
+        Given the ``count`` of the rows, there can be more tasks for more rows, so none has to sort too many.
         """
         storage = self._own(table)
-        tasks = max(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
+        pieces = count // PIECE_ROWS.of(self.spark)
+        tasks = max(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism, pieces)
         place_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
         key = place_in_task * tasks + F.spark_partition_id() + (self.last_key(table) + 1)
         return self._write(table, self._spread(table, rows).coalesce(tasks).withColumn(table.key, key), storage.folders)

@@ -13,6 +13,7 @@ from starmart.loads import aggregates
 from starmart.loads.sales import load_sales
 from starmart.loads.web_events import load_events
 from starmart.operators.dedupe import split_off_repeats
+from starmart.operators.star import with_customer_key
 from starmart.operators.summary import summarize_ranges
 from starmart.settings import BROADCAST_BYTES, PIECE_ROWS, RANGE_KEYS
 from starmart.sources.tables import Storage, Tables
@@ -98,3 +99,28 @@ def test_the_first_valid_delivery_wins_although_single_events_are_not_shuffled(s
     assert listed(shop.read(t.FACT_WEB_EVENTS), "event_id") == [("E1",), ("é2 ",)]
     (plan,) = [plan for plan in written_plans if "Window" in plan]
     assert re.search("LeftAnti.*Exchange hashpartitioning.*LeftSemi", plan, re.DOTALL)
+
+
+def test_no_task_gathers_the_anonymous_rows_or_those_of_a_busy_customer(spark, configure):
+    configure({PIECE_ROWS.name: 500, "spark.sql.autoBroadcastJoinThreshold": -1})
+    ids = "CASE WHEN id % 10 < 5 THEN NULL WHEN id % 10 < 9 THEN 'ć1 ' ELSE concat('C', id) END"
+    rows = spark.range(0, 8000, 1, 8).selectExpr(f"{ids} AS customer_id")
+    versions = [customer(1), customer(2, "C1"), customer(9), customer(19, is_current=False)]
+    keyed = with_customer_key(rows, frame(spark, t.DIM_CUSTOMER, versions))
+    assert max(contents(keyed.select(F.spark_partition_id(), "customer_key")).values()) <= 1000
+    expected = {(2, True): 3200, (9, True): 1, (None, True): 1, (None, None): 4798}
+    assert contents(keyed.select("customer_key", "customer_known")) == expected
+
+
+def test_many_events_are_written_by_more_tasks_than_the_session_has_partitions(spark, warehouse_of, configure):
+    cores = spark.sparkContext.defaultParallelism
+    advisory_size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    configure({PIECE_ROWS.name: 100, "spark.sql.shuffle.partitions": 2, advisory_size: "1k"})
+    configure({"spark.sql.files.maxPartitionBytes": "1MB"})
+    shop = warehouse_of()
+    numbers = spark.range(0, 900 * cores, 1, 3 * cores).selectExpr("id AS ingest_seq", "string(id) AS event_id")
+    details = frame(spark, t.STG_WEB_EVENTS, [event(1)]).drop(*numbers.columns)
+    shop.run(load_events, numbers.crossJoin(F.broadcast(details)), RUN)
+    stored = shop.read(t.FACT_WEB_EVENTS)
+    assert len(stored.inputFiles()) > 2 * cores
+    assert listed(stored, "count(*)", "count(DISTINCT event_key)") == [(900 * cores, 900 * cores)]
